@@ -1,0 +1,63 @@
+"""The views of the input folder that most jobs start from.
+
+They carry every column of the score and of the student; Spark reads only those a job uses.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from headway.operators.bands import Band, Bands, evaluate_progress
+from headway.operators.scores import latest_per_year, link_prior, valid_scores
+from headway.sources.tables import collect_small, read_table
+
+# Bands are kept by hand. A table with more rows than this is not a table of bands.
+MAX_BANDS = 10_000
+
+
+class Inputs:
+    """The tables in one input folder."""
+
+    def __init__(self, spark: SparkSession, input_dir: str) -> None:
+        self._spark = spark
+        self._input_dir = input_dir
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._input_dir, name)
+
+    def bands(self) -> Bands:
+        """The growth targets in force. Overlapping bands are refused."""
+        return Bands(Band(*row) for row in collect_small(self.table("bands"), MAX_BANDS, "bands"))
+
+    def yearly(self) -> DataFrame:
+        """The official score of each listed student and year."""
+        return self.with_student(self._latest())
+
+    def linked(self, carry: Sequence[str] = ()) -> DataFrame:
+        """The yearly scores with their priors, null where the year before has no score."""
+        return self.with_student(link_prior(self._latest(), carry))
+
+    def pairs(self, carry: Sequence[str] = ()) -> DataFrame:
+        """The yearly scores that have a prior."""
+        return self.linked(carry).where("prior_score IS NOT NULL")
+
+    def progress(self, carry: Sequence[str] = ()) -> DataFrame:
+        """The yearly scores with their priors, targets and outcomes."""
+        return evaluate_progress(self.linked(carry), self.bands())
+
+    def with_student(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of listed students and add the columns of the register.
+
+        This is an inner join on purpose. Spark would move a semi join below the step that
+        settles retests, and then shuffle all the raw rows of one student to one task.
+        """
+        return rows.join(self.table("students"), "student_id")
+
+    def with_school(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of each row's school; they are null if it is not listed."""
+        return rows.join(self.table("schools"), "school_id", "left")
+
+    def _latest(self) -> DataFrame:
+        return latest_per_year(valid_scores(self.table("scores")))
