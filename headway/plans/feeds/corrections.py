@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headway.operators.corrections import CHANGES_A_RECORD, CORRECTED_COLUMNS, deciding_corrections
 from headway.sources.keyed import KeyedTable
-from headway.sources.schemas import SCHEMAS
+from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import output_folder
 from headway.sources.stored import StoredTable
 from headway.sources.tables import read_table, stream_table
@@ -30,7 +30,7 @@ class CorrectedScores:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.records = KeyedTable(spark, f"{output_dir}/corrected_scores", _RECORD_COLUMNS, ["record_id"])
         self.set_aside = StoredTable(
-            spark, f"{output_dir}/corrections_set_aside", SCHEMAS["score_corrections"]
+            spark, f"{output_dir}/corrections_set_aside", as_ddl(SCHEMAS["score_corrections"])
         )
 
     def add_scores(self, scores: DataFrame) -> None:

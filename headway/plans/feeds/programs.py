@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.programs import number_versions, program_periods, winning_changes
 from headway.sources.keyed import KeyedTable
-from headway.sources.schemas import SCHEMAS
+from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import output_folder
 from headway.sources.stored import StoredTable
 from headway.sources.tables import stream_table
@@ -25,10 +25,10 @@ class ProgramHistory:
         self.versions = KeyedTable(
             spark,
             f"{output_dir}/program_history",
-            f"{_CHANGE.toDDL()}, version_no BIGINT, valid_to DATE",
+            f"{as_ddl(_CHANGE)}, version_no BIGINT, valid_to DATE",
             key=["student_id", "effective_date"],
         )
-        self.quarantine = StoredTable(spark, f"{output_dir}/undated_program_changes", _CHANGE)
+        self.quarantine = StoredTable(spark, f"{output_dir}/undated_program_changes", as_ddl(_CHANGE))
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
         """Work out the history afresh for the students in the batch, and store what differs."""

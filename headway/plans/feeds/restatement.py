@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from headway.functions.arithmetic import basis_points
 from headway.operators.bands import Bands, evaluate_progress
 from headway.operators.corrections import CORRECTED_COLUMNS, apply_corrections, deciding_corrections
-from headway.operators.rates import COUNTS, SCHOOL_YEAR, count_progress, count_shift, sums, with_rate
+from headway.operators.rates import (
+    COUNTS,
+    SCHOOL_YEAR,
+    count_progress,
+    count_shift,
+    sums,
+    with_rate,
+)
 from headway.operators.scores import latest_per_year, valid_scores
 from headway.plans.inputs import Inputs
 from headway.sources.scratch import materialize, output_folder

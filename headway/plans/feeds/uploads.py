@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from headway.operators.ranking import first_row
 from headway.operators.uploads import parse_upload_lines
-from headway.sources.schemas import SCHEMAS, TEXT, UPLOAD_RECORD
+from headway.sources.schemas import SCHEMAS, UPLOAD_RECORD, as_ddl
 from headway.sources.scratch import materialize, output_folder
 from headway.sources.stored import StoredTable
 from headway.sources.tables import read_table
@@ -23,7 +22,7 @@ class LoadedUploads:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        columns = StructType([*SCHEMAS["upload_lines"], StructField("status", TEXT), *UPLOAD_RECORD])
+        columns = f"{as_ddl(SCHEMAS['upload_lines'])}, status STRING, {as_ddl(UPLOAD_RECORD)}"
         self.lines = StoredTable(spark, f"{output_dir}/uploads", columns, "status")
 
     def load(self, lines: DataFrame) -> None:

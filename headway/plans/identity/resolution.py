@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from headway.operators.components import connected_components
 from headway.plans.inputs import Inputs
+from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import store
 
 
 def resolve_student_ids(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headway.operators.least_squares import linear_formula
 from headway.operators.logistic import fit_logistic
 from headway.operators.programs import with_program
-from headway.operators.rates import sums
+from headway.operators.strata import stratified_effects
 from headway.plans.inputs import Inputs
 from headway.plans.models.terms import BACKGROUND, GRADE
 from headway.sources.scratch import materialize
@@ -24,9 +24,6 @@ _TERMS = {
     **BACKGROUND,
 }
 _MAX_PROGRAMS_BY_REGIONS = 2000
-# Chances are told apart in this many steps, which bounds the window that forms the strata.
-_CHANCE_STEPS = 2000
-_Z_95 = 1.96
 
 
 def program_effect_estimates(spark: SparkSession, input_dir: str, *, n_strata: int = 20) -> DataFrame:
@@ -47,11 +44,12 @@ def program_effect_estimates(spark: SparkSession, input_dir: str, *, n_strata: i
             *(f"{term} AS {name}" for name, term in _TERMS.items()),
         )
     )
-    return compare_within_strata(_with_placement_chances(pairs), n_strata)
+    effects = stratified_effects(_with_placement_chances(pairs), "program_name", n_strata)
+    return effects.withColumnsRenamed({"n_treated": "n_pairs", "mean_outcome": "mean_growth"})
 
 
 def _with_placement_chances(pairs: DataFrame) -> DataFrame:
-    """One row per pair and ``program_name``, with ``growth``, ``placed`` and the learned ``chance``."""
+    """One row per pair and program, with the learned chance of being placed in that program."""
     occurring = collect_small(
         pairs.select("program_name", "region_name").distinct(),
         _MAX_PROGRAMS_BY_REGIONS,
@@ -74,10 +72,10 @@ def _with_placement_chances(pairs: DataFrame) -> DataFrame:
         .withColumn("all_odds", F.expr("aggregate(odds, 0D, (total, each) -> total + each)"))
         .selectExpr("*", "inline(arrays_zip(programs, odds)) AS (program, own_odds)")
         .selectExpr(
-            "program = program_name AS placed",
+            "program = program_name AS treated",
             "program AS program_name",
             "own_odds / all_odds AS chance",
-            "growth",
+            "growth AS outcome",
         )
     )
 
@@ -88,46 +86,3 @@ def _placement_odds(pairs: DataFrame, programs: Sequence[str], terms: Mapping[st
         return ["1"] * len(programs)
     classes = fit_logistic(pairs, "array_position(programs, program_name) - 1", terms)
     return [f"exp({linear_formula(coefficients, terms)})" for coefficients in classes]
-
-
-def compare_within_strata(candidates: DataFrame, n_strata: int) -> DataFrame:
-    """Each program's effect, from strata of like chance that hold equally many of its students.
-
-    A stratum with fewer than two pairs on either side is left out; ``n_compared`` counts the
-    program's pairs in the others. ``raw_difference`` is the comparison without any allowance.
-    """
-    moments = {
-        f"{name}_{side}": f"sum(if({condition}, {value}, 0))"
-        for side, condition in (("in", "placed"), ("out", "NOT placed"))
-        for name, value in (("n", "1"), ("sum", "growth"), ("squares", "growth * growth"))
-    }
-    placed_below = "sum(n_in) OVER (PARTITION BY program_name ORDER BY step) - n_in"
-    stratum = f"{n_strata} * ({placed_below}) DIV sum(n_in) OVER (PARTITION BY program_name)"
-    variance = " + ".join(
-        f"(squares_{s} - sum_{s} * sum_{s} / n_{s}) / (n_{s} - 1) / n_{s}" for s in ("in", "out")
-    )
-    comparable = "least(n_in, n_out) >= 2"
-    n_compared = f"sum(if({comparable}, n_in, 0))"
-    weighted_difference = f"sum(if({comparable}, sum_in - n_in * sum_out / n_out, NULL))"
-    weighted_variance = f"sum(if({comparable}, pow(n_in, 2) * greatest(0, {variance}), NULL))"
-    return (
-        candidates.groupBy("program_name", F.expr(f"int(chance * {_CHANCE_STEPS}) AS step"))
-        .agg(*(F.expr(f"{total} AS {name}") for name, total in moments.items()))
-        .withColumn("stratum", F.expr(stratum))
-        .groupBy("program_name", "stratum")
-        .agg(*sums(*moments))
-        .groupBy("program_name")
-        .agg(
-            F.expr("sum(n_in) AS n_pairs"),
-            F.expr(f"{n_compared} AS n_compared"),
-            F.expr("sum(sum_in) / sum(n_in) AS mean_growth"),
-            F.expr("sum(sum_in) / sum(n_in) - try_divide(sum(sum_out), sum(n_out)) AS raw_difference"),
-            F.expr(f"try_divide({weighted_difference}, {n_compared}) AS effect"),
-            F.expr(f"try_divide(sqrt({weighted_variance}), {n_compared}) AS std_error"),
-        )
-        .selectExpr(
-            "*",
-            f"effect - {_Z_95} * std_error AS effect_low",
-            f"effect + {_Z_95} * std_error AS effect_high",
-        )
-    )

@@ -14,8 +14,8 @@ from headway.plans.inputs import Inputs
 from headway.plans.models.coefficients import load_coefficients, store_coefficients
 from headway.plans.models.terms import BACKGROUND, GRADE
 from headway.rules import LAST_REPORTED_YEAR
+from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import store
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from headway.operators.effects import school_effects
 from headway.plans.inputs import Inputs
 from headway.rules import START_STEP
+from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import store
 from headway.sources.tables import small_table
 
 log = logging.getLogger(__name__)

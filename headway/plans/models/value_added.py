@@ -9,8 +9,8 @@ from headway.operators.least_squares import CONSTANT, cross_products_by
 from headway.operators.rates import SCHOOL_YEAR
 from headway.plans.inputs import Inputs
 from headway.plans.models.terms import BACKGROUND, PRIOR_CURVE
+from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import store
 from headway.sources.tables import small_table
 
 _INPUTS = {**PRIOR_CURVE, "grade": "grade", **BACKGROUND}

@@ -9,8 +9,8 @@ from headway.operators.rates import SCHOOL_YEAR
 from headway.operators.suppression import mask_table
 from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE
+from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import store
 
 
 def complementary_masking(

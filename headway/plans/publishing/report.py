@@ -16,8 +16,8 @@ from headway.operators.rates import (
 from headway.operators.scores import flag_exclusions
 from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE
+from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import store
 
 _SCOPES = {"region": "region_name", "district": "district_id", "school": "school_id"}
 _SUBGROUPS = ("income_group", "disability")

@@ -13,8 +13,8 @@ from headway.functions.pseudonyms import pseudonym
 from headway.operators.joins import join_groups
 from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE
+from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import store
 
 log = logging.getLogger(__name__)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.plans.inputs import Inputs
+from headway.sources.results import store
 from headway.sources.scratch import output_folder
-from headway.sources.stored import store
 
 
 def export_student_rosters(

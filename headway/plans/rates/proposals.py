@@ -13,8 +13,8 @@ from headway.errors import OverlappingBandsError
 from headway.operators.bands import Band, Bands
 from headway.operators.rates import count_progress, with_rate
 from headway.plans.inputs import MAX_BANDS, Inputs
+from headway.sources.results import store
 from headway.sources.scratch import output_folder
-from headway.sources.stored import store
 from headway.sources.tables import collect_small, small_table
 
 log = logging.getLogger(__name__)

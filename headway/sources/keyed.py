@@ -15,7 +15,7 @@ from headway.sources.stored import Partition, StoredTable, partition_of
 MAX_LAYERS = 16
 
 
-class KeyedTable:
+class KeyedTable(StoredTable):
     """A table with one row per key, whose changes are stored as layers over the older rows.
 
     A change costs what it holds and not what the table holds. Once a partition has more than
@@ -30,29 +30,28 @@ class KeyedTable:
         key: Sequence[str],
         partition_by: str | None = None,
     ) -> None:
+        super().__init__(spark, path, f"{columns}, removed BOOLEAN", partition_by)
         self.key = list(key)
-        self.layers = StoredTable(spark, path, f"{columns}, removed BOOLEAN", partition_by)
+        self.layout = {"columns": columns, "key": self.key, "partition_by": partition_by}
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        folders = self.layers.folders(partitions)
+        folders = self.folders(partitions)
         oldest = set({partition_of(folder): folder for folder in reversed(folders)}.values())
-        rows = self.layers.scan(oldest)
+        rows = self._scan(oldest)
         if later := set(folders) - oldest:
-            changes = first_row(self.layers.scan(later), self.key, "write DESC")
+            changes = first_row(self._scan(later), self.key, "write DESC")
             rows = join_groups(rows, changes.select(*self.key), self.key, "anti").union(changes)
         return rows.where("NOT removed").drop("removed", "write")
 
     def merge(self, changes: DataFrame, remove: str = "false", mark: int | None = None) -> None:
         """Add or replace one row per key, or remove it where the SQL condition ``remove`` holds."""
-        self.layers.append(changes.withColumn("removed", F.expr(remove)), mark)
-        depths = Counter(partition_of(folder) for folder in self.layers.folders())
+        self.append(changes.withColumn("removed", F.expr(remove)), mark)
+        depths = Counter(partition_of(folder) for folder in self.folders())
         if deep := [partition for partition, depth in depths.items() if depth > MAX_LAYERS]:
-            self.layers.replace(self.read(deep).withColumn("removed", F.lit(False)), deep)
+            self.replace(self.read(deep).withColumn("removed", F.lit(False)), deep)
 
     def revise(self, stored: DataFrame, wanted: DataFrame) -> None:
         """Put ``wanted`` in the place of some ``stored`` rows, writing only what differs."""
-        columns = stored.columns
-        signed = stored.selectExpr(*columns, "-1 AS sign").union(wanted.selectExpr(*columns, "1"))
-        differing = signed.groupBy(*columns).agg(F.expr("sum(sign) AS sign")).where("sign != 0")
-        self.merge(first_row(differing, self.key, "sign DESC"), remove="sign < 0")
+        changed = join_groups(wanted, stored, stored.columns, "anti").withColumn("gone", F.lit(False))
+        gone = join_groups(stored, wanted.select(*self.key), self.key, "anti")
+        self.merge(changed.unionByName(gone.withColumn("gone", F.lit(True))), remove="gone")

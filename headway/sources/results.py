@@ -1,0 +1,33 @@
+"""Storing a job's result, and opening what a job has stored."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from headway.errors import StorageError
+from headway.sources.files import Folder
+from headway.sources.keyed import KeyedTable
+from headway.sources.schemas import as_ddl
+from headway.sources.stored import CommitLog, StoredTable
+
+
+def store(
+    rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Make ``rows`` the whole content of the table at ``path`` and read them back."""
+    table = StoredTable(rows.sparkSession, path, as_ddl(rows.schema), partition_by, file_format)
+    table.replace(rows)
+    return table.read()
+
+
+def open_stored(spark: SparkSession, path: str) -> StoredTable:
+    """Open a table with the columns and format that its last write recorded."""
+    layout = CommitLog(Folder(spark, path)).latest().layout
+    if not layout:
+        raise StorageError(f"no table has been stored at {path}")
+    return (KeyedTable if "key" in layout else StoredTable)(spark, path, **layout)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has stored."""
+    return open_stored(spark, path).read()

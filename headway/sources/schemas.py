@@ -23,6 +23,11 @@ TIME = TimestampNTZType()
 SCORE = DecimalType(18, 2)
 
 
+def as_ddl(schema: StructType) -> str:
+    """A schema as a SQL list of columns. Unlike ``toDDL``, this needs no running session."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
 def _columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 

@@ -3,9 +3,9 @@
 Spark's overwrite removes the old files before the new ones are all in place. Here every write
 goes to a new folder instead, and counts only once a small commit file names it::
 
-    report/_commits/000002.json
-    report/write=000001-9f2c41d0/school_year=2025/part-....parquet
-    report/write=000002-5be07a13/school_year=2026/part-....parquet
+    report/_commits/000000002.json
+    report/write=000000001-9f2c41d0/school_year=2025/part-....parquet
+    report/write=000000002-5be07a13/school_year=2026/part-....parquet
 
 Nothing is ever removed, so readers of an earlier state are not disturbed. ``superseded`` lists
 the folders that a retention policy may clear. A table has one writer at a time.
@@ -30,20 +30,46 @@ from headway.sources.tables import collect_small, small_table
 Partition = int | str | None
 
 _MAX_PARTITIONS = 10_000
-_COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One complete state of a table."""
+    """One complete state of a table. Version 0 is the state before the first write."""
 
     version: int = 0
+    # The arguments with which the table can be opened again.
+    layout: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     # What the writer had processed at this point, such as the number of a stream's batch.
     mark: int | str | None = None
 
 
+class CommitLog:
+    """The numbered commit files of a table."""
+
+    def __init__(self, table_folder: Folder) -> None:
+        self._folder = table_folder
+        names = [name for name in table_folder.names_in("_commits") if name.endswith(".json")]
+        self._latest = self._load(int(names[-1].removesuffix(".json"))) if names else Commit()
+
+    def latest(self) -> Commit:
+        while self._folder.has(self._file(self._latest.version + 1)):
+            self._latest = self._load(self._latest.version + 1)
+        return self._latest
+
+    def add(self, commit: Commit) -> bool:
+        """Make a commit the latest. False if another writer has taken its version."""
+        return self._folder.create_text(self._file(commit.version), json.dumps(asdict(commit)))
+
+    def _load(self, version: int) -> Commit:
+        return Commit(**json.loads(self._folder.read_text(self._file(version))))
+
+    @staticmethod
+    def _file(version: int) -> str:
+        return f"_commits/{version:09d}.json"
+
+
 class StoredTable:
     """A Parquet or CSV table, optionally with one folder per value of a column."""
 
@@ -51,29 +77,24 @@ class StoredTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        columns: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
     ) -> None:
         if file_format not in FILE_FORMATS:
-            raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
+            raise StorageError(f"the file format must be one of {FILE_FORMATS}")
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(columns)
         self.partition_by = partition_by
         self.file_format = file_format
+        self.layout = {"columns": columns, "partition_by": partition_by, "file_format": file_format}
         self._folder = Folder(spark, path)
-        self._latest = Commit()
-        names = [name for name in self._folder.names_in(_COMMITS) if name.endswith(".json")]
-        if names:
-            self._latest = self._load(max(int(name.removesuffix(".json")) for name in names))
+        self._log = CommitLog(self._folder)
 
     @property
     def commit(self) -> Commit:
-        """The current state. Its version is 0 until the first write is complete."""
-        while self._folder.has(_commit_file(self._latest.version + 1)):
-            self._latest = self._load(self._latest.version + 1)
-        return self._latest
+        return self._log.latest()
 
     def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
         """The folders under ``path`` that hold the current rows, oldest first."""
@@ -90,20 +111,7 @@ class StoredTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
-        return self.scan(self.folders(partitions)).drop("write")
-
-    def scan(self, folders: Collection[str]) -> DataFrame:
-        """The rows in some of the folders, with a column ``write`` that sorts by age."""
-        schema = StructType([*self.schema, StructField("write", StringType())])
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return (
-            self.spark.read.format(self.file_format)
-            .schema(schema)
-            .options(basePath=self.path, **read_options(self.file_format))
-            .load([f"{self.path}/{folder}" for folder in folders])
-            .selectExpr(*schema.names)
-        )
+        return self._scan(self.folders(partitions)).drop("write")
 
     def append(self, rows: DataFrame, mark: int | str | None = None) -> None:
         """Add rows to those already there."""
@@ -118,24 +126,32 @@ class StoredTable:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
         before = self.commit
         replaced = set(self.folders(partitions))
-        write = f"write={before.version + 1:09d}-{uuid4().hex[:8]}"
-        declared = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
+        kept = [folder for folder in before.folders if folder not in replaced]
+        version = before.version + 1
+        write = f"write={version:09d}-{uuid4().hex[:8]}"
+        declared = [f"CAST({c.name} AS {c.dataType.simpleString()}) {c.name}" for c in self.schema]
         rows.selectExpr(*declared).write.save(
             f"{self.path}/{write}",
             format=self.file_format,
             partitionBy=self.partition_by,
             **write_options(self.file_format),
         )
-        kept = [folder for folder in before.folders if folder not in replaced]
-        after = Commit(
-            version=before.version + 1,
-            folders=kept + self._folders_of(write),
-            mark=before.mark if mark is None else mark,
-        )
-        text = json.dumps(asdict(after), indent=1)
-        if not self._folder.create_text(_commit_file(after.version), text):
+        mark = before.mark if mark is None else mark
+        if not self._log.add(Commit(version, self.layout, kept + self._folders_of(write), mark)):
             raise StorageError(f"another writer changed {self.path} first")
-        self._latest = after
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the folders, with a column ``write`` that sorts by age."""
+        schema = StructType([*self.schema, StructField("write", StringType())])
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return (
+            self.spark.read.format(self.file_format)
+            .schema(schema)
+            .options(basePath=self.path, **read_options(self.file_format))
+            .load([f"{self.path}/{folder}" for folder in folders])
+            .selectExpr(*schema.names)
+        )
 
     def _folders_of(self, write: str) -> list[str]:
         if self.partition_by is None:
@@ -143,29 +159,13 @@ class StoredTable:
         names = self._folder.names_in(write)
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
-    def _load(self, version: int) -> Commit:
-        return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
 
-
-def store(
-    rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet"
-) -> DataFrame:
-    """Make ``rows`` the whole content of the table at ``path`` and read them back."""
-    table = StoredTable(rows.sparkSession, path, rows.schema, partition_by, file_format)
-    table.replace(rows)
-    return table.read()
-
-
-def partitions_in(rows: DataFrame, expression: str) -> set[Partition]:
-    """The different values that a partition column, or a SQL expression for it, has in ``rows``."""
-    values = rows.selectExpr(expression).distinct()
-    return {row[0] for row in collect_small(values, _MAX_PARTITIONS, f"values of {expression}")}
+def partitions_in(rows: DataFrame, column: str) -> set[Partition]:
+    """The different values that a partition column has in ``rows``."""
+    values = rows.select(column).distinct()
+    return {row[0] for row in collect_small(values, _MAX_PARTITIONS, f"values of {column}")}
 
 
 def partition_of(folder: str) -> str:
     """The partition value in a folder's name; empty if the table has no partitions."""
     return folder.partition("/")[2].partition("=")[2]
-
-
-def _commit_file(version: int) -> str:
-    return f"{_COMMITS}/{version:09d}.json"

@@ -44,12 +44,12 @@ class LiveRates:
 
         The yearly scores are written last, so that a repeated batch finds them as they were.
         """
-        if has_batch(self.yearly.layers, batch_no):
+        if has_batch(self.yearly, batch_no):
             return
         years = {year + step for year in partitions_in(batch, "school_year") for step in (-1, 0, 1)}
         stored = self.yearly.read(years)
         official = materialize(self._newly_official(batch, stored))
-        if not has_batch(self.rates.layers, batch_no):
+        if not has_batch(self.rates, batch_no):
             before = stored.join(official, "student_id", "semi")
             after = before.join(official, _STUDENT_YEAR, "anti").unionByName(official)
             shift = count_shift(before, after, self._bands)

@@ -41,7 +41,7 @@ class WindowCounts:
             return
         years = partitions_in(batch, "test_year")
         records = materialize(unseen(batch, self.counted.read(years), "record_id"))
-        if not has_batch(self.windows.layers, batch_no):
+        if not has_batch(self.windows, batch_no):
             stored = self.windows.read(years | {year - 1 for year in years})
             totals = add_shift(stored, window_totals(records, self._schools), _WINDOW, _TOTALS)
             self.windows.merge(totals.withColumn("start_year", F.year("window_start")), mark=batch_no)
