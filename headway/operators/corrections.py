@@ -1,4 +1,4 @@
-"""Applying the feed of rescored, added and voided records."""
+"""The feed of rescored, added and voided records."""
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +15,3 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
     """For each record, the upsert or delete that was issued last."""
     effective = corrections.where(CHANGES_A_RECORD)
     return first_row(effective, ["record_id"], "issued_at DESC, correction_id DESC")
-
-
-def apply_corrections(scores: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The score rows that no correction touches, and the upserted records."""
-    columns = ("record_id", *CORRECTED_COLUMNS)
-    untouched = scores.join(deciding, "record_id", "anti").select(*columns)
-    return untouched.union(deciding.where("change_kind = 'upsert'").select(*columns))

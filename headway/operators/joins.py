@@ -1,4 +1,4 @@
-"""Joins for keys that may be null and for keys that may be hot."""
+"""Joins for keys that may be null or hot, and for sides that may be small."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 100_000
+from headway.sources.scratch import materialize
+
+MAX_BROADCAST_ROWS = 500_000
+HOT_KEY_ROWS = 20_000
 N_SALTS = 1024
 
 _SAMPLE_SHARE = 0.01
@@ -24,6 +27,17 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Prepare narrow, computed rows for a join with a much larger table.
+
+    Spark learns the size of a computed side only after it has shuffled the other one too. Counted
+    first, a small side is broadcast and spares that shuffle. A larger one is shuffled afresh,
+    which lets adaptive execution split the hot keys of the other side.
+    """
+    computed = materialize(rows)
+    return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_ROWS else computed
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
     """The values of ``key`` that hold very many rows, estimated from a sample.
 

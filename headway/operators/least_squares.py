@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from headway.sources.tables import collect_small
 CONSTANT = "constant"
 
 _MAX_MODELS = 10_000
+_LOW_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -38,21 +40,21 @@ class CrossProducts:
     def fit(self, target: str, inputs: Sequence[str]) -> Fit:
         """Solve the normal equations by Gauss-Jordan elimination."""
         names = [CONSTANT, *inputs]
-        rows = [[Fraction(self.sums[frozenset((a, b))]) for b in (*names, target)] for a in names]
+        system = np.array(
+            [[Fraction(self.sums[frozenset((a, b))]) for b in (*names, target)] for a in names]
+        )
         for place in range(len(names)):
             # In a matrix of cross products, a zero on the diagonal means a whole row of zeros.
-            if pivot := rows[place][place]:
-                scaled = [value / pivot for value in rows[place]]
-                rows = [[a - row[place] * b for a, b in zip(row, scaled, strict=True)] for row in rows]
-                rows[place] = scaled
-        return Fit(
-            coefficients={name: float(row[-1]) for name, row in zip(names, rows, strict=True)},
-            unique=all(row[place] for place, row in enumerate(rows)),
-        )
+            if pivot := system[place, place]:
+                scaled = system[place] / pivot
+                system -= np.outer(system[:, place], scaled)
+                system[place] = scaled
+        coefficients = dict(zip(names, map(float, system[:, -1]), strict=True))
+        return Fit(coefficients, unique=all(system.diagonal()))
 
 
 def cross_products(rows: DataFrame, terms: Mapping[str, str]) -> CrossProducts:
-    """The cross products of ``terms``, which are named SQL expressions for 32-bit whole numbers."""
+    """The cross products of ``terms``: named SQL expressions for whole numbers below 3 billion."""
     no_rows = CrossProducts({frozenset(pair): 0 for pair in _pairs(terms)})
     return cross_products_by(rows, terms, "true").get(True, no_rows)
 
@@ -60,16 +62,28 @@ def cross_products(rows: DataFrame, terms: Mapping[str, str]) -> CrossProducts:
 def cross_products_by(
     rows: DataFrame, terms: Mapping[str, str], group: str
 ) -> dict[object, CrossProducts]:
-    """The cross products of ``terms`` for each value of the SQL expression ``group``."""
+    """The cross products of ``terms`` for each value of the SQL expression ``group``.
+
+    The totals outgrow 64 bits, but summing wide decimals row by row is slow. So each task sums
+    the high and the low bits of a product apart, and only those subtotals become decimals.
+    """
     pairs = _pairs(terms)
+    halves, wholes = [], []
+    for number, (a, b) in enumerate(pairs):
+        high, low = f"high_{number}", f"low_{number}"
+        halves.append(F.expr(f"sum(shiftright({a} * {b}, {_LOW_BITS})) AS {high}"))
+        halves.append(F.expr(f"sum(({a} * {b}) & {2**_LOW_BITS - 1}) AS {low}"))
+        wholes.append(F.expr(f"sum(CAST({high} AS DECIMAL(20,0)) * {2**_LOW_BITS} + {low})"))
     values = (f"bigint({term}) AS {name}" for name, term in {CONSTANT: "1", **terms}.items())
     totals = (
-        rows.selectExpr(f"{group} AS model", *values)
+        rows.selectExpr(f"{group} AS model", "spark_partition_id() AS task", *values)
+        .groupBy("model", "task")
+        .agg(*halves)
         .groupBy("model")
-        .agg(*(F.expr(f"sum(CAST({a} * {b} AS DECIMAL(28,0)))") for a, b in pairs))
+        .agg(*wholes)
     )
     return {
-        model: CrossProducts({frozenset(p): int(total) for p, total in zip(pairs, sums, strict=True)})
+        model: CrossProducts(dict(zip(map(frozenset, pairs), map(int, sums), strict=True)))
         for model, *sums in collect_small(totals, _MAX_MODELS, f"values of {group}")
     }
 
@@ -77,7 +91,7 @@ def cross_products_by(
 def linear_formula(coefficients: Mapping[str, float], terms: Mapping[str, str]) -> str:
     """The SQL for a linear model's prediction."""
     every = {CONSTANT: "1", **terms}
-    return " + ".join(f"{value!r}D * ({every[name]})" for name, value in sorted(coefficients.items()))
+    return " + ".join(f"{coefficients[name]!r}D * ({every[name]})" for name in sorted(coefficients))
 
 
 def _pairs(terms: Mapping[str, str]) -> list[tuple[str, str]]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.operators.least_squares import CONSTANT
+from headway.sources.scratch import materialize
 
 # A slight ridge penalty keeps the coefficients finite when a class can be told apart perfectly.
 _PENALTY = 1e-4
@@ -22,11 +23,14 @@ _DIGITS = 7
 def fit_logistic(rows: DataFrame, label: str, terms: Mapping[str, str]) -> list[dict[str, float]]:
     """The coefficients of each class's log-odds, for a ``label`` that numbers the classes from 0.
 
-    ``terms`` are named SQL expressions without nulls, and ``rows`` must not be empty.
+    ``terms`` are named SQL expressions without nulls, and ``rows`` must not be empty. Rows with
+    equal terms are counted first. If the terms take few values, the data is therefore read once,
+    and the iterations cost the same however large it is.
     """
-    features = F.expr(f"array({', '.join(f'double({term})' for term in terms.values())})")
-    training = rows.select(F.expr(f"double({label}) AS label"), array_to_vector(features).alias("features"))
-    model = LogisticRegression(regParam=_PENALTY).fit(training)
+    values = (F.expr(f"double({term}) AS {name}") for name, term in terms.items())
+    counts = rows.groupBy(F.expr(f"double({label}) AS label"), *values).count()
+    training = materialize(counts).withColumn("features", array_to_vector(F.array(*terms)))
+    model = LogisticRegression(regParam=_PENALTY, weightCol="count").fit(training)
     classes = [
         [min(_CERTAIN, max(-_CERTAIN, intercept)), *slopes]
         for intercept, slopes in zip(

@@ -11,11 +11,15 @@ from headway.errors import ReportCheckError
 from headway.functions.arithmetic import basis_points
 from headway.operators.bands import Bands, evaluate_progress
 from headway.operators.histograms import histogram
-from headway.operators.joins import join_groups
+from headway.operators.joins import join_groups, lookup_table
 from headway.operators.scores import link_prior
 
 COUNTS = ("n_current", "n_paired", "n_met")
 SCHOOL_YEAR = ("school_year", "school_id")
+SCHOOL_RATE_COLUMNS = """
+    school_year INT, school_id BIGINT,
+    n_current BIGINT, n_paired BIGINT, n_met BIGINT, rate_bp BIGINT
+"""
 
 # The columns that the rows of a roll-up share when they differ only in their unit.
 _COMPARABLE = ("school_year", "scope", "subgroup", "subgroup_value")
@@ -41,14 +45,12 @@ def with_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rate_bp", basis_points("n_met", "n_paired"))
 
 
-def count_shift(before: DataFrame, after: DataFrame, bands: Bands) -> DataFrame:
+def count_shift(signed: DataFrame, bands: Bands) -> DataFrame:
     """How the counts of each school and year move when some students' yearly scores change.
 
-    Both sides must hold, for the same students, the changed years and the years next to them.
-    Only the schools and years with a change come out.
+    ``signed`` holds their yearly scores as they were, with ``sign`` -1, and as they are, with 1:
+    at least the changed years and those next to them. Only counts that move come out.
     """
-    columns = ("student_id", "school_year", "school_id", "score")
-    signed = before.selectExpr(*columns, "-1 AS sign").union(after.selectExpr(*columns, "1"))
     return (
         evaluate_progress(link_prior(signed, by=("student_id", "sign")), bands)
         .groupBy(*SCHOOL_YEAR)
@@ -130,4 +132,4 @@ def rank_units(rates: DataFrame) -> DataFrame:
     ranks = histogram(rates.where("rate_bp IS NOT NULL"), _COMPARABLE, "rate_bp").selectExpr(
         *_COMPARABLE, "rate_bp", "1 + n_total - n_up_to AS rate_rank"
     )
-    return join_groups(rates, ranks, [*_COMPARABLE, "rate_bp"], "left")
+    return join_groups(rates, lookup_table(ranks), [*_COMPARABLE, "rate_bp"], "left")

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.operators.ranking import first_row
-from headway.rules import MIN_SCORE, SCORE_LIMIT
+from headway.rules import MIN_SCORE, SCORE_LIMIT, START_STEP
+
+# The SQL for the step of the scale on which a pair started.
+START = f"(prior_score DIV {START_STEP})"
 
 _HAS_KEYS = "student_id IS NOT NULL AND school_year IS NOT NULL AND tested_at IS NOT NULL"
 

@@ -4,37 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.sources.scratch import materialize
 
 
-def with_previous(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], n_ranges: int | None = None
-) -> DataFrame:
-    """Keep the rows that follow another in their group, and add that one as the struct ``previous``.
+def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the rows that follow another in their group, with that one as the struct ``previous``.
 
     A window over each group would put a huge group into one task. Instead, all rows are cut into
     even ranges, and the first row of a range gets the last row of the range before. The columns
     in ``groups`` and ``order`` must be free of nulls and together unique.
     """
     sort_key = [*groups, *order]
-    row = f"struct({', '.join(dict.fromkeys([*sort_key, *rows.columns]))})"
-    in_ranges = rows.repartitionByRange(*([n_ranges] if n_ranges else []), *sort_key)
+    row = F.struct(*sort_key, *(name for name in rows.columns if name not in sort_key))
     # The cuts come from a sample, so they have to be fixed before they are used twice.
-    ranged = materialize(in_ranges.withColumn("range_no", F.spark_partition_id()))
-    # One row per partition.
+    ranged = materialize(
+        rows.repartitionByRange(*sort_key).withColumn("range_no", F.spark_partition_id())
+    )
+    # These have one row per partition, so they fit into one list and one broadcast.
+    last_rows = ranged.groupBy("range_no").agg(F.max(row).alias("last_row"))
     handovers = (
-        ranged.groupBy("range_no")
-        .agg(F.expr(f"max({row}) AS last_row"))
-        .agg(F.expr("sort_array(collect_list(struct(range_no, last_row))) AS ends"))
-        .selectExpr("inline(transform(ends, (end, i) -> struct(end.range_no, get(ends, i - 1).last_row)))")
-        .toDF("range_no", "handed_over")
+        last_rows.selectExpr("sort_array(collect_list(struct(range_no, last_row))) AS ranges")
+        .selectExpr("ranges", "posexplode(ranges.range_no) AS (place, range_no)")
+        .selectExpr("range_no", "get(ranges, place - 1).last_row AS handed_over")
     )
-    in_range = f"lag({row}) OVER (PARTITION BY range_no, {', '.join(groups)} ORDER BY {', '.join(order)})"
+    in_range = Window.partitionBy("range_no", *groups).orderBy(*order)
     return (
-        ranged.withColumn("previous", F.expr(in_range))
+        ranged.withColumn("previous", F.lag(row).over(in_range))
         .join(F.broadcast(handovers), "range_no")
         .selectExpr(*rows.columns, "coalesce(previous, handed_over) AS previous")
         .where(" AND ".join(f"previous.{name} = {name}" for name in groups))

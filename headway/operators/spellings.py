@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from headway.functions.text import MAX_EDITS, edit_signatures
 
+# In a block up to this size, a text has fewer others to compare with than it has signatures.
+_TINY_BLOCK = 16
 
-def near_spellings(rows: DataFrame, block: str, text: str) -> DataFrame:
+
+def near_spellings(rows: DataFrame, block: str, block_size: str, text: str) -> DataFrame:
     """Every two different texts of a block within ``MAX_EDITS`` edits, once.
 
     The result has ``block``, ``text_a``, ``text_b`` and ``edits``. Texts meet only if they share
     a signature, which also spreads a very large block over many tasks.
     """
+    is_tiny = F.col(block_size) <= _TINY_BLOCK
+    signatures = F.when(is_tiny, F.expr("array(0L)")).otherwise(edit_signatures(text))
     signed = (
-        rows.select(block, text)
+        rows.select(block, block_size, text)
         .distinct()
-        .select(block, F.explode(edit_signatures(text)).alias("signature"), text)
+        .select(F.explode(signatures).alias("signature"), block, text)
     )
     one, other = (signed.withColumnRenamed(text, side) for side in ("text_a", "text_b"))
     return (
-        one.join(other, [block, "signature"])
+        one.join(other, ["signature", block])
         .where("text_a < text_b")
         .selectExpr(block, "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS edits")
         .where("edits > 0")

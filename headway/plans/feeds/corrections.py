@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators.corrections import CHANGES_A_RECORD, CORRECTED_COLUMNS, deciding_corrections
+from headway.operators.ranking import unseen
 from headway.sources.keyed import KeyedTable
 from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import output_folder
 from headway.sources.stored import StoredTable
 from headway.sources.tables import read_table, stream_table
-from headway.streaming.batches import FILES_PER_BATCH, run_batches, unseen
+from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 _RECORD_COLUMNS = """
     record_id BIGINT, student_id BIGINT, school_id BIGINT, school_year INT,

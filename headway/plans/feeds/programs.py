@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.programs import number_versions, program_periods, winning_changes
+from headway.operators.ranking import unseen
 from headway.sources.keyed import KeyedTable
 from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import output_folder
 from headway.sources.stored import StoredTable
 from headway.sources.tables import stream_table
-from headway.streaming.batches import FILES_PER_BATCH, run_batches, unseen
+from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 _CHANGE = SCHEMAS["program_changes"]
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from headway.functions.arithmetic import basis_points
 from headway.operators.bands import Bands, evaluate_progress
-from headway.operators.corrections import CORRECTED_COLUMNS, apply_corrections, deciding_corrections
+from headway.operators.corrections import CORRECTED_COLUMNS, deciding_corrections
+from headway.operators.joins import lookup_table
 from headway.operators.rates import (
     COUNTS,
+    SCHOOL_RATE_COLUMNS,
     SCHOOL_YEAR,
     count_progress,
     count_shift,
-    sums,
     with_rate,
 )
 from headway.operators.scores import latest_per_year, valid_scores
@@ -22,10 +23,6 @@ from headway.sources.scratch import materialize, output_folder
 from headway.sources.stored import StoredTable, partitions_in
 from headway.sources.tables import fingerprint
 
-_RATE_COLUMNS = """
-    school_year INT, school_id BIGINT,
-    n_current BIGINT, n_paired BIGINT, n_met BIGINT, rate_bp BIGINT
-"""
 _LOG_COLUMNS = """
     restatement_no INT, school_year INT, school_id BIGINT,
     paired_before BIGINT, met_before BIGINT, rate_bp_before BIGINT,
@@ -38,29 +35,31 @@ class SchoolRates:
     """The stored rates without and with corrections, and the log of every restated figure."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.uncorrected, self.current = (
-            StoredTable(spark, f"{output_dir}/{name}", _RATE_COLUMNS, "school_year")
-            for name in ("uncorrected_school_rates", "school_rates")
+        self.uncorrected = StoredTable(
+            spark, f"{output_dir}/uncorrected_school_rates", SCHOOL_RATE_COLUMNS
+        )
+        self.current = StoredTable(
+            spark, f"{output_dir}/school_rates", SCHOOL_RATE_COLUMNS, "school_year"
         )
         self.log = StoredTable(spark, f"{output_dir}/restatements", _LOG_COLUMNS, "restatement_no")
 
     def restate(self, counts: DataFrame) -> None:
-        """Bring the current rates to ``counts``, rewriting only the years that differ.
+        """Bring the current rates to the sums of ``counts``, rewriting only the years that differ.
 
         The log is written first, under the number of the state it restates. A run that stopped
         before the rates were written therefore replaces its own entry when it is repeated.
         """
         compared = materialize(_side_by_side(self.current.read(), counts))
         differing = compared.where(f"{_FIGURE_CHANGED} OR current_before != current_after")
-        if not (years := partitions_in(differing, "school_year")):
-            return
+        years = partitions_in(differing, "school_year")
         number = self.current.commit.version
+        if not years and not self.log.folders([number]):
+            return
         entries = compared.where(_FIGURE_CHANGED).withColumn("restatement_no", F.lit(number))
         self.log.replace(entries, partitions=[number])
-        rates = compared.where(F.col("school_year").isin(years)).selectExpr(
-            *SCHOOL_YEAR, "current_after AS n_current", "paired_after AS n_paired", "met_after AS n_met"
-        )
-        self.current.replace(with_rate(rates.where("n_current > 0")), partitions=years)
+        remaining = compared.where(F.col("school_year").isin(years)).where("current_after > 0")
+        names = {"current_after": "n_current", "paired_after": "n_paired", "met_after": "n_met"}
+        self.current.replace(with_rate(remaining.withColumnsRenamed(names)), partitions=years)
 
 
 def restate_progress_rates(
@@ -70,6 +69,7 @@ def restate_progress_rates(
 
     Only the students whom a correction touches are counted again, in all their years. The rates
     without corrections are rebuilt only when the files of scores, students or bands have changed.
+    Each change to the stored rates is also entered in ``restatements``.
     """
     inputs = Inputs(spark, input_dir)
     bands = inputs.bands()
@@ -82,21 +82,30 @@ def restate_progress_rates(
     if not rates.current.commit.version:
         rates.current.replace(uncorrected)
 
-    shifted = uncorrected.drop("rate_bp").unionByName(_shift_by_corrections(inputs, bands))
-    rates.restate(shifted.groupBy(*SCHOOL_YEAR).agg(*sums(*COUNTS)))
+    rates.restate(uncorrected.drop("rate_bp").unionByName(_shift_by_corrections(inputs, bands)))
     changed = _side_by_side(uncorrected, rates.current.read()).where(_FIGURE_CHANGED)
     return changed.drop("current_before", "current_after")
 
 
 def _shift_by_corrections(inputs: Inputs, bands: Bands) -> DataFrame:
     """How the counts move, from the students who lose a record and those who gain one."""
-    scores = valid_scores(inputs.table("scores")).select("record_id", *CORRECTED_COLUMNS)
-    deciding = materialize(deciding_corrections(inputs.table("score_corrections")))
-    losing = scores.join(deciding, "record_id", "semi").select("student_id")
-    touched = inputs.with_student(losing.union(deciding.select("student_id")).distinct())
-    theirs = materialize(scores.join(materialize(touched.select("student_id")), "student_id", "semi"))
-    corrected = valid_scores(apply_corrections(theirs, deciding))
-    return count_shift(latest_per_year(theirs), inputs.with_student(latest_per_year(corrected)), bands)
+    record = ("record_id", *CORRECTED_COLUMNS)
+    scores = valid_scores(inputs.table("scores"))
+    deciding = deciding_corrections(inputs.table("score_corrections"))
+    upserted = valid_scores(deciding.where("change_kind = 'upsert'"))
+    corrected_ids = lookup_table(deciding.selectExpr("record_id", "true AS corrected"))
+    losing = scores.join(corrected_ids, "record_id").select("student_id")
+    touched = inputs.with_student(losing.union(upserted.select("student_id")).distinct())
+    touched_ids = lookup_table(touched.select("student_id"))
+
+    # A record that is not corrected belongs to both versions.
+    signed = (
+        scores.join(touched_ids, "student_id")
+        .join(corrected_ids, "record_id", "left")
+        .selectExpr(*record, "explode(if(corrected, array(-1), array(-1, 1))) AS sign")
+        .union(upserted.join(touched_ids, "student_id").selectExpr(*record, "1"))
+    )
+    return count_shift(latest_per_year(signed, by=["student_id", "sign"]), bands)
 
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:

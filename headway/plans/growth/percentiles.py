@@ -4,49 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators.histograms import histogram, median
-from headway.operators.joins import join_groups
+from headway.operators.joins import join_groups, lookup_table
 from headway.operators.rates import SCHOOL_YEAR
+from headway.operators.scores import START
 from headway.plans.inputs import Inputs
-from headway.rules import START_STEP
 from headway.sources.scratch import materialize
 
 _PEERS = ("school_year", "grade", "start")
 
 
 def growth_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Place each student's growth, from 1 to 99, among those of their grade with a similar start."""
-    ranked = rank_among_peers(Inputs(spark, input_dir).pairs(), keep="student_id")
+    """Place each student's growth, from 1 to 99, among those of their grade who started alike."""
+    ranked = rank_among_peers(Inputs(spark, input_dir).pairs(), "student_id", "growth")
     return ranked.select("student_id", "school_year", "growth", "n_peers", "growth_percentile")
 
 
 def school_median_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each school's exact median growth and median growth percentile per year."""
-    ranked = rank_among_peers(Inputs(spark, input_dir).pairs(), keep="school_id")
-    measures = ranked.unpivot(list(SCHOOL_YEAR), ["growth", "growth_percentile"], "measure", "value")
+    ranked = rank_among_peers(Inputs(spark, input_dir).pairs(), "school_id")
+    measures = ranked.selectExpr(
+        *SCHOOL_YEAR, "stack(2, true, hundredths, false, growth_percentile) AS (is_growth, value)"
+    )
     return (
-        histogram(measures, [*SCHOOL_YEAR, "measure"], "value")
-        .selectExpr(
-            "*",
-            "if(measure = 'growth', value, NULL) AS growth",
-            "if(measure = 'growth_percentile', value, NULL) AS growth_percentile",
-        )
-        .groupBy(*SCHOOL_YEAR)
+        histogram(measures, [*SCHOOL_YEAR, "is_growth"], "value")
+        .groupBy(*SCHOOL_YEAR, "is_growth", "n_total")
+        .agg(median("value").alias("middle"))
+        .groupBy(*SCHOOL_YEAR, F.col("n_total").alias("n_pairs"))
         .agg(
-            F.max("n_total").alias("n_pairs"),
-            median("growth").cast("double").alias("median_growth"),
-            median("growth_percentile").cast("double").alias("median_percentile"),
+            F.expr("max(middle / 100) FILTER (WHERE is_growth) AS median_growth"),
+            F.expr("max(middle) FILTER (WHERE NOT is_growth) AS median_percentile"),
         )
     )
 
 
-def rank_among_peers(pairs: DataFrame, keep: str) -> DataFrame:
-    """Give each pair ``n_peers`` and ``growth_percentile``. Half of its ties count as lower."""
-    start = f"prior_score DIV {START_STEP} AS start"
-    growths = materialize(pairs.selectExpr(keep, "school_year", "grade", start, "growth"))
-    percentiles = histogram(growths, _PEERS, "growth").selectExpr(
-        *_PEERS,
-        "growth",
-        "n_total AS n_peers",
-        "int(least(99, greatest(1, 50 * (2 * n_up_to - n_equal) DIV n_total))) AS growth_percentile",
+def rank_among_peers(pairs: DataFrame, *keep: str) -> DataFrame:
+    """Give each pair ``n_peers`` and ``growth_percentile``. Half of its ties count as lower.
+
+    A group of peers comes down to at most 99 ranges of growth, so the pairs need no shuffle to
+    find their own.
+    """
+    measured = (f"{START} AS start", "int(100 * growth) AS hundredths")
+    growths = materialize(pairs.selectExpr(*keep, "school_year", "grade", *measured))
+    percentile = "int(least(99, greatest(1, 50 * (2 * n_up_to - n_equal) DIV n_total)))"
+    ranges = (
+        histogram(growths, _PEERS, "hundredths")
+        .selectExpr("*", "n_total AS n_peers", f"{percentile} AS growth_percentile")
+        .groupBy(*_PEERS, "n_peers", "growth_percentile")
+        .agg(F.expr("min(hundredths) AS lowest"), F.expr("max(hundredths) AS highest"))
     )
-    return join_groups(growths, percentiles, [*_PEERS, "growth"])
+    in_range = "hundredths BETWEEN lowest AND highest"
+    return join_groups(growths, lookup_table(ranges), _PEERS).where(in_range)

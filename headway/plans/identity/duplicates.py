@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.text import clean_text
+from headway.operators.joins import lookup_table
 from headway.operators.spellings import near_spellings
 from headway.plans.inputs import Inputs
 from headway.sources.scratch import materialize
 
 UNKNOWN_BIRTH_DATE = "1900-01-01"
 
+_PAIR = ["student_a", "student_b"]
+
 
 def duplicate_student_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find students born on the same day with one name equal and the other at most two edits off.
@@ -18,61 +21,59 @@ def duplicate_student_candidates(spark: SparkSession, input_dir: str) -> DataFra
     exactly these two ids.
     """
     inputs = Inputs(spark, input_dir)
-    links = (
-        inputs.table("id_links")
-        .selectExpr(
-            "least(student_id, other_student_id) AS student_a",
-            "greatest(student_id, other_student_id) AS student_b",
-            "true AS already_linked",
-        )
-        .distinct()
+    links = inputs.table("id_links").selectExpr(
+        "least(student_id, other_student_id) AS student_a",
+        "greatest(student_id, other_student_id) AS student_b",
+        "true AS already_linked",
     )
     candidates = similar_students(inputs.table("students"))
-    return candidates.join(links, ["student_a", "student_b"], "left").fillna({"already_linked": False})
+    return candidates.join(links.distinct(), _PAIR, "left").fillna({"already_linked": False})
 
 
 def similar_students(students: DataFrame) -> DataFrame:
-    """Every candidate pair once, as ``student_a < student_b`` with ``birth_date`` and ``edits``."""
+    """Every candidate pair once, as ``student_a < student_b`` with ``birth_date`` and ``edits``.
+
+    Different spellings are compared once, however many students bear them.
+    """
     members = _members_of_shared_blocks(students)
     # Students whose names are both equal meet in two blocks, and are taken from one of them.
     same_spelling = (
-        members.where("block.shared_part = 'given'")
+        members.where("shared.part = 'given'")
         .groupBy("block", "spelling")
         .count()
         .where("count > 1")
         .selectExpr("block", "spelling AS text_a", "spelling AS text_b", "0 AS edits")
     )
-    one, other = (
-        members.selectExpr("block", f"spelling AS text_{side}", f"student_id AS id_{side}")
-        for side in "ab"
-    )
+    one = members.selectExpr("block", "spelling AS text_a", "struct(student_id, shared) AS a")
+    other = members.selectExpr("block", "spelling AS text_b", "struct(student_id, shared) AS b")
     return (
-        near_spellings(members, "block", "spelling")
+        near_spellings(members, "block", "block_size", "spelling")
         .unionByName(same_spelling)
         .join(one, ["block", "text_a"])
         .join(other, ["block", "text_b"])
-        .where("edits > 0 OR id_a < id_b")
+        .where("a.shared = b.shared AND (edits > 0 OR a.student_id < b.student_id)")
         .selectExpr(
-            "least(id_a, id_b) AS student_a",
-            "greatest(id_a, id_b) AS student_b",
-            "block.birth_date",
+            "least(a.student_id, b.student_id) AS student_a",
+            "greatest(a.student_id, b.student_id) AS student_b",
+            "a.shared.birth_date",
             "edits",
         )
     )
 
 
 def _members_of_shared_blocks(students: DataFrame) -> DataFrame:
-    """Put each student in two blocks, by birth date and either name, with the other as ``spelling``.
+    """Put each student in two blocks, by birth date and one name, with the other as ``spelling``.
 
-    Blocks with a single member, which are most of them, are left out.
+    ``block`` is a hash of what is ``shared``. Most blocks have a single member and are left out.
     """
     both_ways = "stack(2, 'given', given, family, 'family', family, given)"
     members = materialize(
         students.where(f"birth_date != DATE '{UNKNOWN_BIRTH_DATE}'")
         .withColumns({"given": clean_text("given_name"), "family": clean_text("family_name")})
         .where("given IS NOT NULL AND family IS NOT NULL")
-        .selectExpr("student_id", "birth_date", f"{both_ways} AS (shared_part, shared, spelling)")
-        .selectExpr("student_id", "struct(birth_date, shared_part, shared) AS block", "spelling")
-    ).withColumn("block_hash", F.xxhash64("block"))
-    shared = materialize(members.groupBy("block_hash").count().where("count > 1").drop("count"))
-    return materialize(members.join(shared, "block_hash", "semi").drop("block_hash"))
+        .selectExpr("student_id", "birth_date", f"{both_ways} AS (part, name, spelling)")
+        .selectExpr("student_id", "struct(birth_date, part, name) AS shared", "spelling")
+        .withColumn("block", F.xxhash64("shared"))
+    )
+    sizes = members.groupBy("block").agg(F.expr("count(*) AS block_size"))
+    return materialize(members.join(lookup_table(sizes.where("block_size > 1")), "block"))

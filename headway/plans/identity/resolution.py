@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators.components import connected_components
+from headway.operators.joins import lookup_table
 from headway.plans.inputs import Inputs
 from headway.sources.results import store
-from headway.sources.scratch import materialize, output_folder
+from headway.sources.scratch import output_folder
 
 
 def resolve_student_ids(
@@ -22,8 +23,7 @@ def resolve_student_ids(
     inputs = Inputs(spark, input_dir)
     students = inputs.table("students").select("student_id")
     groups = id_groups(inputs.table("id_links"))
-    # Materialized, both sides of the next join are shuffled afresh and Spark can split a huge group.
-    persons = materialize(
+    persons = lookup_table(
         groups.join(students, "student_id")
         .groupBy("id_group")
         .agg(F.expr("min(student_id) AS person_id"), F.expr("count(*) AS n_ids"))

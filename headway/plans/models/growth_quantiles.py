@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from headway.operators.histograms import histogram, value_at
 from headway.operators.least_squares import cross_products, linear_formula
+from headway.operators.scores import START
 from headway.plans.inputs import Inputs
 from headway.plans.models.coefficients import load_coefficients, store_coefficients
 from headway.plans.models.terms import GRADE, PRIOR_CURVE
-from headway.rules import LAST_REPORTED_YEAR, START_STEP
+from headway.rules import LAST_REPORTED_YEAR
 from headway.sources.scratch import materialize, output_folder
 from headway.sources.stored import StoredTable
 
 _TREND_TERMS = {**PRIOR_CURVE, **GRADE}
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-_START = f"prior_score DIV {START_STEP}"
 # A start with fewer training pairs than this uses the spread of all starts together.
 _MIN_PAIRS_PER_START = 200
 
@@ -36,7 +36,7 @@ class GrowthQuantileModel:
         fit = products.fit("hundredths", list(_TREND_TERMS))
         trend = {name: value / 100 for name, value in fit.coefficients.items()}
         residuals = pairs.selectExpr(
-            f"explode(array({_START}, NULL)) AS start",
+            f"explode(array({START}, NULL)) AS start",
             f"rint(10 * (growth - ({linear_formula(trend, _TREND_TERMS)}))) / 10 AS residual",
         )
         quartiles = (
@@ -57,7 +57,7 @@ class GrowthQuantileModel:
         spreads = self._spreads.read().select("start", F.struct(*_QUARTILES).alias("spread"))
         overall = spreads.where("start IS NULL").select("spread").scalar()
         return (
-            pairs.join(spreads, F.expr(f"start = {_START}"), "left")
+            pairs.join(spreads, F.expr(f"start = {START}"), "left")
             .withColumn("spread", F.coalesce("spread", overall))
             .selectExpr(*pairs.columns, *(f"{trend} + spread.{name} AS {name}" for name in _QUARTILES))
         )

@@ -12,17 +12,12 @@ from headway.operators.logistic import fit_logistic
 from headway.operators.programs import with_program
 from headway.operators.strata import stratified_effects
 from headway.plans.inputs import Inputs
-from headway.plans.models.terms import BACKGROUND, GRADE
+from headway.plans.models.terms import BACKGROUND, GRADE, coarse_curve
 from headway.sources.scratch import materialize
 from headway.sources.tables import collect_small
 
-# What may bear on both placement and growth, besides the region. Scores are in hundreds.
-_TERMS = {
-    "prior": "double(prior_score) / 100",
-    "prior_squared": "pow(double(prior_score) / 100 - 2.5, 2)",
-    **GRADE,
-    **BACKGROUND,
-}
+# What may bear on both placement and growth, besides the region.
+_TERMS = {**coarse_curve("prior_score"), **GRADE, **BACKGROUND}
 _MAX_PROGRAMS_BY_REGIONS = 2000
 
 

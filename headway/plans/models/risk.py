@@ -12,19 +12,18 @@ from headway.operators.least_squares import CONSTANT, linear_formula
 from headway.operators.logistic import fit_logistic, prediction_quality
 from headway.plans.inputs import Inputs
 from headway.plans.models.coefficients import load_coefficients, store_coefficients
-from headway.plans.models.terms import BACKGROUND, GRADE
+from headway.plans.models.terms import BACKGROUND, GRADE, coarse_curve
 from headway.rules import LAST_REPORTED_YEAR
 from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
-# What is known about a student when the target is set. Scores and growths are in hundreds.
+# What is known about a student when the target is set.
 _TERMS = {
-    "score": "double(score) / 100",
-    "score_squared": "pow(double(score) / 100, 2)",
-    "required_growth": "double(required_growth) / 100",
-    "last_surplus": "coalesce(double(last_surplus) / 100, 0)",
+    **coarse_curve("score"),
+    "required_growth": "double(required_growth)",
+    "last_surplus_in_tens": "coalesce(rint(double(last_surplus) / 10), 0)",
     "no_last_target": "int(last_surplus IS NULL)",
     "on_paper": "int(test_mode <=> 'paper')",
     **GRADE,

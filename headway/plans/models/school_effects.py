@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators.effects import school_effects
+from headway.operators.scores import START
 from headway.plans.inputs import Inputs
-from headway.rules import START_STEP
 from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
 from headway.sources.tables import small_table
@@ -36,12 +36,7 @@ def school_effects_net_of_students(
         Inputs(spark, input_dir)
         .pairs()
         .where("school_id IS NOT NULL")
-        .selectExpr(
-            "student_id",
-            "school_id",
-            f"prior_score DIV {START_STEP} AS start",
-            "double(growth) AS growth",
-        )
+        .selectExpr("student_id", "school_id", f"{START} AS start", "double(growth) AS growth")
     )
     # The scale of the test has only twenty starts.
     usual = F.broadcast(pairs.groupBy("start").agg(F.expr("avg(growth) AS usual")))

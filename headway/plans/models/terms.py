@@ -1,5 +1,7 @@
 """Inputs that several models share: named SQL expressions for whole numbers without nulls."""
 
+from headway.rules import SCORE_LIMIT
+
 PRIOR_CURVE = {
     "prior_hundredths": "bigint(100 * prior_score)",
     "prior_hundredths_squared": "bigint(100 * prior_score) * bigint(100 * prior_score)",
@@ -15,3 +17,13 @@ GRADE = {
     "grade_number": "if(grade BETWEEN 0 AND 12, grade, 0)",
     "grade_unknown": "if(grade BETWEEN 0 AND 12, 0, 1)",
 }
+
+
+def coarse_curve(score: str) -> dict[str, str]:
+    """A score and its square in steps of five points from the middle of the scale.
+
+    The steps keep the number of different inputs small; measuring from the middle keeps the two
+    terms unlike each other, so that an iterative fit needs few rounds.
+    """
+    steps = f"({score} DIV 5 - {SCORE_LIMIT // 10})"
+    return {f"{score}_steps": steps, f"{score}_steps_squared": f"{steps} * {steps}"}

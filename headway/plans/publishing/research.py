@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.functions.pseudonyms import pseudonym
-from headway.operators.joins import join_groups
+from headway.operators.joins import join_groups, lookup_table
 from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE
 from headway.sources.results import store
@@ -46,7 +46,7 @@ def research_extract(
         )
     )
     alike = ("school_year", *_TRAITS)
-    extract = join_groups(scores, scores.groupBy(*alike).count(), alike).selectExpr(
+    extract = join_groups(scores, lookup_table(scores.groupBy(*alike).count()), alike).selectExpr(
         "pseudonym",
         "school_year",
         "score",

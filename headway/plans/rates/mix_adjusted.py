@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators.joins import join_groups
+from headway.operators.joins import join_groups, lookup_table
 from headway.operators.rates import SCHOOL_YEAR, count_progress, sums
 from headway.plans.inputs import Inputs
 from headway.sources.scratch import materialize
@@ -20,7 +20,7 @@ def mix_adjusted_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     cells = materialize(count_progress(paired, [*_ALIKE, "school_id"]).drop("n_current"))
     chances = cells.groupBy(*_ALIKE).agg(F.expr("sum(n_met) / sum(n_paired) AS chance"))
     return (
-        join_groups(cells, chances, _ALIKE)
+        join_groups(cells, lookup_table(chances), _ALIKE)
         .groupBy(*SCHOOL_YEAR)
         .agg(*sums("n_paired", "n_met"), F.expr("sum(n_paired * chance) AS expected_met"))
         .withColumn("success_ratio", F.try_divide("n_met", "expected_met"))

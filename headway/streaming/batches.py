@@ -30,15 +30,7 @@ def run_batches(
     Returns once the files that were there at the start are done. With ``poll_seconds``, it keeps
     looking for new ones until the stream is stopped.
     """
-
-    def apply_cached(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_no)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(apply_cached).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -54,10 +46,3 @@ def has_batch(table: StoredTable, batch_no: int) -> bool:
     """Whether a table is marked with this batch or a later one."""
     mark = table.commit.mark
     return mark is not None and mark >= batch_no
-
-
-def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """One row for each ``key`` that is not in ``seen``. Rows with the same key must be copies."""
-    # Unlike an anti join, this is not moved ahead of the step that collapses the copies.
-    marked = rows.dropDuplicates([key]).join(seen.selectExpr(key, "true AS seen"), key, "left")
-    return marked.where("seen IS NULL").drop("seen")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators.ranking import unseen
 from headway.sources.keyed import KeyedTable
 from headway.sources.scratch import output_folder
 from headway.sources.stored import StoredTable, partitions_in
 from headway.sources.tables import stream_table
-from headway.streaming.batches import FILES_PER_BATCH, run_batches, unseen
+from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 REVIEW_PERIOD_HOURS = 720
 

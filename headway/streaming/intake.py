@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators.ranking import unseen
 from headway.operators.scores import flag_exclusions
 from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import materialize, output_folder
 from headway.sources.stored import StoredTable, partitions_in
 from headway.sources.tables import read_table, stream_table
-from headway.streaming.batches import FILES_PER_BATCH, run_batches, unseen
+from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 _COLUMNS = f"{as_ddl(SCHEMAS['scores'])}, outcome STRING"
 

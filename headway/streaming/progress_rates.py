@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.bands import Bands
-from headway.operators.rates import COUNTS, SCHOOL_YEAR, add_shift, count_shift, with_rate
+from headway.operators.rates import (
+    COUNTS,
+    SCHOOL_RATE_COLUMNS,
+    SCHOOL_YEAR,
+    add_shift,
+    count_shift,
+    with_rate,
+)
 from headway.operators.scores import latest_per_year, valid_scores
 from headway.plans.inputs import Inputs
 from headway.sources.keyed import KeyedTable
@@ -20,21 +27,19 @@ _YEARLY_COLUMNS = """
     student_id BIGINT, school_year INT, record_id BIGINT, tested_at TIMESTAMP_NTZ,
     school_id BIGINT, score DECIMAL(18,2)
 """
-_RATE_COLUMNS = """
-    school_year INT, school_id BIGINT,
-    n_current BIGINT, n_paired BIGINT, n_met BIGINT, rate_bp BIGINT
-"""
 
 
 class LiveRates:
     """The stored yearly scores and the school rates that follow from them."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, students: DataFrame, bands: Bands) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, students: DataFrame, bands: Bands
+    ) -> None:
         self.yearly = KeyedTable(
             spark, f"{output_dir}/live_yearly_scores", _YEARLY_COLUMNS, _STUDENT_YEAR, "school_year"
         )
         self.rates = KeyedTable(
-            spark, f"{output_dir}/live_school_rates", _RATE_COLUMNS, SCHOOL_YEAR, "school_year"
+            spark, f"{output_dir}/live_rates", SCHOOL_RATE_COLUMNS, SCHOOL_YEAR, "school_year"
         )
         self._students = students.select("student_id")
         self._bands = bands
@@ -52,7 +57,8 @@ class LiveRates:
         if not has_batch(self.rates, batch_no):
             before = stored.join(official, "student_id", "semi")
             after = before.join(official, _STUDENT_YEAR, "anti").unionByName(official)
-            shift = count_shift(before, after, self._bands)
+            signed = before.selectExpr("*", "-1 AS sign").union(after.selectExpr("*", "1"))
+            shift = count_shift(signed, self._bands)
             counts = add_shift(self.rates.read(years), shift, SCHOOL_YEAR, COUNTS)
             self.rates.merge(with_rate(counts), remove="n_current = 0", mark=batch_no)
         self.yearly.merge(official, mark=batch_no)
@@ -79,12 +85,12 @@ def stream_progress_rates(
 ) -> DataFrame:
     """Keep each school's rate current as scores arrive, revising it for retests and late priors.
 
-    The tables are ``live_yearly_scores`` and ``live_school_rates``. The bands and the register
+    The tables are ``live_yearly_scores`` and ``live_rates``. The bands and the register
     must stay the same for as long as these are in use.
     """
     inputs = Inputs(spark, input_dir)
     output_dir = output_folder(spark, output_dir)
     live = LiveRates(spark, output_dir, inputs.table("students"), inputs.bands())
-    sittings = valid_scores(stream_table(spark, input_dir, "scores", files_per_batch)).select(*_SITTING)
-    run_batches(sittings, live.apply, f"{output_dir}/_streams/rates", poll_seconds)
+    scores = valid_scores(stream_table(spark, input_dir, "scores", files_per_batch))
+    run_batches(scores.select(*_SITTING), live.apply, f"{output_dir}/_streams/rates", poll_seconds)
     return live.rates.read()

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators.ranking import unseen
 from headway.operators.rates import add_shift, sums
 from headway.operators.scores import on_scale
 from headway.sources.keyed import KeyedTable
 from headway.sources.scratch import materialize, output_folder
 from headway.sources.stored import StoredTable, partitions_in
 from headway.sources.tables import read_table, stream_table
-from headway.streaming.batches import FILES_PER_BATCH, has_batch, run_batches, unseen
+from headway.streaming.batches import FILES_PER_BATCH, has_batch, run_batches
 
 WINDOW_DAYS = 7
 

@@ -20,6 +20,7 @@ from headway.operators.spellings import near_spellings
 from headway.plans.inputs import Inputs
 from headway.sources.tables import small_table
 from tests.compare import assert_same_rows
+from tests.settings import spark_settings
 from tests.tables import listed, score, write_input
 
 
@@ -73,7 +74,8 @@ def test_cleaning_keeps_accents_and_line_breaks(spark):
     assert dict(rows.select("text", clean_text("text")).collect()) == texts
 
 
-def test_near_spellings_miss_no_pair_at_any_length(spark):
+@pytest.mark.parametrize("block_size", [2, 1000])
+def test_near_spellings_miss_no_pair_at_any_length(spark, block_size):
     random, texts = Random(0), set()
     for length in [*range(1, 22), 40, 200]:
         stem = random.choices("abé😀", k=length)
@@ -88,8 +90,8 @@ def test_near_spellings_miss_no_pair_at_any_length(spark):
         for (block, a), (other_block, b) in combinations(sorted(texts), 2)
         if block == other_block and (edits := edit_distance(a, b)) <= 2
     ]
-    rows = small_table(spark, texts, "block INT, name STRING")
-    assert_same_rows(near_spellings(rows, "block", "name"), expected)
+    rows = small_table(spark, texts, "block INT, name STRING").selectExpr("*", f"{block_size} AS n")
+    assert_same_rows(near_spellings(rows, "block", "n", "name"), expected)
 
 
 @pytest.mark.parametrize("links_per_task", [120, 10_000])
@@ -158,10 +160,12 @@ def test_nearest_neighbours_equal_comparing_all_pairs(spark):
     assert_same_rows(nearest.select("kind", "id", "rank", "distance", "neighbour.id"), expected)
 
 
-@pytest.mark.parametrize("n_ranges", [1, 40])
+@pytest.mark.parametrize("n_ranges", ["1", "40"])
 def test_previous_rows_are_found_across_ranges(spark, n_ranges):
     rows = spark.range(300).selectExpr("if(id < 200, 0, id DIV 3) AS kind", "id")
-    pairs = with_previous(rows, ["kind"], ["id"], n_ranges).select("id", "previous.id")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": n_ranges}
+    with spark_settings(spark, settings):
+        pairs = with_previous(rows, ["kind"], ["id"]).select("id", "previous.id")
     assert_same_rows(pairs, [(n, n - 1) for n in range(1, 300) if n < 200 or (n > 200 and n % 3)])
 
 
