@@ -26,7 +26,8 @@ def pseudonym(spark: SparkSession, column: str, secret: str) -> Column:
 
     def keyed_digest(pad: int, message: Column) -> Column:
         padded = bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0"))
-        return F.sha2(F.concat(small_table(spark, [(padded,)], "key BINARY").scalar(), message), 256)
+        padded_key = small_table(spark, [(padded,)], "key BINARY").scalar()
+        return F.sha2(F.concat(padded_key, message), 256)
 
     inner = keyed_digest(_INNER_PAD, F.col(column).cast("string").cast("binary"))
     return keyed_digest(_OUTER_PAD, F.unhex(inner))

@@ -36,7 +36,7 @@ class Clusters:
     sizes: dict[int, int]
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Add each row's ``cluster``, from 1, and its Euclidean ``distance`` from that one's mean."""
+        """Add each row's ``cluster``, from 1, and its ``distance`` from that one's mean."""
         distances = ", ".join(
             f"{number}, sqrt({_squared_distance(self.axes, mean)})"
             for number, mean in self.means.items()
@@ -113,7 +113,7 @@ def _starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
             centres = np.vstack([centres, random.choice(sample, p=gap / gap.sum())])
         for _ in range(_START_ROUNDS):
             nearest = gaps(centres).argmin(axis=1)
-            centres = np.array([sample[nearest == used].mean(axis=0) for used in np.unique(nearest)])
+            centres = np.array([sample[nearest == n].mean(axis=0) for n in np.unique(nearest)])
         return centres
 
     tries = (one_try() for _ in range(_START_TRIES))
@@ -130,4 +130,5 @@ def _nearest(axes: Sequence[str], centres: Mapping[int, Point]) -> str:
 
 
 def _squared_distance(axes: Sequence[str], centre: Point) -> str:
-    return " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre, strict=True))
+    coordinates = zip(axes, centre, strict=True)
+    return " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in coordinates)

@@ -21,7 +21,7 @@ _MAX_HOT_KEYS = 1000
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join on ``keys`` in which null is a value like any other."""
+    """Join on ``keys``, with null as a value like any other. The left side's keys are kept."""
     aliases = {key: f"_right_{key}" for key in keys}
     same = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())

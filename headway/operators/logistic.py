@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -31,21 +32,12 @@ def fit_logistic(rows: DataFrame, label: str, terms: Mapping[str, str]) -> list[
     counts = rows.groupBy(F.expr(f"double({label}) AS label"), *values).count()
     training = materialize(counts).withColumn("features", array_to_vector(F.array(*terms)))
     model = LogisticRegression(regParam=_PENALTY, weightCol="count").fit(training)
-    classes = [
-        [min(_CERTAIN, max(-_CERTAIN, intercept)), *slopes]
-        for intercept, slopes in zip(
-            model.interceptVector.toArray().tolist(),
-            model.coefficientMatrix.toArray().tolist(),
-            strict=True,
-        )
-    ]
+    intercepts = model.interceptVector.toArray().clip(-_CERTAIN, _CERTAIN)
+    classes = np.column_stack([intercepts, model.coefficientMatrix.toArray()]).round(_DIGITS)
     if len(classes) == 1:
         # With two classes, MLlib states only the log-odds of the second against the first.
-        classes.insert(0, [0.0] * (len(terms) + 1))
-    return [
-        {name: round(value, _DIGITS) for name, value in zip([CONSTANT, *terms], values, strict=True)}
-        for values in classes
-    ]
+        classes = np.vstack([np.zeros_like(classes), classes])
+    return [dict(zip([CONSTANT, *terms], row, strict=True)) for row in classes.tolist()]
 
 
 def prediction_quality(rows: DataFrame, chance: str, outcome: str) -> DataFrame:

@@ -35,9 +35,10 @@ def nearest_neighbours(
         )
     )
     searches = _with_search_radius(candidates, group, axes, bits, wanted)
+    cell = [group, "level", *(f"{axis}_cell" for axis in axes)]
     in_reach = (
         _cells_to_search(searches, axes, bits)
-        .join(_cells_occupied(candidates, group, axes, bits), [group, "level", *_cells(axes)])
+        .join(_cells_occupied(candidates, group, axes, bits), cell)
         .selectExpr(*spot, "neighbour", "radius", f"{_distance(axes, 'neighbour')} AS distance")
         .where("distance <= radius * radius")
     )
@@ -83,23 +84,17 @@ def _cells_to_search(searches: DataFrame, axes: Sequence[str], bits: int) -> Dat
     """Use the grid whose cells are as wide as the radius, so three cells per axis cover it."""
     level = f"int(least({bits}, ceil(log2(greatest(radius, 1)))))"
     searches = searches.withColumn("level", F.expr(level))
-    for axis, cell in zip(axes, _cells(axes), strict=True):
+    for axis in axes:
         span = f"sequence(shiftright({axis} - radius, level), shiftright({axis} + radius, level))"
-        searches = searches.withColumn(cell, F.expr(f"explode({span})"))
+        searches = searches.withColumn(f"{axis}_cell", F.expr(f"explode({span})"))
     return searches
 
 
 def _cells_occupied(candidates: DataFrame, group: str, axes: Sequence[str], bits: int) -> DataFrame:
-    cells = (
-        f"shiftright({axis}, level) AS {cell}" for axis, cell in zip(axes, _cells(axes), strict=True)
-    )
+    cells = (f"shiftright({axis}, level) AS {axis}_cell" for axis in axes)
     on_every_grid = candidates.withColumn("level", F.expr(f"explode(sequence(0, {bits}))"))
     return on_every_grid.selectExpr(group, "level", *cells, "neighbour")
 
 
-def _cells(axes: Sequence[str]) -> list[str]:
-    return [f"{axis}_cell" for axis in axes]
-
-
 def _distance(axes: Sequence[str], other: str) -> str:
     return " + ".join(f"({axis} - {other}.{axis}) * ({axis} - {other}.{axis})" for axis in axes)

@@ -21,22 +21,24 @@ def rake(cells: DataFrame, groups: Sequence[str], traits: Sequence[str], rounds:
 
     def rake_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, groups):
-            yield from table.append_column("weight", _weights(table, groups, traits, rounds)).to_batches()
+            margins = [_number_combinations(table, [*groups, trait]) for trait in traits]
+            yield from table.append_column("weight", _weights(table, margins, rounds)).to_batches()
 
     schema = StructType([*cells.schema, StructField("weight", DoubleType())])
     in_order = cells.repartition(*groups).sortWithinPartitions(*groups, *traits)
     return in_order.mapInArrow(rake_in_task, schema)
 
 
-def _weights(cells: pa.Table, groups: Sequence[str], traits: Sequence[str], rounds: int) -> pa.Array:
+def _weights(cells: pa.Table, margins: Sequence[np.ndarray], rounds: int) -> pa.Array:
+    """Each margin tells, by a number per cell, which cells must add up to a due count together."""
     due, tested = cells["n_due"].to_numpy(), cells["n_tested"].to_numpy()
-    margins = [_number_combinations(cells, [*groups, trait]) for trait in traits]
     targets = [np.bincount(margin, due) for margin in margins]
     weights = np.ones(len(cells))
     for _ in range(rounds):
         for margin, target in zip(margins, targets, strict=True):
             reached = np.bincount(margin, weights * tested)
-            weights *= np.divide(target, reached, out=np.ones_like(target), where=reached > 0)[margin]
+            factors = np.divide(target, reached, out=np.ones_like(target), where=reached > 0)
+            weights *= factors[margin]
     return pa.array(weights, mask=tested == 0)
 
 

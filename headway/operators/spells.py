@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.operators.joins import find_hot_keys, salted_join
@@ -33,11 +33,11 @@ def merge_spells(enrollments: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT enrollment_id) AS n_enrollments"),
         )
     )
-    earlier = "PARTITION BY student_id, school_id ORDER BY start_date ROWS BETWEEN UNBOUNDED PRECEDING"
-    covered_until = f"max(last_day) OVER ({earlier} AND 1 PRECEDING)"
+    in_time = Window.partitionBy("student_id", "school_id").orderBy("start_date")
+    covered_until = F.max("last_day").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        starts.withColumn("after_gap", F.expr(f"unix_date(start_date) > {covered_until} + 1"))
-        .withColumn("spell_no", F.expr(f"count_if(after_gap) OVER ({earlier} AND CURRENT ROW)"))
+        starts.withColumn("after_gap", F.unix_date("start_date") > covered_until + 1)
+        .withColumn("spell_no", F.count_if("after_gap").over(in_time))
         .groupBy("student_id", "school_id", "spell_no")
         .agg(
             F.expr("min(start_date) AS start_date"),
@@ -71,15 +71,17 @@ def overlapping_spells(spells: DataFrame) -> DataFrame:
         .where("at_several_schools")
     )
     hot_students = find_hot_keys(spells, "student_id")
-    covering = salted_join(spells, starting_days, "student_id", hot_students, "school_id").selectExpr(
+    with_days = salted_join(spells, starting_days, "student_id", hot_students, "school_id")
+    covering = with_days.selectExpr(
         "student_id",
         "school_id AS covering_school",
         "start_date AS covering_start",
         "end_date AS covering_end",
         "explode(filter(days, day -> day BETWEEN start_date AND end_date)) AS first_day",
     )
+    starting = spells.withColumnRenamed("start_date", "first_day")
     return (
-        covering.join(spells.withColumnRenamed("start_date", "first_day"), ["student_id", "first_day"])
+        covering.join(starting, ["student_id", "first_day"])
         .where("covering_start < first_day OR covering_school < school_id")
         .selectExpr(
             "student_id",

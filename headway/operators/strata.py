@@ -69,15 +69,19 @@ def stratified_effects(candidates: DataFrame, treatment: str, n_strata: int) ->
 
 
 def _moments_by_stratum(candidates: DataFrame, treatment: str, n_strata: int) -> DataFrame:
-    """Sum each side of each stratum. The strata hold about equally many treated rows."""
-    n_treated = F.expr("sum(if(treated, n, 0))")
+    """Sum each side of each stratum.
+
+    The strata get equal shares of the sum of ``chance * (1 - chance)``. They are therefore wider
+    where one side is rare, and can expect rows on both.
+    """
+    overlap = F.expr("sum(sum_x - sum_xx)")
     all_steps = Window.partitionBy(treatment)
     lower_steps = all_steps.orderBy("step").rangeBetween(Window.unboundedPreceding, -1)
-    share_below = F.coalesce(n_treated.over(lower_steps), F.lit(0)) / n_treated.over(all_steps)
+    share_below = F.try_divide(overlap.over(lower_steps), overlap.over(all_steps))
     return (
         candidates.groupBy(treatment, "treated", F.expr(f"int(chance * {_CHANCE_STEPS}) AS step"))
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _MOMENTS.items()))
-        .withColumn("stratum", F.floor(n_strata * share_below))
+        .withColumn("stratum", F.floor(n_strata * F.zeroifnull(share_below)))
         .groupBy(treatment, "stratum", "treated")
         .agg(*sums(*_MOMENTS))
     )

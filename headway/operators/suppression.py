@@ -49,5 +49,6 @@ def _partner_lone_cell(cells: DataFrame, line: Sequence[str], preference: str) -
     """In each line with exactly one masked cell, mask the first other cell by ``preference``."""
     masked_first = f"PARTITION BY {', '.join(line)} ORDER BY masked DESC, {preference}"
     whole_line = f"{masked_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    is_partner = f"count_if(masked) OVER ({whole_line}) = 1 AND row_number() OVER ({masked_first}) = 2"
-    return cells.withColumn("masked", F.expr(f"masked OR ({is_partner})"))
+    one_is_masked = f"count_if(masked) OVER ({whole_line}) = 1"
+    comes_next = f"row_number() OVER ({masked_first}) = 2"
+    return cells.withColumn("masked", F.expr(f"masked OR ({one_is_masked} AND {comes_next})"))

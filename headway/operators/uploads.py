@@ -31,25 +31,24 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     Blank lines and headers are ``skipped``. A line with the wrong number of fields or misplaced
     quotes is ``malformed``. One without a record id or with an ill-formed value is ``bad_value``.
     """
-    key = UPLOAD_RECORD.names[0]
-    record = rf"\A(?:(?:{_FIELD}),){{{len(UPLOAD_RECORD)}}}\z"
-    broken = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in UPLOAD_RECORD.names)
+    names = UPLOAD_RECORD.names
+    whole_record = rf"\A(?:(?:{_FIELD}),){{{len(names)}}}\z"
+    fields = rf"regexp_extract_all(line_text || ',', r'\G({_FIELD}),')"
+    ill_formed = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in names)
     status = f"""CASE
-        WHEN line_text IS NULL OR trim(line_text) = '' OR startswith(line_text, '{key}') THEN 'skipped'
-        WHEN line_text || ',' NOT RLIKE r'{record}' THEN 'malformed'
-        WHEN {key} IS NULL OR {broken} THEN 'bad_value'
+        WHEN line_text IS NULL OR trim(line_text) = '' THEN 'skipped'
+        WHEN startswith(line_text, 'record_id') THEN 'skipped'
+        WHEN line_text || ',' NOT RLIKE r'{whole_record}' THEN 'malformed'
+        WHEN record_id IS NULL OR {ill_formed} THEN 'bad_value'
         ELSE 'ok'
     END"""
+    values = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in names)
     return (
-        lines.withColumn("fields", F.expr(f"regexp_extract_all(line_text || ',', r'\\G({_FIELD}),')"))
-        .selectExpr("*", *(_text_of(place, name) for place, name in enumerate(UPLOAD_RECORD.names)))
+        lines.withColumn("fields", F.expr(fields))
+        .selectExpr("*", *(_text_of(place, name) for place, name in enumerate(names)))
         .selectExpr("*", *(_value_of(field) for field in UPLOAD_RECORD))
         .withColumn("status", F.expr(status))
-        .selectExpr(
-            *lines.columns,
-            "status",
-            *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in UPLOAD_RECORD.names),
-        )
+        .selectExpr(*lines.columns, "status", *values)
     )
 
 

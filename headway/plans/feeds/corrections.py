@@ -29,14 +29,16 @@ class CorrectedScores:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.records = KeyedTable(spark, f"{output_dir}/corrected_scores", _RECORD_COLUMNS, ["record_id"])
+        self.records = KeyedTable(
+            spark, f"{output_dir}/corrected_scores", _RECORD_COLUMNS, key=["record_id"]
+        )
         self.set_aside = StoredTable(
             spark, f"{output_dir}/corrections_set_aside", as_ddl(SCHEMAS["score_corrections"])
         )
 
     def add_scores(self, scores: DataFrame) -> None:
         """Store the records that the table does not know yet."""
-        new = unseen(scores.select("record_id", *CORRECTED_COLUMNS), self.records.read(), "record_id")
+        new = unseen(scores, self.records.read(), "record_id")
         undecided = dict.fromkeys(("correction_id", "issued_at", "change_kind"), F.lit(None))
         self.records.merge(new.withColumns(undecided))
 

@@ -29,7 +29,7 @@ class ProgramHistory:
             f"{as_ddl(_CHANGE)}, version_no BIGINT, valid_to DATE",
             key=["student_id", "effective_date"],
         )
-        self.quarantine = StoredTable(spark, f"{output_dir}/undated_program_changes", as_ddl(_CHANGE))
+        self.quarantine = StoredTable(spark, f"{output_dir}/undated_changes", as_ddl(_CHANGE))
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
         """Work out the history afresh for the students in the batch, and store what differs."""
@@ -54,7 +54,7 @@ def program_history(
     """Keep each student's programs with validity dates, from reports that come in any order.
 
     The feed's files are merged into ``program_history`` batch by batch, and a later run takes only
-    the new ones. Reports without an effective date go to ``undated_program_changes``.
+    the new ones. Reports without an effective date go to ``undated_changes``.
     """
     output_dir = output_folder(spark, output_dir)
     history = ProgramHistory(spark, output_dir)

@@ -7,7 +7,8 @@ WITH corrected_yearly AS (
     ) = 1
 ),
 outcomes AS (
-    SELECT y.school_year, y.school_id, true AS corrected, y.score - p.score >= required_growth AS met
+    SELECT y.school_year, y.school_id, true AS corrected,
+        y.score - p.score >= required_growth AS met
     FROM corrected_yearly y
     JOIN corrected_yearly p ON p.student_id = y.student_id AND p.school_year = y.school_year - 1
     JOIN bands ON p.score >= lo AND p.score < hi

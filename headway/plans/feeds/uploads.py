@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators.ranking import first_row
+from headway.operators.ranking import first_row, without_copies
 from headway.operators.uploads import parse_upload_lines
 from headway.sources.schemas import SCHEMAS, UPLOAD_RECORD, as_ddl
 from headway.sources.scratch import materialize, output_folder
@@ -28,7 +28,8 @@ class LoadedUploads:
     def load(self, lines: DataFrame) -> None:
         """Read and store the lines that are not stored yet."""
         parsed = parse_upload_lines(lines.join(self.lines.read(), "line_id", "anti"))
-        self.lines.append(parsed.withColumn("line_text", F.expr("if(status = 'ok', NULL, line_text)")))
+        unread_text = F.expr("if(status = 'ok', NULL, line_text)")
+        self.lines.append(parsed.withColumn("line_text", unread_text))
 
     def records(self) -> DataFrame:
         return self.lines.read(["ok"]).drop("line_text", "status")
@@ -55,16 +56,13 @@ def reconcile_uploads(spark: SparkSession, input_dir: str) -> DataFrame:
     A record is ``different``, ``only_uploaded``, or ``only_held`` although its year was uploaded.
     """
     values = f"struct({', '.join(_COMPARED)})"
+    scores = without_copies(read_table(spark, input_dir, "scores"), "record_id")
+    held = scores.selectExpr("record_id", f"{values} AS held")
     records = parse_upload_lines(read_table(spark, input_dir, "upload_lines"))
-    # Unreadable lines have no record id. Dropping them any earlier would parse each line twice.
     latest = first_row(records, ["record_id"], "uploaded_at DESC, line_id DESC")
-    uploaded = materialize(latest.selectExpr("record_id", f"{values} AS uploaded")).dropna(subset="record_id")
-    held = (
-        read_table(spark, input_dir, "scores")
-        .select("record_id", *_COMPARED)
-        .dropDuplicates(["record_id"])
-        .selectExpr("record_id", f"{values} AS held")
-    )
+    kept = materialize(latest.selectExpr("record_id", f"{values} AS uploaded"))
+    # Unreadable lines have no record id. Dropping them any earlier would parse each line twice.
+    uploaded = kept.where("record_id IS NOT NULL")
     # An uploaded year has four digits, so there are at most 10,000.
     years = F.broadcast(uploaded.selectExpr("uploaded.school_year AS uploaded_year").distinct())
     names = ", ".join(f"if(held.{name} <=> uploaded.{name}, NULL, '{name}')" for name in _COMPARED)

@@ -10,7 +10,7 @@ WITH intakes AS (
 ),
 distances AS (
     SELECT school_year, a.school_id, b.school_id AS peer_school_id,
-        (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z) AS distance,
+        CAST(pow(a.x - b.x, 2) + pow(a.y - b.y, 2) + pow(a.z - b.z, 2) AS BIGINT) AS distance,
         a.mean_growth, b.mean_growth AS peer_mean_growth
     FROM intakes a
     JOIN intakes b USING (school_year)

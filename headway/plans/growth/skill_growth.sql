@@ -3,7 +3,8 @@ WITH sides AS (
         unnest(['listening', 'speaking', 'reading', 'writing']) AS skill,
         unnest([skills.listening, skills.speaking, skills.reading, skills.writing]) AS later,
         unnest([
-            prior_skills.listening, prior_skills.speaking, prior_skills.reading, prior_skills.writing
+            prior_skills.listening, prior_skills.speaking,
+            prior_skills.reading, prior_skills.writing
         ]) AS earlier
     FROM pairs
 ),

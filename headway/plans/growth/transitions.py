@@ -1,9 +1,10 @@
 """Movement between bands from one year to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.functions.arithmetic import basis_points
+from headway.operators.scores import link_prior
 from headway.plans.inputs import Inputs
 
 
@@ -13,32 +14,30 @@ def band_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     ``prior_band`` is null for those who entered testing and ``band`` for those who left it.
     """
     inputs = Inputs(spark, input_dir)
-    banded = inputs.yearly().withColumn("band", inputs.bands().band_of("score")).where("band IS NOT NULL")
-    by_year = "OVER (PARTITION BY student_id ORDER BY school_year)"
+    yearly = inputs.yearly().withColumn("band", inputs.bands().band_of("score"))
+    next_year = "lead(school_year) OVER (PARTITION BY student_id ORDER BY school_year)"
     # From here on, the numbers of years and bands bound the rows.
     paths = (
-        banded.selectExpr(
-            "school_year",
-            "band",
-            f"if(lag(school_year) {by_year} + 1 = school_year, lag(band) {by_year}, NULL) AS came_from",
-            f"lead(school_year) {by_year} - 1 IS DISTINCT FROM school_year AS leaves",
-        )
-        .groupBy("school_year", "came_from", "band", "leaves")
+        link_prior(yearly.where("band IS NOT NULL"), carry=["band"])
+        .withColumn("leaves", F.expr(f"{next_year} - 1 IS DISTINCT FROM school_year"))
+        .groupBy("school_year", "prior_band", "band", "leaves")
         .count()
     )
     arriving_and_leaving = """
         stack(2,
-            school_year, came_from, band, count,
+            school_year, prior_band, band, count,
             if(leaves, try_add(school_year, 1), NULL), band, NULL, count
         ) AS (school_year, prior_band, band, n_students)
     """
+    in_year = Window.partitionBy("school_year")
+    from_band = Window.partitionBy("school_year", "prior_band")
     return (
         paths.selectExpr(arriving_and_leaving)
         .groupBy("school_year", "prior_band", "band")
         .agg(F.expr("sum(n_students) AS n_students"))
-        .withColumn("year_was_tested", F.expr("count(band) OVER (PARTITION BY school_year) > 0"))
+        .withColumn("year_was_tested", F.count("band").over(in_year) > 0)
         .where("year_was_tested")
-        .withColumn("n_started", F.expr("sum(n_students) OVER (PARTITION BY school_year, prior_band)"))
+        .withColumn("n_started", F.sum("n_students").over(from_band))
         .withColumn("share_bp", basis_points("n_students", "n_started"))
         .drop("year_was_tested", "n_started")
     )

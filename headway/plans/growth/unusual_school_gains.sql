@@ -10,7 +10,8 @@ centred AS (
     SELECT *, median(hundredths) OVER (PARTITION BY school_year) AS middle FROM means
 ),
 scaled AS (
-    SELECT *, median(abs(hundredths - middle)) OVER (PARTITION BY school_year) AS spread FROM centred
+    SELECT *, median(abs(hundredths - middle)) OVER (PARTITION BY school_year) AS spread
+    FROM centred
 )
 SELECT school_year, school_id, n_pairs, CAST(hundredths * 0.01 AS DECIMAL(18, 2)) AS mean_growth,
     middle / 100 AS year_median, spread / 100 AS year_mad,

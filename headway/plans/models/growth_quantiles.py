@@ -17,6 +17,7 @@ from headway.sources.stored import StoredTable
 
 _TREND_TERMS = {**PRIOR_CURVE, **GRADE}
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+_SPREAD_COLUMNS = "start BIGINT, q25 DOUBLE, q50 DOUBLE, q75 DOUBLE"
 # A start with fewer training pairs than this uses the spread of all starts together.
 _MIN_PAIRS_PER_START = 200
 
@@ -27,8 +28,7 @@ class GrowthQuantileModel:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark = spark
         self._trend_path = f"{output_dir}/growth_model/trend"
-        columns = ", ".join(f"{name} DOUBLE" for name in _QUARTILES)
-        self._spreads = StoredTable(spark, f"{output_dir}/growth_model/spreads", f"start BIGINT, {columns}")
+        self._spreads = StoredTable(spark, f"{output_dir}/growth_model/spreads", _SPREAD_COLUMNS)
 
     def learn(self, pairs: DataFrame) -> None:
         """Fit the model to pairs and store it."""
@@ -52,14 +52,14 @@ class GrowthQuantileModel:
         store_coefficients(self._spark, self._trend_path, trend)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the quartiles from the stored model; they are null if it had nothing to learn from."""
+        """Add the quartiles from the stored model; null if it had nothing to learn from."""
         trend = linear_formula(load_coefficients(self._spark, self._trend_path), _TREND_TERMS)
         spreads = self._spreads.read().select("start", F.struct(*_QUARTILES).alias("spread"))
         overall = spreads.where("start IS NULL").select("spread").scalar()
         return (
             pairs.join(spreads, F.expr(f"start = {START}"), "left")
             .withColumn("spread", F.coalesce("spread", overall))
-            .selectExpr(*pairs.columns, *(f"{trend} + spread.{name} AS {name}" for name in _QUARTILES))
+            .selectExpr(*pairs.columns, *(f"{trend} + spread.{q} AS {q}" for q in _QUARTILES))
         )
 
 

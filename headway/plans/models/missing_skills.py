@@ -25,18 +25,15 @@ def impute_missing_skills(spark: SparkSession, input_dir: str) -> DataFrame:
     n_missing = " + ".join(f"int({skill} IS NULL)" for skill in SKILLS)
     products = cross_products(rows.where(f"{n_missing} = 0").distinct(), _TERMS)
     names = " ".join(f"WHEN {skill} IS NULL THEN '{skill}'" for skill in SKILLS)
-    estimates = " ".join(f"WHEN {skill} IS NULL THEN {_estimate(products, skill)}" for skill in SKILLS)
+    estimates = " ".join(f"WHEN '{skill}' THEN {_estimate(products, skill)}" for skill in SKILLS)
     filled = " + ".join(f"coalesce({skill}, skill_estimate)" for skill in SKILLS)
     return (
         rows.where(f"{n_missing} = 1")
         .distinct()
-        .withColumn("skill_estimate", F.expr(f"CASE {estimates} END"))
-        .selectExpr(
-            "record_id",
-            f"CASE {names} END AS skill",
-            "skill_estimate",
-            f"({filled}) / {len(SKILLS)} AS score_estimate",
-        )
+        .withColumn("skill", F.expr(f"CASE {names} END"))
+        .withColumn("skill_estimate", F.expr(f"CASE skill {estimates} END"))
+        .withColumn("score_estimate", F.expr(f"({filled}) / {len(SKILLS)}"))
+        .drop(*SKILLS)
     )
 
 
@@ -44,4 +41,5 @@ def _estimate(products: CrossProducts, skill: str) -> str:
     fit = products.fit(skill, [other for other in SKILLS if other != skill])
     if not fit.unique:
         return "double(NULL)"
-    return f"least({SCORE_LIMIT - 1}, greatest({MIN_SCORE}, {linear_formula(fit.coefficients, _TERMS)}))"
+    predicted = linear_formula(fit.coefficients, _TERMS)
+    return f"least({SCORE_LIMIT - 1}, greatest({MIN_SCORE}, {predicted}))"

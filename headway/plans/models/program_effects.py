@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ _TERMS = {**coarse_curve("prior_score"), **GRADE, **BACKGROUND}
 _MAX_PROGRAMS_BY_REGIONS = 2000
 
 
-def program_effect_estimates(spark: SparkSession, input_dir: str, *, n_strata: int = 20) -> DataFrame:
+def program_effect_estimates(
+    spark: SparkSession, input_dir: str, *, n_strata: int = 20
+) -> DataFrame:
     """Estimate the yearly growth that each program adds for its students, against other programs.
 
     A multinomial logistic model learns each student's chance of being placed in each program.
@@ -52,18 +54,14 @@ def _with_placement_chances(pairs: DataFrame) -> DataFrame:
     )
     programs = sorted({row.program_name for row in occurring})
     regions = sorted({row.region_name for row in occurring} - {None})
-    numbered = pairs.withColumns(
-        {
-            "programs": F.lit(programs).cast("array<string>"),
-            "region_no": F.array_position(F.lit(regions).cast("array<string>"), F.col("region_name")),
-        }
-    )
-    terms = {name: name for name in _TERMS} | {
-        f"region_{number}": f"int(region_no <=> {number})" for number in range(1, len(regions) + 1)
+    in_region = {
+        f"region_{number}": F.col("region_name").eqNullSafe(region).cast("int")
+        for number, region in enumerate(regions)
     }
-    odds = _placement_odds(numbered, programs, terms)
+    pairs = pairs.withColumns({**in_region, "programs": F.lit(programs).cast("array<string>")})
+    odds = _placement_odds(pairs, len(programs), {name: name for name in (*_TERMS, *in_region)})
     return (
-        numbered.withColumn("odds", F.expr(f"CAST(array({', '.join(odds)}) AS ARRAY<DOUBLE>)"))
+        pairs.withColumn("odds", F.expr(f"CAST(array({', '.join(odds)}) AS ARRAY<DOUBLE>)"))
         .withColumn("all_odds", F.expr("aggregate(odds, 0D, (total, each) -> total + each)"))
         .selectExpr("*", "inline(arrays_zip(programs, odds)) AS (program, own_odds)")
         .selectExpr(
@@ -75,9 +73,9 @@ def _with_placement_chances(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _placement_odds(pairs: DataFrame, programs: Sequence[str], terms: Mapping[str, str]) -> list[str]:
+def _placement_odds(pairs: DataFrame, n_programs: int, terms: Mapping[str, str]) -> list[str]:
     """For each program, the SQL for a number in proportion to the chance of being placed in it."""
-    if len(programs) < 2:
-        return ["1"] * len(programs)
+    if n_programs < 2:
+        return ["1"] * n_programs
     classes = fit_logistic(pairs, "array_position(programs, program_name) - 1", terms)
     return [f"exp({linear_formula(coefficients, terms)})" for coefficients in classes]

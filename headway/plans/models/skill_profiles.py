@@ -14,6 +14,7 @@ from headway.sources.tables import small_table
 
 # Shapes are clustered at this multiple of their size, at which they are whole numbers.
 _SCALE = len(SKILLS)
+_PROFILE_COLUMNS = "profile INT, n_scores BIGINT, " + ", ".join(f"{s} DOUBLE" for s in SKILLS)
 
 
 def skill_profile_clusters(
@@ -45,8 +46,8 @@ def skill_profile_clusters(
         (number, clusters.sizes[number], *(value / _SCALE for value in mean))
         for number, mean in sorted(clusters.means.items())
     ]
-    columns = ", ".join(["profile INT", "n_scores BIGINT", *(f"{skill} DOUBLE" for skill in SKILLS)])
-    store(small_table(spark, profiles, columns), f"{output_folder(spark, output_dir)}/skill_profiles")
+    output_dir = output_folder(spark, output_dir)
+    store(small_table(spark, profiles, _PROFILE_COLUMNS), f"{output_dir}/skill_profiles")
     return clusters.assign(shapes).selectExpr(
         "student_id", "school_year", "cluster AS profile", f"distance / {_SCALE} AS distance"
     )

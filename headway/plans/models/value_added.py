@@ -51,10 +51,9 @@ def school_value_added(
 def _fit_years(pairs: DataFrame) -> DataFrame:
     """One row per year, with the points of score that a unit of each input is worth."""
     terms = {**{name: name for name in _INPUTS}, "hundredths": "100 * score"}
-    fits = {
-        year: products.fit("hundredths", list(_INPUTS))
-        for year, products in cross_products_by(pairs, terms, "school_year").items()
-    }
-    rows = [(year, *(value / 100 for value in fit.coefficients.values())) for year, fit in fits.items()]
+    rows = []
+    for year, products in cross_products_by(pairs, terms, "school_year").items():
+        fit = products.fit("hundredths", list(_INPUTS))
+        rows.append((year, *(value / 100 for value in fit.coefficients.values())))
     columns = ", ".join(f"{name} DOUBLE" for name in (CONSTANT, *_INPUTS))
     return small_table(pairs.sparkSession, rows, f"school_year INT, {columns}")

@@ -26,7 +26,8 @@ def complementary_masking(
     masked ones blank, and do not say which cells were masked for being small.
     """
     inputs = Inputs(spark, input_dir)
-    counts = inputs.yearly().groupBy(*SCHOOL_YEAR, "income_group").agg(F.expr("count(*) AS n_students"))
+    n_students = F.expr("count(*) AS n_students")
+    counts = inputs.yearly().groupBy(*SCHOOL_YEAR, "income_group").agg(n_students)
     cells = materialize(
         mask_table(
             inputs.with_school(counts),

@@ -1,6 +1,6 @@
 WITH by_unit AS (
     SELECT *, unnest(['all', 'region', 'district', 'school']) AS scope,
-        unnest([NULL, region_name, CAST(district_id AS VARCHAR), CAST(school_id AS VARCHAR)]) AS unit
+        unnest([NULL, region_name, district_id::VARCHAR, school_id::VARCHAR]) AS unit
     FROM progress
     LEFT JOIN schools USING (school_id)
 ),

@@ -40,12 +40,12 @@ def research_extract(
     inputs = Inputs(spark, input_dir)
     if secret is None:
         secret = os.environ.get(SECRET_VARIABLE) or _throwaway_secret()
+    alike = ("school_year", *_TRAITS)
     scores = materialize(
-        inputs.with_school(inputs.yearly()).select(
-            pseudonym(spark, "student_id", secret).alias("pseudonym"), "school_year", "score", *_TRAITS
-        )
+        inputs.with_school(inputs.yearly())
+        .withColumn("pseudonym", pseudonym(spark, "student_id", secret))
+        .select("pseudonym", "score", *alike)
     )
-    alike = ("school_year", *_TRAITS)
     extract = join_groups(scores, lookup_table(scores.groupBy(*alike).count()), alike).selectExpr(
         "pseudonym",
         "school_year",

@@ -30,11 +30,12 @@ def progress_by_attended_school(spark: SparkSession, input_dir: str) -> DataFram
         )
     )
     enrollments = inputs.table("enrollments")
+    spells = merge_spells(enrollments)
     hot_students = find_hot_keys(enrollments, "student_id")
     # least and greatest pass over nulls, so an open spell runs through the last day.
     shared_days = "datediff(least(end_date, last_day), greatest(start_date, first_day)) + 1"
     days_by_school = (
-        salted_join(merge_spells(enrollments), paired, "student_id", hot_students, "school_id", "right")
+        salted_join(spells, paired, "student_id", hot_students, spread_by="school_id", how="right")
         .withColumn("n_days", F.expr(f"if(school_id IS NULL, 0, greatest(0, {shared_days}))"))
         .withColumn("school_id", F.expr("if(n_days > 0, school_id, NULL)"))
         .groupBy("student_id", *SCHOOL_YEAR, "testing_school", "met")

@@ -17,6 +17,6 @@ sides AS (
 )
 SELECT school_year, district_id, cleaned AS home_language,
     if(masked, NULL, (20000 * n_met + n_paired) // (2 * n_paired)) AS rate_bp,
-    if(masked, NULL, (20000 * other_met + other_paired) // nullif(2 * other_paired, 0)) AS others_bp,
+    if(masked, NULL, (20000 * other_met + other_paired) // (2 * other_paired)) AS others_bp,
     rate_bp - others_bp AS gap_bp, masked
 FROM sides

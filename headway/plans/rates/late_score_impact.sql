@@ -8,7 +8,8 @@ WITH known_at_deadline AS (
     ) = 1
 ),
 outcomes AS (
-    SELECT y.school_year, y.school_id, false AS is_final, y.score - p.score >= required_growth AS met
+    SELECT y.school_year, y.school_id, false AS is_final,
+        y.score - p.score >= required_growth AS met
     FROM known_at_deadline y
     JOIN known_at_deadline p USING (student_id, report_year)
     JOIN bands ON p.score >= lo AND p.score < hi

@@ -22,7 +22,7 @@ def lowest_progress_schools(
     rated = materialize(with_rate(counts))
     lowest_rates = (
         histogram(rated, ["school_year"], "rate_bp")
-        .selectExpr("school_year", "rate_bp", "n_total AS n_rated", "1 + n_up_to - n_equal AS low_rank")
+        .selectExpr("*", "n_total AS n_rated", "1 + n_up_to - n_equal AS low_rank")
         .where(f"100 * (low_rank - 1) < {percent} * n_rated")
     )
     # The years of one unbroken run all lie equally far from their place in the school's list.

@@ -20,5 +20,5 @@ def progress_by_person(spark: SparkSession, input_dir: str) -> DataFrame:
     per_id = with_id_group(inputs.yearly(), inputs.table("id_links"))
     per_person = latest_per_year(per_id, by=["id_group"])
     progress = evaluate_progress(link_prior(per_person, ["student_id"], by=["id_group"]), bands)
-    recovered = F.expr("count_if(met IS NOT NULL AND prior_student_id != student_id) AS n_recovered")
+    recovered = F.expr("count(met) FILTER (WHERE prior_student_id != student_id) AS n_recovered")
     return with_rate(count_progress(progress, SCHOOL_YEAR, recovered))

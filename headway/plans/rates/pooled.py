@@ -11,7 +11,7 @@ from headway.plans.inputs import Inputs
 def pooled_progress_rates(
     spark: SparkSession, input_dir: str, *, years: int = 3, z: float = 1.96
 ) -> DataFrame:
-    """Pool each school's last years, with Wilson limits, so that small schools can be judged too."""
+    """Pool each school's last years, with Wilson limits, so that small ones can be judged too."""
     paired = Inputs(spark, input_dir).progress().where("met IS NOT NULL AND school_id IS NOT NULL")
     pool = f"OVER (PARTITION BY school_id ORDER BY bigint(school_year) RANGE {years - 1} PRECEDING)"
     pooled = count_progress(paired, SCHOOL_YEAR).select(

@@ -8,7 +8,8 @@ WITH last_orders AS (
     ) = 1
 ),
 outcomes AS (
-    SELECT r_name, o.amount - p.amount >= 100000 - 25000 * CAST(floor(p.amount / 100000) AS INT) AS met
+    SELECT r_name,
+        o.amount - p.amount >= 100000 - 25000 * CAST(floor(p.amount / 100000) AS INT) AS met
     FROM last_orders o
     JOIN customer ON c_custkey = o.o_custkey
     LEFT JOIN last_orders p ON p.o_custkey = o.o_custkey AND p.order_year = 1999

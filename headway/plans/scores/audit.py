@@ -21,7 +21,8 @@ def audit_sample(
     yearly = Inputs(spark, input_dir).yearly()
     scores = materialize(yearly.select("record_id", *SCHOOL_YEAR, "student_id"))
     ticket = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("record_id").cast("string")), 256)
-    drawn = first_rows(scores.withColumn("ticket", ticket), SCHOOL_YEAR, "ticket", per_school, "draw_no")
+    ticketed = scores.withColumn("ticket", ticket)
+    drawn = first_rows(ticketed, SCHOOL_YEAR, "ticket", per_school, "draw_no")
     sizes = scores.groupBy(*SCHOOL_YEAR).agg(F.expr("count(*) AS n_scores"))
     return join_groups(drawn, sizes, SCHOOL_YEAR).selectExpr(
         *scores.columns, "draw_no", f"n_scores / least(n_scores, {per_school}) AS weight"

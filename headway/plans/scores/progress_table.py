@@ -45,7 +45,8 @@ def student_progress(
     bands = inputs.bands()
     scores, students = valid_scores(inputs.table("scores")), inputs.table("students")
     table = progress_table(spark, output_folder(spark, output_dir))
-    unfinished = {year for year in partitions_in(scores, "school_year") if not table.folders([year])}
+    tested_years = partitions_in(scores, "school_year")
+    unfinished = {year for year in tested_years if not table.folders([year])}
     years = sorted(unfinished | set(rebuild_years))
     for start in range(0, len(years), years_per_step):
         step = years[start : start + years_per_step]

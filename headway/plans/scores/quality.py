@@ -29,7 +29,8 @@ def score_quality_by_school(
     # With one row per student and day, the calendar bounds the rows of any key in the join below.
     visits = (
         inputs.table("scores")
-        .selectExpr("*", "date(tested_at) AS test_date", *(f"{c} AS {n}" for n, c in faults.items()))
+        .withColumn("test_date", F.expr("date(tested_at)"))
+        .withColumns({name: F.expr(condition) for name, condition in faults.items()})
         .groupBy("record_id", *visit, *faults)
         .agg(F.expr("count(*) AS n_rows"))
         .groupBy(*visit)

@@ -1,7 +1,7 @@
 SELECT school_year, school_id, count(*) AS n_rows, count(DISTINCT record_id) AS n_records,
     count(DISTINCT record_id) FILTER (score IS NULL) AS n_no_score,
     count(DISTINCT record_id) FILTER (skill_total IS NULL) AS n_partial,
-    count(DISTINCT record_id) FILTER (4 * CAST(score AS DECIMAL(30, 2)) != skill_total) AS n_mismatch,
+    count(DISTINCT record_id) FILTER (4 * score::DECIMAL(30, 2) != skill_total) AS n_mismatch,
     count(DISTINCT record_id) FILTER (received_at > tested_at + INTERVAL 720 HOURS) AS n_late,
     count(DISTINCT record_id) FILTER (
         student_id IS NOT NULL AND school_id IS NOT NULL AND tested_at IS NOT NULL AND NOT enrolled

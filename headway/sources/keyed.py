@@ -51,13 +51,10 @@ class KeyedTable(StoredTable):
             self.replace(self.read(deep).withColumn("removed", F.lit(False)), deep)
 
     def revise(self, stored: DataFrame, wanted: DataFrame) -> None:
-        """Put ``wanted`` in the place of some ``stored`` rows, writing only what differs.
-
-        The keys of these rows must not be null.
-        """
+        """Put ``wanted`` in the place of some ``stored`` rows, writing only what differs."""
         row = f"struct({', '.join(stored.columns)})"
         old = stored.selectExpr(*self.key, f"{row} AS old")
         new = wanted.selectExpr(*self.key, f"{row} AS new")
-        differing = old.join(new, self.key, "full").where("old IS DISTINCT FROM new")
+        differing = join_groups(old, new, self.key, "full").where("old IS DISTINCT FROM new")
         changes = differing.selectExpr("coalesce(new, old) AS row", "new IS NULL AS gone")
         self.merge(changes.select("row.*", "gone"), remove="gone")

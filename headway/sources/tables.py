@@ -64,7 +64,8 @@ def small_table(
     """Make a DataFrame of a few Python rows. Going through Arrow starts no Python workers."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def _leaf_columns(schema: StructType, prefix: str = "") -> Iterator[str]:

@@ -51,9 +51,9 @@ class CorrectionMatches:
 def match_corrections(corrections: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``matched`` and ``old_score`` from the record, if it came within the review period."""
     period = f"INTERVAL {REVIEW_PERIOD_HOURS} HOURS"
-    in_time = f"record_id = held_id AND issued_at BETWEEN received_at - {period} AND received_at + {period}"
+    in_time = f"issued_at BETWEEN received_at - {period} AND received_at + {period}"
     held = records.selectExpr("record_id AS held_id", "received_at", "old_score")
-    return corrections.join(held, F.expr(in_time), "left").selectExpr(
+    return corrections.join(held, F.expr(f"record_id = held_id AND {in_time}"), "left").selectExpr(
         *corrections.columns, "held_id IS NOT NULL AS matched", "old_score"
     )
 

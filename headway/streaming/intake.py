@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headway.operators.ranking import unseen
 from headway.operators.scores import flag_exclusions
@@ -20,8 +19,10 @@ class ScoreIntake:
     """The accepted and the quarantined records. Each record is in one of them, once."""
 
     def __init__(self, spark: SparkSession, output_dir: str, students: DataFrame) -> None:
-        self.accepted = StoredTable(spark, f"{output_dir}/accepted_scores", _COLUMNS, "school_year")
-        self.quarantine = StoredTable(spark, f"{output_dir}/quarantined_scores", _COLUMNS, "school_year")
+        self.accepted, self.quarantine = (
+            StoredTable(spark, f"{output_dir}/{name}", _COLUMNS, "school_year")
+            for name in ("accepted_scores", "quarantined_scores")
+        )
         self._students = students
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -29,7 +30,7 @@ class ScoreIntake:
         years = partitions_in(batch, "school_year")
         seen = self.accepted.read(years).union(self.quarantine.read(years))
         flagged = flag_exclusions(unseen(batch, seen, "record_id"), self._students)
-        records = materialize(flagged.withColumn("outcome", F.expr("coalesce(exclusion, 'accepted')")))
+        records = materialize(flagged).selectExpr("*", "coalesce(exclusion, 'accepted') AS outcome")
         self.accepted.append(records.where("exclusion IS NULL"), batch_no)
         self.quarantine.append(records.where("exclusion IS NOT NULL"), batch_no)
 
@@ -50,5 +51,5 @@ def stream_score_intake(
     intake = ScoreIntake(spark, output_dir, read_table(spark, input_dir, "students"))
     scores = stream_table(spark, input_dir, "scores", files_per_batch)
     run_batches(scores, intake.apply, f"{output_dir}/_streams/intake", poll_seconds)
-    records = intake.accepted.read().union(intake.quarantine.read())
-    return records.select("record_id", "student_id", "school_year", "score", "received_at", "outcome")
+    shown = ("record_id", "student_id", "school_year", "score", "received_at", "outcome")
+    return intake.accepted.read().union(intake.quarantine.read()).select(*shown)

@@ -45,7 +45,8 @@ class WindowCounts:
         if not has_batch(self.windows, batch_no):
             stored = self.windows.read(years | {year - 1 for year in years})
             totals = add_shift(stored, window_totals(records, self._schools), _WINDOW, _TOTALS)
-            self.windows.merge(totals.withColumn("start_year", F.year("window_start")), mark=batch_no)
+            totals = totals.withColumn("start_year", F.year("window_start"))
+            self.windows.merge(totals, mark=batch_no)
         self.counted.append(records, batch_no)
 
 

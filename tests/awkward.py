@@ -65,12 +65,13 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 def _typed_by_hand(random: Random, text: str | None) -> str | None:
     if text is None:
         return None
-    spellings = [text.upper(), f" {text}  ", text.replace(" ", "   "), unicodedata.normalize("NFD", text)]
-    return random.choice([text, text, *spellings])
+    spaced = [f" {text}  ", text.replace(" ", "   ")]
+    return random.choice([text, text, text.upper(), *spaced, unicodedata.normalize("NFD", text)])
 
 
 def _students(random: Random) -> list[dict]:
     birth_dates = [date(2010 + n % 4, 1 + n, 5) for n in range(10)] + [date(1900, 1, 1), None]
+    odd_income_groups = ["Low", "all", "", None]
     languages = ["high marnic"] * 3 + ["súrellan"] * 3 + ["вельмарский", "", None]
     return [
         {
@@ -79,7 +80,7 @@ def _students(random: Random) -> list[dict]:
             "family_name": _typed_by_hand(random, random.choice(NAMES)),
             "birth_date": random.choice(birth_dates),
             "home_language": _typed_by_hand(random, random.choice(languages)),
-            "income_group": _rarely(random, random.choice(["low", "other"]), "Low", "all", "", None),
+            "income_group": _rarely(random, random.choice(["low", "other"]), *odd_income_groups),
             "disability": _rarely(random, random.choice(["yes", "no", "no"]), "YES", None),
         }
         for student_id in STUDENT_IDS
@@ -87,7 +88,7 @@ def _students(random: Random) -> list[dict]:
 
 
 def _schools(random: Random) -> list[dict]:
-    # A chain, a loop with a tail of lower ids, a school that succeeds itself, an unlisted successor.
+    # A chain, a loop with a tail of lower ids, a loop of one, and an unlisted successor.
     successors = {4: 3, 3: 9, 9: 1, 2: 5, 5: 12, 12: 10, 10: 11, 11: 12, 6: 6, 7: 13, 13: 99}
     return [
         {
@@ -108,8 +109,9 @@ def _scores(random: Random) -> list[dict]:
         for year in YEARS[random.randrange(7) :][:6]:
             level = min(level + random.randrange(-10, 100, 5), 480)
             school_id = random.choice([school_id] * 4 + [random.choice(SCHOOL_CHOICES)])
-            n_sittings = 60 if student_id == HOT_STUDENT else random.choice([0, 1, 1, 1, 1, 1, 2, 3])
-            sittings += [_sitting(random, student_id, school_id, year, level) for _ in range(n_sittings)]
+            n_sittings = 60 if student_id == HOT_STUDENT else random.choice([0, *[1] * 5, 2, 3])
+            for _ in range(n_sittings):
+                sittings.append(_sitting(random, student_id, school_id, year, level))
     record_ids = random.sample(range(100_000), len(sittings))
     return [{"record_id": n, **sitting} for n, sitting in zip(record_ids, sittings, strict=True)]
 
@@ -117,24 +119,25 @@ def _scores(random: Random) -> list[dict]:
 def _sitting(random: Random, student_id: int, school_id: int | None, year: int, level: int) -> dict:
     level = max(20, level + random.choice([0, 0, 0, -40]))
     skills = {skill: level + random.choice([-20, 0, 0, 0, 15]) for skill in SKILLS}
-    tested_at = datetime(year, random.choice([2, 3]), random.choice([1, 15]), random.choice([0, 23]))
-    tested_at += timedelta(microseconds=random.choice([0, 0, 1]))
+    tested_at = datetime(year, random.choice([2, 3]), random.choice([1, 15]))
+    tested_at += timedelta(hours=random.choice([0, 23]), microseconds=random.choice([0, 0, 1]))
     deadline, instant = datetime(year, 6, 1), timedelta(microseconds=1)
     arrivals = [
         *[tested_at + timedelta(days=2)] * 12,
         *(tested_at + timedelta(hours=720), tested_at + timedelta(hours=720) + instant),
         *(deadline - instant, deadline, deadline.replace(year=year + 1)),
     ]
-    odd_skills = [None, *({**skills, skill: odd} for skill in SKILLS for odd in (None, None, -1, 500))]
+    odd_skills = [{**skills, skill: odd} for skill in SKILLS for odd in (None, None, -1, 500)]
+    mean_skill = Decimal(sum(skills.values())) / 4
     return {
         "student_id": _rarely(random, student_id, None, student_id),
         "school_id": school_id,
         "school_year": _rarely(random, year, None, year - 1, 0, -1, 20_000),
         "tested_at": _rarely(random, tested_at, None, tested_at),
-        "score": _rarely(random, Decimal(sum(skills.values())) / 4, None, *map(Decimal, ODD_SCORES)),
+        "score": _rarely(random, mean_skill, None, *map(Decimal, ODD_SCORES)),
         "grade": _rarely(random, (student_id + year) % 3, None, -1, 99),
         "test_mode": _rarely(random, random.choice(["paper", "online"]), "Paper", None),
-        "skills": _rarely(random, skills, *odd_skills, dict.fromkeys(SKILLS, 2**31 - 1)),
+        "skills": _rarely(random, skills, None, *odd_skills, dict.fromkeys(SKILLS, 2**31 - 1)),
         "received_at": random.choice(arrivals),
         "remark": _rarely(random, None, 'a "long"\nremark ' * 50),
     }
@@ -198,9 +201,11 @@ def _corrections(random: Random, scores: list[dict]) -> list[dict]:
 
 def _upload_lines(random: Random, scores: list[dict]) -> list[dict]:
     # Deliberately corrupted fields and lines.
-    bad_fields = ["NA", "na", "", '""', ' "1"', '"1', '1"', "1,5", "1.0E+3", "-1", "1.234", "١٢", "1\t"]
+    bad_quotes = ['""', ' "1"', '"1', '1"']
+    bad_fields = ["NA", "na", "", *bad_quotes, "1,5", "1.0E+3", "-1", "1.234", "١٢", "1\t"]
     texts = [None, "", "   ", "record_id,student_id", " record_id,,,,,,", "Total rows: 3", ",,,,,,"]
-    for record in random.choices([row for row in scores if row["school_year"] in (2026, None)], k=700):
+    last_year = [row for row in scores if row["school_year"] in (2026, None)]
+    for record in random.choices(last_year, k=700):
         time = record["tested_at"] and record["tested_at"].replace(microsecond=0)
         values = [record[name] for name in ("record_id", "student_id", "school_id", "school_year")]
         fields = ["" if value is None else str(value) for value in (*values, time, record["score"])]
@@ -243,7 +248,8 @@ def _proposals() -> list[dict]:
 
 def _shop(random: Random) -> dict[str, list[dict]]:
     odd_prices = [None, float("nan"), float("inf"), 1e30, -0.004, -0.005, 99999.995, 499999.995]
-    days = [datetime(1998, 12, 31), datetime(1999, 1, 1), datetime(2000, 12, 31, 23), datetime(2001, 1, 1)]
+    year_ends = ["1998-12-31", "1999-01-01", "2000-12-31 23:00", "2001-01-01"]
+    days = [datetime.fromisoformat(day) for day in year_ends]
     return {
         "orders": [
             {

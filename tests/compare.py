@@ -65,6 +65,7 @@ def assert_matches_sql(actual: DataFrame, job_name: str, input_dir: Path | str)
     with connect(input_dir) as connection:
         expected = connection.sql(job_sql(job_name))
         types = [str(data_type).lower() for data_type in expected.types]
-        columns = list(zip(expected.columns, [_SPARK_TYPE_NAMES.get(t, t) for t in types], strict=True))
+        types = [_SPARK_TYPE_NAMES.get(name, name) for name in types]
+        columns = list(zip(expected.columns, types, strict=True))
         assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
         assert_same_rows(actual, expected.fetchall())

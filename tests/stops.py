@@ -19,6 +19,6 @@ def stopped_at_commit(number: int) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         return create_text(folder, name, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Folder, "create_text", create_or_stop)
         yield

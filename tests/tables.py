@@ -22,7 +22,9 @@ def band(number: int, lo: int | str, hi: int | str, required_growth: int | str)
 USUAL_BANDS = [band(n + 1, 100 * n, 100 * n + 100, 100 - 25 * n) for n in range(5)]
 
 
-def score(record_id: int, student_id: int | None, year: int, points: int | str | None, **others) -> dict:
+def score(
+    record_id: int, student_id: int | None, year: int, points: int | str | None, **others: object
+) -> dict:
     """A sitting on 1 March at school 1, received the next day."""
     return {
         "record_id": record_id,

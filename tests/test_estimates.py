@@ -27,7 +27,8 @@ def redrawn_median_position(n: int, level: float) -> int:
 
 
 def test_growth_quantiles_are_within_one_percent_in_rank(spark, input_dir):
-    lists = "SELECT prior_band, grade, list(growth) FROM progress WHERE growth IS NOT NULL GROUP BY ALL"
+    lists = """SELECT prior_band, grade, list(growth)
+        FROM progress WHERE growth IS NOT NULL GROUP BY ALL"""
     groups = {(band, grade): growths for band, grade, growths in sql_rows(input_dir, lists)}
     rows = approx_growth_quantiles(spark, input_dir).collect()
 
@@ -49,8 +50,10 @@ def test_students_tested_are_close_to_the_true_counts(spark, input_dir, output_d
         years AS (SELECT DISTINCT district_id, school_year FROM tested)
         SELECT t.district_id, a.school_year, b.school_year, count(DISTINCT student_id)
         FROM tested t
-        JOIN years a ON a.district_id IS NOT DISTINCT FROM t.district_id AND a.school_year <= t.school_year
-        JOIN years b ON b.district_id IS NOT DISTINCT FROM t.district_id AND b.school_year >= t.school_year
+        JOIN years a ON a.district_id IS NOT DISTINCT FROM t.district_id
+            AND a.school_year <= t.school_year
+        JOIN years b ON b.district_id IS NOT DISTINCT FROM t.district_id
+            AND b.school_year >= t.school_year
         GROUP BY ALL"""
     counts = {row[:3]: row[3] for row in sql_rows(input_dir, exact)}
     rows = approx_students_tested(spark, input_dir, output_dir).collect()
@@ -88,7 +91,7 @@ def test_median_intervals_are_those_of_the_bootstrap(spark, input_dir):
 def test_nonresponse_weights_equal_plain_raking(spark, input_dir):
     cells = """
         SELECT school_year, district_id, income_group, disability, year(birth_date), count(*),
-            count(*) FILTER ((student_id, school_year) IN (SELECT (student_id, school_year) FROM yearly))
+            count(record_id)
         FROM (
             SELECT DISTINCT school_year, district_id, student_id
             FROM (SELECT *, CAST(unnest(range(2019, 2027)) AS INT) AS school_year FROM enrollments)
@@ -97,9 +100,12 @@ def test_nonresponse_weights_equal_plain_raking(spark, input_dir):
                 AND (end_date IS NULL OR end_date >= make_date(school_year, 2, 1))
         )
         JOIN students USING (student_id)
+        LEFT JOIN (SELECT student_id, school_year, record_id FROM yearly)
+            USING (student_id, school_year)
         GROUP BY ALL"""
     districts, weights = defaultdict(list), defaultdict(lambda: 1.0)
-    for cell in sql_rows(input_dir, cells):
+    counted = sql_rows(input_dir, cells)
+    for cell in counted:
         districts[cell[:2]].append(cell)
     for district in districts.values():
         for trait in [2, 3, 4] * 20:
@@ -108,7 +114,7 @@ def test_nonresponse_weights_equal_plain_raking(spark, input_dir):
                 if reached := sum(weights[cell] * cell[6] for cell in members):
                     due = sum(cell[5] for cell in members)
                     weights.update({cell: weights[cell] * due / reached for cell in members})
-    expected = [(*c, weights[c] if c[6] else None) for district in districts.values() for c in district]
+    expected = [(*cell, weights[cell] if cell[6] else None) for cell in counted]
 
     # Batches this small cut through every district.
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):

@@ -54,8 +54,8 @@ LINE_STATUSES = {
 
 
 def upsert(correction_id: int, record: dict) -> dict:
-    issued_at = datetime(2026, 1, correction_id)
-    return {**record, "correction_id": correction_id, "change_kind": "upsert", "issued_at": issued_at}
+    issued = {"correction_id": correction_id, "issued_at": datetime(2026, 1, correction_id)}
+    return {**record, **issued, "change_kind": "upsert"}
 
 
 def parsed(spark, *lines):
@@ -63,15 +63,15 @@ def parsed(spark, *lines):
 
 
 def test_the_status_of_each_kind_of_line(spark):
-    assert dict(parsed(spark, *LINE_STATUSES).select("line_text", "status").collect()) == LINE_STATUSES
+    statuses = parsed(spark, *LINE_STATUSES).select("line_text", "status")
+    assert dict(statuses.collect()) == LINE_STATUSES
 
 
 def test_fields_are_unquoted_trimmed_and_typed(spark):
     remark = 'said "no", twice\\' * 20_000
     line = '007," 2 ", NA ,2026,2026-02-01 08:00:05,-0.5," ' + remark.replace('"', '""') + ' "'
-    assert parsed(spark, line).drop("line_text").first() == (
-        *("ok", 7, 2, None, 2026, datetime(2026, 2, 1, 8, 0, 5), Decimal("-0.5"), remark),
-    )
+    expected = ("ok", 7, 2, None, 2026, datetime(2026, 2, 1, 8, 0, 5), Decimal("-0.5"), remark)
+    assert parsed(spark, line).drop("line_text").first() == expected
 
 
 def test_loading_lines_again_adds_only_the_new_ones(spark, awkward, tmp_path, output_dir):
@@ -85,7 +85,8 @@ def test_loading_lines_again_adds_only_the_new_ones(spark, awkward, tmp_path, ou
         WHERE status IN ('malformed', 'bad_value')"""
     quarantined = uploads.quarantine().select("file_name", "line_no", "line_text", "status")
     assert_same_rows(quarantined, sql_rows(folder, unreadable))
-    assert_same_rows(uploads.records().select("line_id"), sql_rows(folder, "SELECT line_id FROM upload_records"))
+    readable = sql_rows(folder, "SELECT line_id FROM upload_records")
+    assert_same_rows(uploads.records().select("line_id"), readable)
 
 
 def test_corrections_merge_backwards_and_twice(spark, awkward_dir, output_dir):
@@ -144,7 +145,9 @@ def test_restating_touches_only_changed_years_and_logs_them_once(spark, tmp_path
 
 
 @pytest.mark.parametrize("years_per_step", [1, 5])
-def test_the_progress_table_goes_on_with_the_unfinished_years(spark, awkward_dir, output_dir, years_per_step):
+def test_the_progress_table_goes_on_with_the_unfinished_years(
+    spark, awkward_dir, output_dir, years_per_step
+):
     with stopped_at_commit(2):
         student_progress(spark, awkward_dir, output_dir, years_per_step=years_per_step)
     table = progress_table(spark, output_dir)

@@ -29,27 +29,28 @@ def skills(*values):
 @pytest.fixture(scope="module")
 def other_2026_dir(awkward, tmp_path_factory):
     """The awkward tables with different scores from 2026 on."""
-    scores = [
-        {**row, "score": row["score"] // 2} if row["score"] and (row["school_year"] or 0) > 2025 else row
-        for row in awkward["scores"]
-    ]
+    scores = [dict(row) for row in awkward["scores"]]
+    for row in scores:
+        if row["score"] and (row["school_year"] or 0) > 2025:
+            row["score"] //= 2
     return write_input(tmp_path_factory.mktemp("other"), **{**awkward, "scores": scores})
 
 
 def test_value_added_equals_a_dense_fit(spark, input_dir, output_dir):
     pairs = sql_frame(
         input_dir,
-        """SELECT school_year, school_id, score, 1 AS one, prior_score / 100 AS prior, prior * prior,
-            grade, income_group IS NOT DISTINCT FROM 'low', disability IS NOT DISTINCT FROM 'yes'
+        """SELECT school_year, school_id, score, 1 AS one, prior_score / 100 AS prior,
+            prior * prior, grade,
+            income_group IS NOT DISTINCT FROM 'low', disability IS NOT DISTINCT FROM 'yes'
         FROM pairs WHERE grade IS NOT NULL""",
     )
     for _, year in pairs.groupby("school_year"):
         inputs = year.iloc[:, 3:9].to_numpy(float)
         pairs.loc[year.index, "expected"] = inputs @ np.linalg.lstsq(inputs, year.score)[0]
-    expected = [
-        (year, None if pd.isna(school) else school, len(rows), rows.score.mean(), rows.expected.mean())
-        for (year, school), rows in pairs.groupby(["school_year", "school_id"], dropna=False)
-    ]
+    expected = []
+    for (year, school), rows in pairs.groupby(["school_year", "school_id"], dropna=False):
+        key = (year, None if pd.isna(school) else school)
+        expected.append((*key, len(rows), rows.score.mean(), rows.expected.mean()))
 
     schools = school_value_added(spark, input_dir, output_dir).collect()
 
@@ -88,10 +89,8 @@ def test_school_effects_tell_when_they_have_not_converged(spark, awkward_dir, ou
 
 
 def test_missing_skills_equal_a_dense_fit(spark, input_dir):
-    records = sql_frame(
-        input_dir, f"SELECT DISTINCT record_id, skills.* FROM scores WHERE ({ON_SCALE}) IS NOT FALSE"
-    ).set_index("record_id")
-    records = records.astype(float).assign(one=1.0)
+    usable = f"SELECT DISTINCT record_id, skills.* FROM scores WHERE ({ON_SCALE}) IS NOT FALSE"
+    records = sql_frame(input_dir, usable).set_index("record_id").astype(float).assign(one=1.0)
     complete, partial = records.dropna(), records[records.isna().sum(axis=1) == 1]
     expected = []
     for skill in SKILLS:
@@ -122,10 +121,8 @@ def test_growth_quartiles_hold_on_the_unseen_year(spark, sample_dir):
         return np.maximum(level * (growth - quantile), (level - 1) * (growth - quantile)).sum()
 
     levels = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    assert_same_rows(
-        predicted[["student_id", "prior_score", "growth"]].itertuples(index=False),
-        sql_rows(sample_dir, "SELECT student_id, prior_score, growth FROM pairs WHERE school_year = 2026"),
-    )
+    newest = "SELECT student_id, prior_score, growth FROM pairs WHERE school_year = 2026"
+    assert_same_rows(predicted.iloc[:, :3].itertuples(index=False), sql_rows(sample_dir, newest))
     assert (predicted.q25 <= predicted.q50).all() and (predicted.q50 <= predicted.q75).all()
     for name, level in levels.items():
         assert (growth <= predicted[name]).mean() == pytest.approx(level, abs=0.04)
@@ -153,7 +150,8 @@ def test_models_with_nothing_to_learn_from(spark, tmp_path):
 @pytest.mark.parametrize(("second_score", "risk"), [(100, 1), (300, 0)])
 def test_risk_when_all_past_outcomes_are_alike(spark, tmp_path, second_score, risk):
     scores = [score(1, 1, 2024, 100), score(2, 1, 2025, second_score)]
-    row = missed_target_risk(spark, write_input(tmp_path, scores=scores, students=listed(1))).first()
+    folder = write_input(tmp_path, scores=scores, students=listed(1))
+    row = missed_target_risk(spark, folder).first()
     assert (row.risk, row.missed) == (pytest.approx(risk, abs=0.4), None)
 
 
@@ -183,7 +181,8 @@ def test_risk_ignores_the_predicted_year(spark, awkward_dir, other_2026_dir):
 
 
 def test_skill_profiles_are_a_settled_clustering(spark, input_dir, output_dir):
-    scores = sql_frame(input_dir, f"SELECT student_id, school_year, skills.* FROM yearly WHERE {ON_SCALE}")
+    complete = f"SELECT student_id, school_year, skills.* FROM yearly WHERE {ON_SCALE}"
+    scores = sql_frame(input_dir, complete)
     profiles = skill_profile_clusters(spark, input_dir, output_dir).toPandas()
     rows = scores.merge(profiles, validate="1:1")
     values = rows[list(SKILLS)].to_numpy(float)
@@ -211,15 +210,17 @@ def test_skill_profiles_explain_most_of_the_spread(spark, sample_dir, output_dir
 
 def test_skill_profiles_do_not_depend_on_row_order(spark, awkward, awkward_dir, tmp_path):
     reordered = write_input(tmp_path, students=awkward["students"], scores=awkward["scores"][::-1])
-    assert_same_rows(skill_profile_clusters(spark, awkward_dir), skill_profile_clusters(spark, reordered), 0)
+    one, other = (skill_profile_clusters(spark, folder) for folder in (awkward_dir, reordered))
+    assert_same_rows(one, other, tolerance=0)
 
 
 @pytest.mark.parametrize("n_rare", [1, 3])
 def test_rare_shapes_get_profiles_of_their_own(spark, tmp_path, n_rare):
     ids = range(30_000)
     scores = [score(n, n, 2020, 1, skills=skills(n + 1 if n < n_rare else 0, 0, 0, 0)) for n in ids]
-    rows = skill_profile_clusters(spark, write_input(tmp_path, scores=scores, students=listed(*ids)))
-    assert_same_rows(rows.selectExpr("count(DISTINCT profile)", "max(distance)"), [(n_rare + 1, 0.0)])
+    folder = write_input(tmp_path, scores=scores, students=listed(*ids))
+    rows = skill_profile_clusters(spark, folder)
+    assert rows.selectExpr("count(DISTINCT profile)", "max(distance)").first() == (n_rare + 1, 0)
 
 
 def test_program_effects_see_through_selective_placement(spark, tmp_path):
@@ -229,7 +230,8 @@ def test_program_effects_see_through_selective_placement(spark, tmp_path):
         prior = random.randrange(50, 350)
         placed = random.random() < 0.9 - prior / 450
         growth = round(110 - prior / 4 + 5 * placed + random.gauss(0, 5))
-        scores += [score(2 * student, student, 2024, prior), score(2 * student + 1, student, 2025, prior + growth)]
+        scores.append(score(2 * student, student, 2024, prior))
+        scores.append(score(2 * student + 1, student, 2025, prior + growth))
         changes.append(
             {
                 "change_id": student,
@@ -239,7 +241,8 @@ def test_program_effects_see_through_selective_placement(spark, tmp_path):
                 "recorded_at": datetime(2024, 9, 1),
             }
         )
-    folder = write_input(tmp_path, scores=scores, students=listed(*range(4000)), program_changes=changes)
+    students = listed(*range(4000))
+    folder = write_input(tmp_path, scores=scores, students=students, program_changes=changes)
 
     newcomer, pull_out = sorted(program_effect_estimates(spark, folder).collect())
 
@@ -255,7 +258,8 @@ def test_program_effects_cover_every_named_program(spark, input_dir):
             SELECT growth, program_name FROM pairs p
             JOIN program_changes c ON c.student_id = p.student_id AND effective_date <= tested_at
             QUALIFY row_number() OVER (
-                PARTITION BY p.record_id ORDER BY effective_date DESC, recorded_at DESC, change_id DESC
+                PARTITION BY p.record_id
+                ORDER BY effective_date DESC, recorded_at DESC, change_id DESC
             ) = 1
         ) WHERE program_name IS NOT NULL GROUP BY ALL"""
     effects = program_effect_estimates(spark, input_dir).collect()

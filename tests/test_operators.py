@@ -51,7 +51,8 @@ def test_progress_in_hand_worked_cases(spark, tmp_path):
         *(score(15, 7, 2021, 500), score(16, None, 2021, 1), score(17, 99, 2021, 1)),
     ]
     folder = write_input(tmp_path, scores=scores, students=listed(*range(1, 8)))
-    outcomes = Inputs(spark, folder).progress().where("school_year = 2021").select("student_id", "met")
+    progress = Inputs(spark, folder).progress()
+    outcomes = progress.where("school_year = 2021").select("student_id", "met")
     assert dict(outcomes.collect()) == {1: True, 2: False, 3: True, 4: None, 5: False, 6: True}
 
 
@@ -60,16 +61,26 @@ def test_a_band_inside_another_is_an_overlap():
         Bands([Band(1, 0, 500, 1), Band(2, 600, 700, 1), Band(3, 10, 20, 1)])
 
 
-def test_ratios_round_once_and_away_from_zero(spark):
-    rates = small_table(spark, [(1, 32), (1, 3), (0, 0), (10**13, 3 * 10**13)], "a BIGINT, b BIGINT")
-    assert [row[0] for row in rates.select(basis_points("a", "b")).collect()] == [313, 3333, None, 3333]
-    totals = [(Decimal("0.05"), 10), (Decimal("-0.05"), 10), (Decimal("49999999.99"), 10**10)]
-    means = small_table(spark, totals, "a DECIMAL(28,2), b BIGINT").select(mean_to_hundredths("a", "b"))
-    assert [str(row[0]) for row in means.collect()] == ["0.01", "-0.01", "0.00"]
+@pytest.mark.parametrize(
+    ("part", "whole", "rate"),
+    [(1, 32, 313), (1, 3, 3333), (0, 0, None), (10**13, 3 * 10**13, 3333)],
+)
+def test_rates_round_half_up(spark, part, whole, rate):
+    counts = small_table(spark, [(part, whole)], "part BIGINT, whole BIGINT")
+    assert counts.select(basis_points("part", "whole")).first()[0] == rate
+
+
+@pytest.mark.parametrize(
+    ("total", "count", "mean"),
+    [("0.05", 10, "0.01"), ("-0.05", 10, "-0.01"), ("49999999.99", 10**10, "0.00")],
+)
+def test_means_round_once_and_away_from_zero(spark, total, count, mean):
+    totals = small_table(spark, [(Decimal(total), count)], "total DECIMAL(28,2), n BIGINT")
+    assert totals.select(mean_to_hundredths("total", "n")).first()[0] == Decimal(mean)
 
 
 def test_cleaning_keeps_accents_and_line_breaks(spark):
-    texts = {"  JOSÉ   Luis ": "josé luis", "a\n b\t": "a\n b\t", "   ": None, None: None}
+    texts = {"  JOSE\u0301   Luis ": "josé luis", "a\n b\t": "a\n b\t", "   ": None, None: None}
     rows = small_table(spark, [(text,) for text in texts], "text STRING")
     assert dict(rows.select("text", clean_text("text")).collect()) == texts
 
@@ -118,7 +129,7 @@ def test_components_of_chains_stars_and_loops(spark, links_per_task):
 def test_chain_ends_equal_walking_step_by_step(spark):
     random = Random(0)
     long_chain = random.sample(range(1000, 2000), 300)
-    successors = {node: random.choice([None, 5000, *range(node - 8, node + 9)]) for node in range(600)}
+    successors = {n: random.choice([None, 5000, *range(n - 8, n + 9)]) for n in range(600)}
     successors |= dict(zip(long_chain, [*long_chain[1:], long_chain[-37]], strict=True))
 
     def end_of(node):
@@ -135,9 +146,10 @@ def test_chain_ends_equal_walking_step_by_step(spark):
 
 def test_nearest_neighbours_equal_comparing_all_pairs(spark):
     random = Random(0)
+    outliers = [(100, 100, 500), (0, 100, 0)]
     spots = {
-        "crowded": [*[(5, 5, 5)] * 40, *product(range(3, 8), repeat=3), (100, 100, 500), (0, 100, 0)],
-        "scattered": [(random.randrange(101), random.randrange(101), random.randrange(501)) for _ in range(200)],
+        "crowded": [*[(5, 5, 5)] * 40, *product(range(3, 8), repeat=3), *outliers],
+        "scattered": [tuple(map(random.randrange, (101, 101, 501))) for _ in range(200)],
         "few": [(0, 0, 0), (100, 100, 500), (63, 64, 255)],
         "alone": [(1, 1, 1)],
     }

@@ -53,19 +53,17 @@ def test_report_as_csv_with_its_quarantine(spark, awkward_dir, output_dir):
 
     assert_matches_sql(report, "progress_report", awkward_dir)
     assert all("/school_year=" in path and path.endswith(".csv") for path in report.inputFiles())
+    flagged = sql_rows(awkward_dir, job_sql("score_exclusions"))
     assert_same_rows(
         read_stored(spark, f"{output_dir}/excluded_scores").select("record_id", "exclusion"),
-        sql_rows(
-            awkward_dir,
-            f"SELECT record_id, exclusion FROM ({job_sql('score_exclusions')}) WHERE exclusion > ''",
-        ),
+        [(record_id, exclusion) for record_id, *_, exclusion in flagged if exclusion],
     )
 
 
 def test_a_stopped_report_leaves_the_last_one_in_force(spark, tmp_path, output_dir):
     def totals():
-        report = read_stored(spark, f"{output_dir}/report").where("scope = 'all' AND subgroup = 'all'")
-        return report.select("school_year", "rate_bp")
+        report = read_stored(spark, f"{output_dir}/report")
+        return report.where("scope = 'all' AND subgroup = 'all'").select("school_year", "rate_bp")
 
     scores = [score(1, 1, 2020, 100), score(2, 1, 2021, 175)]
     folder = write_input(tmp_path, scores=scores, students=listed(1))
@@ -122,9 +120,9 @@ def test_masking_holds_on_tables_of_every_shape(spark):
     assert_safely_masked(mask_table(rows, ["district"], "school", "kind", "n", 10).collect())
 
 
-def test_rosters_read_back_exactly_and_replace_the_last_export(spark, tmp_path, awkward_dir, output_dir):
+def test_rosters_replace_the_last_and_read_back_exactly(spark, tmp_path, awkward_dir, output_dir):
     # Made-up names, built from the characters that CSV readers stumble over.
-    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "﻿", "\0", "é", "😀", "a"]
+    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "\ufeff", "\0", "e\u0301", "😀", "a"]
     random = Random(0)
     names = [None, "", '""', "\\N", "null", *pieces]
     names += ["".join(random.choices(pieces, k=random.randrange(2, 6))) for _ in range(600)]
@@ -142,14 +140,17 @@ def test_rosters_read_back_exactly_and_replace_the_last_export(spark, tmp_path,
     read_by_python = {}
     for uri in rosters.inputFiles():
         with Path(uri.removeprefix("file://")).open(encoding="utf-8", newline="") as file:
-            read_by_python |= {int(row["student_id"]): row["family_name"] for row in csv.DictReader(file)}
+            for row in csv.DictReader(file):
+                read_by_python[int(row["student_id"])] = row["family_name"]
     assert read_by_python == {n: name or "" for n, name in enumerate(names)}
 
 
 def test_research_extract_blanks_rare_traits_under_keyed_pseudonyms(spark, input_dir):
     scores = """
         SELECT student_id, school_year, score, grade, region_name, income_group, disability,
-            count(*) OVER (PARTITION BY school_year, grade, region_name, income_group, disability) < 10
+            10 > count(*) OVER (
+                PARTITION BY school_year, grade, region_name, income_group, disability
+            )
         FROM yearly LEFT JOIN schools USING (school_id)"""
     expected = [
         (keyed_hash(SECRET, student_id), year, points, *([None] * 4 if rare else traits), rare)

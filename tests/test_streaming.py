@@ -28,7 +28,8 @@ STREAMS = {
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, awkward, tmp_path, output_dir, name):
     arriving, stop = STREAMS[name]
-    folder = write_input(tmp_path, **{**awkward, **{table: awkward[table][::3] for table in arriving}})
+    first_files = {table: awkward[table][::3] for table in arriving}
+    folder = write_input(tmp_path, **(awkward | first_files))
     for table in arriving:
         add_file(folder, table, awkward[table][1::3])
     with stopped_at_commit(stop):
@@ -39,7 +40,7 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, awkward, tmp_path,
     assert_matches_sql(JOBS[name](spark, folder, output_dir, files_per_batch=1), name, folder)
 
 
-def test_a_retest_empties_a_school_and_a_late_prior_revises_the_next_year(spark, tmp_path, output_dir):
+def test_a_retest_empties_a_school_and_a_late_prior_revises_a_rate(spark, tmp_path, output_dir):
     folder = write_input(tmp_path, students=listed(1), scores=[score(1, 1, 2021, 100)])
     assert_same_rows(stream_progress_rates(spark, folder, output_dir), [(2021, 1, 1, 0, 0, None)])
 
@@ -67,7 +68,9 @@ def test_a_correction_is_matched_when_its_record_comes_next_year(spark, tmp_path
         "score": Decimal(7),
     }
     folder = write_input(tmp_path, score_corrections=[correction])
-    assert_same_rows(stream_correction_matches(spark, folder, output_dir), [(9, 1, None, False, None, 7)])
+    matches = stream_correction_matches(spark, folder, output_dir)
+    assert_same_rows(matches, [(9, 1, None, False, None, 7)])
 
     add_file(folder, "scores", [score(1, 1, 2020, 5, received_at=datetime(2021, 1, 2))])
-    assert_same_rows(stream_correction_matches(spark, folder, output_dir), [(9, 1, None, True, 5, 7)])
+    matches = stream_correction_matches(spark, folder, output_dir)
+    assert_same_rows(matches, [(9, 1, None, True, 5, 7)])
