@@ -1,10 +1,13 @@
 """Every job, by name."""
 
+from headway.plans.enrollment.exits import exit_candidates
+from headway.plans.enrollment.long_term import long_term_learners
 from headway.plans.enrollment.participation import nonresponse_weights, participation_rates
 from headway.plans.enrollment.spells import enrollment_conflicts, enrollment_spells
 from headway.plans.enrollment.students_tested import approx_students_tested
 from headway.plans.feeds.corrections import merge_score_corrections
 from headway.plans.feeds.programs import program_history
+from headway.plans.feeds.receipts import upload_receipts
 from headway.plans.feeds.restatement import restate_progress_rates
 from headway.plans.feeds.uploads import load_score_uploads, reconcile_uploads
 from headway.plans.growth.concordance import paper_online_concordance
@@ -38,12 +41,15 @@ from headway.plans.rates.pooled import pooled_progress_rates
 from headway.plans.rates.programs import progress_by_program
 from headway.plans.rates.proposals import band_proposal_impact
 from headway.plans.rates.regions import progress_by_region
+from headway.plans.rates.retests import retest_impact
 from headway.plans.rates.subgroups import progress_by_subgroups
 from headway.plans.rates.successors import progress_by_successor_school
+from headway.plans.rates.yearly_change import rate_change_breakdown
 from headway.plans.scores.audit import audit_sample
 from headway.plans.scores.exclusions import score_exclusions
 from headway.plans.scores.progress_table import student_progress
 from headway.plans.scores.quality import score_quality_by_school
+from headway.plans.scores.reliability import score_reliability
 from headway.plans.scores.yearly import yearly_scores
 from headway.streaming.correction_matches import stream_correction_matches
 from headway.streaming.intake import stream_score_intake
@@ -57,6 +63,7 @@ JOBS = {
         audit_sample,
         score_exclusions,
         score_quality_by_school,
+        score_reliability,
         student_progress,
         yearly_scores,
         band_proposal_impact,
@@ -71,6 +78,8 @@ JOBS = {
         progress_by_region,
         progress_by_subgroups,
         progress_by_successor_school,
+        rate_change_breakdown,
+        retest_impact,
         approx_growth_quantiles,
         band_transitions,
         growth_percentiles,
@@ -85,6 +94,8 @@ JOBS = {
         approx_students_tested,
         enrollment_conflicts,
         enrollment_spells,
+        exit_candidates,
+        long_term_learners,
         nonresponse_weights,
         participation_rates,
         duplicate_student_candidates,
@@ -105,6 +116,7 @@ JOBS = {
         program_history,
         reconcile_uploads,
         restate_progress_rates,
+        upload_receipts,
         stream_correction_matches,
         stream_progress_rates,
         stream_retest_alerts,

@@ -16,7 +16,7 @@ from typing import get_args, get_origin
 from headway.catalog import JOBS
 from headway.errors import HeadwayError
 from headway.session import build_session
-from headway.sources.results import store
+from headway.storage.results import store
 
 
 def main(argv: Sequence[str] | None = None) -> int:

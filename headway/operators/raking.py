@@ -33,7 +33,7 @@ def _weights(cells: pa.Table, margins: Sequence[np.ndarray], rounds: int) -> pa.
     """Each margin tells, by a number per cell, which cells must add up to a due count together."""
     due, tested = cells["n_due"].to_numpy(), cells["n_tested"].to_numpy()
     targets = [np.bincount(margin, due) for margin in margins]
-    weights = np.ones(len(cells))
+    weights = np.where(tested > 0, 1.0, 0.0)
     for _ in range(rounds):
         for margin, target in zip(margins, targets, strict=True):
             reached = np.bincount(margin, weights * tested)

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.operators.joins import find_hot_keys, salted_join
+from headway.rules import FIRST_MONTH
 from headway.sources.scratch import materialize
 
 # Days are numbered from 1970. An open enrollment ends on a number beyond every date.
 _OPEN_END = 2**32
 
 
+def school_year_of(day: str) -> str:
+    """The SQL for the school year in which a day lies."""
+    return f"year({day}) + if(month({day}) >= {FIRST_MONTH}, 1, 0)"
+
+
 def usable_enrollments(enrollments: DataFrame) -> DataFrame:
     """The enrollments with a school and a start that do not end before they begin."""
     return enrollments.where(

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.arithmetic import basis_points
+from headway.inputs import Inputs
 from headway.operators.attendance import Attendance
 from headway.operators.joins import find_hot_keys
 from headway.operators.raking import rake
 from headway.operators.rates import SCHOOL_YEAR
 from headway.operators.spells import usable_enrollments
-from headway.plans.inputs import Inputs
 from headway.rules import FIRST_REPORTED_YEAR, LAST_REPORTED_YEAR
 
 _DISTRICT_YEAR = ("school_year", "district_id")

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators.spells import merge_spells, overlapping_spells
-from headway.rules import LAST_REPORTED_YEAR
+from headway.rules import END_OF_LAST_YEAR
 from headway.sources.tables import read_table
 
-END_OF_LAST_YEAR = date(LAST_REPORTED_YEAR, 7, 31)
-
 
 def enrollment_spells(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn split and overlapping enrollment reports into each student's unbroken stays."""

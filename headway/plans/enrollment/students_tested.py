@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.rates import SCHOOL_YEAR
-from headway.plans.inputs import Inputs
-from headway.sources.results import store
 from headway.sources.scratch import output_folder
+from headway.storage.results import store
 
 # A HyperLogLog sketch with 2**13 registers takes at most 8 KB and errs by about 1.2%.
 _REGISTER_BITS = 13

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from headway.operators.corrections import CHANGES_A_RECORD, CORRECTED_COLUMNS, deciding_corrections
 from headway.operators.ranking import unseen
-from headway.sources.keyed import KeyedTable
 from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import output_folder
-from headway.sources.stored import StoredTable
 from headway.sources.tables import read_table, stream_table
+from headway.storage.keyed import KeyedTable
+from headway.storage.stored import StoredTable
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 _RECORD_COLUMNS = """
@@ -45,9 +45,9 @@ class CorrectedScores:
     def apply(self, corrections: DataFrame, batch_no: int) -> None:
         """Merge the corrections that are newer than the one their record already has."""
         ineffective = corrections.where(f"({CHANGES_A_RECORD}) IS NOT TRUE")
-        self.set_aside.append(unseen(ineffective, self.set_aside.read(), "correction_id"), batch_no)
+        self.set_aside.append(self.set_aside.lacking(ineffective, "correction_id"), batch_no)
         decided = (
-            self.records.read()
+            self.records.matching(corrections, ["record_id"])
             .where("correction_id IS NOT NULL")
             .selectExpr("record_id", "struct(issued_at, correction_id) AS decided")
         )

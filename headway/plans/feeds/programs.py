@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.programs import number_versions, program_periods, winning_changes
-from headway.operators.ranking import unseen
-from headway.sources.keyed import KeyedTable
 from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import output_folder
-from headway.sources.stored import StoredTable
 from headway.sources.tables import stream_table
+from headway.storage.keyed import KeyedTable
+from headway.storage.stored import StoredTable
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 _CHANGE = SCHEMAS["program_changes"]
@@ -34,9 +33,8 @@ class ProgramHistory:
     def apply(self, changes: DataFrame, batch_no: int) -> None:
         """Work out the history afresh for the students in the batch, and store what differs."""
         undated = changes.where("effective_date IS NULL")
-        self.quarantine.append(unseen(undated, self.quarantine.read(), "change_id"), batch_no)
-        students = changes.select("student_id").distinct()
-        stored = self.versions.read().join(students, "student_id", "semi")
+        self.quarantine.append(self.quarantine.lacking(undated, "change_id"), batch_no)
+        stored = self.versions.matching(changes, ["student_id"])
         known = changes.unionByName(stored.select(*_CHANGE.names))
         self.versions.revise(stored, number_versions(winning_changes(known)))
 

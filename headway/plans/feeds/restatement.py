@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.arithmetic import basis_points
+from headway.inputs import Inputs
 from headway.operators.bands import Bands, evaluate_progress
 from headway.operators.corrections import CORRECTED_COLUMNS, deciding_corrections
 from headway.operators.joins import lookup_table
@@ -18,10 +19,9 @@ from headway.operators.rates import (
     with_rate,
 )
 from headway.operators.scores import latest_per_year, valid_scores
-from headway.plans.inputs import Inputs
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import StoredTable, partitions_in
 from headway.sources.tables import fingerprint
+from headway.storage.stored import StoredTable, partitions_in
 
 _LOG_COLUMNS = """
     restatement_no INT, school_year INT, school_id BIGINT,

@@ -9,8 +9,8 @@ from headway.operators.ranking import first_row, without_copies
 from headway.operators.uploads import parse_upload_lines
 from headway.sources.schemas import SCHEMAS, UPLOAD_RECORD, as_ddl
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import StoredTable
 from headway.sources.tables import read_table
+from headway.storage.stored import StoredTable
 
 _COMPARED = ("student_id", "school_id", "school_year", "tested_at", "score")
 

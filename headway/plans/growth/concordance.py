@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.plans.inputs import Inputs
+from headway.inputs import Inputs
 
 
 def paper_online_concordance(spark: SparkSession, input_dir: str) -> DataFrame:

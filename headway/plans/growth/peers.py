@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.arithmetic import divide_half_up
+from headway.inputs import Inputs
 from headway.operators.neighbours import nearest_neighbours
 from headway.operators.rates import SCHOOL_YEAR
-from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE, SCORE_LIMIT
 from headway.sources.scratch import materialize
 

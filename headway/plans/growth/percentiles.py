@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.histograms import histogram, median
 from headway.operators.joins import join_groups, lookup_table
 from headway.operators.rates import SCHOOL_YEAR
 from headway.operators.scores import START
-from headway.plans.inputs import Inputs
 from headway.sources.scratch import materialize
 
 _PEERS = ("school_year", "grade", "start")

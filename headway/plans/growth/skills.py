@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.scores import on_scale
-from headway.plans.inputs import Inputs
 from headway.rules import SKILLS
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.functions.arithmetic import basis_points
+from headway.inputs import Inputs
 from headway.operators.scores import link_prior
-from headway.plans.inputs import Inputs
 
 
 def band_transitions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.intervals import bootstrap_median_position
+from headway.inputs import Inputs
 from headway.operators.histograms import histogram, lower_median, value_at
-from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE
 
 # A quantile's rank is off by at most one part in this many.

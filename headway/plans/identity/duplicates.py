@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.text import clean_text
+from headway.inputs import Inputs
 from headway.operators.joins import lookup_table
 from headway.operators.spellings import near_spellings
-from headway.plans.inputs import Inputs
 from headway.sources.scratch import materialize
 
 UNKNOWN_BIRTH_DATE = "1900-01-01"

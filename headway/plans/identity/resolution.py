@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.components import connected_components
 from headway.operators.joins import lookup_table
-from headway.plans.inputs import Inputs
-from headway.sources.results import store
 from headway.sources.scratch import output_folder
+from headway.storage.results import store
 
 
 def resolve_student_ids(

@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from headway.sources.stored import StoredTable
 from headway.sources.tables import collect_small, small_table
+from headway.storage.stored import StoredTable
 
 _COLUMNS = "term STRING, coefficient DOUBLE"
 _MAX_TERMS = 1000

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.histograms import histogram, value_at
 from headway.operators.least_squares import cross_products, linear_formula
 from headway.operators.scores import START
-from headway.plans.inputs import Inputs
 from headway.plans.models.coefficients import load_coefficients, store_coefficients
 from headway.plans.models.terms import GRADE, PRIOR_CURVE
 from headway.rules import LAST_REPORTED_YEAR
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import StoredTable
+from headway.storage.stored import StoredTable
 
 _TREND_TERMS = {**PRIOR_CURVE, **GRADE}
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.least_squares import linear_formula
 from headway.operators.logistic import fit_logistic
 from headway.operators.programs import with_program
 from headway.operators.strata import stratified_effects
-from headway.plans.inputs import Inputs
 from headway.plans.models.terms import BACKGROUND, GRADE, coarse_curve
 from headway.sources.scratch import materialize
 from headway.sources.tables import collect_small

@@ -7,15 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.bands import Bands, evaluate_progress
 from headway.operators.least_squares import CONSTANT, linear_formula
 from headway.operators.logistic import fit_logistic, prediction_quality
-from headway.plans.inputs import Inputs
 from headway.plans.models.coefficients import load_coefficients, store_coefficients
 from headway.plans.models.terms import BACKGROUND, GRADE, coarse_curve
 from headway.rules import LAST_REPORTED_YEAR
-from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
+from headway.storage.results import store
 
 log = logging.getLogger(__name__)
 

@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.effects import school_effects
 from headway.operators.scores import START
-from headway.plans.inputs import Inputs
-from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
 from headway.sources.tables import small_table
+from headway.storage.results import store
 
 log = logging.getLogger(__name__)
 

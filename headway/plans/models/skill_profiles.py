@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.inputs import Inputs
 from headway.operators.clustering import k_means
 from headway.operators.scores import on_scale
-from headway.plans.inputs import Inputs
 from headway.rules import SKILLS
-from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
 from headway.sources.tables import small_table
+from headway.storage.results import store
 
 # Shapes are clustered at this multiple of their size, at which they are whole numbers.
 _SCALE = len(SKILLS)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.least_squares import CONSTANT, cross_products_by
 from headway.operators.rates import SCHOOL_YEAR
-from headway.plans.inputs import Inputs
 from headway.plans.models.terms import BACKGROUND, PRIOR_CURVE
-from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
 from headway.sources.tables import small_table
+from headway.storage.results import store
 
 _INPUTS = {**PRIOR_CURVE, "grade": "grade", **BACKGROUND}
 

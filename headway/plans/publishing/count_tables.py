@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.rates import SCHOOL_YEAR
 from headway.operators.suppression import mask_table
-from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE
-from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
+from headway.storage.results import store
 
 
 def complementary_masking(

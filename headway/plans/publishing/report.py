@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.inputs import Inputs
 from headway.operators.rates import (
     SCHOOL_YEAR,
     check_roll_up,
@@ -14,10 +15,9 @@ from headway.operators.rates import (
     with_rate,
 )
 from headway.operators.scores import flag_exclusions
-from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE
-from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
+from headway.storage.results import store
 
 _SCOPES = {"region": "region_name", "district": "district_id", "school": "school_id"}
 _SUBGROUPS = ("income_group", "disability")

@@ -10,11 +10,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.functions.pseudonyms import pseudonym
+from headway.inputs import Inputs
 from headway.operators.joins import join_groups, lookup_table
-from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE
-from headway.sources.results import store
 from headway.sources.scratch import materialize, output_folder
+from headway.storage.results import store
 
 log = logging.getLogger(__name__)
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.plans.inputs import Inputs
-from headway.sources.results import store
+from headway.inputs import Inputs
 from headway.sources.scratch import output_folder
+from headway.storage.results import store
 
 
 def export_student_rosters(

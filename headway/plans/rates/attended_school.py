@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.joins import find_hot_keys, salted_join
 from headway.operators.ranking import first_row
 from headway.operators.rates import SCHOOL_YEAR, count_progress, with_rate
 from headway.operators.spells import merge_spells
-from headway.plans.inputs import Inputs
 
 
 def progress_by_attended_school(spark: SparkSession, input_dir: str) -> DataFrame:

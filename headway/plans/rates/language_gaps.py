@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from headway.functions.arithmetic import basis_points
 from headway.functions.text import clean_text
+from headway.inputs import Inputs
 from headway.operators.joins import join_groups
 from headway.operators.rates import SCHOOL_YEAR, count_progress, sums
-from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE
 from headway.sources.scratch import materialize
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.arithmetic import basis_points
+from headway.inputs import Inputs
 from headway.operators.bands import evaluate_progress
 from headway.operators.rates import SCHOOL_YEAR, sums
 from headway.operators.scores import valid_scores
-from headway.plans.inputs import Inputs
 
 
 def late_score_impact(spark: SparkSession, input_dir: str, *, deadline_month: int = 6) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.histograms import histogram
 from headway.operators.rates import SCHOOL_YEAR, count_progress, with_rate
-from headway.plans.inputs import Inputs
 from headway.rules import MIN_GROUP_SIZE
 from headway.sources.scratch import materialize
 

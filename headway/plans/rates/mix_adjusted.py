@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.joins import join_groups, lookup_table
 from headway.operators.rates import SCHOOL_YEAR, count_progress, sums
-from headway.plans.inputs import Inputs
 from headway.sources.scratch import materialize
 
 _ALIKE = ("school_year", "prior_band", "grade")

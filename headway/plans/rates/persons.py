@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.bands import evaluate_progress
 from headway.operators.rates import SCHOOL_YEAR, count_progress, with_rate
 from headway.operators.scores import latest_per_year, link_prior
 from headway.plans.identity.resolution import with_id_group
-from headway.plans.inputs import Inputs
 
 
 def progress_by_person(spark: SparkSession, input_dir: str) -> DataFrame:

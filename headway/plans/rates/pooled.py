@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.intervals import wilson_limits
+from headway.inputs import Inputs
 from headway.operators.rates import SCHOOL_YEAR, count_progress, with_rate
-from headway.plans.inputs import Inputs
 
 
 def pooled_progress_rates(

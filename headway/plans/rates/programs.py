@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.inputs import Inputs
 from headway.operators.programs import with_program
 from headway.operators.rates import count_progress, with_rate
-from headway.plans.inputs import Inputs
 
 
 def progress_by_program(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.errors import OverlappingBandsError
+from headway.inputs import MAX_BANDS, Inputs
 from headway.operators.bands import Band, Bands
 from headway.operators.rates import count_progress, with_rate
-from headway.plans.inputs import MAX_BANDS, Inputs
-from headway.sources.results import store
 from headway.sources.scratch import output_folder
 from headway.sources.tables import collect_small, small_table
+from headway.storage.results import store
 
 log = logging.getLogger(__name__)
 

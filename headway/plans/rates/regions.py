@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.bands import Band, Bands, evaluate_progress
 from headway.operators.rates import COUNTS, count_progress, sums, with_rate
 from headway.operators.scores import as_scores, latest_per_year, link_prior, valid_scores
-from headway.plans.inputs import Inputs
 
 # Example targets for order values, which are valid from 0 up to the limit.
 ORDER_VALUE_LIMIT = 500_000

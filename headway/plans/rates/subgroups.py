@@ -5,8 +5,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.rates import COUNTS, count_progress, sums, with_rate
-from headway.plans.inputs import Inputs
 
 _TRAITS = ("grade", "income_group", "disability")
 

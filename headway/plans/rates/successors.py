@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.chains import chain_ends
 from headway.operators.rates import COUNTS, SCHOOL_YEAR, count_progress, sums, with_rate
-from headway.plans.inputs import Inputs
 
 
 def progress_by_successor_school(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.joins import join_groups
 from headway.operators.ranking import first_rows
 from headway.operators.rates import SCHOOL_YEAR
-from headway.plans.inputs import Inputs
 from headway.sources.scratch import materialize
 
 

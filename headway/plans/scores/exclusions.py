@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.inputs import Inputs
 from headway.operators.scores import flag_exclusions
-from headway.plans.inputs import Inputs
 
 
 def score_exclusions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.bands import Bands, evaluate_progress
 from headway.operators.scores import latest_per_year, link_prior, valid_scores
-from headway.plans.inputs import Inputs
 from headway.sources.scratch import output_folder
-from headway.sources.stored import StoredTable, partitions_in
+from headway.storage.stored import StoredTable, partitions_in
 
 log = logging.getLogger(__name__)
 

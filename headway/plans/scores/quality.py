@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.rates import SCHOOL_YEAR, sums
 from headway.operators.spells import merge_spells
-from headway.plans.inputs import Inputs
 from headway.rules import SKILLS
 
 

@@ -1,5 +1,7 @@
 """The scale of the test and the reporting rules that several jobs share."""
 
+from datetime import date, timedelta
+
 # Scores and skills are valid from MIN_SCORE up to, but not including, SCORE_LIMIT.
 MIN_SCORE = 0
 SCORE_LIMIT = 500
@@ -13,5 +15,8 @@ MIN_GROUP_SIZE = 10
 # Prior scores in the same step of this width count as a similar start.
 START_STEP = 25
 
+# A school year runs from August through July, and is named by the calendar year it ends in.
+FIRST_MONTH = 8
 FIRST_REPORTED_YEAR = 2019
 LAST_REPORTED_YEAR = 2026
+END_OF_LAST_YEAR = date(LAST_REPORTED_YEAR, FIRST_MONTH, 1) - timedelta(days=1)

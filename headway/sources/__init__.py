@@ -1 +1 @@
-"""Reading the input tables and storing results."""
+"""Reading the input tables, and the shared folder for intermediate results."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -29,6 +29,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
+    def has_file(self, name: str) -> bool:
+        return self._file_system.isFile(self._child(name))
+
     def names_in(self, subfolder: str = ".") -> list[str]:
         """The sorted names directly inside ``subfolder``; none if it does not exist."""
         if not self.has(subfolder):
@@ -36,15 +39,6 @@ class Folder:
         entries = self._file_system.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def describe(self, name: str) -> str:
-        """A digest of the paths, sizes and times of a file, or of the files in a folder."""
-        files = self._file_system.listFiles(self._child(name), True)
-        facts = []
-        while files.hasNext():
-            file = files.next()
-            facts.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-        return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()
-
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:
@@ -67,7 +61,7 @@ class Folder:
 
 
 def parquet_columns(scan: DataFrame) -> set[str] | None:
-    """The dotted leaf columns in the first file of a Parquet scan; None if it has no files.
+    """The dotted leaf columns of the first file of a Parquet scan; None if it has no files.
 
     This looks at the same footer as schema inference does, without starting a Spark job.
     """
@@ -82,6 +76,7 @@ def parquet_columns(scan: DataFrame) -> set[str] | None:
     reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
     try:
         paths = reader.getFileMetaData().getSchema().getPaths().toArray()
-        return {".".join(path).lower() for path in paths}
     finally:
         reader.close()
+    in_folder_names = re.findall(r"/(\w+)=", files[0])
+    return {name.lower() for name in (*map(".".join, paths), *in_folder_names)}

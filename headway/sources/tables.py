@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -33,21 +32,25 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream in which each of its files arrives once."""
     schema = read_table(spark, input_dir, name).schema
-    # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(input_dir))
+    source = f"{name}.parquet"
+    if Folder(spark, str(input_dir)).has_file(source):
+        # A file stream refuses the path of a single file, but accepts a pattern that matches one.
+        source = "{" + source + "}"
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         # By default, a file dated a week before the newest one would be passed over.
         .option("maxFileAge", "36500d")
-        .parquet(f"{folder}/{{{name}.parquet}}")
+        .parquet(f"{input_dir}/{source}")
     )
 
 
 def fingerprint(spark: SparkSession, input_dir: str, names: Iterable[str]) -> str:
     """A text that changes when files of the named tables are added, removed or replaced."""
-    folder = Folder(spark, str(input_dir))
-    return "; ".join(f"{name}: {folder.describe(f'{name}.parquet')}" for name in names)
+    paths = [f"{input_dir}/{name}.parquet" for name in names]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    digest = "concat_ws(':', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
+    return files.selectExpr(digest).first()[0]
 
 
 def collect_small(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators.joins import join_groups
 from headway.operators.ranking import first_row
-from headway.sources.stored import Partition, StoredTable, partition_of
+from headway.storage.stored import Partition, StoredTable, partition_of
 
 MAX_LAYERS = 16
 
@@ -34,21 +34,15 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self.layout = {"columns": columns, "key": self.key, "partition_by": partition_by}
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        folders = self.folders(partitions)
-        oldest = set({partition_of(folder): folder for folder in reversed(folders)}.values())
-        rows = self._scan(oldest)
-        if later := set(folders) - oldest:
-            changes = first_row(self._scan(later), self.key, "write DESC")
-            rows = join_groups(rows, changes.select(*self.key), self.key, "anti").union(changes)
-        return rows.where("NOT removed").drop("removed", "write")
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        return super().read(partitions).drop("removed")
 
     def merge(self, changes: DataFrame, remove: str = "false", mark: int | None = None) -> None:
         """Add or replace one row per key, or remove it where the SQL condition ``remove`` holds."""
         self.append(changes.withColumn("removed", F.expr(remove)), mark)
         depths = Counter(partition_of(folder) for folder in self.folders())
         if deep := [partition for partition, depth in depths.items() if depth > MAX_LAYERS]:
-            self.replace(self.read(deep).withColumn("removed", F.lit(False)), deep)
+            self.compact(deep)
 
     def revise(self, stored: DataFrame, wanted: DataFrame) -> None:
         """Put ``wanted`` in the place of some ``stored`` rows, writing only what differs."""
@@ -58,3 +52,12 @@ class KeyedTable(StoredTable):
         differing = join_groups(old, new, self.key, "full").where("old IS DISTINCT FROM new")
         changes = differing.selectExpr("coalesce(new, old) AS row", "new IS NULL AS gone")
         self.merge(changes.select("row.*", "gone"), remove="gone")
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        """The oldest layer of a partition is the large one, and is kept out of the ranking."""
+        oldest = set({partition_of(folder): folder for folder in reversed(folders)}.values())
+        rows = self._scan(oldest)
+        if later := set(folders) - oldest:
+            changes = first_row(self._scan(later), self.key, "write DESC")
+            rows = join_groups(rows, changes.select(*self.key), self.key, "anti").union(changes)
+        return rows.where("NOT removed").drop("write")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.errors import StorageError
 from headway.sources.files import Folder
-from headway.sources.keyed import KeyedTable
 from headway.sources.schemas import as_ddl
-from headway.sources.stored import CommitLog, StoredTable
+from headway.storage.keyed import KeyedTable
+from headway.storage.stored import CommitLog, StoredTable
 
 
 def store(

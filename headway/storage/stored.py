@@ -14,7 +14,7 @@ the folders that a retention policy may clear. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from headway.errors import StorageError
+from headway.operators.joins import join_groups, lookup_table
+from headway.operators.ranking import unseen
 from headway.sources.files import Folder
-from headway.sources.formats import FILE_FORMATS, read_options, write_options
 from headway.sources.tables import collect_small, small_table
+from headway.storage.formats import FILE_FORMATS, read_options, write_options
 
 # A value of the partition column: a whole number, a plain word or null.
 Partition = int | str | None
@@ -96,7 +98,7 @@ class StoredTable:
     def commit(self) -> Commit:
         return self._log.latest()
 
-    def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
+    def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
         """The folders under ``path`` that hold the current rows, oldest first."""
         if partitions is None:
             return self.commit.folders
@@ -109,9 +111,27 @@ class StoredTable:
         every = {folder for write in writes for folder in self._folders_of(write) or [write]}
         return sorted(every - set(self.folders()))
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
-        return self._scan(self.folders(partitions)).drop("write")
+        return self._current(self.folders(partitions))
+
+    def matching(
+        self, rows: DataFrame, on: Sequence[str], partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """The stored rows that equal one of ``rows`` in the columns ``on``.
+
+        For a small batch of rows, the table is only scanned and not shuffled.
+        """
+        stored = self.read(partitions)
+        if not self.folders(partitions):
+            return stored
+        return join_groups(stored, lookup_table(rows.select(*on).distinct()), on, "semi")
+
+    def lacking(
+        self, rows: DataFrame, key: str, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """One of ``rows`` for each ``key`` that is not stored yet."""
+        return unseen(rows, self.matching(rows, [key], partitions), key)
 
     def append(self, rows: DataFrame, mark: int | str | None = None) -> None:
         """Add rows to those already there."""
@@ -120,7 +140,7 @@ class StoredTable:
     def replace(
         self,
         rows: DataFrame,
-        partitions: Iterable[Partition] | None = None,
+        partitions: Collection[Partition] | None = None,
         mark: int | str | None = None,
     ) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
@@ -140,6 +160,14 @@ class StoredTable:
         if not self._log.add(Commit(version, self.layout, kept + self._folders_of(write), mark)):
             raise StorageError(f"another writer changed {self.path} first")
 
+    def compact(self, partitions: Collection[Partition] | None = None) -> None:
+        """Rewrite the many folders that small changes leave behind as one per partition."""
+        self.replace(self._current(self.folders(partitions)), partitions)
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that count in some folders, given oldest first."""
+        return self._scan(folders).drop("write")
+
     def _scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the folders, with a column ``write`` that sorts by age."""
         schema = StructType([*self.schema, StructField("write", StringType())])

@@ -14,9 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from headway.sources.stored import StoredTable
+from headway.storage.stored import StoredTable
 
-FILES_PER_BATCH = 1000
+# Every batch scans the years it touches, so a backlog is best taken in few, large batches.
+FILES_PER_BATCH = 10_000
 
 
 def run_batches(

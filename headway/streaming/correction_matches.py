@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators.ranking import unseen
-from headway.sources.keyed import KeyedTable
 from headway.sources.scratch import output_folder
-from headway.sources.stored import StoredTable, partitions_in
 from headway.sources.tables import stream_table
+from headway.storage.keyed import KeyedTable
+from headway.storage.stored import StoredTable, partitions_in
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 REVIEW_PERIOD_HOURS = 720
@@ -36,16 +35,13 @@ class CorrectionMatches:
         # The review period is shorter than a year, so a match lies at most one year away.
         years = {year + step for year in partitions_in(batch, "year") for step in (-1, 0, 1)}
         records = batch.where("correction_id IS NULL").select(*self.records.schema.names)
-        self.records.append(unseen(records, self.records.read(years), "record_id"), batch_no)
+        self.records.append(self.records.lacking(records, "record_id", years), batch_no)
 
-        waiting = self.matches.read(years).where("NOT matched")
-        corrections = (
-            waiting.join(records.select("record_id").distinct(), "record_id", "semi")
-            .select(*_CORRECTION)
-            .union(batch.where("correction_id IS NOT NULL").select(*_CORRECTION))
-            .distinct()
-        )
-        self.matches.merge(match_corrections(corrections, self.records.read(years)), mark=batch_no)
+        arrived = batch.where("correction_id IS NOT NULL")
+        waiting = self.matches.matching(records, ["record_id"], years).where("NOT matched")
+        corrections = arrived.select(*_CORRECTION).union(waiting.select(*_CORRECTION)).distinct()
+        held = self.records.matching(corrections, ["record_id"], years)
+        self.matches.merge(match_corrections(corrections, held), mark=batch_no)
 
 
 def match_corrections(corrections: DataFrame, records: DataFrame) -> DataFrame:

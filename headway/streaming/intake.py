@@ -8,8 +8,8 @@ from headway.operators.ranking import unseen
 from headway.operators.scores import flag_exclusions
 from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import StoredTable, partitions_in
 from headway.sources.tables import read_table, stream_table
+from headway.storage.stored import StoredTable, partitions_in
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 _COLUMNS = f"{as_ddl(SCHEMAS['scores'])}, outcome STRING"
@@ -28,7 +28,9 @@ class ScoreIntake:
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         # A repeat is an exact copy, so the first of its kind can only be in the same year.
         years = partitions_in(batch, "school_year")
-        seen = self.accepted.read(years).union(self.quarantine.read(years))
+        seen = self.accepted.matching(batch, ["record_id"], years).union(
+            self.quarantine.matching(batch, ["record_id"], years)
+        )
         flagged = flag_exclusions(unseen(batch, seen, "record_id"), self._students)
         records = materialize(flagged).selectExpr("*", "coalesce(exclusion, 'accepted') AS outcome")
         self.accepted.append(records.where("exclusion IS NULL"), batch_no)

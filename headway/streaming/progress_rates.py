@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.inputs import Inputs
 from headway.operators.bands import Bands
 from headway.operators.rates import (
     COUNTS,
@@ -14,11 +15,10 @@ from headway.operators.rates import (
     with_rate,
 )
 from headway.operators.scores import latest_per_year, valid_scores
-from headway.plans.inputs import Inputs
-from headway.sources.keyed import KeyedTable
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import partitions_in
 from headway.sources.tables import stream_table
+from headway.storage.keyed import KeyedTable
+from headway.storage.stored import partitions_in
 from headway.streaming.batches import FILES_PER_BATCH, has_batch, run_batches
 
 _STUDENT_YEAR = ["student_id", "school_year"]
@@ -52,14 +52,15 @@ class LiveRates:
         if has_batch(self.yearly, batch_no):
             return
         years = {year + step for year in partitions_in(batch, "school_year") for step in (-1, 0, 1)}
-        stored = self.yearly.read(years)
+        stored = self.yearly.matching(batch, ["student_id"], years)
         official = materialize(self._newly_official(batch, stored))
         if not has_batch(self.rates, batch_no):
             before = stored.join(official, "student_id", "semi")
             after = before.join(official, _STUDENT_YEAR, "anti").unionByName(official)
             signed = before.selectExpr("*", "-1 AS sign").union(after.selectExpr("*", "1"))
             shift = count_shift(signed, self._bands)
-            counts = add_shift(self.rates.read(years), shift, SCHOOL_YEAR, COUNTS)
+            old_counts = self.rates.matching(signed, SCHOOL_YEAR, years)
+            counts = add_shift(old_counts, shift, SCHOOL_YEAR, COUNTS)
             self.rates.merge(with_rate(counts), remove="n_current = 0", mark=batch_no)
         self.yearly.merge(official, mark=batch_no)
 

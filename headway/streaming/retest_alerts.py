@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.joins import lookup_table
-from headway.operators.ranking import unseen
 from headway.operators.scores import valid_scores
 from headway.operators.sequences import with_previous
-from headway.sources.keyed import KeyedTable
 from headway.sources.scratch import output_folder
-from headway.sources.stored import StoredTable, partitions_in
 from headway.sources.tables import stream_table
+from headway.storage.keyed import KeyedTable
+from headway.storage.stored import StoredTable, partitions_in
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 ALERT_POINTS = 40
@@ -41,15 +40,13 @@ class RetestAlerts:
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Work out the alerts afresh for each student and year in the batch."""
         years = partitions_in(batch, "school_year")
-        self.sittings.append(unseen(batch, self.sittings.read(years), "record_id"), batch_no)
-        sittings = self.sittings.read(years)
-        in_batch = lookup_table(batch.select(*_STUDENT_YEAR).distinct())
-        counts = sittings.join(in_batch, _STUDENT_YEAR, "semi").groupBy(*_STUDENT_YEAR).count()
+        self.sittings.append(self.sittings.lacking(batch, "record_id", years), batch_no)
+        counts = self.sittings.matching(batch, _STUDENT_YEAR, years).groupBy(*_STUDENT_YEAR).count()
         # Most students sit the test once, and need no further work.
         touched = lookup_table(counts.where("count > 1"))
         self.alerts.revise(
             stored=self.alerts.read(years).join(touched, _STUDENT_YEAR, "semi"),
-            wanted=sharp_retests(sittings.join(touched, _STUDENT_YEAR, "semi")),
+            wanted=sharp_retests(self.sittings.read(years).join(touched, _STUDENT_YEAR, "semi")),
         )
 
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators.ranking import unseen
 from headway.operators.rates import add_shift, sums
 from headway.operators.scores import on_scale
-from headway.sources.keyed import KeyedTable
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.stored import StoredTable, partitions_in
 from headway.sources.tables import read_table, stream_table
+from headway.storage.keyed import KeyedTable
+from headway.storage.stored import StoredTable, partitions_in
 from headway.streaming.batches import FILES_PER_BATCH, has_batch, run_batches
 
 WINDOW_DAYS = 7
@@ -41,10 +40,11 @@ class WindowCounts:
         if has_batch(self.counted, batch_no):
             return
         years = partitions_in(batch, "test_year")
-        records = materialize(unseen(batch, self.counted.read(years), "record_id"))
+        records = materialize(self.counted.lacking(batch, "record_id", years))
         if not has_batch(self.windows, batch_no):
-            stored = self.windows.read(years | {year - 1 for year in years})
-            totals = add_shift(stored, window_totals(records, self._schools), _WINDOW, _TOTALS)
+            added = window_totals(records, self._schools)
+            stored = self.windows.matching(added, _WINDOW, years | {year - 1 for year in years})
+            totals = add_shift(stored, added, _WINDOW, _TOTALS)
             totals = totals.withColumn("start_year", F.year("window_start"))
             self.windows.merge(totals, mark=batch_no)
         self.counted.append(records, batch_no)

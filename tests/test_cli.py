@@ -3,7 +3,7 @@
 from datetime import date
 
 from headway.cli import build_parser, main
-from headway.sources.results import read_stored
+from headway.storage.results import read_stored
 from tests.compare import assert_matches_sql
 from tests.tables import band, write_input
 

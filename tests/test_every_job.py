@@ -12,8 +12,9 @@ JOBS_THAT_USE_BANDS = """
     approx_growth_quantiles band_proposal_impact band_transitions language_group_gaps
     late_score_impact lowest_progress_schools missed_target_risk mix_adjusted_rates
     pooled_progress_rates progress_by_attended_school progress_by_person progress_by_program
-    progress_by_subgroups progress_by_successor_school progress_report restate_progress_rates
-    stream_progress_rates student_progress time_to_proficiency yearly_scores
+    progress_by_subgroups progress_by_successor_school progress_report rate_change_breakdown
+    restate_progress_rates retest_impact stream_progress_rates student_progress
+    time_to_proficiency yearly_scores
 """.split()
 
 

@@ -15,7 +15,7 @@ from headway.plans.models.school_effects import school_effects_net_of_students
 from headway.plans.models.skill_profiles import skill_profile_clusters
 from headway.plans.models.value_added import school_value_added
 from headway.rules import SKILLS
-from headway.sources.results import read_stored
+from headway.storage.results import read_stored
 from tests.compare import assert_same_rows, sql_frame, sql_rows
 from tests.tables import listed, score, write_input
 

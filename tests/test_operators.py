@@ -10,6 +10,7 @@ import pytest
 from headway.errors import OverlappingBandsError
 from headway.functions.arithmetic import basis_points, mean_to_hundredths
 from headway.functions.text import clean_text
+from headway.inputs import Inputs
 from headway.operators.bands import Band, Bands
 from headway.operators.chains import chain_ends
 from headway.operators.components import connected_components
@@ -17,7 +18,6 @@ from headway.operators.joins import find_hot_keys, salted_join
 from headway.operators.neighbours import nearest_neighbours
 from headway.operators.sequences import with_previous
 from headway.operators.spellings import near_spellings
-from headway.plans.inputs import Inputs
 from headway.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.settings import spark_settings

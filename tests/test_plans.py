@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from headway.catalog import JOBS
+from headway.inputs import Inputs
 from headway.operators import joins
-from headway.plans.inputs import Inputs
 from tests.compare import assert_matches_sql
 from tests.settings import NO_BROADCASTS, spark_settings
 

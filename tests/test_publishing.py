@@ -16,9 +16,9 @@ from headway.plans.publishing.count_tables import complementary_masking
 from headway.plans.publishing.report import progress_report
 from headway.plans.publishing.research import SECRET_VARIABLE, research_extract
 from headway.plans.publishing.rosters import export_student_rosters
-from headway.sources.results import read_stored
 from headway.sources.tables import small_table
 from headway.sql import job_sql
+from headway.storage.results import read_stored
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.stops import stopped_at_commit
 from tests.tables import add_file, listed, score, write_input
@@ -122,7 +122,7 @@ def test_masking_holds_on_tables_of_every_shape(spark):
 
 def test_rosters_replace_the_last_and_read_back_exactly(spark, tmp_path, awkward_dir, output_dir):
     # Made-up names, built from the characters that CSV readers stumble over.
-    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "\ufeff", "\0", "e\u0301", "😀", "a"]
+    pieces = [*'", #', "\n", "\r", "\r\n", "\t", "\\", "\ufeff", "\0", "e\u0301", "😀", "a"]
     random = Random(0)
     names = [None, "", '""', "\\N", "null", *pieces]
     names += ["".join(random.choices(pieces, k=random.randrange(2, 6))) for _ in range(600)]

@@ -8,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from headway.errors import InputError, StorageError
-from headway.sources import keyed
 from headway.sources.files import Folder
-from headway.sources.keyed import KeyedTable
-from headway.sources.results import read_stored
 from headway.sources.scratch import output_folder, shared_folder
-from headway.sources.stored import StoredTable
 from headway.sources.tables import collect_small, read_table, small_table
-from tests.compare import assert_same_rows
+from headway.storage import keyed
+from headway.storage.keyed import KeyedTable
+from headway.storage.results import read_stored
+from headway.storage.stored import StoredTable
+from headway.streaming.retest_alerts import stream_retest_alerts
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stopped_at_commit
 
 COLUMNS = "year INT, name STRING, n INT"
@@ -32,6 +33,13 @@ def test_missing_columns_are_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "scores")
 
 
+def test_an_input_table_may_have_one_folder_per_year(spark, awkward_dir, tmp_path):
+    scores = read_table(spark, awkward_dir, "scores")
+    scores.write.partitionBy("school_year").parquet(str(tmp_path / "scores.parquet"))
+    alerts = stream_retest_alerts(spark, str(tmp_path))
+    assert_matches_sql(alerts, "stream_retest_alerts", awkward_dir)
+
+
 def test_a_table_that_should_be_small_is_never_cut_short(spark):
     assert len(collect_small(spark.range(3), 3, "things")) == 3
     with pytest.raises(InputError, match="at most 3 things"):
@@ -60,6 +68,10 @@ def test_partitions_are_replaced_one_by_one(spark, output_dir, file_format):
     assert_same_rows(table.read([None, 5]), [(None, "e", 1)])
     assert len(table.superseded()) == 2
 
+    table.compact([1])
+    assert len(table.folders([1])) == 1
+    assert_same_rows(table.matching(rows(spark, (0, "d", 0)), ["name"]), [(1, "d", 1)])
+
 
 def test_a_stopped_write_is_invisible_and_nothing_is_removed(spark, output_dir):
     table = StoredTable(spark, output_dir, COLUMNS)
