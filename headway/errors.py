@@ -6,7 +6,7 @@ class HeadwayError(Exception):
 
 
 class InputError(HeadwayError):
-    """An input table lacks a column, or a table that must be small is not."""
+    """An input table is missing, lacks a column, or is not what the job was built for."""
 
 
 class OverlappingBandsError(InputError):

@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from headway.sources.tables import small_table
+from headway.sources.small import small_table
 
 # The block size of SHA-256 and the two pad bytes of HMAC (RFC 2104).
 _BLOCK_BYTES = 64

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.bands import Band, Bands, evaluate_progress
 from headway.operators.scores import latest_per_year, link_prior, valid_scores
-from headway.sources.tables import collect_small, read_table
+from headway.sources.small import collect_small
+from headway.sources.tables import read_table
 
 # Bands are kept by hand. A table with more rows than this is not a table of bands.
 MAX_BANDS = 10_000

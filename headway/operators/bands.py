@@ -37,6 +37,9 @@ class Bands:
                     f" band {upper.band} [{upper.lo}, {upper.hi})"
                 )
 
+    def __str__(self) -> str:
+        return "; ".join(f"{b.band}: [{b.lo}, {b.hi}) {b.required_growth:+}" for b in self._bands)
+
     def band_of(self, score: str) -> Column:
         return self._look_up(score, "band", "BIGINT")
 

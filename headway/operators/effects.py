@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headway.operators.joins import find_hot_keys, salted_join
 from headway.sources.scratch import materialize
 
 _SWEEPS_PER_CHECKPOINT = 4
@@ -40,10 +41,11 @@ def school_effects(
     effects = equations.where("other_school = school_id").selectExpr(
         "school_id", "own_total / own_weight AS effect"
     )
+    hot_schools = find_hot_keys(equations, "other_school")
     sweeps, error_bound = 0, float("inf")
     while error_bound > tolerance and sweeps < max_sweeps:
         for _ in range(min(_SWEEPS_PER_CHECKPOINT, max_sweeps - sweeps)):
-            effects = _sweep(equations, effects)
+            effects = _sweep(equations, effects, hot_schools)
             sweeps += 1
         effects = materialize(effects)
         bound = "coalesce(max(abs(effect - previous)) * max(reliance) / (1 - max(reliance)), 0)"
@@ -88,10 +90,11 @@ def _equations(outcomes: DataFrame, student_penalty: float, school_penalty: floa
     )
 
 
-def _sweep(equations: DataFrame, effects: DataFrame) -> DataFrame:
+def _sweep(equations: DataFrame, effects: DataFrame, hot_schools: list[int]) -> DataFrame:
     """Solve each school's equation with the other effects held. ``reliance`` is their weight."""
+    held = effects.selectExpr("school_id AS other_school", "effect")
     return (
-        equations.join(effects.selectExpr("school_id AS other_school", "effect"), "other_school")
+        salted_join(equations, held, "other_school", hot_schools, spread_by="school_id")
         .groupBy("school_id")
         .agg(
             F.expr("sum(own_total + tie * effect) / sum(own_weight) AS effect"),

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.sources.tables import collect_small
+from headway.sources.small import collect_small
 
 CONSTANT = "constant"
 

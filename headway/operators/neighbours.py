@@ -42,7 +42,8 @@ def nearest_neighbours(
         .selectExpr(*spot, "neighbour", "radius", f"{_distance(axes, 'neighbour')} AS distance")
         .where("distance <= radius * radius")
     )
-    nearest = (
+    # Materialized, this side is shuffled afresh, which lets Spark split a crowded spot below.
+    nearest = materialize(
         first_rows(in_reach, spot, f"distance, neighbour.{key}", wanted, "place")
         .groupBy(*spot)
         .agg(F.expr("sort_array(collect_list(struct(place, distance, neighbour))) AS nearest"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from headway.functions.arithmetic import mean_to_hundredths
 from headway.inputs import Inputs
 from headway.operators.histograms import histogram, median
+from headway.operators.joins import lookup_table
 from headway.operators.rates import SCHOOL_YEAR
 from headway.rules import MIN_GROUP_SIZE
 from headway.sources.scratch import materialize
@@ -48,4 +49,5 @@ def unusual_school_gains(
 
 def _with_year_median(schools: DataFrame, value: str, name: str) -> DataFrame:
     counts = histogram(schools, ["school_year"], value)
-    return schools.join(counts.groupBy("school_year").agg(median(value).alias(name)), "school_year")
+    medians = counts.groupBy("school_year").agg(median(value).alias(name))
+    return schools.join(lookup_table(medians), "school_year")

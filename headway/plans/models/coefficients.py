@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from headway.sources.tables import collect_small, small_table
+from headway.sources.small import collect_small, small_table
 from headway.storage.stored import StoredTable
 
 _COLUMNS = "term STRING, coefficient DOUBLE"

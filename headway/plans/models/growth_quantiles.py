@@ -56,8 +56,9 @@ class GrowthQuantileModel:
         trend = linear_formula(load_coefficients(self._spark, self._trend_path), _TREND_TERMS)
         spreads = self._spreads.read().select("start", F.struct(*_QUARTILES).alias("spread"))
         overall = spreads.where("start IS NULL").select("spread").scalar()
+        # There is at most one spread for each of the scale's twenty starts, and one overall.
         return (
-            pairs.join(spreads, F.expr(f"start = {START}"), "left")
+            pairs.join(F.broadcast(spreads), F.expr(f"start = {START}"), "left")
             .withColumn("spread", F.coalesce("spread", overall))
             .selectExpr(*pairs.columns, *(f"{trend} + spread.{q} AS {q}" for q in _QUARTILES))
         )

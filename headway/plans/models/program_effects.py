@@ -14,7 +14,7 @@ from headway.operators.programs import with_program
 from headway.operators.strata import stratified_effects
 from headway.plans.models.terms import BACKGROUND, GRADE, coarse_curve
 from headway.sources.scratch import materialize
-from headway.sources.tables import collect_small
+from headway.sources.small import collect_small
 
 # What may bear on both placement and growth, besides the region.
 _TERMS = {**coarse_curve("prior_score"), **GRADE, **BACKGROUND}

@@ -11,7 +11,7 @@ from headway.inputs import Inputs
 from headway.operators.effects import school_effects
 from headway.operators.scores import START
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.tables import small_table
+from headway.sources.small import small_table
 from headway.storage.results import store
 
 log = logging.getLogger(__name__)

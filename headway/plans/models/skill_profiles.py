@@ -9,7 +9,7 @@ from headway.operators.clustering import k_means
 from headway.operators.scores import on_scale
 from headway.rules import SKILLS
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.tables import small_table
+from headway.sources.small import small_table
 from headway.storage.results import store
 
 # Shapes are clustered at this multiple of their size, at which they are whole numbers.

@@ -10,7 +10,7 @@ from headway.operators.least_squares import CONSTANT, cross_products_by
 from headway.operators.rates import SCHOOL_YEAR
 from headway.plans.models.terms import BACKGROUND, PRIOR_CURVE
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.tables import small_table
+from headway.sources.small import small_table
 from headway.storage.results import store
 
 _INPUTS = {**PRIOR_CURVE, "grade": "grade", **BACKGROUND}
@@ -41,8 +41,9 @@ def school_value_added(
     )
     expected = " + ".join([CONSTANT, *(f"{name} * mean_{name}" for name in _INPUTS)])
     added = f"round((mean_score - mean_expected) * n_pairs / (n_pairs + {shrinkage}), 2)"
+    # The number of years was checked when their sums were fetched.
     return (
-        schools.join(coefficients, "school_year")
+        schools.join(F.broadcast(coefficients), "school_year")
         .selectExpr(*SCHOOL_YEAR, "n_pairs", "mean_score", f"{expected} AS mean_expected")
         .withColumn("value_added", F.expr(added))
     )

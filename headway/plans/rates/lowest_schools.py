@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from headway.inputs import Inputs
 from headway.operators.histograms import histogram
+from headway.operators.joins import lookup_table
 from headway.operators.rates import SCHOOL_YEAR, count_progress, with_rate
 from headway.rules import MIN_GROUP_SIZE
 from headway.sources.scratch import materialize
@@ -29,7 +30,7 @@ def lowest_progress_schools(
     run = "bigint(school_year) - row_number() OVER (PARTITION BY school_id ORDER BY school_year)"
     place_in_run = "row_number() OVER (PARTITION BY school_id, run ORDER BY school_year)"
     return (
-        rated.join(lowest_rates, ["school_year", "rate_bp"])
+        rated.join(lookup_table(lowest_rates), ["school_year", "rate_bp"])
         .withColumn("run", F.expr(run))
         .selectExpr(
             *SCHOOL_YEAR,

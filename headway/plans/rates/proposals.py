@@ -14,7 +14,7 @@ from headway.inputs import MAX_BANDS, Inputs
 from headway.operators.bands import Band, Bands
 from headway.operators.rates import count_progress, with_rate
 from headway.sources.scratch import output_folder
-from headway.sources.tables import collect_small, small_table
+from headway.sources.small import collect_small, small_table
 from headway.storage.results import store
 
 log = logging.getLogger(__name__)

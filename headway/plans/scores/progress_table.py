@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -12,7 +13,8 @@ from headway.inputs import Inputs
 from headway.operators.bands import Bands, evaluate_progress
 from headway.operators.scores import latest_per_year, link_prior, valid_scores
 from headway.sources.scratch import output_folder
-from headway.storage.stored import StoredTable, partitions_in
+from headway.sources.small import collect_small
+from headway.storage.stored import MAX_PARTITIONS, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -37,20 +39,23 @@ def student_progress(
 ) -> DataFrame:
     """Keep up the table of yearly scores with their priors, targets and outcomes.
 
-    Only the years that the table lacks are built, plus ``rebuild_years``. A year supplies the
-    priors of the next, so rebuild both after its scores have changed. The years are stored
-    ``years_per_step`` at a time: that is the most work that a stop can cost.
+    A year of ``student_progress`` is built only if it is missing, or if its scores, those of the
+    year before or the bands have changed. After a change to the register, name the years that it
+    affects in ``rebuild_years``. Stored years that the input no longer has are left alone. Years
+    are stored ``years_per_step`` at a time, which is the most work that a stop can cost.
     """
     inputs = Inputs(spark, input_dir)
     bands = inputs.bands()
     scores, students = valid_scores(inputs.table("scores")), inputs.table("students")
     table = progress_table(spark, output_folder(spark, output_dir))
-    tested_years = partitions_in(scores, "school_year")
-    unfinished = {year for year in tested_years if not table.folders([year])}
-    years = sorted(unfinished | set(rebuild_years))
+    built_from = dict(table.commit.mark or [])
+    sources = _sources_of_years(scores, bands)
+    years = sorted({*rebuild_years, *(y for y in sources if sources[y] != built_from.get(y))})
     for start in range(0, len(years), years_per_step):
         step = years[start : start + years_per_step]
-        table.replace(progress_in_years(scores, students, bands, step), partitions=step)
+        built_from |= {year: sources.get(year) for year in step}
+        rows = progress_in_years(scores, students, bands, step)
+        table.replace(rows, partitions=step, mark=list(built_from.items()))
         log.info("stored the progress of %s", step)
     return table.read()
 
@@ -63,3 +68,14 @@ def progress_in_years(
     linked = link_prior(latest_per_year(valid.where(F.col("school_year").isin(needed))))
     wanted = linked.where(F.col("school_year").isin(*years)).join(students, "student_id")
     return evaluate_progress(wanted, bands)
+
+
+def _sources_of_years(valid: DataFrame, bands: Bands) -> dict[int, str]:
+    """For each year with scores, a digest of the scores and bands that its rows come from."""
+    checksum = F.expr("sum(hash(record_id, student_id, school_id, tested_at, score))")
+    by_year = valid.groupBy("school_year").agg(checksum)
+    checksums = dict(collect_small(by_year, MAX_PARTITIONS, "school years"))
+    return {
+        year: hashlib.sha256(f"{own} {checksums.get(year - 1)} {bands}".encode()).hexdigest()
+        for year, own in checksums.items()
+    }

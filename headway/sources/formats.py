@@ -31,6 +31,13 @@ def write_options(file_format: str) -> dict[str, str]:
 
 def read_options(file_format: str) -> dict[str, str]:
     if file_format == "csv":
-        # Spark reads empty fields as null, and also all text equal to nullValue, by default "".
-        return {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex}
+        return {
+            **_CSV_DIALECT,
+            "multiLine": "true",
+            "mode": "FAILFAST",
+            # Despite its name, this makes Spark check the header of every file.
+            "enforceSchema": "false",
+            # Spark reads empty fields as null, and also all text equal to this, by default "".
+            "nullValue": uuid4().hex,
+        }
     return {}

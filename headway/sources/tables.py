@@ -1,79 +1,98 @@
-"""Reading an input table, ``<input_dir>/<name>.parquet``, as a batch or as a stream of files."""
+"""Reading an input table as a batch or as a stream of files.
+
+A table is ``<input_dir>/<name>.parquet`` or else ``<name>.csv``: one file or a folder of files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from headway.errors import InputError
 from headway.sources.files import Folder, parquet_columns
+from headway.sources.formats import FILE_FORMATS, read_options
 from headway.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
-
-    Spark would fill a missing column with nulls, and a report would come out quietly empty,
-    so a missing column is an error.
-    """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{input_dir}/{name}.parquet")
-    present = parquet_columns(rows)
-    if present is not None:
-        missing = [column for column in _leaf_columns(SCHEMAS[name]) if column not in present]
-        if missing:
-            raise InputError(f"table {name} lacks the columns: {', '.join(missing)}")
-    return rows
+    """Read a table with its declared columns and types. A missing column is an error."""
+    files = _TableFiles(spark, input_dir, name)
+    return files.as_declared(files.scan())
 
 
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream in which each of its files arrives once."""
-    schema = read_table(spark, input_dir, name).schema
-    source = f"{name}.parquet"
-    if Folder(spark, str(input_dir)).has_file(source):
-        # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-        source = "{" + source + "}"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default, a file dated a week before the newest one would be passed over.
-        .option("maxFileAge", "36500d")
-        .parquet(f"{input_dir}/{source}")
-    )
+    files = _TableFiles(spark, input_dir, name)
+    return files.as_declared(files.stream(files_per_batch))
 
 
 def fingerprint(spark: SparkSession, input_dir: str, names: Iterable[str]) -> str:
     """A text that changes when files of the named tables are added, removed or replaced."""
-    paths = [f"{input_dir}/{name}.parquet" for name in names]
+    paths = [_TableFiles(spark, input_dir, name).path for name in names]
     files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
     digest = "concat_ws(':', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
     return files.selectExpr(digest).first()[0]
 
 
-def collect_small(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """Fetch a table of rules or model parameters whole; an error if it is unexpectedly large."""
-    fetched = rows.limit(max_rows + 1).collect()
-    if len(fetched) > max_rows:
-        raise InputError(f"expected at most {max_rows} {what}")
-    return fetched
-
-
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str
-) -> DataFrame:
-    """Make a DataFrame of a few Python rows. Going through Arrow starts no Python workers."""
-    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema).coalesce(1)
-
-
-def _leaf_columns(schema: StructType, prefix: str = "") -> Iterator[str]:
+class _TableFiles:
+    def __init__(self, spark: SparkSession, input_dir: str, name: str) -> None:
+        self._spark, self._input_dir, self._name = spark, input_dir, name
+        self._folder = Folder(spark, str(input_dir))
+        present = [suffix for suffix in FILE_FORMATS if self._folder.has(f"{name}.{suffix}")]
+        if not present:
+            raise InputError(f"{input_dir} has no table {name}")
+        self._format = present[0]
+        self.path = f"{input_dir}/{name}.{self._format}"
+
+    def scan(self) -> DataFrame:
+        """The rows as the files hold them: typed in Parquet, and as text in CSV."""
+        if self._format == "csv":
+            rows = self._spark.read.options(**read_options("csv")).csv(self.path)
+            self._check_columns({column.lower() for column in rows.columns})
+        else:
+            rows = self._spark.read.schema(SCHEMAS[self._name]).parquet(self.path)
+            if (present := parquet_columns(rows)) is not None:
+                self._check_columns(present)
+        return rows
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        source = f"{self._name}.{self._format}"
+        if self._folder.has_file(source):
+            # A file stream refuses the path of a single file, but accepts a pattern for one.
+            source = "{" + source + "}"
+        return (
+            self._spark.readStream.schema(self.scan().schema)
+            .options(maxFilesPerTrigger=files_per_batch, **read_options(self._format))
+            # By default, a file dated a week before the newest one would be passed over.
+            .option("maxFileAge", "36500d")
+            .load(f"{self._input_dir}/{source}", self._format)
+        )
+
+    def as_declared(self, rows: DataFrame) -> DataFrame:
+        if self._format == "csv":
+            return rows.selectExpr(*map(_typed, SCHEMAS[self._name]))
+        return rows
+
+    def _check_columns(self, present: Collection[str]) -> None:
+        """Spark would fill a missing column with nulls, and a report would quietly be empty."""
+        if missing := [leaf for leaf in _leaves(SCHEMAS[self._name]) if leaf not in present]:
+            raise InputError(f"table {self._name} lacks the columns: {', '.join(missing)}")
+
+
+def _leaves(schema: StructType, prefix: str = "") -> Iterator[str]:
+    """The names of the plain columns, such as ``score`` and ``skills.reading``."""
     for field in schema:
         if isinstance(field.dataType, StructType):
-            yield from _leaf_columns(field.dataType, f"{prefix}{field.name}.")
+            yield from _leaves(field.dataType, f"{prefix}{field.name}.")
         else:
             yield prefix + field.name
+
+
+def _typed(field: StructField, prefix: str = "") -> str:
+    """The SQL that builds a declared column from text. A value that does not fit becomes null."""
+    if isinstance(field.dataType, StructType):
+        parts = ", ".join(_typed(part, f"{prefix}{field.name}.") for part in field.dataType)
+        return f"struct({parts}) AS {field.name}"
+    return f"try_cast(`{prefix}{field.name}` AS {field.dataType.simpleString()}) AS {field.name}"

@@ -25,13 +25,16 @@ from headway.errors import StorageError
 from headway.operators.joins import join_groups, lookup_table
 from headway.operators.ranking import unseen
 from headway.sources.files import Folder
-from headway.sources.tables import collect_small, small_table
-from headway.storage.formats import FILE_FORMATS, read_options, write_options
+from headway.sources.formats import FILE_FORMATS, read_options, write_options
+from headway.sources.small import collect_small, small_table
 
 # A value of the partition column: a whole number, a plain word or null.
 Partition = int | str | None
+# A writer's note of what it has processed, such as the number of a stream's batch.
+Mark = int | str | list | None
+
+MAX_PARTITIONS = 10_000
 
-_MAX_PARTITIONS = 10_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -43,8 +46,7 @@ class Commit:
     # The arguments with which the table can be opened again.
     layout: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
-    # What the writer had processed at this point, such as the number of a stream's batch.
-    mark: int | str | None = None
+    mark: Mark = None
 
 
 class CommitLog:
@@ -133,7 +135,7 @@ class StoredTable:
         """One of ``rows`` for each ``key`` that is not stored yet."""
         return unseen(rows, self.matching(rows, [key], partitions), key)
 
-    def append(self, rows: DataFrame, mark: int | str | None = None) -> None:
+    def append(self, rows: DataFrame, mark: Mark = None) -> None:
         """Add rows to those already there."""
         self.replace(rows, partitions=[], mark=mark)
 
@@ -141,7 +143,7 @@ class StoredTable:
         self,
         rows: DataFrame,
         partitions: Collection[Partition] | None = None,
-        mark: int | str | None = None,
+        mark: Mark = None,
     ) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
         before = self.commit
@@ -191,7 +193,7 @@ class StoredTable:
 def partitions_in(rows: DataFrame, column: str) -> set[Partition]:
     """The different values that a partition column has in ``rows``."""
     values = rows.select(column).distinct()
-    return {row[0] for row in collect_small(values, _MAX_PARTITIONS, f"values of {column}")}
+    return {row[0] for row in collect_small(values, MAX_PARTITIONS, f"values of {column}")}
 
 
 def partition_of(folder: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.errors import InputError
 from headway.inputs import Inputs
 from headway.operators.bands import Bands
 from headway.operators.rates import (
@@ -15,6 +16,7 @@ from headway.operators.rates import (
     with_rate,
 )
 from headway.operators.scores import latest_per_year, valid_scores
+from headway.sources.files import Folder
 from headway.sources.scratch import materialize, output_folder
 from headway.sources.tables import stream_table
 from headway.storage.keyed import KeyedTable
@@ -86,12 +88,22 @@ def stream_progress_rates(
 ) -> DataFrame:
     """Keep each school's rate current as scores arrive, revising it for retests and late priors.
 
-    The tables are ``live_yearly_scores`` and ``live_rates``. The bands and the register
-    must stay the same for as long as these are in use.
+    The tables are ``live_yearly_scores`` and ``live_rates``. A score counts if its student is in
+    the register when it arrives. Other bands than before need a new output folder.
     """
     inputs = Inputs(spark, input_dir)
+    bands = inputs.bands()
     output_dir = output_folder(spark, output_dir)
-    live = LiveRates(spark, output_dir, inputs.table("students"), inputs.bands())
+    _refuse_other_bands(Folder(spark, f"{output_dir}/_streams"), bands)
+    live = LiveRates(spark, output_dir, inputs.table("students"), bands)
     scores = valid_scores(stream_table(spark, input_dir, "scores", files_per_batch))
     run_batches(scores.select(*_SITTING), live.apply, f"{output_dir}/_streams/rates", poll_seconds)
     return live.rates.read()
+
+
+def _refuse_other_bands(folder: Folder, bands: Bands) -> None:
+    """Counts are revised by differences, which add up only while the targets stay the same."""
+    if not folder.has("bands.txt"):
+        folder.create_text("bands.txt", str(bands))
+    if (first := folder.read_text("bands.txt")) != str(bands):
+        raise InputError(f"the stored rates were counted under other bands: {first}")

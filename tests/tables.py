@@ -45,13 +45,15 @@ def write_input(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, name: str, rows: Iterable[dict]) -> Path:
+def add_file(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
     """Let one more file of a table arrive."""
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     path = table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])), path)
-    return path
+    # Spark passes over names that begin with an underscore, so it never sees half a file.
+    unfinished = path.with_name(f"_{path.name}")
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])), unfinished)
+    unfinished.rename(path)
 
 
 def listed(*student_ids: int) -> list[dict]:

@@ -11,10 +11,11 @@ from headway.plans.feeds.programs import ProgramHistory
 from headway.plans.feeds.restatement import SchoolRates, restate_progress_rates
 from headway.plans.feeds.uploads import LoadedUploads, load_score_uploads
 from headway.plans.scores.progress_table import progress_table, student_progress
-from headway.sources.tables import read_table, small_table
+from headway.sources.small import small_table
+from headway.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.stops import stopped_at_commit
-from tests.tables import add_file, listed, score, write_input
+from tests.tables import add_file, band, listed, score, write_input
 
 # Made-up lines, most of them corrupted on purpose.
 LINE_STATUSES = {
@@ -159,15 +160,22 @@ def test_the_progress_table_goes_on_with_the_unfinished_years(
     assert table.folders()[:years_per_step] == finished
 
 
-def test_one_year_of_the_progress_table_is_rebuilt_and_another_added(spark, tmp_path, output_dir):
-    scores = [score(1, 1, 2020, 100), score(2, 1, 2021, 150)]
-    folder = write_input(tmp_path, scores=scores, students=listed(1))
+def test_the_progress_table_rebuilds_only_what_has_changed(spark, tmp_path, output_dir):
+    scores = [score(year, 1, year, 100) for year in (2019, 2020, 2021, 2022)]
+    folder = write_input(tmp_path, scores=[*scores, score(1, 2, 2019, 50)], students=listed(1))
     student_progress(spark, folder, output_dir)
     table = progress_table(spark, output_dir)
-    first_year = table.folders([2020])
+    unaffected = table.folders([2019, 2022])
 
-    add_file(folder, "scores", [score(3, 1, 2021, 175), score(4, 1, 2022, 200)])
-    rows = student_progress(spark, folder, output_dir, rebuild_years=[2021])
+    add_file(folder, "scores", [score(3000, 1, 2020, 0), score(3001, 1, 2023, 200)])
+    assert_matches_sql(student_progress(spark, folder, output_dir), "student_progress", folder)
+    assert table.folders([2019, 2022]) == unaffected
 
-    assert_same_rows(rows.select("school_year", "met"), [(2020, None), (2021, True), (2022, False)])
-    assert table.folders([2020]) == first_year
+    add_file(folder, "students", listed(2))
+    rows = student_progress(spark, folder, output_dir, rebuild_years=[2019])
+    assert_matches_sql(rows, "student_progress", folder)
+    assert table.folders([2022]) == unaffected[1:]
+
+    add_file(folder, "bands", [band(6, 500, 600, 0)])
+    student_progress(spark, folder, output_dir)
+    assert table.folders([2022]) != unaffected[1:]

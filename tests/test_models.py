@@ -28,10 +28,10 @@ def skills(*values):
 
 @pytest.fixture(scope="module")
 def other_2026_dir(awkward, tmp_path_factory):
-    """The awkward tables with different scores from 2026 on."""
+    """The awkward tables with other values for the valid scores from 2026 on."""
     scores = [dict(row) for row in awkward["scores"]]
     for row in scores:
-        if row["score"] and (row["school_year"] or 0) > 2025:
+        if row["score"] and 0 < row["score"] < 500 and (row["school_year"] or 0) > 2025:
             row["score"] //= 2
     return write_input(tmp_path_factory.mktemp("other"), **{**awkward, "scores": scores})
 

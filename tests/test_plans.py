@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from headway.catalog import JOBS
 from headway.inputs import Inputs
-from headway.operators import joins
-from tests.compare import assert_matches_sql
+from headway.operators import effects, joins
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.settings import NO_BROADCASTS, spark_settings
 
 
@@ -70,6 +70,13 @@ def test_salted_and_shuffled_joins_give_the_same_rows(
     assert_matches_sql(rows, name, awkward_dir)
 
 
+def test_salted_sweeps_give_the_same_school_effects(spark, awkward_dir, monkeypatch):
+    plain = JOBS["school_effects_net_of_students"](spark, awkward_dir, max_sweeps=2)
+    monkeypatch.setattr(effects, "find_hot_keys", lambda rows, key: [1, 2])
+    salted = JOBS["school_effects_net_of_students"](spark, awkward_dir, max_sweeps=2)
+    assert_same_rows(salted, plain)
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     rows = spark.range(99)

@@ -16,7 +16,7 @@ from headway.plans.publishing.count_tables import complementary_masking
 from headway.plans.publishing.report import progress_report
 from headway.plans.publishing.research import SECRET_VARIABLE, research_extract
 from headway.plans.publishing.rosters import export_student_rosters
-from headway.sources.tables import small_table
+from headway.sources.small import small_table
 from headway.sql import job_sql
 from headway.storage.results import read_stored
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows

@@ -4,13 +4,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.csv as pcsv
 import pyarrow.parquet as pq
 import pytest
 
+from headway.catalog import JOBS
 from headway.errors import InputError, StorageError
 from headway.sources.files import Folder
 from headway.sources.scratch import output_folder, shared_folder
-from headway.sources.tables import collect_small, read_table, small_table
+from headway.sources.small import collect_small, small_table
+from headway.sources.tables import read_table
 from headway.storage import keyed
 from headway.storage.keyed import KeyedTable
 from headway.storage.results import read_stored
@@ -40,6 +43,28 @@ def test_an_input_table_may_have_one_folder_per_year(spark, awkward_dir, tmp_pat
     assert_matches_sql(alerts, "stream_retest_alerts", awkward_dir)
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(InputError, match="no table scores"):
+        read_table(spark, str(tmp_path), "scores")
+
+
+@pytest.mark.parametrize("name", ["skill_growth", "export_student_rosters", "stream_score_intake"])
+def test_csv_input_gives_what_parquet_does(spark, awkward_dir, tmp_path, name):
+    for table in ("scores", "students", "schools"):
+        flat = pq.read_table(f"{awkward_dir}/{table}.parquet").flatten()
+        pcsv.write_csv(flat.select(sorted(flat.column_names)), tmp_path / f"{table}.csv")
+    assert_matches_sql(JOBS[name](spark, str(tmp_path)), name, awkward_dir)
+
+
+def test_csv_input_is_checked_and_typed(spark, tmp_path):
+    (tmp_path / "id_links.csv").write_text("student_id,other_student_id,linked_date\n1,two,\n")
+    assert_same_rows(read_table(spark, str(tmp_path), "id_links"), [(1, None, None)])
+
+    (tmp_path / "bands.csv").write_text("band,lo,hi\n1,0,100\n")
+    with pytest.raises(InputError, match="columns: required_growth"):
+        read_table(spark, str(tmp_path), "bands")
+
+
 def test_a_table_that_should_be_small_is_never_cut_short(spark):
     assert len(collect_small(spark.range(3), 3, "things")) == 3
     with pytest.raises(InputError, match="at most 3 things"):

@@ -1,17 +1,21 @@
 """Batch boundaries, arrival order and stops must not change what a stream or a feed ends with."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from headway.catalog import JOBS
+from headway.errors import InputError
 from headway.streaming.correction_matches import stream_correction_matches
+from headway.streaming.intake import stream_score_intake
 from headway.streaming.progress_rates import stream_progress_rates
 from headway.streaming.retest_alerts import stream_retest_alerts
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stopped_at_commit
-from tests.tables import add_file, listed, score, write_input
+from tests.tables import add_file, band, listed, score, write_input
 
 # The tables that arrive in files, and the commit that falls between two writes of the second batch.
 STREAMS = {
@@ -74,3 +78,28 @@ def test_a_correction_is_matched_when_its_record_comes_next_year(spark, tmp_path
     add_file(folder, "scores", [score(1, 1, 2020, 5, received_at=datetime(2021, 1, 2))])
     matches = stream_correction_matches(spark, folder, output_dir)
     assert_same_rows(matches, [(9, 1, None, True, 5, 7)])
+
+
+def test_live_rates_refuse_other_bands(spark, tmp_path, output_dir):
+    folder = write_input(tmp_path)
+    stream_progress_rates(spark, folder, output_dir)
+    add_file(folder, "bands", [band(6, 500, 600, 0)])
+    with pytest.raises(InputError, match="other bands"):
+        stream_progress_rates(spark, folder, output_dir)
+
+
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, tmp_path, output_dir):
+    folder = write_input(tmp_path, students=listed(1), scores=[score(1, 1, 2021, 100)])
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(stream_score_intake, spark, folder, output_dir, poll_seconds=1)
+        while not (spark.streams.active or run.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "scores", [score(1, 1, 2021, 100), score(2, 9, 2021, 100)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    outcomes = run.result().select("record_id", "outcome")
+    assert_same_rows(outcomes, [(1, "accepted"), (2, "unknown_entity")])
