@@ -32,13 +32,13 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     quotes is ``malformed``. One without a record id or with an ill-formed value is ``bad_value``.
     """
     names = UPLOAD_RECORD.names
-    whole_record = rf"\A(?:(?:{_FIELD}),){{{len(names)}}}\z"
+    # Matching stops at the first misplaced quote, and the fields then fall short of the line.
     fields = rf"regexp_extract_all(line_text || ',', r'\G({_FIELD}),')"
     ill_formed = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in names)
     status = f"""CASE
         WHEN line_text IS NULL OR trim(line_text) = '' THEN 'skipped'
         WHEN startswith(line_text, 'record_id') THEN 'skipped'
-        WHEN line_text || ',' NOT RLIKE r'{whole_record}' THEN 'malformed'
+        WHEN size(fields) != {len(names)} OR concat_ws(',', fields) != line_text THEN 'malformed'
         WHEN record_id IS NULL OR {ill_formed} THEN 'bad_value'
         ELSE 'ok'
     END"""

@@ -42,10 +42,10 @@ class CorrectedScores:
         undecided = dict.fromkeys(("correction_id", "issued_at", "change_kind"), F.lit(None))
         self.records.merge(new.withColumns(undecided))
 
-    def apply(self, corrections: DataFrame, batch_no: int) -> None:
+    def apply(self, corrections: DataFrame, batch_id: str) -> None:
         """Merge the corrections that are newer than the one their record already has."""
         ineffective = corrections.where(f"({CHANGES_A_RECORD}) IS NOT TRUE")
-        self.set_aside.append(self.set_aside.lacking(ineffective, "correction_id"), batch_no)
+        self.set_aside.append(self.set_aside.lacking(ineffective, "correction_id"), batch_id)
         decided = (
             self.records.matching(corrections, ["record_id"])
             .where("correction_id IS NOT NULL")
@@ -56,7 +56,7 @@ class CorrectedScores:
             .join(decided, "record_id", "left")
             .where("decided IS NULL OR struct(issued_at, correction_id) > decided")
         )
-        self.records.merge(newer, mark=batch_no)
+        self.records.merge(newer, mark=batch_id)
 
     def read(self) -> DataFrame:
         live = self.records.read().where("change_kind IS DISTINCT FROM 'delete'")

@@ -30,10 +30,10 @@ class ProgramHistory:
         )
         self.quarantine = StoredTable(spark, f"{output_dir}/undated_changes", as_ddl(_CHANGE))
 
-    def apply(self, changes: DataFrame, batch_no: int) -> None:
+    def apply(self, changes: DataFrame, batch_id: str) -> None:
         """Work out the history afresh for the students in the batch, and store what differs."""
         undated = changes.where("effective_date IS NULL")
-        self.quarantine.append(self.quarantine.lacking(undated, "change_id"), batch_no)
+        self.quarantine.append(self.quarantine.lacking(undated, "change_id"), batch_id)
         stored = self.versions.matching(changes, ["student_id"])
         known = changes.unionByName(stored.select(*_CHANGE.names))
         self.versions.revise(stored, number_versions(winning_changes(known)))

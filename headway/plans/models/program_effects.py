@@ -53,7 +53,8 @@ def _with_placement_chances(pairs: DataFrame) -> DataFrame:
         "combinations of program and region",
     )
     programs = sorted({row.program_name for row in occurring})
-    regions = sorted({row.region_name for row in occurring} - {None})
+    # The first region is the baseline, and an unknown region has a term like any other.
+    regions = [*sorted({row.region_name for row in occurring} - {None})[1:], None]
     in_region = {
         f"region_{number}": F.col("region_name").eqNullSafe(region).cast("int")
         for number, region in enumerate(regions)

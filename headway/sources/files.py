@@ -56,6 +56,12 @@ class Folder:
             stream.close()
         return not self.has(name) and self._file_system.rename(draft, self._child(name))
 
+    def first_text(self, name: str, text: str) -> str:
+        """Keep ``text`` in a file unless an earlier run made it, and return what the file holds."""
+        if not self.has(name):
+            self.create_text(name, text)
+        return self.read_text(name)
+
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self._path, name)
 

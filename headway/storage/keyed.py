@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from headway.operators.joins import join_groups
 from headway.operators.ranking import first_row
-from headway.storage.stored import Partition, StoredTable, partition_of
+from headway.storage.stored import Mark, Partition, StoredTable, partition_of
 
 MAX_LAYERS = 16
 
@@ -37,7 +37,7 @@ class KeyedTable(StoredTable):
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         return super().read(partitions).drop("removed")
 
-    def merge(self, changes: DataFrame, remove: str = "false", mark: int | None = None) -> None:
+    def merge(self, changes: DataFrame, remove: str = "false", mark: Mark = None) -> None:
         """Add or replace one row per key, or remove it where the SQL condition ``remove`` holds."""
         self.append(changes.withColumn("removed", F.expr(remove)), mark)
         depths = Counter(partition_of(folder) for folder in self.folders())

@@ -30,8 +30,8 @@ from headway.sources.small import collect_small, small_table
 
 # A value of the partition column: a whole number, a plain word or null.
 Partition = int | str | None
-# A writer's note of what it has processed, such as the number of a stream's batch.
-Mark = int | str | list | None
+# A writer's note of what it has processed, such as the id of a stream's batch.
+Mark = str | list | None
 
 MAX_PARTITIONS = 10_000
 

@@ -11,10 +11,11 @@ computes its change from what is stored, or marks a table with the last batch ap
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from headway.storage.stored import StoredTable
+from headway.sources.files import Folder
 
 # Every batch scans the years it touches, so a backlog is best taken in few, large batches.
 FILES_PER_BATCH = 10_000
@@ -22,16 +23,20 @@ FILES_PER_BATCH = 10_000
 
 def run_batches(
     stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, str], None],
     checkpoint: str,
     poll_seconds: int | None = None,
 ) -> None:
-    """Call ``apply`` with every batch of files that ``checkpoint`` has not seen, and its number.
+    """Call ``apply`` with every batch of files that ``checkpoint`` has not seen, and its id.
 
     Returns once the files that were there at the start are done. With ``poll_seconds``, it keeps
     looking for new ones until the stream is stopped.
     """
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    # Batch numbers start again if the checkpoint is lost, so they alone would not be unique.
+    stream_id = Folder(stream.sparkSession, checkpoint).first_text("stream_id", uuid4().hex)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, number: apply(batch, f"{stream_id}:{number}")
+    )
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -41,9 +46,3 @@ def run_batches(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def has_batch(table: StoredTable, batch_no: int) -> bool:
-    """Whether a table is marked with this batch or a later one."""
-    mark = table.commit.mark
-    return mark is not None and mark >= batch_no

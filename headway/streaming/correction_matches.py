@@ -30,18 +30,18 @@ class CorrectionMatches:
             spark, f"{output_dir}/correction_matches", _MATCH_COLUMNS, ["correction_id"], "year"
         )
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Match the batch's corrections, and the earlier ones whose record has only now come."""
         # The review period is shorter than a year, so a match lies at most one year away.
         years = {year + step for year in partitions_in(batch, "year") for step in (-1, 0, 1)}
         records = batch.where("correction_id IS NULL").select(*self.records.schema.names)
-        self.records.append(self.records.lacking(records, "record_id", years), batch_no)
+        self.records.append(self.records.lacking(records, "record_id", years), batch_id)
 
         arrived = batch.where("correction_id IS NOT NULL")
         waiting = self.matches.matching(records, ["record_id"], years).where("NOT matched")
         corrections = arrived.select(*_CORRECTION).union(waiting.select(*_CORRECTION)).distinct()
         held = self.records.matching(corrections, ["record_id"], years)
-        self.matches.merge(match_corrections(corrections, held), mark=batch_no)
+        self.matches.merge(match_corrections(corrections, held), mark=batch_id)
 
 
 def match_corrections(corrections: DataFrame, records: DataFrame) -> DataFrame:

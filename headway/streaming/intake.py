@@ -25,7 +25,7 @@ class ScoreIntake:
         )
         self._students = students
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         # A repeat is an exact copy, so the first of its kind can only be in the same year.
         years = partitions_in(batch, "school_year")
         seen = self.accepted.matching(batch, ["record_id"], years).union(
@@ -33,8 +33,8 @@ class ScoreIntake:
         )
         flagged = flag_exclusions(unseen(batch, seen, "record_id"), self._students)
         records = materialize(flagged).selectExpr("*", "coalesce(exclusion, 'accepted') AS outcome")
-        self.accepted.append(records.where("exclusion IS NULL"), batch_no)
-        self.quarantine.append(records.where("exclusion IS NOT NULL"), batch_no)
+        self.accepted.append(records.where("exclusion IS NULL"), batch_id)
+        self.quarantine.append(records.where("exclusion IS NOT NULL"), batch_id)
 
 
 def stream_score_intake(

@@ -21,7 +21,7 @@ from headway.sources.scratch import materialize, output_folder
 from headway.sources.tables import stream_table
 from headway.storage.keyed import KeyedTable
 from headway.storage.stored import partitions_in
-from headway.streaming.batches import FILES_PER_BATCH, has_batch, run_batches
+from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 _STUDENT_YEAR = ["student_id", "school_year"]
 _SITTING = (*_STUDENT_YEAR, "record_id", "tested_at", "school_id", "score")
@@ -46,25 +46,25 @@ class LiveRates:
         self._students = students.select("student_id")
         self._bands = bands
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Count the batch's students as they were and as they are, and add the difference.
 
         The yearly scores are written last, so that a repeated batch finds them as they were.
         """
-        if has_batch(self.yearly, batch_no):
+        if self.yearly.commit.mark == batch_id:
             return
         years = {year + step for year in partitions_in(batch, "school_year") for step in (-1, 0, 1)}
         stored = self.yearly.matching(batch, ["student_id"], years)
         official = materialize(self._newly_official(batch, stored))
-        if not has_batch(self.rates, batch_no):
+        if self.rates.commit.mark != batch_id:
             before = stored.join(official, "student_id", "semi")
             after = before.join(official, _STUDENT_YEAR, "anti").unionByName(official)
             signed = before.selectExpr("*", "-1 AS sign").union(after.selectExpr("*", "1"))
             shift = count_shift(signed, self._bands)
             old_counts = self.rates.matching(signed, SCHOOL_YEAR, years)
             counts = add_shift(old_counts, shift, SCHOOL_YEAR, COUNTS)
-            self.rates.merge(with_rate(counts), remove="n_current = 0", mark=batch_no)
-        self.yearly.merge(official, mark=batch_no)
+            self.rates.merge(with_rate(counts), remove="n_current = 0", mark=batch_id)
+        self.yearly.merge(official, mark=batch_id)
 
     def _newly_official(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         """The sittings of listed students that are later than any known for their year."""
@@ -94,16 +94,11 @@ def stream_progress_rates(
     inputs = Inputs(spark, input_dir)
     bands = inputs.bands()
     output_dir = output_folder(spark, output_dir)
-    _refuse_other_bands(Folder(spark, f"{output_dir}/_streams"), bands)
+    # Counts are revised by differences, which add up only while the targets stay the same.
+    first_bands = Folder(spark, f"{output_dir}/live_rates").first_text("_bands", str(bands))
+    if first_bands != str(bands):
+        raise InputError(f"the stored rates were counted under other bands: {first_bands}")
     live = LiveRates(spark, output_dir, inputs.table("students"), bands)
     scores = valid_scores(stream_table(spark, input_dir, "scores", files_per_batch))
     run_batches(scores.select(*_SITTING), live.apply, f"{output_dir}/_streams/rates", poll_seconds)
     return live.rates.read()
-
-
-def _refuse_other_bands(folder: Folder, bands: Bands) -> None:
-    """Counts are revised by differences, which add up only while the targets stay the same."""
-    if not folder.has("bands.txt"):
-        folder.create_text("bands.txt", str(bands))
-    if (first := folder.read_text("bands.txt")) != str(bands):
-        raise InputError(f"the stored rates were counted under other bands: {first}")

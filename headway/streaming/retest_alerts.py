@@ -37,10 +37,10 @@ class RetestAlerts:
             spark, f"{output_dir}/retest_alerts", _ALERT_COLUMNS, ["record_id"], "school_year"
         )
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Work out the alerts afresh for each student and year in the batch."""
         years = partitions_in(batch, "school_year")
-        self.sittings.append(self.sittings.lacking(batch, "record_id", years), batch_no)
+        self.sittings.append(self.sittings.lacking(batch, "record_id", years), batch_id)
         counts = self.sittings.matching(batch, _STUDENT_YEAR, years).groupBy(*_STUDENT_YEAR).count()
         # Most students sit the test once, and need no further work.
         touched = lookup_table(counts.where("count > 1"))

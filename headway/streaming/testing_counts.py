@@ -11,7 +11,7 @@ from headway.sources.scratch import materialize, output_folder
 from headway.sources.tables import read_table, stream_table
 from headway.storage.keyed import KeyedTable
 from headway.storage.stored import StoredTable, partitions_in
-from headway.streaming.batches import FILES_PER_BATCH, has_batch, run_batches
+from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 WINDOW_DAYS = 7
 
@@ -35,19 +35,19 @@ class WindowCounts:
         )
         self._schools = schools
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Add the new records. Their ids are written last, so a repeated batch finds them new."""
-        if has_batch(self.counted, batch_no):
+        if self.counted.commit.mark == batch_id:
             return
         years = partitions_in(batch, "test_year")
         records = materialize(self.counted.lacking(batch, "record_id", years))
-        if not has_batch(self.windows, batch_no):
+        if self.windows.commit.mark != batch_id:
             added = window_totals(records, self._schools)
             stored = self.windows.matching(added, _WINDOW, years | {year - 1 for year in years})
             totals = add_shift(stored, added, _WINDOW, _TOTALS)
             totals = totals.withColumn("start_year", F.year("window_start"))
-            self.windows.merge(totals, mark=batch_no)
-        self.counted.append(records, batch_no)
+            self.windows.merge(totals, mark=batch_id)
+        self.counted.append(records, batch_id)
 
 
 def window_totals(records: DataFrame, schools: DataFrame) -> DataFrame:

@@ -96,11 +96,11 @@ def test_corrections_merge_backwards_and_twice(spark, awkward_dir, output_dir):
     table.add_scores(read_table(spark, awkward_dir, "scores"))
     untouched = table.read().collect()
     with stopped_at_commit(2):
-        table.apply(feed, 0)
+        table.apply(feed, "first")
     assert_same_rows(CorrectedScores(spark, output_dir).read(), untouched)
 
-    table.apply(feed.where("correction_id >= 200"), 0)
-    table.apply(feed, 1)
+    table.apply(feed.where("correction_id >= 200"), "first")
+    table.apply(feed, "second")
     assert_matches_sql(table.read(), "merge_score_corrections", awkward_dir)
     others = """SELECT DISTINCT * FROM score_corrections
         WHERE change_kind IS NULL OR change_kind NOT IN ('upsert', 'delete')"""
@@ -110,8 +110,8 @@ def test_corrections_merge_backwards_and_twice(spark, awkward_dir, output_dir):
 def test_program_changes_merge_backdated_and_twice(spark, awkward_dir, output_dir):
     history = ProgramHistory(spark, output_dir)
     feed = read_table(spark, awkward_dir, "program_changes")
-    history.apply(feed.where("effective_date IS NULL OR year(effective_date) > 2022"), 0)
-    history.apply(feed, 1)
+    history.apply(feed.where("effective_date IS NULL OR year(effective_date) > 2022"), "first")
+    history.apply(feed, "second")
 
     assert_matches_sql(history.read(), "program_history", awkward_dir)
     undated = "SELECT DISTINCT * FROM program_changes WHERE effective_date IS NULL"

@@ -56,6 +56,13 @@ def test_progress_in_hand_worked_cases(spark, tmp_path):
     assert dict(outcomes.collect()) == {1: True, 2: False, 3: True, 4: None, 5: False, 6: True}
 
 
+def test_a_thousand_narrow_bands(spark):
+    bands = Bands(Band(n, Decimal(n) / 2, Decimal(n + 1) / 2, -n) for n in range(1000))
+    scores = spark.range(-1, 1001).selectExpr("id", "id * 0.5 AS score")
+    expected = [(n, n if 0 <= n < 1000 else None) for n in range(-1, 1001)]
+    assert_same_rows(scores.select("id", bands.band_of("score")), expected)
+
+
 def test_a_band_inside_another_is_an_overlap():
     with pytest.raises(OverlappingBandsError):
         Bands([Band(1, 0, 500, 1), Band(2, 600, 700, 1), Band(3, 10, 20, 1)])

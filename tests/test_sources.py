@@ -130,9 +130,9 @@ def test_keyed_rows_survive_layering_and_folding(spark, output_dir, monkeypatch)
     monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
     table = KeyedTable(spark, output_dir, COLUMNS, ["year", "name"], "year")
     table.merge(rows(spark, (1, "a", 1), (1, None, 1), (2, "b", 1)))
-    table.merge(rows(spark, (1, "a", 0), (1, None, 2), (3, "c", 2)), remove="n = 0", mark=7)
+    table.merge(rows(spark, (1, "a", 0), (1, None, 2), (3, "c", 2)), remove="n = 0", mark="7")
     assert_same_rows(table.read(), [(1, None, 2), (2, "b", 1), (3, "c", 2)])
 
     table.revise(table.read([1, 2]), rows(spark, (1, "a", 3), (1, None, 2)))
     assert_same_rows(read_stored(spark, output_dir), [(1, "a", 3), (1, None, 2), (3, "c", 2)])
-    assert len(table.folders([1])) == 1 and table.commit.mark == 7
+    assert len(table.folders([1])) == 1 and table.commit.mark == "7"

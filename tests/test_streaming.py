@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order and stops must not change what a stream or a feed ends with."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -13,6 +14,7 @@ from headway.streaming.correction_matches import stream_correction_matches
 from headway.streaming.intake import stream_score_intake
 from headway.streaming.progress_rates import stream_progress_rates
 from headway.streaming.retest_alerts import stream_retest_alerts
+from headway.streaming.testing_counts import stream_testing_counts
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stopped_at_commit
 from tests.tables import add_file, band, listed, score, write_input
@@ -80,6 +82,17 @@ def test_a_correction_is_matched_when_its_record_comes_next_year(spark, tmp_path
     assert_same_rows(matches, [(9, 1, None, True, 5, 7)])
 
 
+def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_doubles(spark, tmp_path, output_dir):
+    folder = write_input(tmp_path, scores=[score(1, 1, 2021, 100)])
+    stream_testing_counts(spark, folder, output_dir)
+    restored = tmp_path / "restored"
+    shutil.copytree(output_dir, restored, ignore=shutil.ignore_patterns("_streams"))
+
+    add_file(folder, "scores", [score(2, 1, 2021, 200)])
+    counts = stream_testing_counts(spark, folder, str(restored))
+    assert_matches_sql(counts, "stream_testing_counts", folder)
+
+
 def test_live_rates_refuse_other_bands(spark, tmp_path, output_dir):
     folder = write_input(tmp_path)
     stream_progress_rates(spark, folder, output_dir)
