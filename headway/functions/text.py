@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 MAX_EDITS = 2
 
-# The longest text for which every way of deleting two characters is still a short list.
-_SHORT_TEXT = 14
+# Up to this length, the ways of deleting two characters number a few hundred at most.
+_SHORT_TEXT = 30
 
 
 def clean_text(column: str) -> Column:

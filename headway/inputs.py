@@ -24,9 +24,13 @@ class Inputs:
     def __init__(self, spark: SparkSession, input_dir: str) -> None:
         self._spark = spark
         self._input_dir = input_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._input_dir, name)
+        """A table's files are listed once, so that all steps of a job see the same rows."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._input_dir, name)
+        return self._tables[name]
 
     def bands(self) -> Bands:
         """The growth targets in force. Overlapping bands are refused."""

@@ -6,40 +6,33 @@ from pyspark.sql import functions as F
 from headway.operators.ranking import first_row
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """For each student and effective date, the report that was recorded last."""
-    dated = changes.where("effective_date IS NOT NULL")
-    return first_row(dated, ["student_id", "effective_date"], "recorded_at DESC, change_id DESC")
-
+def program_periods(changes: DataFrame) -> DataFrame:
+    """Each student's numbered programs, from ``valid_from`` up to but not including ``valid_to``.
 
-def number_versions(winners: DataFrame) -> DataFrame:
-    """Add ``valid_to`` and ``version_no``. Both are null for a report that changes nothing.
-
-    A student has one winning report per day, so the calendar bounds each window.
+    Of several reports for one day, the last recorded wins, so the calendar bounds each window.
+    A report that names the program already in force opens no new period.
     """
-    forwards = "PARTITION BY student_id ORDER BY effective_date"
-    later = f"{forwards} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    differs = (
-        f"row_number() OVER ({forwards}) = 1"
-        f" OR program_name IS DISTINCT FROM lag(program_name) OVER ({forwards})"
-    )
-    return winners.withColumn("differs", F.expr(differs)).selectExpr(
-        *winners.columns,
-        f"if(differs, count_if(differs) OVER ({forwards}), NULL) AS version_no",
-        f"if(differs, min(if(differs, effective_date, NULL)) OVER ({later}), NULL) AS valid_to",
-    )
-
-
-def program_periods(versions: DataFrame) -> DataFrame:
-    """The history in numbered versions: each from ``valid_from`` up to before ``valid_to``."""
-    return versions.where("version_no IS NOT NULL").selectExpr(
-        "student_id", "effective_date AS valid_from", "valid_to", "program_name", "version_no"
+    dated = changes.where("effective_date IS NOT NULL")
+    winners = first_row(dated, ["student_id", "effective_date"], "recorded_at DESC, change_id DESC")
+    in_time = "OVER (PARTITION BY student_id ORDER BY effective_date)"
+    is_first = f"row_number() {in_time} = 1"
+    differs = f"program_name IS DISTINCT FROM lag(program_name) {in_time}"
+    return (
+        winners.withColumn("opens_period", F.expr(f"{is_first} OR {differs}"))
+        .where("opens_period")
+        .selectExpr(
+            "student_id",
+            "effective_date AS valid_from",
+            f"lead(effective_date) {in_time} AS valid_to",
+            "program_name",
+            f"bigint(row_number() {in_time}) AS version_no",
+        )
     )
 
 
 def with_program(rows: DataFrame, changes: DataFrame, day: str) -> DataFrame:
     """Add the ``program_name`` of each row's student on ``day``, a SQL expression; null if none."""
-    periods = program_periods(number_versions(winning_changes(changes))).selectExpr(
+    periods = program_periods(changes).selectExpr(
         "student_id AS member_id", "valid_from", "valid_to", "program_name"
     )
     applies = (

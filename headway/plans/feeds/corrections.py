@@ -5,62 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators.corrections import CHANGES_A_RECORD, CORRECTED_COLUMNS, deciding_corrections
+from headway.operators.corrections import CHANGES_A_RECORD, deciding_corrections
 from headway.operators.ranking import unseen
 from headway.sources.schemas import SCHEMAS, as_ddl
-from headway.sources.scratch import output_folder
+from headway.sources.scratch import materialize, output_folder
 from headway.sources.tables import read_table, stream_table
 from headway.storage.keyed import KeyedTable
 from headway.storage.stored import StoredTable
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
+_KEY = ["record_id"]
 _RECORD_COLUMNS = """
     record_id BIGINT, student_id BIGINT, school_id BIGINT, school_year INT,
-    tested_at TIMESTAMP_NTZ, score DECIMAL(18,2),
-    correction_id BIGINT, issued_at TIMESTAMP_NTZ, change_kind STRING
+    tested_at TIMESTAMP_NTZ, score DECIMAL(18,2), correction_id BIGINT
 """
+_DECISION_COLUMNS = "record_id BIGINT, issued_at TIMESTAMP_NTZ, correction_id BIGINT"
 
 
 class CorrectedScores:
-    """The score records, each with the correction that last decided it.
+    """The score records, and for each corrected one the correction that last decided it.
 
-    A deleted record stays as a hidden row, so that an older upsert that comes later cannot bring
-    it back. That is why batches may come in any order, or twice.
+    A decision outlives a deleted record, so an older upsert that comes later cannot bring the
+    record back. That is why batches may come in any order, or twice.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.records = KeyedTable(
-            spark, f"{output_dir}/corrected_scores", _RECORD_COLUMNS, key=["record_id"]
+        self.records = KeyedTable(spark, f"{output_dir}/corrected_scores", _RECORD_COLUMNS, _KEY)
+        self.decisions = KeyedTable(
+            spark, f"{output_dir}/correction_decisions", _DECISION_COLUMNS, _KEY
         )
         self.set_aside = StoredTable(
             spark, f"{output_dir}/corrections_set_aside", as_ddl(SCHEMAS["score_corrections"])
         )
 
     def add_scores(self, scores: DataFrame) -> None:
-        """Store the records that the table does not know yet."""
-        new = unseen(scores, self.records.read(), "record_id")
-        undecided = dict.fromkeys(("correction_id", "issued_at", "change_kind"), F.lit(None))
-        self.records.merge(new.withColumns(undecided))
+        """Store the records that are neither stored nor decided by a correction yet."""
+        untouched = self.records.read().where("correction_id IS NULL")
+        known = untouched.select(*_KEY).union(self.decisions.read().select(*_KEY))
+        new = unseen(scores, known, "record_id")
+        self.records.merge(new.withColumn("correction_id", F.lit(None)))
 
     def apply(self, corrections: DataFrame, batch_id: str) -> None:
-        """Merge the corrections that are newer than the one their record already has."""
+        """Merge the corrections that are newer than their record's last decision.
+
+        The decisions are written last, so that a repeated batch still finds its corrections newer.
+        """
         ineffective = corrections.where(f"({CHANGES_A_RECORD}) IS NOT TRUE")
         self.set_aside.append(self.set_aside.lacking(ineffective, "correction_id"), batch_id)
-        decided = (
-            self.records.matching(corrections, ["record_id"])
-            .where("correction_id IS NOT NULL")
-            .selectExpr("record_id", "struct(issued_at, correction_id) AS decided")
+        decided = self.decisions.matching(corrections, _KEY).selectExpr(
+            *_KEY, "struct(issued_at, correction_id) AS decided"
         )
-        newer = (
+        newer = materialize(
             deciding_corrections(corrections)
-            .join(decided, "record_id", "left")
+            .join(decided, _KEY, "left")
             .where("decided IS NULL OR struct(issued_at, correction_id) > decided")
         )
-        self.records.merge(newer, mark=batch_id)
-
-    def read(self) -> DataFrame:
-        live = self.records.read().where("change_kind IS DISTINCT FROM 'delete'")
-        return live.select("record_id", *CORRECTED_COLUMNS, "correction_id")
+        self.records.merge(newer, remove="change_kind = 'delete'", mark=batch_id)
+        self.decisions.merge(newer, mark=batch_id)
 
 
 def merge_score_corrections(
@@ -80,4 +81,4 @@ def merge_score_corrections(
     table.add_scores(read_table(spark, input_dir, "scores"))
     feed = stream_table(spark, input_dir, "score_corrections", files_per_batch)
     run_batches(feed, table.apply, f"{output_dir}/_streams/corrections")
-    return table.read()
+    return table.records.read()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators.programs import number_versions, program_periods, winning_changes
+from headway.operators.programs import program_periods
+from headway.operators.ranking import unseen
 from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import output_folder
 from headway.sources.tables import stream_table
@@ -12,34 +13,36 @@ from headway.storage.keyed import KeyedTable
 from headway.storage.stored import StoredTable
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
-_CHANGE = SCHEMAS["program_changes"]
+_CHANGE_COLUMNS = as_ddl(SCHEMAS["program_changes"])
+_PERIOD_COLUMNS = """
+    student_id BIGINT, valid_from DATE, valid_to DATE, program_name STRING, version_no BIGINT
+"""
 
 
 class ProgramHistory:
-    """The winning report of every student and day, with the version that it opens.
+    """The periods of each student's programs, and the reports that they come from.
 
     Reports that change nothing are kept too: a backdated change can make them matter.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.versions = KeyedTable(
-            spark,
-            f"{output_dir}/program_history",
-            f"{as_ddl(_CHANGE)}, version_no BIGINT, valid_to DATE",
-            key=["student_id", "effective_date"],
+        self.periods = KeyedTable(
+            spark, f"{output_dir}/program_history", _PERIOD_COLUMNS, ["student_id", "valid_from"]
         )
-        self.quarantine = StoredTable(spark, f"{output_dir}/undated_changes", as_ddl(_CHANGE))
+        self.reports = StoredTable(spark, f"{output_dir}/program_reports", _CHANGE_COLUMNS)
+        self.quarantine = StoredTable(spark, f"{output_dir}/undated_changes", _CHANGE_COLUMNS)
 
     def apply(self, changes: DataFrame, batch_id: str) -> None:
         """Work out the history afresh for the students in the batch, and store what differs."""
         undated = changes.where("effective_date IS NULL")
         self.quarantine.append(self.quarantine.lacking(undated, "change_id"), batch_id)
-        stored = self.versions.matching(changes, ["student_id"])
-        known = changes.unionByName(stored.select(*_CHANGE.names))
-        self.versions.revise(stored, number_versions(winning_changes(known)))
-
-    def read(self) -> DataFrame:
-        return program_periods(self.versions.read())
+        dated = changes.where("effective_date IS NOT NULL")
+        earlier = self.reports.matching(dated, ["student_id"])
+        self.periods.revise(
+            stored=self.periods.matching(dated, ["student_id"]),
+            wanted=program_periods(dated.unionByName(earlier)),
+        )
+        self.reports.append(unseen(dated, earlier, "change_id"), batch_id)
 
 
 def program_history(
@@ -58,4 +61,4 @@ def program_history(
     history = ProgramHistory(spark, output_dir)
     feed = stream_table(spark, input_dir, "program_changes", files_per_batch)
     run_batches(feed, history.apply, f"{output_dir}/_streams/program_changes")
-    return history.read()
+    return history.periods.read()

@@ -7,63 +7,21 @@ from pyspark.sql import functions as F
 
 from headway.inputs import Inputs
 from headway.operators.histograms import histogram, value_at
-from headway.operators.least_squares import cross_products, linear_formula
+from headway.operators.least_squares import CONSTANT, cross_products, linear_formula
 from headway.operators.scores import START
-from headway.plans.models.coefficients import load_coefficients, store_coefficients
 from headway.plans.models.terms import GRADE, PRIOR_CURVE
-from headway.rules import LAST_REPORTED_YEAR
+from headway.rules import LAST_REPORTED_YEAR, MIN_SCORE, SCORE_LIMIT, START_STEP
 from headway.sources.scratch import materialize, output_folder
-from headway.storage.stored import StoredTable
+from headway.sources.small import collect_small, small_table
+from headway.storage.results import store
 
 _TREND_TERMS = {**PRIOR_CURVE, **GRADE}
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-_SPREAD_COLUMNS = "start BIGINT, q25 DOUBLE, q50 DOUBLE, q75 DOUBLE"
+_STARTS = [score // START_STEP for score in range(MIN_SCORE, SCORE_LIMIT, START_STEP)]
 # A start with fewer training pairs than this uses the spread of all starts together.
 _MIN_PAIRS_PER_START = 200
 
 
-class GrowthQuantileModel:
-    """A least-squares trend in prior score and grade, plus the quartiles around it by start."""
-
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self._spark = spark
-        self._trend_path = f"{output_dir}/growth_model/trend"
-        self._spreads = StoredTable(spark, f"{output_dir}/growth_model/spreads", _SPREAD_COLUMNS)
-
-    def learn(self, pairs: DataFrame) -> None:
-        """Fit the model to pairs and store it."""
-        products = cross_products(pairs, {**_TREND_TERMS, "hundredths": "100 * growth"})
-        fit = products.fit("hundredths", list(_TREND_TERMS))
-        trend = {name: value / 100 for name, value in fit.coefficients.items()}
-        residuals = pairs.selectExpr(
-            f"explode(array({START}, NULL)) AS start",
-            f"rint(10 * (growth - ({linear_formula(trend, _TREND_TERMS)}))) / 10 AS residual",
-        )
-        quartiles = (
-            value_at("residual", F.col("n_total") * level).alias(name)
-            for name, level in _QUARTILES.items()
-        )
-        self._spreads.replace(
-            histogram(residuals, ["start"], "residual")
-            .where(f"start IS NULL OR n_total >= {_MIN_PAIRS_PER_START}")
-            .groupBy("start")
-            .agg(*quartiles)
-        )
-        store_coefficients(self._spark, self._trend_path, trend)
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the quartiles from the stored model; null if it had nothing to learn from."""
-        trend = linear_formula(load_coefficients(self._spark, self._trend_path), _TREND_TERMS)
-        spreads = self._spreads.read().select("start", F.struct(*_QUARTILES).alias("spread"))
-        overall = spreads.where("start IS NULL").select("spread").scalar()
-        # There is at most one spread for each of the scale's twenty starts, and one overall.
-        return (
-            pairs.join(F.broadcast(spreads), F.expr(f"start = {START}"), "left")
-            .withColumn("spread", F.coalesce("spread", overall))
-            .selectExpr(*pairs.columns, *(f"{trend} + spread.{q} AS {q}" for q in _QUARTILES))
-        )
-
-
 def growth_quantile_model(
     spark: SparkSession,
     input_dir: str,
@@ -73,10 +31,49 @@ def growth_quantile_model(
 ) -> DataFrame:
     """Learn the quartiles of growth from earlier years, and predict them for each pair of ``year``.
 
-    The model is stored as ``growth_model``.
+    The model is stored as ``growth_model``, and the predictions come from the stored copy.
     """
     columns = ("student_id", "prior_score", "growth")
     pairs = materialize(Inputs(spark, input_dir).pairs().select(*columns, "school_year", "grade"))
-    model = GrowthQuantileModel(spark, output_folder(spark, output_dir))
-    model.learn(pairs.where(f"school_year < {year}"))
-    return model.predict(pairs.where(f"school_year = {year}")).select(*columns, *_QUARTILES)
+    learned = learn_quartiles(pairs.where(f"school_year < {year}"))
+    model = store(learned, f"{output_folder(spark, output_dir)}/growth_model")
+    predicted = predict_quartiles(pairs.where(f"school_year = {year}"), model)
+    return predicted.select(*columns, *_QUARTILES)
+
+
+def learn_quartiles(pairs: DataFrame) -> DataFrame:
+    """Fit a least-squares trend in prior score and grade, and the quartiles around it.
+
+    The model has one row per start, with the trend's coefficients and that start's quartiles.
+    It has none if there is nothing to learn from.
+    """
+    products = cross_products(pairs, {**_TREND_TERMS, "hundredths": "100 * growth"})
+    fit = products.fit("hundredths", list(_TREND_TERMS))
+    trend = {name: value / 100 for name, value in fit.coefficients.items()}
+    spreads = _quartiles_around(pairs, linear_formula(trend, _TREND_TERMS))
+    rows = [(s, *trend.values(), *spreads.get(s, spreads[None])) for s in _STARTS if spreads]
+    columns = ", ".join(f"{name} DOUBLE" for name in (*trend, *_QUARTILES))
+    return small_table(pairs.sparkSession, rows, f"start BIGINT, {columns}")
+
+
+def predict_quartiles(pairs: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``q25``, ``q50`` and ``q75``. The model has a row per start, so it is broadcast."""
+    trend = " + ".join([CONSTANT, *(f"{name} * ({term})" for name, term in _TREND_TERMS.items())])
+    with_model = pairs.join(F.broadcast(model), F.expr(f"start = {START}"), "left")
+    return with_model.selectExpr(*pairs.columns, *(f"{trend} + {q} AS {q}" for q in _QUARTILES))
+
+
+def _quartiles_around(pairs: DataFrame, trend: str) -> dict[int | None, list[float]]:
+    """The quartiles of growth minus the trend, to a tenth, by start; under None, of all starts."""
+    residuals = pairs.selectExpr(
+        f"explode(array({START}, NULL)) AS start",
+        f"rint(10 * (growth - ({trend}))) / 10 AS residual",
+    )
+    quartiles = (
+        histogram(residuals, ["start"], "residual")
+        .where(f"start IS NULL OR n_total >= {_MIN_PAIRS_PER_START}")
+        .groupBy("start")
+        .agg(*(value_at("residual", F.col("n_total") * level) for level in _QUARTILES.values()))
+    )
+    rows = collect_small(quartiles, len(_STARTS) + 1, "starts")
+    return {start: values for start, *values in rows}

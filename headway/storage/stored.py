@@ -14,6 +14,7 @@ the folders that a retention policy may clear. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -28,6 +29,8 @@ from headway.sources.files import Folder
 from headway.sources.formats import FILE_FORMATS, read_options, write_options
 from headway.sources.small import collect_small, small_table
 
+log = logging.getLogger(__name__)
+
 # A value of the partition column: a whole number, a plain word or null.
 Partition = int | str | None
 # A writer's note of what it has processed, such as the id of a stream's batch.
@@ -94,11 +97,11 @@ class StoredTable:
         self.file_format = file_format
         self.layout = {"columns": columns, "partition_by": partition_by, "file_format": file_format}
         self._folder = Folder(spark, path)
-        self._log = CommitLog(self._folder)
+        self._commits = CommitLog(self._folder)
 
     @property
     def commit(self) -> Commit:
-        return self._log.latest()
+        return self._commits.latest()
 
     def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
         """The folders under ``path`` that hold the current rows, oldest first."""
@@ -159,8 +162,10 @@ class StoredTable:
             **write_options(self.file_format),
         )
         mark = before.mark if mark is None else mark
-        if not self._log.add(Commit(version, self.layout, kept + self._folders_of(write), mark)):
+        after = Commit(version, self.layout, kept + self._folders_of(write), mark)
+        if not self._commits.add(after):
             raise StorageError(f"another writer changed {self.path} first")
+        log.info("stored %s/%s in place of %d folders", self.path, write, len(replaced))
 
     def compact(self, partitions: Collection[Partition] | None = None) -> None:
         """Rewrite the many folders that small changes leave behind as one per partition."""

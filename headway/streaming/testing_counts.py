@@ -18,8 +18,8 @@ WINDOW_DAYS = 7
 _WINDOW = ("window_start", "district_id")
 _TOTALS = ("n_records", "n_scored", "score_total")
 _WINDOW_COLUMNS = """
-    window_start DATE, district_id BIGINT,
-    n_records BIGINT, n_scored BIGINT, score_total DECIMAL(38,2), start_year INT
+    window_start DATE, district_id BIGINT, n_records BIGINT, n_scored BIGINT, mean_score DOUBLE,
+    score_total DECIMAL(38,2), start_year INT
 """
 
 
@@ -44,8 +44,11 @@ class WindowCounts:
         if self.windows.commit.mark != batch_id:
             added = window_totals(records, self._schools)
             stored = self.windows.matching(added, _WINDOW, years | {year - 1 for year in years})
-            totals = add_shift(stored, added, _WINDOW, _TOTALS)
-            totals = totals.withColumn("start_year", F.year("window_start"))
+            totals = add_shift(stored, added, _WINDOW, _TOTALS).selectExpr(
+                "*",
+                "try_divide(double(score_total), n_scored) AS mean_score",
+                "year(window_start) AS start_year",
+            )
             self.windows.merge(totals, mark=batch_id)
         self.counted.append(records, batch_id)
 
@@ -94,6 +97,4 @@ def stream_testing_counts(
         )
     )
     run_batches(sittings, counts.apply, f"{output_dir}/_streams/testing_counts", poll_seconds)
-    return counts.windows.read().selectExpr(
-        *_WINDOW, "n_records", "n_scored", "try_divide(double(score_total), n_scored) AS mean_score"
-    )
+    return counts.windows.read().drop("score_total", "start_year")

@@ -23,7 +23,7 @@ ODD_SCORES = ["0", "99.99", "100", "240", "250", "399.99", "400", "499.99", "500
 NAMES = [
     *("ana", "anna", "anná", "nana", "an", "a", "bo", "josé", "jose", "jo se", "zoë😀", "zoë"),
     *("o'neil, jr", 'say "hi"', "two\nlines", "back\\slash", "NA", "null", "", "  ", None),
-    *("wolfeschlegels", "wolfeschlegelst", "wolfeschlegelste", "wolfeschlegelstei"),
+    *("wolfeschlegelsteinhausenbergerdorff"[:length] for length in (29, 31, 32, 34)),
     *("wolfeschlegelsteinhausen", "olfeschlegelsteinhausn", "wolfeschlägelsteinhaußen"),
 ]
 

@@ -1,5 +1,8 @@
 """What holds for all jobs: they agree with their SQL and cope with empty or faulty input."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from headway.catalog import JOBS
@@ -18,19 +21,38 @@ JOBS_THAT_USE_BANDS = """
 """.split()
 
 
+def for_selected_jobs(request: pytest.FixtureRequest, run: Callable) -> dict[str, Future]:
+    """Call ``run`` with each job name that a selected test will look up in this fixture.
+
+    On small tables one job leaves most cores idle, so several run at a time.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in {t.callspec.params["name"] for t in tests}}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, input_dir):
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, input_dir), name, input_dir)
+
+    return for_selected_jobs(request, compare)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_input(tmp_path_factory.mktemp("empty"), bands=[])
+def rows_from_empty_tables(request, spark, tmp_path_factory):
+    folder = write_input(tmp_path_factory.mktemp("empty"), bands=[])
+    return for_selected_jobs(request, lambda name: JOBS[name](spark, folder).collect())
 
 
 @pytest.mark.parametrize("name", jobs_with_sql())
-def test_job_agrees_with_its_sql(spark, input_dir, name):
-    assert_matches_sql(JOBS[name](spark, input_dir), name, input_dir)
+def test_job_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(rows_from_empty_tables, name):
+    assert rows_from_empty_tables[name].result() == []
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_USE_BANDS)

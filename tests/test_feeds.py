@@ -13,6 +13,7 @@ from headway.plans.feeds.uploads import LoadedUploads, load_score_uploads
 from headway.plans.scores.progress_table import progress_table, student_progress
 from headway.sources.small import small_table
 from headway.sources.tables import read_table
+from headway.storage.results import read_stored
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.stops import stopped_at_commit
 from tests.tables import add_file, band, listed, score, write_input
@@ -94,14 +95,15 @@ def test_corrections_merge_backwards_and_twice(spark, awkward_dir, output_dir):
     table = CorrectedScores(spark, output_dir)
     feed = read_table(spark, awkward_dir, "score_corrections")
     table.add_scores(read_table(spark, awkward_dir, "scores"))
-    untouched = table.read().collect()
+    untouched = table.records.read().collect()
     with stopped_at_commit(2):
         table.apply(feed, "first")
-    assert_same_rows(CorrectedScores(spark, output_dir).read(), untouched)
+    assert_same_rows(read_stored(spark, f"{output_dir}/corrected_scores"), untouched)
 
     table.apply(feed.where("correction_id >= 200"), "first")
     table.apply(feed, "second")
-    assert_matches_sql(table.read(), "merge_score_corrections", awkward_dir)
+    merged = read_stored(spark, f"{output_dir}/corrected_scores")
+    assert_matches_sql(merged, "merge_score_corrections", awkward_dir)
     others = """SELECT DISTINCT * FROM score_corrections
         WHERE change_kind IS NULL OR change_kind NOT IN ('upsert', 'delete')"""
     assert_same_rows(table.set_aside.read(), sql_rows(awkward_dir, others))
@@ -113,7 +115,8 @@ def test_program_changes_merge_backdated_and_twice(spark, awkward_dir, output_di
     history.apply(feed.where("effective_date IS NULL OR year(effective_date) > 2022"), "first")
     history.apply(feed, "second")
 
-    assert_matches_sql(history.read(), "program_history", awkward_dir)
+    periods = read_stored(spark, f"{output_dir}/program_history")
+    assert_matches_sql(periods, "program_history", awkward_dir)
     undated = "SELECT DISTINCT * FROM program_changes WHERE effective_date IS NULL"
     assert_same_rows(history.quarantine.read(), sql_rows(awkward_dir, undated))
 

@@ -95,7 +95,7 @@ def test_cleaning_keeps_accents_and_line_breaks(spark):
 @pytest.mark.parametrize("block_size", [2, 1000])
 def test_near_spellings_miss_no_pair_at_any_length(spark, block_size):
     random, texts = Random(0), set()
-    for length in [*range(1, 22), 40, 200]:
+    for length in [*range(1, 37), 40, 200]:
         stem = random.choices("abé😀", k=length)
         for _ in range(25):
             letters = list(stem)

@@ -26,8 +26,8 @@ STREAMS = {
     "stream_testing_counts": (["scores"], 4),
     "stream_retest_alerts": (["scores"], 4),
     "stream_correction_matches": (["scores", "score_corrections"], 4),
-    "merge_score_corrections": (["scores", "score_corrections"], 5),
-    "program_history": (["program_changes"], 4),
+    "merge_score_corrections": (["scores", "score_corrections"], 7),
+    "program_history": (["program_changes"], 6),
 }
 
 
