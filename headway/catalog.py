@@ -57,70 +57,74 @@ from headway.streaming.progress_rates import stream_progress_rates
 from headway.streaming.retest_alerts import stream_retest_alerts
 from headway.streaming.testing_counts import stream_testing_counts
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        audit_sample,
-        score_exclusions,
-        score_quality_by_school,
-        score_reliability,
-        student_progress,
-        yearly_scores,
-        band_proposal_impact,
-        language_group_gaps,
-        late_score_impact,
-        lowest_progress_schools,
-        mix_adjusted_rates,
-        pooled_progress_rates,
-        progress_by_attended_school,
-        progress_by_person,
-        progress_by_program,
-        progress_by_region,
-        progress_by_subgroups,
-        progress_by_successor_school,
-        rate_change_breakdown,
-        retest_impact,
-        approx_growth_quantiles,
-        band_transitions,
-        growth_percentiles,
-        median_growth_intervals,
-        on_track_status,
-        paper_online_concordance,
-        peer_schools,
-        school_median_growth,
-        skill_growth,
-        time_to_proficiency,
-        unusual_school_gains,
-        approx_students_tested,
-        enrollment_conflicts,
-        enrollment_spells,
-        exit_candidates,
-        long_term_learners,
-        nonresponse_weights,
-        participation_rates,
-        duplicate_student_candidates,
-        resolve_student_ids,
-        growth_quantile_model,
-        impute_missing_skills,
-        missed_target_risk,
-        program_effect_estimates,
-        school_effects_net_of_students,
-        school_value_added,
-        skill_profile_clusters,
-        complementary_masking,
-        export_student_rosters,
-        progress_report,
-        research_extract,
-        load_score_uploads,
-        merge_score_corrections,
-        program_history,
-        reconcile_uploads,
-        restate_progress_rates,
-        upload_receipts,
-        stream_correction_matches,
-        stream_progress_rates,
-        stream_retest_alerts,
-        stream_score_intake,
-        stream_testing_counts,
-    )
-}
+# The result of these is the rows they return. Some store a model or a summary on the way.
+ANALYSES = (
+    approx_growth_quantiles,
+    approx_students_tested,
+    audit_sample,
+    band_proposal_impact,
+    band_transitions,
+    duplicate_student_candidates,
+    enrollment_conflicts,
+    enrollment_spells,
+    exit_candidates,
+    growth_percentiles,
+    growth_quantile_model,
+    impute_missing_skills,
+    language_group_gaps,
+    late_score_impact,
+    long_term_learners,
+    lowest_progress_schools,
+    median_growth_intervals,
+    missed_target_risk,
+    mix_adjusted_rates,
+    nonresponse_weights,
+    on_track_status,
+    paper_online_concordance,
+    participation_rates,
+    peer_schools,
+    pooled_progress_rates,
+    program_effect_estimates,
+    progress_by_attended_school,
+    progress_by_person,
+    progress_by_program,
+    progress_by_region,
+    progress_by_subgroups,
+    progress_by_successor_school,
+    rate_change_breakdown,
+    reconcile_uploads,
+    retest_impact,
+    school_effects_net_of_students,
+    school_median_growth,
+    school_value_added,
+    score_exclusions,
+    score_quality_by_school,
+    score_reliability,
+    skill_growth,
+    skill_profile_clusters,
+    time_to_proficiency,
+    unusual_school_gains,
+    upload_receipts,
+    yearly_scores,
+)
+
+# These store their result themselves.
+TABLE_JOBS = (
+    complementary_masking,
+    export_student_rosters,
+    load_score_uploads,
+    merge_score_corrections,
+    program_history,
+    progress_report,
+    research_extract,
+    resolve_student_ids,
+    restate_progress_rates,
+    stream_correction_matches,
+    stream_progress_rates,
+    stream_retest_alerts,
+    stream_score_intake,
+    stream_testing_counts,
+    student_progress,
+)
+
+JOBS = {job.__name__: job for job in (*ANALYSES, *TABLE_JOBS)}

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
-from headway.catalog import JOBS
+from headway.catalog import ANALYSES, JOBS
 from headway.errors import HeadwayError
 from headway.session import build_session
 from headway.storage.results import store
@@ -26,13 +26,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("headway").setLevel(logging.INFO)
     spark, job = build_session(), JOBS[name]
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = output_dir
     try:
+        rows = job(spark, input_dir, **options)
         if output_dir is None:
-            job(spark, input_dir, **options).show(truncate=40)
-        elif "output_dir" in inspect.signature(job).parameters:
-            job(spark, input_dir, output_dir, **options)
-        else:
-            store(job(spark, input_dir, **options), f"{output_dir}/{name}")
+            rows.show(truncate=40)
+        elif job in ANALYSES:
+            store(rows, f"{output_dir}/{name}")
     except HeadwayError as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1

@@ -38,6 +38,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_ROWS else computed
 
 
+def join_exploded(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join that never broadcasts: Spark judges an exploded side by its size before."""
+    return left.hint("merge").join(right, keys)
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
     """The values of ``key`` that hold very many rows, estimated from a sample.
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headway.operators.joins import join_exploded
 from headway.operators.ranking import first_rows
 from headway.sources.scratch import materialize
 
@@ -36,9 +37,9 @@ def nearest_neighbours(
     )
     searches = _with_search_radius(candidates, group, axes, bits, wanted)
     cell = [group, "level", *(f"{axis}_cell" for axis in axes)]
+    occupied = _cells_occupied(candidates, group, axes, bits)
     in_reach = (
-        _cells_to_search(searches, axes, bits)
-        .join(_cells_occupied(candidates, group, axes, bits), cell)
+        join_exploded(_cells_to_search(searches, axes, bits), occupied, cell)
         .selectExpr(*spot, "neighbour", "radius", f"{_distance(axes, 'neighbour')} AS distance")
         .where("distance <= radius * radius")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.text import MAX_EDITS, edit_signatures
+from headway.operators.joins import join_exploded
 
 # In a block up to this size, a text has fewer others to compare with than it has signatures.
 _TINY_BLOCK = 16
@@ -24,7 +25,7 @@ def near_spellings(rows: DataFrame, block: str, block_size: str, text: str) -> D
     )
     one, other = (signed.withColumnRenamed(text, side) for side in ("text_a", "text_b"))
     return (
-        one.join(other, ["signature", block])
+        join_exploded(one, other, ["signature", block])
         .where("text_a < text_b")
         .selectExpr(block, "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS edits")
         .where("edits > 0")

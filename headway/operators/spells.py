@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.operators.joins import find_hot_keys, salted_join
+from headway.operators.joins import find_hot_keys, join_exploded, salted_join
 from headway.rules import FIRST_MONTH
 from headway.sources.scratch import materialize
 
@@ -87,7 +87,7 @@ def overlapping_spells(spells: DataFrame) -> DataFrame:
     )
     starting = spells.withColumnRenamed("start_date", "first_day")
     return (
-        covering.join(starting, ["student_id", "first_day"])
+        join_exploded(covering, starting, ["student_id", "first_day"])
         .where("covering_start < first_day OR covering_school < school_id")
         .selectExpr(
             "student_id",

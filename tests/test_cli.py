@@ -15,12 +15,22 @@ def test_a_job_that_stores_its_own_tables(spark, awkward_dir, output_dir):
     assert smallest == 30
 
 
-def test_the_rows_of_another_job_are_stored_under_its_name(spark, awkward_dir, output_dir):
+def test_the_rows_of_an_analysis_are_stored_under_its_name(spark, awkward_dir, output_dir):
     assert main(["enrollment_spells", "--input", awkward_dir, "--output", output_dir]) == 0
     stored = read_stored(spark, f"{output_dir}/enrollment_spells")
     assert_matches_sql(stored, "enrollment_spells", awkward_dir)
 
 
+def test_an_analysis_with_a_table_of_its_own_stores_both(spark, awkward_dir, output_dir):
+    assert main(["band_proposal_impact", "--input", awkward_dir, "--output", output_dir]) == 0
+    stored = read_stored(spark, f"{output_dir}/band_proposal_impact")
+    assert_matches_sql(stored, "band_proposal_impact", awkward_dir)
+    assert dict(read_stored(spark, f"{output_dir}/rejected_proposals").collect()) == {
+        "hollow": "band 2 holds no score",
+        "overlapping": "band 1 [0.00, 500.00) overlaps band 2 [100.00, 110.00)",
+    }
+
+
 def test_refused_input_ends_with_a_message(spark, tmp_path, capsys):
     folder = write_input(tmp_path, bands=[band(1, 0, 200, 5), band(2, 100, 500, 5)])
     assert main(["yearly_scores", "--input", folder]) == 1

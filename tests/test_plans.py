@@ -77,6 +77,14 @@ def test_salted_sweeps_give_the_same_school_effects(spark, awkward_dir, monkeypa
     assert_same_rows(salted, plain)
 
 
+def test_an_exploded_side_is_not_broadcast_for_its_size_before(spark, plan_of):
+    exploded = spark.range(1).selectExpr("explode(sequence(id, 1000)) AS id")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        joined = joins.join_exploded(exploded, spark.range(10), ["id"])
+        assert len(joined.collect()) == 10
+        assert "Broadcast" not in plan_of(joined)
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     rows = spark.range(99)
