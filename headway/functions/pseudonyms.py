@@ -1,12 +1,21 @@
 """Keyed pseudonyms that cannot be traced back, or recomputed, without the secret."""
 
 import hashlib
+import logging
+import os
+import secrets
+from functools import cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from headway.errors import InputError
 from headway.sources.small import small_table
 
+log = logging.getLogger(__name__)
+
+SECRET_VARIABLE = "HEADWAY_PSEUDONYM_SECRET"
+
 # The block size of SHA-256 and the two pad bytes of HMAC (RFC 2104).
 _BLOCK_BYTES = 64
 _INNER_PAD = 0x36
@@ -31,3 +40,18 @@ def pseudonym(spark: SparkSession, column: str, secret: str) -> Column:
 
     inner = keyed_digest(_INNER_PAD, F.col(column).cast("string").cast("binary"))
     return keyed_digest(_OUTER_PAD, F.unhex(inner))
+
+
+def configured_secret(required: bool) -> str:
+    """The secret in the environment or, unless it is required, a random one for this process."""
+    if secret := os.environ.get(SECRET_VARIABLE):
+        return secret
+    if required:
+        raise InputError(f"give a secret, or set {SECRET_VARIABLE}")
+    return _throwaway_secret()
+
+
+@cache
+def _throwaway_secret() -> str:
+    log.warning("%s is not set: these pseudonyms cannot be reproduced later", SECRET_VARIABLE)
+    return secrets.token_hex(32)

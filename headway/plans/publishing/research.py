@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-import os
-import secrets
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.functions.pseudonyms import pseudonym
+from headway.functions.pseudonyms import configured_secret, pseudonym
 from headway.inputs import Inputs
 from headway.operators.joins import join_groups, lookup_table
 from headway.rules import MIN_GROUP_SIZE
 from headway.sources.scratch import materialize, output_folder
 from headway.storage.results import store
 
-log = logging.getLogger(__name__)
-
-SECRET_VARIABLE = "HEADWAY_PSEUDONYM_SECRET"
-
 _TRAITS = ("grade", "region_name", "income_group", "disability")
 
 
@@ -34,12 +25,12 @@ def research_extract(
     """Release the yearly scores under pseudonyms, with rare combinations of traits blanked.
 
     The pseudonyms depend on ``secret`` or else on the environment variable
-    HEADWAY_PSEUDONYM_SECRET. Without either, a random secret is used that is lost when the process
-    ends, and the extract cannot be linked with later ones. It is stored as ``research_extract``.
+    HEADWAY_PSEUDONYM_SECRET. Without either, only a trial run with no output folder is allowed,
+    under a random secret that is lost when the process ends. It is stored as ``research_extract``.
     """
     inputs = Inputs(spark, input_dir)
     if secret is None:
-        secret = os.environ.get(SECRET_VARIABLE) or _throwaway_secret()
+        secret = configured_secret(required=output_dir is not None)
     alike = ("school_year", *_TRAITS)
     scores = materialize(
         inputs.with_school(inputs.yearly())
@@ -56,9 +47,3 @@ def research_extract(
     # Left as it is, the order of the rows would give away student ids and blanked traits.
     shuffled = extract.repartition("pseudonym").sortWithinPartitions("school_year", "pseudonym")
     return store(shuffled, f"{output_folder(spark, output_dir)}/research_extract", "school_year")
-
-
-@cache
-def _throwaway_secret() -> str:
-    log.warning("%s is not set: these pseudonyms cannot be reproduced later", SECRET_VARIABLE)
-    return secrets.token_hex(32)

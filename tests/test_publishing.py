@@ -10,11 +10,12 @@ import pytest
 
 from headway.errors import ReportCheckError
 from headway.functions.pseudonyms import pseudonym
+from headway.functions.pseudonyms import SECRET_VARIABLE
 from headway.operators.rates import check_roll_up
 from headway.operators.suppression import mask_table
 from headway.plans.publishing.count_tables import complementary_masking
 from headway.plans.publishing.report import progress_report
-from headway.plans.publishing.research import SECRET_VARIABLE, research_extract
+from headway.plans.publishing.research import research_extract
 from headway.plans.publishing.rosters import export_student_rosters
 from headway.sources.small import small_table
 from headway.sql import job_sql
