@@ -48,9 +48,9 @@ def _distinct_links(links: DataFrame, one: str, other: str) -> DataFrame:
 
 def _choose_leaders(links: DataFrame, n_tasks: int, round_no: int) -> DataFrame:
     """Ranges over both ends keep nearby ids together and still split an id with many links."""
+    dealt = links.coalesce(1) if n_tasks == 1 else links.repartitionByRange(n_tasks, "a", "b")
     return (
-        links.repartitionByRange(n_tasks, "a", "b")
-        .selectExpr("*", f"xxhash64({round_no}, a) AS rank_a", f"xxhash64({round_no}, b) AS rank_b")
+        dealt.selectExpr("*", *(f"xxhash64({round_no}, {end}) AS rank_{end}" for end in "ab"))
         .mapInArrow(_leaders_in_task, "id BIGINT, leader BIGINT")
         .groupBy("id")
         .agg(F.expr(f"min_by(leader, xxhash64({round_no}, leader)) AS leader"))

@@ -1,4 +1,4 @@
-"""The row before each row, in groups of any size."""
+"""The row before each row, and running totals, in groups of any size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from headway.operators.joins import join_groups
 from headway.sources.scratch import materialize
 
 
@@ -19,10 +20,7 @@ def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str])
     """
     sort_key = [*groups, *order]
     row = F.struct(*sort_key, *(name for name in rows.columns if name not in sort_key))
-    # The cuts come from a sample, so they have to be fixed before they are used twice.
-    ranged = materialize(
-        rows.repartitionByRange(*sort_key).withColumn("range_no", F.spark_partition_id())
-    )
+    ranged = _in_ranges(rows, sort_key)
     # These have one row per partition, so they fit into one list and one broadcast.
     last_rows = ranged.groupBy("range_no").agg(F.max(row).alias("last_row"))
     handovers = (
@@ -37,3 +35,36 @@ def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str])
         .selectExpr(*rows.columns, "coalesce(previous, handed_over) AS previous")
         .where(" AND ".join(f"previous.{name} = {name}" for name in groups))
     )
+
+
+def with_running_total(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of the SQL ``value`` over the group's rows up to and with this one.
+
+    No task holds more than one even range of rows, even with no ``groups`` at all. Nulls form
+    groups and sort first. Rows that tie in ``order`` are summed in no particular order.
+    """
+    ranged = _in_ranges(rows, [*groups, *order])
+    piece = ["range_no", *groups]
+    earlier = Window.partitionBy(*groups).orderBy("range_no")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first group of a range can have begun before it: one row per partition at most.
+    carried = (
+        ranged.groupBy(*piece)
+        .agg(F.expr(f"sum({value}) AS subtotal"))
+        .select(*piece, F.sum("subtotal").over(earlier).alias("carried"))
+        .where("carried IS NOT NULL")
+    )
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn(name, F.sum(F.expr(value)).over(so_far))
+    return join_groups(summed, F.broadcast(carried), piece, "left").selectExpr(
+        *rows.columns, f"{name} + coalesce(carried, 0) AS {name}"
+    )
+
+
+def _in_ranges(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+    """The cuts come from a sample, so they have to be fixed before they are used twice."""
+    return materialize(
+        rows.repartitionByRange(*sort_key).withColumn("range_no", F.spark_partition_id())
+    )

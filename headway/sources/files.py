@@ -62,6 +62,13 @@ class Folder:
             self.create_text(name, text)
         return self.read_text(name)
 
+    def make_temporary(self) -> str:
+        """Make a subfolder that is removed when the application ends, and return its name."""
+        name = f"scratch-{uuid4().hex}"
+        self._file_system.mkdirs(self._child(name))
+        self._file_system.deleteOnExit(self._child(name))
+        return name
+
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self._path, name)
 

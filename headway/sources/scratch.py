@@ -8,6 +8,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.errors import StorageError
+from headway.session import spark_settings
+from headway.sources.files import Folder
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +37,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives a lost executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    shared = shared_folder(spark)
+    return f"{shared}/{Folder(spark, shared).make_temporary()}"
+
+
+def write_scratch(rows: DataFrame) -> str:
+    """Write ``rows`` as Parquet to a scratch folder, free their shuffle files, and say where."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    with spark_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return path
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for large results: compressed, and read back column by column."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))

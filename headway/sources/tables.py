@@ -5,6 +5,7 @@ A table is ``<input_dir>/<name>.parquet`` or else ``<name>.csv``: one file or a
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,27 @@ def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch
     return files.as_declared(files.stream(files_per_batch))
 
 
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Read one file, or the files that arrive in a folder, as a stream."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    if Folder(spark, parent or ".").has_file(name):
+        # A file stream refuses the path of a single file, but accepts a pattern for one.
+        path = posixpath.join(parent, "{" + name + "}")
+    return (
+        spark.readStream.schema(schema)
+        .options(maxFilesPerTrigger=files_per_batch, **read_options(file_format))
+        # By default, a file dated a week before the newest one would be passed over.
+        .option("maxFileAge", "36500d")
+        .load(path, file_format)
+    )
+
+
 def fingerprint(spark: SparkSession, input_dir: str, names: Iterable[str]) -> str:
     """A text that changes when files of the named tables are added, removed or replaced."""
     paths = [_TableFiles(spark, input_dir, name).path for name in names]
@@ -58,17 +80,8 @@ class _TableFiles:
         return rows
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        source = f"{self._name}.{self._format}"
-        if self._folder.has_file(source):
-            # A file stream refuses the path of a single file, but accepts a pattern for one.
-            source = "{" + source + "}"
-        return (
-            self._spark.readStream.schema(self.scan().schema)
-            .options(maxFilesPerTrigger=files_per_batch, **read_options(self._format))
-            # By default, a file dated a week before the newest one would be passed over.
-            .option("maxFileAge", "36500d")
-            .load(f"{self._input_dir}/{source}", self._format)
-        )
+        schema = self.scan().schema
+        return stream_files(self._spark, self.path, schema, files_per_batch, self._format)
 
     def as_declared(self, rows: DataFrame) -> DataFrame:
         if self._format == "csv":

@@ -26,6 +26,7 @@ def run_batches(
     apply: Callable[[DataFrame, str], None],
     checkpoint: str,
     poll_seconds: int | None = None,
+    output_mode: str = "append",
 ) -> None:
     """Call ``apply`` with every batch of files that ``checkpoint`` has not seen, and its id.
 
@@ -34,8 +35,10 @@ def run_batches(
     """
     # Batch numbers start again if the checkpoint is lost, so they alone would not be unique.
     stream_id = Folder(stream.sparkSession, checkpoint).first_text("stream_id", uuid4().hex)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, number: apply(batch, f"{stream_id}:{number}")
+    writer = (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .outputMode(output_mode)
+        .foreachBatch(lambda batch, number: apply(batch, f"{stream_id}:{number}"))
     )
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)

@@ -1,21 +1,4 @@
-"""Changing Spark settings for the length of a block."""
-
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import SparkSession
+"""Spark settings that several tests use."""
 
 # Plans then take the shape that they have on tables too large to broadcast.
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-@contextmanager
-def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

@@ -10,9 +10,9 @@ from headway.functions.intervals import bootstrap_median_position
 from headway.plans.enrollment.participation import nonresponse_weights
 from headway.plans.enrollment.students_tested import approx_students_tested, estimate_spans
 from headway.plans.growth.typical_growth import approx_growth_quantiles, median_growth_intervals
+from headway.session import spark_settings
 from headway.storage.results import read_stored
 from tests.compare import assert_same_rows, sql_rows
-from tests.settings import spark_settings
 
 
 def redrawn_median_position(n: int, level: float) -> int:

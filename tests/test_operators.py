@@ -18,9 +18,9 @@ from headway.operators.joins import find_hot_keys, salted_join
 from headway.operators.neighbours import nearest_neighbours
 from headway.operators.sequences import with_previous
 from headway.operators.spellings import near_spellings
+from headway.session import spark_settings
 from headway.sources.small import small_table
 from tests.compare import assert_same_rows
-from tests.settings import spark_settings
 from tests.tables import listed, score, write_input
 
 

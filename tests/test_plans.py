@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from headway.catalog import JOBS
 from headway.inputs import Inputs
 from headway.operators import effects, joins
+from headway.session import spark_settings
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.settings import NO_BROADCASTS, spark_settings
+from tests.settings import NO_BROADCASTS
 
 
 @pytest.fixture(autouse=True)
