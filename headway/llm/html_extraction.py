@@ -53,7 +53,8 @@ def extract_text(html: str, sigma: float = 1.0) -> str:
     if not any(ratios):
         return ""
     readable = [line.block not in furniture for line in parser.lines]
-    smoothed = smooth(np.log1p(ratios), sigma)
+    # The root keeps one very long paragraph from lifting the threshold above all the others.
+    smoothed = smooth(np.sqrt(ratios), sigma)
     # The densest readable line is always content, also where smoothing has worn it down.
     dense = smoothed[readable] >= min(threshold(smoothed), smoothed[readable].max())
     lines = [line for line in parser.lines if line.block not in furniture]

@@ -42,6 +42,7 @@ _FURNITURE_WORDS = set(
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-social" says nothing of the element's own part.
 _STATE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
+_OPENS_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -114,7 +115,14 @@ class LineParser(HTMLParser):
             if self._current.in_link:
                 self._n_link_chars += len(" ".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment. The base class fails on an unknown keyword."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
+        # The base class would pass on, as text, a tag that the end of the page cuts short.
+        if _OPENS_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
 
