@@ -72,7 +72,7 @@ def _weighted_levels(decisions: DataFrame, depth: int) -> list[DataFrame]:
 
 
 def _predictions(levels: list[DataFrame]) -> DataFrame:
-    """The mixed ``p_zero`` and ``p_one`` at each leaf. ``rest`` is the share left to deeper nodes."""
+    """The mixed ``p_zero`` and ``p_one`` at each leaf. ``rest`` is left to deeper nodes."""
     mixed = None
     for level, nodes in enumerate(levels):
         if mixed is None:

@@ -158,12 +158,13 @@ def _bloom_filter(index: DataFrame, n_windows: int) -> Broadcast:
 def _item_windows(
     batches: Iterable[pa.RecordBatch], evidence: Evidence
 ) -> Iterator[pa.RecordBatch]:
+    shortest = min(evidence.min_item_tokens, evidence.window)
     for texts in arrays.pieces(batches):
         views = literal_and_template(texts["text"])
         n_tokens = np.diff(views[0].bounds)
         for templated, view in enumerate(views):
             sizes = np.diff(view.bounds)
-            for length in range(min(evidence.min_item_tokens, evidence.window), evidence.window + 1):
+            for length in range(shortest, evidence.window + 1):
                 chosen = np.minimum(sizes, evidence.window) == length
                 rows, places = arrays.expand(np.where(chosen, sizes - length + 1, 0))
                 windows = _windows(texts, view, templated, view.bounds[rows] + places, length)

@@ -74,7 +74,7 @@ class Line:
 
 
 class LineParser(HTMLParser):
-    """Collects ``lines``, and ``elements`` in page order. Broken markup is read as far as it goes."""
+    """Collects ``lines``, and ``elements`` in page order. Broken markup is no error."""
 
     def __init__(self) -> None:
         super().__init__()

@@ -60,7 +60,7 @@ class Mix:
         self._schedule = stage(self._interleave(budget, seed))
 
     def taken(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
         taken = self._schedule.groupBy("entry").agg(F.sum("size").alias("taken"))
         entries = self._entries.join(taken, "entry", "left")
         return join_groups(entries, self._sources, ["source"]).selectExpr(

@@ -49,7 +49,7 @@ def _is_ipv6(value: str) -> bool:
 
 
 class _Detector(NamedTuple):
-    """The entity is the first group of ``pattern``. ``hint`` is a cheap test that must hold first."""
+    """The entity is the first group of ``pattern``. ``hint`` is a cheaper test before it."""
 
     kind: str
     hint: str
@@ -123,8 +123,8 @@ def may_hold_entities(texts: pa.Array) -> pa.Array:
 def find_mentions(texts: pa.Array) -> Iterator[list[Mention]]:
     """The mentions in each text, in order and without overlaps."""
     hints = [*(detector.hint for detector in _DETECTORS), _NAME_HINT]
-    hinted = zip(*(pc.match_substring_regex(texts, hint).to_pylist() for hint in hints), strict=True)
-    for scalar, (*applies, has_names) in zip(texts, hinted, strict=True):
+    hinted = [pc.match_substring_regex(texts, hint).to_pylist() for hint in hints]
+    for scalar, *applies, has_names in zip(texts, *hinted, strict=True):
         text, mentions = scalar.as_py(), []
         for detector, is_hinted in zip(_DETECTORS, applies, strict=True):
             if is_hinted:

@@ -1,8 +1,8 @@
 """A quality classifier: a regularised quadratic discriminant over statistics of the text.
 
 Each class is a normal distribution. Its covariance is shrunk towards the covariance of both classes
-and then towards a diagonal one (Friedman, "Regularized discriminant analysis", 1989). Training needs
-only sums of products, so it uses every labelled document and fetches two small matrices.
+and then towards a diagonal one (Friedman, "Regularized discriminant analysis", 1989). Training
+needs only sums of products, so it uses every labelled document and fetches two small matrices.
 """
 
 from __future__ import annotations

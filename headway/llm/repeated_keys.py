@@ -70,7 +70,7 @@ def _settle(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     is_repeated = pc.is_in(entries["key"], again)
     blank = {field.name: pa.nulls(len(again), field.type) for field in entries.schema}
     markers = pa.record_batch(blank | {"key": again})
-    singles = entries.filter(pc.invert(is_repeated))
+    singles = entries.filter(pc.invert(is_repeated)).cast(markers.schema)
     return entries.filter(is_repeated).drop_null(), pa.concat_batches([singles, markers])
 
 

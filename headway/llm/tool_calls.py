@@ -31,8 +31,8 @@ def format_chats(
     """Link, order, check and serialise the messages of each conversation.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls`` of the
-    type ``CALLS``, and ``tool_call_id`` for the results, whose role is ``tool``. ``tools`` maps each
-    tool's name to the JSON Schema of its arguments.
+    type ``CALLS``, and ``tool_call_id`` for the results, whose role is ``tool``. ``tools`` maps
+    each tool's name to the JSON Schema of its arguments.
 
     Returns ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``faults`` and ``chat``: JSON with
     sorted keys and no spare white space, also inside arguments. A very long conversation goes on
