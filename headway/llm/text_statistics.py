@@ -22,19 +22,24 @@ _BYTE_KINDS = {
     "line_breaks": "\n",
 }
 
+# Every text is measured as if this much plain prose followed it. Otherwise one comma or doubled
+# word would make a text of a few words an outlier.
+_PLAIN_WORDS, _PLAIN_BYTES = 20, 120
+
 STATISTICS = (
     *_BYTE_KINDS,
     "repeated_words",
     "commonest_word",
     "repeated_triples",
     "doubled_words",
+    "words_ending_in_symbols",
     "n_words",
     "word_length",
 )
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of ``STATISTICS`` per text. All are 0 for a null or empty text."""
+    """One row of ``STATISTICS`` per text. A null is measured as an empty text."""
     rows = [_of_piece(texts[piece]) for piece in arrays.slices(texts)]
     return np.concatenate([np.empty((0, len(STATISTICS))), *rows])
 
@@ -58,15 +63,18 @@ def _of_piece(texts: pa.Array) -> np.ndarray:
     whole = owners[2:] == owners[:-2]
     triples = arrays.hash_windows(hashes, 3)[whole]
     doubled = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
+    letters, word_bounds = arrays.flat_bytes(words)
+    last_bytes = letters[word_bounds[1:] - 1]
     of_words = [
         *_repeats(hashes, owners, len(texts)),
         _repeats(triples, owners[2:][whole], len(texts))[0],
         np.bincount(owners[1:][doubled], minlength=len(texts)),
+        arrays.sums(np.isin(last_bytes, list(_BYTE_KINDS["symbols"].encode())), bounds),
     ]
 
-    shares = np.vstack([of_bytes / np.maximum(n_bytes, 1), of_words / np.maximum(n_words, 1)])
-    counts = [n_words, n_bytes / np.maximum(n_words, 1)]
-    return np.vstack([np.arcsin(np.sqrt(shares)), np.log1p(counts)]).T
+    n_bytes, n_words = n_bytes + _PLAIN_BYTES, n_words + _PLAIN_WORDS
+    shares = np.vstack([of_bytes / n_bytes, of_words / n_words])
+    return np.vstack([np.arcsin(np.sqrt(shares)), np.log([n_words, n_bytes / n_words])]).T
 
 
 def _repeats(hashes: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
