@@ -1,16 +1,15 @@
 """K-means on whole-number points, with results that depend on the seed and on nothing else.
 
 MLlib draws its starting centres per partition, so its clusters change when the same rows are
-split differently. Here the start comes from rows chosen by hash, and the sums are exact.
+split differently. Here the start is drawn from all rows by hash, and the sums are exact.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +17,9 @@ log = logging.getLogger(__name__)
 
 Point = Sequence[float]
 
-_START_SAMPLE = 4096
-_START_TRIES = 8
-_START_ROUNDS = 25
-_MAX_ROUNDS = 100
+MAX_ROUNDS = 100
+
+_DRAWS_PER_CENTRE = 8
 # Clustering ends when no more than this share of the rows lie nearer to another cluster's mean.
 _SETTLED_SHARE = 0.002
 
@@ -34,6 +32,8 @@ class Clusters:
     centres: dict[int, Point]
     means: dict[int, Point]
     sizes: dict[int, int]
+    converged: bool = False
+    rounds: int = 0
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each row's ``cluster``, from 1, and its ``distance`` from that one's mean."""
@@ -46,25 +46,25 @@ class Clusters:
         return assigned.withColumn("distance", F.expr(distance))
 
 
-def k_means(points: DataFrame, axes: Sequence[str], k: int, seed: int) -> Clusters:
-    """Lloyd's algorithm with one aggregation per round; ``points`` should be materialized.
+def k_means(
+    points: DataFrame, axes: Sequence[str], k: int, seed: int, max_rounds: int = MAX_ROUNDS
+) -> Clusters:
+    """Lloyd's algorithm with one aggregation per round, on materialized and distinct rows.
 
     All ``k`` clusters are used if there are that many different points.
     """
-    by_hash = points.orderBy(F.xxhash64(F.lit(seed), *points.columns), *axes)
-    sample = np.array(by_hash.select(*axes).take(_START_SAMPLE), dtype=float)
-    if not len(sample):
-        return Clusters(axes, {}, {}, {})
-    start = dict(enumerate(_starting_centres(sample, k, seed).tolist(), start=1))
+    start = dict(enumerate(_starting_centres(points, axes, k, seed), start=1))
+    if not start:
+        return Clusters(axes, {}, {}, {}, converged=True)
     clusters, _ = _regroup(points, axes, start, start)
-    for _ in range(_MAX_ROUNDS):
+    for round_no in range(1, max_rounds + 1):
         centres = {**clusters.means, **_spare_centre(points, clusters, k)}
         regrouped, n_moved = _regroup(points, axes, centres, clusters.centres)
         if centres == clusters.means and n_moved <= _SETTLED_SHARE * sum(clusters.sizes.values()):
-            return clusters
+            return replace(clusters, converged=True, rounds=round_no)
         clusters = regrouped
-    log.warning("the clusters had not settled after %d rounds", _MAX_ROUNDS)
-    return clusters
+    log.warning("the clusters had not settled after %d rounds", max_rounds)
+    return replace(clusters, rounds=max_rounds)
 
 
 def _regroup(
@@ -94,30 +94,39 @@ def _spare_centre(points: DataFrame, clusters: Clusters, k: int) -> dict[int, Po
     if not unused:
         return {}
     axes = clusters.axes
-    gaps = ", ".join(_squared_distance(axes, mean) for mean in clusters.means.values())
-    away = points.withColumn("gap", F.expr(f"array_min(array({gaps}))")).where("gap > 0")
+    away = points.withColumn("gap", F.expr(_gap(axes, clusters.means.values()))).where("gap > 0")
     farthest = away.orderBy(F.desc("gap"), *axes).select(*axes).take(1)
     return {min(unused): [float(value) for value in point] for point in farthest}
 
 
-def _starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on a sample, which saves rounds over all the rows."""
-    random = np.random.default_rng(seed)
+def _starting_centres(points: DataFrame, axes: Sequence[str], k: int, seed: int) -> list[Point]:
+    """Greedy k-means++ over all rows: of several draws, the one that lowers the spread most.
 
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres) ** 2).sum(axis=2)
+    A row is drawn in proportion to its squared distance from the centres so far. It wins if its
+    exponential waiting time, which comes from a hash of the row, is the shortest.
+    """
+    centres = []
+    for number in range(k):
+        weighted = points.selectExpr(
+            f"CAST(array({', '.join(axes)}) AS ARRAY<DOUBLE>) AS point",
+            f"{_gap(axes, centres) if centres else 1} AS weight",
+            f"xxhash64({seed}, {number}, *) AS lot",
+        ).where("weight > 0")
+        waits = (
+            f"-ln((shiftrightunsigned(xxhash64(lot, {draw}), 11) + 1) / {2**53}D) / weight"
+            for draw in range(_DRAWS_PER_CENTRE if centres else 1)
+        )
+        drawn = weighted.selectExpr(*(f"min_by(point, {wait})" for wait in waits)).first()
+        if drawn[0] is None:
+            break
+        spreads = points.selectExpr(*(f"sum({_gap(axes, [*centres, new])})" for new in drawn))
+        centres.append(min(zip(spreads.first(), drawn, strict=True))[1])
+    return centres
 
-    def one_try() -> np.ndarray:
-        centres = random.choice(sample, size=1)
-        while len(centres) < k and (gap := gaps(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(sample, p=gap / gap.sum())])
-        for _ in range(_START_ROUNDS):
-            nearest = gaps(centres).argmin(axis=1)
-            centres = np.array([sample[nearest == n].mean(axis=0) for n in np.unique(nearest)])
-        return centres
 
-    tries = (one_try() for _ in range(_START_TRIES))
-    return min(tries, key=lambda centres: gaps(centres).min(axis=1).sum())
+def _gap(axes: Sequence[str], centres: Iterable[Point]) -> str:
+    """The SQL for the squared distance from the nearest centre."""
+    return f"array_min(array({', '.join(_squared_distance(axes, c) for c in centres)}))"
 
 
 def _nearest(axes: Sequence[str], centres: Mapping[int, Point]) -> str:

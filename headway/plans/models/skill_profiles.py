@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.inputs import Inputs
-from headway.operators.clustering import k_means
+from headway.operators.clustering import MAX_ROUNDS, k_means
 from headway.operators.scores import on_scale
 from headway.rules import SKILLS
 from headway.sources.scratch import materialize, output_folder
@@ -15,6 +15,7 @@ from headway.storage.results import store
 # Shapes are clustered at this multiple of their size, at which they are whole numbers.
 _SCALE = len(SKILLS)
 _PROFILE_COLUMNS = "profile INT, n_scores BIGINT, " + ", ".join(f"{s} DOUBLE" for s in SKILLS)
+_STATUS_COLUMNS = "converged BOOLEAN, rounds INT"
 
 
 def skill_profile_clusters(
@@ -24,11 +25,12 @@ def skill_profile_clusters(
     *,
     n_profiles: int = 4,
     seed: int = 0,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Group the yearly scores by the shape of their skills, whatever their level.
 
     A shape is the four skills, each minus their mean. Each profile's mean shape and size are
-    stored as ``skill_profiles``.
+    stored as ``skill_profiles``, and whether the groups settled as ``profiles_convergence``.
     """
     total = " + ".join(f"skills.{skill}" for skill in SKILLS)
     shapes = materialize(
@@ -41,13 +43,15 @@ def skill_profile_clusters(
             *(f"{_SCALE} * skills.{skill} - ({total}) AS {skill}" for skill in SKILLS),
         )
     )
-    clusters = k_means(shapes, SKILLS, n_profiles, seed)
+    clusters = k_means(shapes, SKILLS, n_profiles, seed, max_rounds)
     profiles = [
         (number, clusters.sizes[number], *(value / _SCALE for value in mean))
         for number, mean in sorted(clusters.means.items())
     ]
     output_dir = output_folder(spark, output_dir)
     store(small_table(spark, profiles, _PROFILE_COLUMNS), f"{output_dir}/skill_profiles")
+    status = [(clusters.converged, clusters.rounds)]
+    store(small_table(spark, status, _STATUS_COLUMNS), f"{output_dir}/profiles_convergence")
     return clusters.assign(shapes).selectExpr(
         "student_id", "school_year", "cluster AS profile", f"distance / {_SCALE} AS distance"
     )
