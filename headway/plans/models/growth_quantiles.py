@@ -18,8 +18,8 @@ from headway.storage.results import store
 _TREND_TERMS = {**PRIOR_CURVE, **GRADE}
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 _STARTS = [score // START_STEP for score in range(MIN_SCORE, SCORE_LIMIT, START_STEP)]
-# A start with fewer training pairs than this uses the spread of all starts together.
-_MIN_PAIRS_PER_START = 200
+# In a start's spread, the spread of all starts together weighs as much as this many of its pairs.
+_POOLED_WEIGHT = 100
 
 
 def growth_quantile_model(
@@ -44,8 +44,9 @@ def growth_quantile_model(
 def learn_quartiles(pairs: DataFrame) -> DataFrame:
     """Fit a least-squares trend in prior score and grade, and the quartiles around it.
 
-    The model has one row per start, with the trend's coefficients and that start's quartiles.
-    It has none if there is nothing to learn from.
+    The model has one row per start, with the trend's coefficients and that start's quartiles. The
+    fewer pairs a start has, the closer these stay to the quartiles of all starts together. There
+    are no rows if there is nothing to learn from.
     """
     products = cross_products(pairs, {**_TREND_TERMS, "hundredths": "100 * growth"})
     fit = products.fit("hundredths", list(_TREND_TERMS))
@@ -69,11 +70,14 @@ def _quartiles_around(pairs: DataFrame, trend: str) -> dict[int | None, list[flo
         f"explode(array({START}, NULL)) AS start",
         f"rint(10 * (growth - ({trend}))) / 10 AS residual",
     )
-    quartiles = (
-        histogram(residuals, ["start"], "residual")
-        .where(f"start IS NULL OR n_total >= {_MIN_PAIRS_PER_START}")
-        .groupBy("start")
-        .agg(*(value_at("residual", F.col("n_total") * level) for level in _QUARTILES.values()))
-    )
+    levels = (value_at("residual", F.col("n_total") * level) for level in _QUARTILES.values())
+    quartiles = histogram(residuals, ["start"], "residual").groupBy("start", "n_total").agg(*levels)
     rows = collect_small(quartiles, len(_STARTS) + 1, "starts")
-    return {start: values for start, *values in rows}
+    pooled = next((values for start, _, *values in rows if start is None), [])
+    return {
+        start: [
+            (n_pairs * own + _POOLED_WEIGHT * common) / (n_pairs + _POOLED_WEIGHT)
+            for own, common in zip(values, pooled, strict=True)
+        ]
+        for start, n_pairs, *values in rows
+    }
