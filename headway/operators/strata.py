@@ -10,22 +10,22 @@ _CHANCE_STEPS = 2000
 _Z_95 = 1.96
 
 _MOMENTS = {
-    "n": "1",
-    "sum_x": "chance",
-    "sum_y": "outcome",
-    "sum_xx": "chance * chance",
-    "sum_xy": "chance * outcome",
-    "sum_yy": "outcome * outcome",
+    "n": "n",
+    "sum_x": "n * chance",
+    "sum_y": "total",
+    "sum_xx": "n * chance * chance",
+    "sum_xy": "chance * total",
+    "sum_yy": "squares",
 }
 
 
 def stratified_effects(candidates: DataFrame, treatment: str, n_strata: int) -> DataFrame:
-    """Each treatment's mean effect on its own rows, given ``treated``, ``chance`` and ``outcome``.
+    """Each treatment's mean effect on its own rows, from the cells that ``with_chances`` gives.
 
-    The treated rows are compared with the others in each of ``n_strata`` strata of like chance.
+    The treated rows are compared with the others in up to ``n_strata`` strata of like chance.
     What difference in chance remains within a stratum is allowed for with a straight line;
-    otherwise it would outweigh the sampling error on large data. A stratum needs two rows on
-    either side, and ``n_compared`` counts the treated rows in those that have them.
+    otherwise it would outweigh the sampling error on large data. ``n_compared`` counts all the
+    treated rows, unless there are no others. The limits need two rows on either side.
     """
     stratum = (treatment, "stratum")
     sides = (
@@ -47,19 +47,13 @@ def stratified_effects(candidates: DataFrame, treatment: str, n_strata: int) ->
     chances_vary = "own.xx + others.xx > 1e-12 * (own.n + others.n)"
     slope = f"if({chances_vary}, (own.xy + others.xy) / (own.xx + others.xx), 0)"
     difference = f"own.mean_y - others.mean_y - {slope} * (own.mean_x - others.mean_x)"
-    variance = "own.yy / (own.n - 1) / own.n + others.yy / (others.n - 1) / others.n"
-
-    def total(term: str) -> str:
-        return f"sum(if(own.n >= 2 AND others.n >= 2, {term}, NULL))"
-
-    own_mean, others_mean = (f"sum({s}.n * {s}.mean_y) / sum({s}.n)" for s in ("own", "others"))
+    variance = " + ".join(f"try_divide({s}.yy, {s}.n - 1) / {s}.n" for s in ("own", "others"))
     effects = sides.groupBy(treatment).agg(
         F.expr("sum(own.n) AS n_treated"),
-        F.expr(f"coalesce({total('own.n')}, 0) AS n_compared"),
-        F.expr(f"{own_mean} AS mean_outcome"),
-        F.expr(f"{own_mean} - {others_mean} AS raw_difference"),
-        F.expr(f"{total(f'own.n * ({difference})')} / {total('own.n')} AS effect"),
-        F.expr(f"sqrt({total(f'pow(own.n, 2) * ({variance})')}) / {total('own.n')} AS std_error"),
+        F.expr("sum(if(others IS NULL, 0, own.n)) AS n_compared"),
+        F.expr("sum(own.n * own.mean_y) / sum(own.n) AS mean_outcome"),
+        F.expr(f"sum(own.n * ({difference})) / sum(own.n) AS effect"),
+        F.expr(f"sqrt(sum(pow(own.n, 2) * ({variance}))) / sum(own.n) AS std_error"),
     )
     return effects.selectExpr(
         "*",
@@ -72,16 +66,26 @@ def _moments_by_stratum(candidates: DataFrame, treatment: str, n_strata: int) ->
     """Sum each side of each stratum.
 
     The strata get equal shares of the sum of ``chance * (1 - chance)``. They are therefore wider
-    where one side is rare, and can expect rows on both.
+    where one side is rare, and can expect rows on both. One that still lacks two rows on a side is
+    merged into the nearest full stratum below it or, failing that, above it.
     """
     overlap = F.expr("sum(sum_x - sum_xx)")
     all_steps = Window.partitionBy(treatment)
     lower_steps = all_steps.orderBy("step").rangeBetween(Window.unboundedPreceding, -1)
     share_below = F.try_divide(overlap.over(lower_steps), overlap.over(all_steps))
+    is_full = F.expr(f"sum(int(n >= 2)) OVER (PARTITION BY {treatment}, stratum) = 2")
+    full_stratum = F.when(F.col("is_full"), F.col("stratum"))
+    nearest_full = F.coalesce(
+        F.max(full_stratum).over(all_steps.orderBy("stratum")), F.min(full_stratum).over(all_steps)
+    )
     return (
         candidates.groupBy(treatment, "treated", F.expr(f"int(chance * {_CHANCE_STEPS}) AS step"))
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _MOMENTS.items()))
         .withColumn("stratum", F.floor(n_strata * F.zeroifnull(share_below)))
         .groupBy(treatment, "stratum", "treated")
         .agg(*sums(*_MOMENTS))
+        .withColumn("is_full", is_full)
+        .withColumn("stratum", nearest_full)
+        .groupBy(treatment, "stratum", "treated")
+        .agg(*sums(*_MOMENTS))
     )

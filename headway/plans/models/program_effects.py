@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.inputs import Inputs
-from headway.operators.least_squares import linear_formula
-from headway.operators.logistic import fit_logistic
 from headway.operators.programs import with_program
+from headway.operators.propensity import with_chances
 from headway.operators.strata import stratified_effects
 from headway.plans.models.terms import BACKGROUND, GRADE, coarse_curve
 from headway.sources.scratch import materialize
-from headway.sources.small import collect_small
 
-# What may bear on both placement and growth, besides the region.
+# What may bear on both placement and growth, besides the region. These take 5,600 values at most.
 _TERMS = {**coarse_curve("prior_score"), **GRADE, **BACKGROUND}
-_MAX_PROGRAMS_BY_REGIONS = 2000
 
 
 def program_effect_estimates(
@@ -26,57 +21,34 @@ def program_effect_estimates(
 ) -> DataFrame:
     """Estimate the yearly growth that each program adds for its students, against other programs.
 
-    A multinomial logistic model learns each student's chance of being placed in each program.
+    A logistic model for each program and region learns a student's chance of being placed in it.
     Those in it are then compared with the others who had a like chance. This allows for prior
     score, grade, income group, disability and region, but not for anything unrecorded, and the
     limits treat a student's years as independent. A pair's program is that on its later test day.
     """
     inputs = Inputs(spark, input_dir)
     in_program = with_program(inputs.pairs(), inputs.table("program_changes"), "date(tested_at)")
-    pairs = materialize(
-        inputs.with_school(in_program.where("program_name IS NOT NULL")).selectExpr(
-            "program_name",
-            "region_name",
-            "double(growth) AS growth",
-            *(f"{term} AS {name}" for name, term in _TERMS.items()),
+    cells = materialize(
+        inputs.with_school(in_program.where("program_name IS NOT NULL"))
+        .withColumn("terms", F.array(*map(F.expr, _TERMS.values())))
+        .groupBy("program_name", "region_name", "terms")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("double(sum(growth)) AS total"),
+            F.expr("double(sum(growth * growth)) AS squares"),
         )
     )
-    effects = stratified_effects(_with_placement_chances(pairs), "program_name", n_strata)
-    return effects.withColumnsRenamed({"n_treated": "n_pairs", "mean_outcome": "mean_growth"})
-
-
-def _with_placement_chances(pairs: DataFrame) -> DataFrame:
-    """One row per pair and program, with the learned chance of being placed in that program."""
-    occurring = collect_small(
-        pairs.select("program_name", "region_name").distinct(),
-        _MAX_PROGRAMS_BY_REGIONS,
-        "combinations of program and region",
+    n_all, total = cells.selectExpr("coalesce(sum(n), 0)", "coalesce(sum(total), 0)").first()
+    others_mean = f"try_divide({total}D - n_treated * mean_outcome, {n_all} - n_treated)"
+    candidates = with_chances(cells, "program_name", "region_name")
+    return stratified_effects(candidates, "program_name", n_strata).selectExpr(
+        "program_name",
+        "n_treated AS n_pairs",
+        "n_compared",
+        "mean_outcome AS mean_growth",
+        f"mean_outcome - {others_mean} AS raw_difference",
+        "effect",
+        "std_error",
+        "effect_low",
+        "effect_high",
     )
-    programs = sorted({row.program_name for row in occurring})
-    # The first region is the baseline, and an unknown region has a term like any other.
-    regions = [*sorted({row.region_name for row in occurring} - {None})[1:], None]
-    in_region = {
-        f"region_{number}": F.col("region_name").eqNullSafe(region).cast("int")
-        for number, region in enumerate(regions)
-    }
-    pairs = pairs.withColumns({**in_region, "programs": F.lit(programs).cast("array<string>")})
-    odds = _placement_odds(pairs, len(programs), {name: name for name in (*_TERMS, *in_region)})
-    return (
-        pairs.withColumn("odds", F.expr(f"CAST(array({', '.join(odds)}) AS ARRAY<DOUBLE>)"))
-        .withColumn("all_odds", F.expr("aggregate(odds, 0D, (total, each) -> total + each)"))
-        .selectExpr("*", "inline(arrays_zip(programs, odds)) AS (program, own_odds)")
-        .selectExpr(
-            "program = program_name AS treated",
-            "program AS program_name",
-            "own_odds / all_odds AS chance",
-            "growth AS outcome",
-        )
-    )
-
-
-def _placement_odds(pairs: DataFrame, n_programs: int, terms: Mapping[str, str]) -> list[str]:
-    """For each program, the SQL for a number in proportion to the chance of being placed in it."""
-    if n_programs < 2:
-        return ["1"] * n_programs
-    classes = fit_logistic(pairs, "array_position(programs, program_name) - 1", terms)
-    return [f"exp({linear_formula(coefficients, terms)})" for coefficients in classes]
