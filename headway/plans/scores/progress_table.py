@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from headway.inputs import Inputs
 from headway.operators.bands import Bands, evaluate_progress
-from headway.operators.scores import latest_per_year, link_prior, valid_scores
-from headway.sources.scratch import output_folder
+from headway.sources.scratch import materialize, output_folder
 from headway.sources.small import collect_small
 from headway.storage.stored import MAX_PARTITIONS, StoredTable
 
@@ -39,43 +38,31 @@ def student_progress(
 ) -> DataFrame:
     """Keep up the table of yearly scores with their priors, targets and outcomes.
 
-    A year of ``student_progress`` is built only if it is missing, or if its scores, those of the
-    year before or the bands have changed. After a change to the register, name the years that it
-    affects in ``rebuild_years``. Stored years that the input no longer has are left alone. Years
-    are stored ``years_per_step`` at a time, which is the most work that a stop can cost.
+    The input is read once. A year of ``student_progress`` is then written only if it is missing, if
+    its rows or the bands have changed, or if ``rebuild_years`` names it, and a year with no yearly
+    score is dropped. Years are stored ``years_per_step`` at a time, and a stop loses only one step.
     """
     inputs = Inputs(spark, input_dir)
     bands = inputs.bands()
-    scores, students = valid_scores(inputs.table("scores")), inputs.table("students")
     table = progress_table(spark, output_folder(spark, output_dir))
-    built_from = dict(table.commit.mark or [])
-    sources = _sources_of_years(scores, bands)
-    years = sorted({*rebuild_years, *(y for y in sources if sources[y] != built_from.get(y))})
+    progress = materialize(evaluate_progress(inputs.linked(), bands).select(*table.schema.names))
+    stored, wanted = dict(table.commit.mark or []), _digests_of_years(progress, bands)
+    years = sorted({*rebuild_years, *(year for year, _ in stored.items() ^ wanted.items())})
     for start in range(0, len(years), years_per_step):
         step = years[start : start + years_per_step]
-        built_from |= {year: sources.get(year) for year in step}
-        rows = progress_in_years(scores, students, bands, step)
-        table.replace(rows, partitions=step, mark=list(built_from.items()))
+        stored |= {year: wanted.get(year) for year in step}
+        mark = [(year, digest) for year, digest in stored.items() if digest]
+        table.replace(progress.where(F.col("school_year").isin(step)), partitions=step, mark=mark)
         log.info("stored the progress of %s", step)
     return table.read()
 
 
-def progress_in_years(
-    valid: DataFrame, students: DataFrame, bands: Bands, years: Sequence[int]
-) -> DataFrame:
-    """The progress of some years, from the scores of those years and the ones just before."""
-    needed = sorted({*years, *(year - 1 for year in years)})
-    linked = link_prior(latest_per_year(valid.where(F.col("school_year").isin(needed))))
-    wanted = linked.where(F.col("school_year").isin(*years)).join(students, "student_id")
-    return evaluate_progress(wanted, bands)
-
-
-def _sources_of_years(valid: DataFrame, bands: Bands) -> dict[int, str]:
-    """For each year with scores, a digest of the scores and bands that its rows come from."""
-    checksum = F.expr("sum(hash(record_id, student_id, school_id, tested_at, score))")
-    by_year = valid.groupBy("school_year").agg(checksum)
-    checksums = dict(collect_small(by_year, MAX_PARTITIONS, "school years"))
+def _digests_of_years(progress: DataFrame, bands: Bands) -> dict[int, str]:
+    """For each year, a digest of its rows that does not depend on their order, and of the bands."""
+    # A hash passes over nulls, so which columns are null has to be hashed as well.
+    fields = ", ".join(f"{name}, isnull({name})" for name in progress.columns)
+    by_year = progress.groupBy("school_year").agg(F.expr(f"bit_xor(xxhash64({fields}))"))
     return {
-        year: hashlib.sha256(f"{own} {checksums.get(year - 1)} {bands}".encode()).hexdigest()
-        for year, own in checksums.items()
+        year: hashlib.sha256(f"{checksum} {bands}".encode()).hexdigest()
+        for year, checksum in collect_small(by_year, MAX_PARTITIONS, "school years")
     }
