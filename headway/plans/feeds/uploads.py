@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators.joins import lookup_table
 from headway.operators.ranking import first_row, without_copies
 from headway.operators.uploads import parse_upload_lines
 from headway.sources.schemas import SCHEMAS, UPLOAD_RECORD, as_ddl
@@ -56,26 +57,36 @@ def reconcile_uploads(spark: SparkSession, input_dir: str) -> DataFrame:
     A record is ``different``, ``only_uploaded``, or ``only_held`` although its year was uploaded.
     """
     values = f"struct({', '.join(_COMPARED)})"
-    scores = without_copies(read_table(spark, input_dir, "scores"), "record_id")
-    held = scores.selectExpr("record_id", f"{values} AS held")
     records = parse_upload_lines(read_table(spark, input_dir, "upload_lines"))
     latest = first_row(records, ["record_id"], "uploaded_at DESC, line_id DESC")
     kept = materialize(latest.selectExpr("record_id", f"{values} AS uploaded"))
     # Unreadable lines have no record id. Dropping them any earlier would parse each line twice.
     uploaded = kept.where("record_id IS NOT NULL")
     # An uploaded year has four digits, so there are at most 10,000.
-    years = F.broadcast(uploaded.selectExpr("uploaded.school_year AS uploaded_year").distinct())
+    years = [year for (year,) in uploaded.select("uploaded.school_year").distinct().collect()]
+    in_years = F.col("school_year").isin([year for year in years if year is not None])
+
+    def held(scores: DataFrame) -> DataFrame:
+        return without_copies(scores, "record_id").selectExpr("record_id", f"{values} AS held")
+
+    # Only the uploaded years are shuffled. The other years are searched for what is left over.
+    scores, disagree = read_table(spark, input_dir, "scores"), "held IS DISTINCT FROM uploaded"
+    compared = held(scores.where(in_years)).join(uploaded, "record_id", "full")
+    compared = materialize(compared.where(disagree))
+    left_over = compared.where("held IS NULL").drop("held")
+    elsewhere = scores.where(~in_years.eqNullSafe(True)).join(
+        lookup_table(left_over.select("record_id")), "record_id", "semi"
+    )
     names = ", ".join(f"if(held.{name} <=> uploaded.{name}, NULL, '{name}')" for name in _COMPARED)
     finding = """CASE
         WHEN held IS NULL THEN 'only_uploaded'
-        WHEN uploaded IS NULL THEN if(uploaded_year IS NULL, NULL, 'only_held')
-        WHEN held != uploaded THEN 'different'
+        WHEN uploaded IS NULL THEN 'only_held'
+        ELSE 'different'
     END"""
     return (
-        held.join(uploaded, "record_id", "full")
-        .join(years, F.expr("held.school_year = uploaded_year"), "left")
+        compared.where("held IS NOT NULL")
+        .unionByName(left_over.join(held(elsewhere), "record_id", "left"))
         .withColumn("finding", F.expr(finding))
-        .where("finding IS NOT NULL")
         .selectExpr(
             "record_id",
             "finding",

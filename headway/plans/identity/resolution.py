@@ -38,9 +38,3 @@ def id_groups(id_links: DataFrame) -> DataFrame:
     """Each linked ``student_id`` with its ``id_group``, which is some id of the same person."""
     components = connected_components(id_links, "student_id", "other_student_id")
     return components.selectExpr("id AS student_id", "component AS id_group")
-
-
-def with_id_group(rows: DataFrame, id_links: DataFrame) -> DataFrame:
-    """Add the ``id_group`` of each row's student. An unlinked id is a group of its own."""
-    joined = rows.join(id_groups(id_links), "student_id", "left")
-    return joined.withColumn("id_group", F.coalesce("id_group", "student_id"))

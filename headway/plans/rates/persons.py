@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from headway.inputs import Inputs
 from headway.operators.bands import evaluate_progress
+from headway.operators.joins import lookup_table
 from headway.operators.rates import SCHOOL_YEAR, count_progress, with_rate
-from headway.operators.scores import latest_per_year, link_prior
-from headway.plans.identity.resolution import with_id_group
+from headway.operators.scores import latest_per_year, link_prior, valid_scores
+from headway.plans.identity.resolution import id_groups
 
 
 def progress_by_person(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -17,8 +18,12 @@ def progress_by_person(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, input_dir)
     bands = inputs.bands()
-    per_id = with_id_group(inputs.yearly(), inputs.table("id_links"))
-    per_person = latest_per_year(per_id, by=["id_group"])
-    progress = evaluate_progress(link_prior(per_person, ["student_id"], by=["id_group"]), bands)
+    linked = inputs.with_student(id_groups(inputs.table("id_links")))
+    linked = lookup_table(linked.select("student_id", "id_group"))
+    # Few ids are linked, and only their scores are regrouped by person.
+    alone = inputs.linked(["student_id"]).join(linked, "student_id", "anti")
+    sittings = valid_scores(inputs.table("scores")).join(linked, "student_id")
+    joined = link_prior(latest_per_year(sittings, by=["id_group"]), ["student_id"], by=["id_group"])
+    progress = evaluate_progress(alone.unionByName(joined, allowMissingColumns=True), bands)
     recovered = F.expr("count(met) FILTER (WHERE prior_student_id != student_id) AS n_recovered")
     return with_rate(count_progress(progress, SCHOOL_YEAR, recovered))
