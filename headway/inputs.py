@@ -5,14 +5,14 @@ They carry every column of the score and of the student; Spark reads only those
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.bands import Band, Bands, evaluate_progress
 from headway.operators.scores import latest_per_year, link_prior, valid_scores
 from headway.sources.small import collect_small
-from headway.sources.tables import read_table
+from headway.sources.tables import TableFiles, read_table
 
 # Bands are kept by hand. A table with more rows than this is not a table of bands.
 MAX_BANDS = 10_000
@@ -25,6 +25,7 @@ class Inputs:
         self._spark = spark
         self._input_dir = input_dir
         self._tables: dict[str, DataFrame] = {}
+        self._streamed: list[TableFiles] = []
 
     def table(self, name: str) -> DataFrame:
         """A table's files are listed once, so that all steps of a job see the same rows."""
@@ -32,6 +33,21 @@ class Inputs:
             self._tables[name] = read_table(self._spark, self._input_dir, name)
         return self._tables[name]
 
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """A table as a stream in which each of its files arrives once."""
+        self._streamed.append(TableFiles(self._spark, self._input_dir, name))
+        return self._streamed[-1].stream(files_per_batch)
+
+    def checking(self, apply: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, str], None]:
+        """Make a stream's step refuse its batch if a file that has arrived lacks a column."""
+
+        def checked(batch: DataFrame, batch_id: str) -> None:
+            for files in self._streamed:
+                files.scan()
+            apply(batch, batch_id)
+
+        return checked
+
     def bands(self) -> Bands:
         """The growth targets in force. Overlapping bands are refused."""
         return Bands(Band(*row) for row in collect_small(self.table("bands"), MAX_BANDS, "bands"))

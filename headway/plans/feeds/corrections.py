@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.corrections import CHANGES_A_RECORD, deciding_corrections
 from headway.operators.ranking import unseen
 from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.tables import read_table, stream_table
 from headway.storage.keyed import KeyedTable
+from headway.storage.partitions import id_range
 from headway.storage.stored import StoredTable
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
@@ -26,24 +27,28 @@ class CorrectedScores:
     """The score records, and for each corrected one the correction that last decided it.
 
     A decision outlives a deleted record, so an older upsert that comes later cannot bring the
-    record back. That is why batches may come in any order, or twice.
+    record back. That is why batches may come in any order, or twice. The tables are partitioned by
+    ranges of ids, and a batch reads, layers and folds only the partitions that it touches.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.records = KeyedTable(spark, f"{output_dir}/corrected_scores", _RECORD_COLUMNS, _KEY)
-        self.decisions = KeyedTable(
-            spark, f"{output_dir}/correction_decisions", _DECISION_COLUMNS, _KEY
-        )
-        self.set_aside = StoredTable(
-            spark, f"{output_dir}/corrections_set_aside", as_ddl(SCHEMAS["score_corrections"])
+        by_id = {"partition_by": "ids", "partition_as": id_range(*_KEY), "sort_by": "record_id"}
+        self.records, self.decisions = (
+            KeyedTable(spark, f"{output_dir}/{name}", columns, _KEY, **by_id)
+            for name, columns in (
+                ("corrected_scores", _RECORD_COLUMNS),
+                ("correction_decisions", _DECISION_COLUMNS),
+            )
         )
+        columns = as_ddl(SCHEMAS["score_corrections"])
+        self.set_aside = StoredTable(spark, f"{output_dir}/corrections_set_aside", columns, **by_id)
 
-    def add_scores(self, scores: DataFrame) -> None:
+    def add_scores(self, scores: DataFrame, batch_id: str | None = None) -> None:
         """Store the records that are neither stored nor decided by a correction yet."""
-        untouched = self.records.read().where("correction_id IS NULL")
-        known = untouched.select(*_KEY).union(self.decisions.read().select(*_KEY))
+        untouched = self.records.matching(scores, _KEY).where("correction_id IS NULL")
+        known = untouched.select(*_KEY).union(self.decisions.matching(scores, _KEY).select(*_KEY))
         new = unseen(scores, known, "record_id")
-        self.records.merge(new.withColumn("correction_id", F.lit(None)))
+        self.records.merge(new.withColumn("correction_id", F.lit(None)), mark=batch_id)
 
     def apply(self, corrections: DataFrame, batch_id: str) -> None:
         """Merge the corrections that are newer than their record's last decision.
@@ -73,12 +78,13 @@ def merge_score_corrections(
 ) -> DataFrame:
     """Merge the feed of rescored, added and voided records into the stored ``corrected_scores``.
 
-    The feed's files are merged batch by batch, and a later run takes only the new ones.
+    Scores and corrections are merged batch by batch, and a later run takes only their new files.
     Corrections that are neither an upsert nor a delete go to ``corrections_set_aside``.
     """
     output_dir = output_folder(spark, output_dir)
     table = CorrectedScores(spark, output_dir)
-    table.add_scores(read_table(spark, input_dir, "scores"))
-    feed = stream_table(spark, input_dir, "score_corrections", files_per_batch)
-    run_batches(feed, table.apply, f"{output_dir}/_streams/corrections")
+    inputs = Inputs(spark, input_dir)
+    for name, apply in (("scores", table.add_scores), ("score_corrections", table.apply)):
+        checkpoint = f"{output_dir}/_streams/merged_{name}"
+        run_batches(inputs.stream(name, files_per_batch), inputs.checking(apply), checkpoint)
     return table.records.read()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.inputs import Inputs
 from headway.operators.programs import program_periods
 from headway.operators.ranking import unseen
 from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import output_folder
-from headway.sources.tables import stream_table
 from headway.storage.keyed import KeyedTable
+from headway.storage.partitions import id_range
 from headway.storage.stored import StoredTable
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
@@ -22,15 +23,20 @@ _PERIOD_COLUMNS = """
 class ProgramHistory:
     """The periods of each student's programs, and the reports that they come from.
 
-    Reports that change nothing are kept too: a backdated change can make them matter.
+    Reports that change nothing are kept too: a backdated change can make them matter. The tables
+    are partitioned by ranges of students, and a batch reads only those that it touches.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        key = ["student_id", "valid_from"]
+        by_id = {"partition_by": "ids", "partition_as": id_range(key[0]), "sort_by": key[0]}
         self.periods = KeyedTable(
-            spark, f"{output_dir}/program_history", _PERIOD_COLUMNS, ["student_id", "valid_from"]
+            spark, f"{output_dir}/program_history", _PERIOD_COLUMNS, key, **by_id
+        )
+        self.reports, self.quarantine = (
+            StoredTable(spark, f"{output_dir}/{name}", _CHANGE_COLUMNS, **by_id)
+            for name in ("program_reports", "undated_changes")
         )
-        self.reports = StoredTable(spark, f"{output_dir}/program_reports", _CHANGE_COLUMNS)
-        self.quarantine = StoredTable(spark, f"{output_dir}/undated_changes", _CHANGE_COLUMNS)
 
     def apply(self, changes: DataFrame, batch_id: str) -> None:
         """Work out the history afresh for the students in the batch, and store what differs."""
@@ -59,6 +65,7 @@ def program_history(
     """
     output_dir = output_folder(spark, output_dir)
     history = ProgramHistory(spark, output_dir)
-    feed = stream_table(spark, input_dir, "program_changes", files_per_batch)
-    run_batches(feed, history.apply, f"{output_dir}/_streams/program_changes")
+    inputs = Inputs(spark, input_dir)
+    feed = inputs.stream("program_changes", files_per_batch)
+    run_batches(feed, inputs.checking(history.apply), f"{output_dir}/_streams/program_changes")
     return history.periods.read()

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+
+class Footer(NamedTuple):
+    """A Parquet file's dotted leaf columns, such as ``skills.reading``, and its number of rows."""
+
+    columns: list[str]
+    n_rows: int
 
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
@@ -39,6 +47,9 @@ class Folder:
         entries = self._file_system.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def uri_of(self, name: str) -> str:
+        return self._file_system.makeQualified(self._child(name)).toUri().toString()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:
@@ -62,6 +73,12 @@ class Folder:
             self.create_text(name, text)
         return self.read_text(name)
 
+    def move(self, name: str, new_name: str) -> bool:
+        """Give a subfolder a name that is not in use yet. False if that fails."""
+        target = self._child(new_name)
+        self._file_system.mkdirs(target.getParent())
+        return not self.has(new_name) and self._file_system.rename(self._child(name), target)
+
     def make_temporary(self) -> str:
         """Make a subfolder that is removed when the application ends, and return its name."""
         name = f"scratch-{uuid4().hex}"
@@ -73,23 +90,17 @@ class Folder:
         return self._new_path(self._path, name)
 
 
-def parquet_columns(scan: DataFrame) -> set[str] | None:
-    """The dotted leaf columns of the first file of a Parquet scan; None if it has no files.
-
-    This looks at the same footer as schema inference does, without starting a Spark job.
-    """
-    spark = scan.sparkSession
-    files = scan._jdf.inputFiles()
-    if len(files) == 0:
-        return None
-    uri = _java_class(spark, "java.net.URI")(files[0])
+def parquet_footer(spark: SparkSession, uri: str) -> Footer:
+    """Read one file's footer through Spark's own file system, without starting a job."""
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(_java_class(spark, "java.net.URI")(uri))
     file = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
-        _java_class(spark, "org.apache.hadoop.fs.Path")(uri), _hadoop_settings(spark)
+        path, _hadoop_settings(spark)
     )
     reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
     try:
-        paths = reader.getFileMetaData().getSchema().getPaths().toArray()
+        # One text for all columns saves a call to the JVM for each.
+        described = reader.getFileMetaData().getSchema().getColumns().toString()
+        paths = re.findall(r"\[([^][]+)\] (?:optional|required|repeated) ", described)
+        return Footer([path.replace(", ", ".") for path in paths], reader.getRecordCount())
     finally:
         reader.close()
-    in_folder_names = re.findall(r"/(\w+)=", files[0])
-    return {name.lower() for name in (*map(".".join, paths), *in_folder_names)}

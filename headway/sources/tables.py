@@ -6,27 +6,21 @@ A table is ``<input_dir>/<name>.parquet`` or else ``<name>.csv``: one file or a
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from headway.errors import InputError
-from headway.sources.files import Folder, parquet_columns
+from headway.sources.columns import check_parquet_files, require_columns
+from headway.sources.files import Folder
 from headway.sources.formats import FILE_FORMATS, read_options
 from headway.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared columns and types. A missing column is an error."""
-    files = _TableFiles(spark, input_dir, name)
-    return files.as_declared(files.scan())
-
-
-def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream in which each of its files arrives once."""
-    files = _TableFiles(spark, input_dir, name)
-    return files.as_declared(files.stream(files_per_batch))
+    """Read a table with its declared columns and types, which every file must have."""
+    return TableFiles(spark, input_dir, name).read()
 
 
 def stream_files(
@@ -52,55 +46,49 @@ def stream_files(
 
 def fingerprint(spark: SparkSession, input_dir: str, names: Iterable[str]) -> str:
     """A text that changes when files of the named tables are added, removed or replaced."""
-    paths = [_TableFiles(spark, input_dir, name).path for name in names]
+    paths = [TableFiles(spark, input_dir, name).path for name in names]
     files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
     digest = "concat_ws(':', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
     return files.selectExpr(digest).first()[0]
 
 
-class _TableFiles:
+class TableFiles:
+    """The files of one input table."""
+
     def __init__(self, spark: SparkSession, input_dir: str, name: str) -> None:
-        self._spark, self._input_dir, self._name = spark, input_dir, name
-        self._folder = Folder(spark, str(input_dir))
-        present = [suffix for suffix in FILE_FORMATS if self._folder.has(f"{name}.{suffix}")]
+        self._spark, self._schema = spark, SCHEMAS[name]
+        folder = Folder(spark, str(input_dir))
+        present = [suffix for suffix in FILE_FORMATS if folder.has(f"{name}.{suffix}")]
         if not present:
             raise InputError(f"{input_dir} has no table {name}")
         self._format = present[0]
+        self._checked: set[str] = set()
         self.path = f"{input_dir}/{name}.{self._format}"
 
-    def scan(self) -> DataFrame:
-        """The rows as the files hold them: typed in Parquet, and as text in CSV."""
-        if self._format == "csv":
-            rows = self._spark.read.options(**read_options("csv")).csv(self.path)
-            self._check_columns({column.lower() for column in rows.columns})
-        else:
-            rows = self._spark.read.schema(SCHEMAS[self._name]).parquet(self.path)
-            if (present := parquet_columns(rows)) is not None:
-                self._check_columns(present)
-        return rows
+    def read(self) -> DataFrame:
+        return self._as_declared(self.scan())
 
     def stream(self, files_per_batch: int) -> DataFrame:
+        """The table as a stream in which each of its files arrives once."""
         schema = self.scan().schema
-        return stream_files(self._spark, self.path, schema, files_per_batch, self._format)
+        rows = stream_files(self._spark, self.path, schema, files_per_batch, self._format)
+        return self._as_declared(rows)
 
-    def as_declared(self, rows: DataFrame) -> DataFrame:
+    def scan(self) -> DataFrame:
+        """The rows as the files hold them. Files that are new since the last scan are checked."""
         if self._format == "csv":
-            return rows.selectExpr(*map(_typed, SCHEMAS[self._name]))
+            # The reader itself holds the header of every other file against this one.
+            rows = self._spark.read.options(**read_options("csv")).csv(self.path)
+            require_columns(self.path, self._schema, rows.columns)
+        else:
+            rows = self._spark.read.schema(self._schema).parquet(self.path)
+            new = set(rows.inputFiles()) - self._checked
+            check_parquet_files(self._spark, new, self._schema)
+            self._checked |= new
         return rows
 
-    def _check_columns(self, present: Collection[str]) -> None:
-        """Spark would fill a missing column with nulls, and a report would quietly be empty."""
-        if missing := [leaf for leaf in _leaves(SCHEMAS[self._name]) if leaf not in present]:
-            raise InputError(f"table {self._name} lacks the columns: {', '.join(missing)}")
-
-
-def _leaves(schema: StructType, prefix: str = "") -> Iterator[str]:
-    """The names of the plain columns, such as ``score`` and ``skills.reading``."""
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from _leaves(field.dataType, f"{prefix}{field.name}.")
-        else:
-            yield prefix + field.name
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(_typed, self._schema)) if self._format == "csv" else rows
 
 
 def _typed(field: StructField, prefix: str = "") -> str:

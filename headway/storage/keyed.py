@@ -29,10 +29,11 @@ class KeyedTable(StoredTable):
         columns: str,
         key: Sequence[str],
         partition_by: str | None = None,
+        **layout: str | None,
     ) -> None:
-        super().__init__(spark, path, f"{columns}, removed BOOLEAN", partition_by)
+        super().__init__(spark, path, f"{columns}, removed BOOLEAN", partition_by, **layout)
         self.key = list(key)
-        self.layout = {"columns": columns, "key": self.key, "partition_by": partition_by}
+        self.layout |= {"columns": columns, "key": self.key}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         return super().read(partitions).drop("removed")

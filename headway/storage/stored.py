@@ -19,13 +19,14 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from headway.errors import StorageError
 from headway.operators.joins import join_groups, lookup_table
 from headway.operators.ranking import unseen
-from headway.sources.files import Folder
+from headway.sources.files import Folder, parquet_footer
 from headway.sources.formats import FILE_FORMATS, read_options, write_options
 from headway.sources.small import collect_small, small_table
 
@@ -78,7 +79,11 @@ class CommitLog:
 
 
 class StoredTable:
-    """A Parquet or CSV table, optionally with one folder per value of a column."""
+    """A Parquet or CSV table, optionally with one folder per value of ``partition_by``.
+
+    That is one of the columns, or the name for the value of the SQL ``partition_as``. The rows of
+    such a partition are stored in the order of ``sort_by``, so that a lookup can skip most of them.
+    """
 
     def __init__(
         self,
@@ -87,6 +92,9 @@ class StoredTable:
         columns: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        *,
+        partition_as: str | None = None,
+        sort_by: str | None = None,
     ) -> None:
         if file_format not in FILE_FORMATS:
             raise StorageError(f"the file format must be one of {FILE_FORMATS}")
@@ -95,9 +103,18 @@ class StoredTable:
         self.schema = StructType.fromDDL(columns)
         self.partition_by = partition_by
         self.file_format = file_format
-        self.layout = {"columns": columns, "partition_by": partition_by, "file_format": file_format}
+        self._partition_as, self._sort_by = partition_as, sort_by
+        self.layout = {
+            "columns": columns,
+            "partition_by": partition_by,
+            "file_format": file_format,
+            "partition_as": partition_as,
+            "sort_by": sort_by,
+        }
         self._folder = Folder(spark, path)
         self._commits = CommitLog(self._folder)
+        if self.commit.folders and self.commit.layout.get("partition_as") != partition_as:
+            raise StorageError(f"{path} is partitioned in another way; use a new output folder")
 
     @property
     def commit(self) -> Commit:
@@ -125,12 +142,16 @@ class StoredTable:
     ) -> DataFrame:
         """The stored rows that equal one of ``rows`` in the columns ``on``.
 
-        For a small batch of rows, the table is only scanned and not shuffled.
+        With ``partition_as``, the partitions default to those of ``rows`` themselves. Only the
+        parts of files within the range of the keys are read, and a small batch shuffles none.
         """
+        if partitions is None and self._partition_as and self.folders():
+            partitions = partitions_in(rows, self._partition_as)
         stored = self.read(partitions)
         if not self.folders(partitions):
             return stored
-        return join_groups(stored, lookup_table(rows.select(*on).distinct()), on, "semi")
+        keys = lookup_table(rows.select(*on).distinct())
+        return join_groups(stored.where(_within_range_of(keys)), keys, on, "semi")
 
     def lacking(
         self, rows: DataFrame, key: str, partitions: Collection[Partition] | None = None
@@ -155,7 +176,7 @@ class StoredTable:
         version = before.version + 1
         write = f"write={version:09d}-{uuid4().hex[:8]}"
         declared = [f"CAST({c.name} AS {c.dataType.simpleString()}) {c.name}" for c in self.schema]
-        rows.selectExpr(*declared).write.save(
+        self._arranged(rows.selectExpr(*declared)).write.save(
             f"{self.path}/{write}",
             format=self.file_format,
             partitionBy=self.partition_by,
@@ -171,6 +192,14 @@ class StoredTable:
         """Rewrite the many folders that small changes leave behind as one per partition."""
         self.replace(self._current(self.folders(partitions)), partitions)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Without the shuffle, every task would leave a small file in every partition."""
+        if self._partition_as is None:
+            return rows
+        dealt = rows.withColumn(self.partition_by, F.expr(self._partition_as))
+        order = filter(None, (self.partition_by, self._sort_by))
+        return dealt.hint("rebalance", self.partition_by).sortWithinPartitions(*order)
+
     def _current(self, folders: Sequence[str]) -> DataFrame:
         """The rows that count in some folders, given oldest first."""
         return self._scan(folders).drop("write")
@@ -189,16 +218,31 @@ class StoredTable:
         )
 
     def _folders_of(self, write: str) -> list[str]:
-        if self.partition_by is None:
-            return [write]
+        """The folders of a write that hold rows."""
         names = self._folder.names_in(write)
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
-
-
-def partitions_in(rows: DataFrame, column: str) -> set[Partition]:
-    """The different values that a partition column has in ``rows``."""
-    values = rows.select(column).distinct()
-    return {row[0] for row in collect_small(values, MAX_PARTITIONS, f"values of {column}")}
+        if self.partition_by is not None:
+            return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+        files = [f"{write}/{name}" for name in names if name.startswith("part-")]
+        # With no rows to write, Spark still leaves one file.
+        if len(files) == 1 and self.file_format == "parquet":
+            return [write] if parquet_footer(self.spark, self._folder.uri_of(*files)).n_rows else []
+        return [write]
+
+
+def partitions_in(rows: DataFrame, partition: str) -> set[Partition]:
+    """The different values that a partition's column, or its SQL, has in ``rows``."""
+    values = rows.selectExpr(partition).distinct()
+    return {row[0] for row in collect_small(values, MAX_PARTITIONS, f"values of {partition}")}
+
+
+def _within_range_of(keys: DataFrame) -> Column:
+    """A condition that all the keys meet, and that Parquet can test against its statistics."""
+    ranges = keys.selectExpr(*(f"(min({c}), max({c}), any({c} IS NULL))" for c in keys.columns))
+    condition = F.lit(True)
+    for name, (low, high, has_null) in zip(keys.columns, ranges.first(), strict=True):
+        within = F.col(name).between(low, high)
+        condition &= within | F.isnull(name) if has_null else within
+    return condition
 
 
 def partition_of(folder: str) -> str:

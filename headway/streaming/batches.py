@@ -2,7 +2,7 @@
 
 Scores and their repeats come months late and must still count, which rules out watermarks. Without
 one, Spark's state store would grow without end, so the jobs keep their state in Parquet tables and
-read only the years that a batch touches.
+read only the months, or the ranges of students, that a batch touches.
 
 After a stop, Spark hands over the unfinished batch again. Each job makes that harmless: it either
 computes its change from what is stored, or marks a table with the last batch applied to it.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from headway.sources.files import Folder
 
-# Every batch scans the years it touches, so a backlog is best taken in few, large batches.
+# Every batch adds files to the partitions it touches, so a backlog is best taken in large batches.
 FILES_PER_BATCH = 10_000
 
 

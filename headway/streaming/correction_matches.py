@@ -2,48 +2,72 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.sources.scratch import output_folder
-from headway.sources.tables import stream_table
+from headway.inputs import Inputs
+from headway.sources.scratch import materialize, output_folder
 from headway.storage.keyed import KeyedTable
-from headway.storage.stored import StoredTable, partitions_in
+from headway.storage.partitions import month_of
+from headway.storage.stored import Partition, StoredTable, partitions_in
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 REVIEW_PERIOD_HOURS = 720
 
-_CORRECTION = ("correction_id", "record_id", "change_kind", "issued_at", "new_score", "year")
-_RECORD_COLUMNS = "record_id BIGINT, received_at TIMESTAMP_NTZ, old_score DECIMAL(18,2), year INT"
+_CORRECTION = ("correction_id", "record_id", "change_kind", "issued_at", "new_score")
+_RECORD_COLUMNS = "record_id BIGINT, received_at TIMESTAMP_NTZ, old_score DECIMAL(18,2)"
 _MATCH_COLUMNS = """
     correction_id BIGINT, record_id BIGINT, change_kind STRING, matched BOOLEAN,
-    old_score DECIMAL(18,2), new_score DECIMAL(18,2), issued_at TIMESTAMP_NTZ, year INT
+    old_score DECIMAL(18,2), new_score DECIMAL(18,2), issued_at TIMESTAMP_NTZ
 """
 
 
 class CorrectionMatches:
-    """Every score record and every correction so far, by the year it was received or issued."""
+    """Every score record and every correction so far, by the month it was received or issued."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.records = StoredTable(spark, f"{output_dir}/received_records", _RECORD_COLUMNS, "year")
+        self.records = StoredTable(
+            spark,
+            f"{output_dir}/received_records",
+            _RECORD_COLUMNS,
+            "month",
+            partition_as=month_of("received_at"),
+            sort_by="record_id",
+        )
         self.matches = KeyedTable(
-            spark, f"{output_dir}/correction_matches", _MATCH_COLUMNS, ["correction_id"], "year"
+            spark,
+            f"{output_dir}/correction_matches",
+            _MATCH_COLUMNS,
+            ["record_id", "correction_id"],
+            "month",
+            partition_as=month_of("issued_at"),
+            sort_by="record_id",
         )
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Match the batch's corrections, and the earlier ones whose record has only now come."""
-        # The review period is shorter than a year, so a match lies at most one year away.
-        years = {year + step for year in partitions_in(batch, "year") for step in (-1, 0, 1)}
         records = batch.where("correction_id IS NULL").select(*self.records.schema.names)
-        self.records.append(self.records.lacking(records, "record_id", years), batch_id)
+        self.records.append(self.records.lacking(records, "record_id"), batch_id)
 
-        arrived = batch.where("correction_id IS NOT NULL")
-        waiting = self.matches.matching(records, ["record_id"], years).where("NOT matched")
-        corrections = arrived.select(*_CORRECTION).union(waiting.select(*_CORRECTION)).distinct()
-        held = self.records.matching(corrections, ["record_id"], years)
+        arrived = batch.where("correction_id IS NOT NULL").select(*_CORRECTION)
+        months = _months_near(records, "received_at")
+        waiting = self.matches.matching(records, ["record_id"], months).where("NOT matched")
+        corrections = materialize(arrived.union(waiting.select(*_CORRECTION)).distinct())
+        months = _months_near(corrections, "issued_at")
+        held = self.records.matching(corrections, ["record_id"], months)
         self.matches.merge(match_corrections(corrections, held), mark=batch_id)
 
 
+def _months_near(rows: DataFrame, time: str) -> set[Partition]:
+    """The months within the review period of one of the rows' times."""
+    days = rows.selectExpr(f"date({time}) AS day").distinct()
+    reach = math.ceil(REVIEW_PERIOD_HOURS / 24)
+    near = days.selectExpr(f"explode(sequence(day - {reach}, day + {reach})) AS day")
+    return partitions_in(near, month_of("day"))
+
+
 def match_corrections(corrections: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``matched`` and ``old_score`` from the record, if it came within the review period."""
     period = f"INTERVAL {REVIEW_PERIOD_HOURS} HOURS"
@@ -68,14 +92,13 @@ def stream_correction_matches(
     """
     output_dir = output_folder(spark, output_dir)
     state = CorrectionMatches(spark, output_dir)
-    records = stream_table(spark, input_dir, "scores", files_per_batch).selectExpr(
-        "record_id", "received_at", "score AS old_score", "year(received_at) AS year"
-    )
-    corrections = (
-        stream_table(spark, input_dir, "score_corrections", files_per_batch)
-        .selectExpr("*", "score AS new_score", "year(issued_at) AS year")
-        .select(*_CORRECTION)
+    inputs = Inputs(spark, input_dir)
+    records = inputs.stream("scores", files_per_batch).withColumnRenamed("score", "old_score")
+    corrections = inputs.stream("score_corrections", files_per_batch)
+    both = records.select(*state.records.schema.names).unionByName(
+        corrections.withColumnRenamed("score", "new_score").select(*_CORRECTION),
+        allowMissingColumns=True,
     )
-    both = records.unionByName(corrections, allowMissingColumns=True)
-    run_batches(both, state.apply, f"{output_dir}/_streams/correction_matches", poll_seconds)
-    return state.matches.read().drop("issued_at", "year")
+    checkpoint = f"{output_dir}/_streams/correction_matches"
+    run_batches(both, inputs.checking(state.apply), checkpoint, poll_seconds)
+    return state.matches.read().drop("issued_at")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.inputs import Inputs
 from headway.operators.ranking import unseen
 from headway.operators.scores import flag_exclusions
 from headway.sources.schemas import SCHEMAS, as_ddl
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.tables import read_table, stream_table
-from headway.storage.stored import StoredTable, partitions_in
+from headway.storage.partitions import month_of
+from headway.storage.stored import StoredTable
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 _COLUMNS = f"{as_ddl(SCHEMAS['scores'])}, outcome STRING"
@@ -19,18 +20,17 @@ class ScoreIntake:
     """The accepted and the quarantined records. Each record is in one of them, once."""
 
     def __init__(self, spark: SparkSession, output_dir: str, students: DataFrame) -> None:
+        # A repeat is an exact copy, so the first of its kind can only be in the same month.
+        by_month = {"partition_as": month_of("received_at"), "sort_by": "record_id"}
         self.accepted, self.quarantine = (
-            StoredTable(spark, f"{output_dir}/{name}", _COLUMNS, "school_year")
+            StoredTable(spark, f"{output_dir}/{name}", _COLUMNS, "month", **by_month)
             for name in ("accepted_scores", "quarantined_scores")
         )
         self._students = students
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        # A repeat is an exact copy, so the first of its kind can only be in the same year.
-        years = partitions_in(batch, "school_year")
-        seen = self.accepted.matching(batch, ["record_id"], years).union(
-            self.quarantine.matching(batch, ["record_id"], years)
-        )
+        key = ["record_id"]
+        seen = self.accepted.matching(batch, key).union(self.quarantine.matching(batch, key))
         flagged = flag_exclusions(unseen(batch, seen, "record_id"), self._students)
         records = materialize(flagged).selectExpr("*", "coalesce(exclusion, 'accepted') AS outcome")
         self.accepted.append(records.where("exclusion IS NULL"), batch_id)
@@ -50,8 +50,9 @@ def stream_score_intake(
     Records go to ``accepted_scores``, or to ``quarantined_scores`` with the reason as ``outcome``.
     """
     output_dir = output_folder(spark, output_dir)
-    intake = ScoreIntake(spark, output_dir, read_table(spark, input_dir, "students"))
-    scores = stream_table(spark, input_dir, "scores", files_per_batch)
-    run_batches(scores, intake.apply, f"{output_dir}/_streams/intake", poll_seconds)
+    inputs = Inputs(spark, input_dir)
+    intake = ScoreIntake(spark, output_dir, inputs.table("students"))
+    scores, apply = inputs.stream("scores", files_per_batch), inputs.checking(intake.apply)
+    run_batches(scores, apply, f"{output_dir}/_streams/intake", poll_seconds)
     shown = ("record_id", "student_id", "school_year", "score", "received_at", "outcome")
     return intake.accepted.read().union(intake.quarantine.read()).select(*shown)

@@ -18,8 +18,8 @@ from headway.operators.rates import (
 from headway.operators.scores import latest_per_year, valid_scores
 from headway.sources.files import Folder
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.tables import stream_table
 from headway.storage.keyed import KeyedTable
+from headway.storage.partitions import year_and_students
 from headway.storage.stored import partitions_in
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
@@ -38,7 +38,13 @@ class LiveRates:
         self, spark: SparkSession, output_dir: str, students: DataFrame, bands: Bands
     ) -> None:
         self.yearly = KeyedTable(
-            spark, f"{output_dir}/live_yearly_scores", _YEARLY_COLUMNS, _STUDENT_YEAR, "school_year"
+            spark,
+            f"{output_dir}/live_yearly_scores",
+            _YEARLY_COLUMNS,
+            _STUDENT_YEAR,
+            "students",
+            partition_as=year_and_students(),
+            sort_by="student_id",
         )
         self.rates = KeyedTable(
             spark, f"{output_dir}/live_rates", SCHOOL_RATE_COLUMNS, SCHOOL_YEAR, "school_year"
@@ -53,15 +59,19 @@ class LiveRates:
         """
         if self.yearly.commit.mark == batch_id:
             return
-        years = {year + step for year in partitions_in(batch, "school_year") for step in (-1, 0, 1)}
-        stored = self.yearly.matching(batch, ["student_id"], years)
+        near = ", ".join(year_and_students(f"school_year + {step}L") for step in (-1, 0, 1))
+        partitions = partitions_in(batch, f"explode(array({near}))")
+        stored = self.yearly.matching(batch, ["student_id"], partitions)
+        if self.yearly.folders(partitions):
+            stored = materialize(stored)
         official = materialize(self._newly_official(batch, stored))
         if self.rates.commit.mark != batch_id:
             before = stored.join(official, "student_id", "semi")
             after = before.join(official, _STUDENT_YEAR, "anti").unionByName(official)
             signed = before.selectExpr("*", "-1 AS sign").union(after.selectExpr("*", "1"))
-            shift = count_shift(signed, self._bands)
-            old_counts = self.rates.matching(signed, SCHOOL_YEAR, years)
+            shift = materialize(count_shift(signed, self._bands))
+            years = partitions_in(shift, "school_year")
+            old_counts = self.rates.matching(shift, SCHOOL_YEAR, years)
             counts = add_shift(old_counts, shift, SCHOOL_YEAR, COUNTS)
             self.rates.merge(with_rate(counts), remove="n_current = 0", mark=batch_id)
         self.yearly.merge(official, mark=batch_id)
@@ -99,6 +109,6 @@ def stream_progress_rates(
     if first_bands != str(bands):
         raise InputError(f"the stored rates were counted under other bands: {first_bands}")
     live = LiveRates(spark, output_dir, inputs.table("students"), bands)
-    scores = valid_scores(stream_table(spark, input_dir, "scores", files_per_batch))
-    run_batches(scores.select(*_SITTING), live.apply, f"{output_dir}/_streams/rates", poll_seconds)
+    scores = valid_scores(inputs.stream("scores", files_per_batch)).select(*_SITTING)
+    run_batches(scores, inputs.checking(live.apply), f"{output_dir}/_streams/rates", poll_seconds)
     return live.rates.read()

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.inputs import Inputs
 from headway.operators.joins import lookup_table
+from headway.operators.ranking import unseen
 from headway.operators.scores import valid_scores
 from headway.operators.sequences import with_previous
-from headway.sources.scratch import output_folder
-from headway.sources.tables import stream_table
+from headway.sources.scratch import materialize, output_folder
 from headway.storage.keyed import KeyedTable
-from headway.storage.stored import StoredTable, partitions_in
+from headway.storage.partitions import year_and_students
+from headway.storage.stored import StoredTable
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 ALERT_POINTS = 40
@@ -30,24 +32,25 @@ class RetestAlerts:
     """Every valid sitting so far, and the alerts that stand."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        layout = {"partition_as": year_and_students(), "sort_by": "student_id"}
         self.sittings = StoredTable(
-            spark, f"{output_dir}/sittings", _SITTING_COLUMNS, "school_year"
+            spark, f"{output_dir}/sittings", _SITTING_COLUMNS, "students", **layout
         )
+        key = ["student_id", "record_id"]
         self.alerts = KeyedTable(
-            spark, f"{output_dir}/retest_alerts", _ALERT_COLUMNS, ["record_id"], "school_year"
+            spark, f"{output_dir}/retest_alerts", _ALERT_COLUMNS, key, "students", **layout
         )
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Work out the alerts afresh for each student and year in the batch."""
-        years = partitions_in(batch, "school_year")
-        self.sittings.append(self.sittings.lacking(batch, "record_id", years), batch_id)
-        counts = self.sittings.matching(batch, _STUDENT_YEAR, years).groupBy(*_STUDENT_YEAR).count()
+        earlier = materialize(self.sittings.matching(batch, _STUDENT_YEAR))
+        new = materialize(unseen(batch, earlier, "record_id"))
+        self.sittings.append(new, batch_id)
+        sittings = earlier.unionByName(new)
         # Most students sit the test once, and need no further work.
-        touched = lookup_table(counts.where("count > 1"))
-        self.alerts.revise(
-            stored=self.alerts.read(years).join(touched, _STUDENT_YEAR, "semi"),
-            wanted=sharp_retests(self.sittings.read(years).join(touched, _STUDENT_YEAR, "semi")),
-        )
+        retested = lookup_table(sittings.groupBy(*_STUDENT_YEAR).count().where("count > 1"))
+        retests = materialize(sittings.join(retested, _STUDENT_YEAR, "semi"))
+        self.alerts.revise(self.alerts.matching(retests, _STUDENT_YEAR), sharp_retests(retests))
 
 
 def sharp_retests(sittings: DataFrame) -> DataFrame:
@@ -80,7 +83,9 @@ def stream_retest_alerts(
     """
     output_dir = output_folder(spark, output_dir)
     state = RetestAlerts(spark, output_dir)
-    scores = valid_scores(stream_table(spark, input_dir, "scores", files_per_batch))
+    inputs = Inputs(spark, input_dir)
+    scores = valid_scores(inputs.stream("scores", files_per_batch))
     sittings = scores.select(*state.sittings.schema.names)
-    run_batches(sittings, state.apply, f"{output_dir}/_streams/retest_alerts", poll_seconds)
+    checkpoint = f"{output_dir}/_streams/retest_alerts"
+    run_batches(sittings, inputs.checking(state.apply), checkpoint, poll_seconds)
     return state.alerts.read()

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.inputs import Inputs
 from headway.operators.rates import add_shift, sums
 from headway.operators.scores import on_scale
 from headway.sources.scratch import materialize, output_folder
-from headway.sources.tables import read_table, stream_table
 from headway.storage.keyed import KeyedTable
-from headway.storage.stored import StoredTable, partitions_in
+from headway.storage.partitions import month_of
+from headway.storage.stored import StoredTable
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
 
 WINDOW_DAYS = 7
@@ -19,7 +20,7 @@ _WINDOW = ("window_start", "district_id")
 _TOTALS = ("n_records", "n_scored", "score_total")
 _WINDOW_COLUMNS = """
     window_start DATE, district_id BIGINT, n_records BIGINT, n_scored BIGINT, mean_score DOUBLE,
-    score_total DECIMAL(38,2), start_year INT
+    score_total DECIMAL(38,2)
 """
 
 
@@ -28,10 +29,21 @@ class WindowCounts:
 
     def __init__(self, spark: SparkSession, output_dir: str, schools: DataFrame) -> None:
         self.counted = StoredTable(
-            spark, f"{output_dir}/counted_records", "record_id BIGINT, test_year INT", "test_year"
+            spark,
+            f"{output_dir}/counted_records",
+            "record_id BIGINT, test_date DATE",
+            "month",
+            partition_as=month_of("test_date"),
+            sort_by="record_id",
         )
         self.windows = KeyedTable(
-            spark, f"{output_dir}/testing_counts", _WINDOW_COLUMNS, _WINDOW, "start_year"
+            spark,
+            f"{output_dir}/testing_counts",
+            _WINDOW_COLUMNS,
+            _WINDOW,
+            "month",
+            partition_as=month_of("window_start"),
+            sort_by="window_start",
         )
         self._schools = schools
 
@@ -39,17 +51,12 @@ class WindowCounts:
         """Add the new records. Their ids are written last, so a repeated batch finds them new."""
         if self.counted.commit.mark == batch_id:
             return
-        years = partitions_in(batch, "test_year")
-        records = materialize(self.counted.lacking(batch, "record_id", years))
+        records = materialize(self.counted.lacking(batch, "record_id"))
         if self.windows.commit.mark != batch_id:
-            added = window_totals(records, self._schools)
-            stored = self.windows.matching(added, _WINDOW, years | {year - 1 for year in years})
-            totals = add_shift(stored, added, _WINDOW, _TOTALS).selectExpr(
-                "*",
-                "try_divide(double(score_total), n_scored) AS mean_score",
-                "year(window_start) AS start_year",
-            )
-            self.windows.merge(totals, mark=batch_id)
+            added = materialize(window_totals(records, self._schools))
+            totals = add_shift(self.windows.matching(added, _WINDOW), added, _WINDOW, _TOTALS)
+            mean_score = F.expr("try_divide(double(score_total), n_scored)")
+            self.windows.merge(totals.withColumn("mean_score", mean_score), mark=batch_id)
         self.counted.append(records, batch_id)
 
 
@@ -84,17 +91,18 @@ def stream_testing_counts(
     The windows are kept in ``testing_counts``. A record counts once, however late it comes.
     """
     output_dir = output_folder(spark, output_dir)
-    counts = WindowCounts(spark, output_dir, read_table(spark, input_dir, "schools"))
+    inputs = Inputs(spark, input_dir)
+    counts = WindowCounts(spark, output_dir, inputs.table("schools"))
     sittings = (
-        stream_table(spark, input_dir, "scores", files_per_batch)
+        inputs.stream("scores", files_per_batch)
         .where("tested_at IS NOT NULL")
         .selectExpr(
             "record_id",
             "school_id",
             "date(tested_at) AS test_date",
-            "year(tested_at) AS test_year",
             f"if({on_scale('score')}, score, NULL) AS score",
         )
     )
-    run_batches(sittings, counts.apply, f"{output_dir}/_streams/testing_counts", poll_seconds)
-    return counts.windows.read().drop("score_total", "start_year")
+    checkpoint = f"{output_dir}/_streams/testing_counts"
+    run_batches(sittings, inputs.checking(counts.apply), checkpoint, poll_seconds)
+    return counts.windows.read().drop("score_total")
