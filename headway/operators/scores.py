@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headway.operators.joins import lookup_table
 from headway.operators.ranking import first_row
 from headway.rules import MIN_SCORE, SCORE_LIMIT, START_STEP
 
@@ -21,6 +22,14 @@ def on_scale(column: str, limit: int = SCORE_LIMIT) -> str:
     return f"({column} >= {MIN_SCORE} AND {column} < {limit})"
 
 
+_FAULT = f"""CASE
+    WHEN NOT ({_HAS_KEYS}) THEN 'missing_key'
+    WHEN score IS NULL THEN 'missing_score'
+    WHEN NOT {on_scale("score")} THEN 'out_of_range'
+END"""
+_UNLISTED = "unknown_entity"
+
+
 def as_scores(
     rows: DataFrame, *, record: str, entity: str, time: str, period: str, score: str
 ) -> DataFrame:
@@ -39,16 +48,25 @@ def as_scores(
 
 def flag_exclusions(scores: DataFrame, students: DataFrame) -> DataFrame:
     """Keep every row and add ``exclusion``: the first reason why it may not count, or null."""
-    listed = students.selectExpr("student_id", "true AS listed")
-    return scores.join(listed, "student_id", "left").selectExpr(
-        *scores.columns,
-        f"""CASE
-            WHEN NOT ({_HAS_KEYS}) THEN 'missing_key'
-            WHEN score IS NULL THEN 'missing_score'
-            WHEN NOT {on_scale("score")} THEN 'out_of_range'
-            WHEN listed IS NULL THEN 'unknown_entity'
-        END AS exclusion""",
-    )
+    reason = f"coalesce({_FAULT}, if(listed, NULL, '{_UNLISTED}')) AS exclusion"
+    return _with_listed(scores, students).selectExpr(*scores.columns, reason)
+
+
+def excluded_scores(scores: DataFrame, students: DataFrame) -> DataFrame:
+    """Only the rows that ``flag_exclusions`` gives a reason, found without shuffling the others.
+
+    Most reasons are filters. For the last, only the distinct ids go to meet the register.
+    """
+    faulty = scores.withColumn("exclusion", F.expr(_FAULT)).where("exclusion IS NOT NULL")
+    valid = valid_scores(scores)
+    ids = _with_listed(valid.select("student_id").distinct(), students)
+    unlisted = lookup_table(ids.where("listed IS NULL").select("student_id"))
+    strangers = valid.join(unlisted, "student_id", "semi").withColumn("exclusion", F.lit(_UNLISTED))
+    return faulty.unionByName(strangers)
+
+
+def _with_listed(rows: DataFrame, students: DataFrame) -> DataFrame:
+    return rows.join(students.selectExpr("student_id", "true AS listed"), "student_id", "left")
 
 
 def valid_scores(scores: DataFrame, limit: int = SCORE_LIMIT) -> DataFrame:

@@ -10,7 +10,7 @@ from headway.operators.rates import SCHOOL_YEAR
 from headway.operators.suppression import mask_table
 from headway.rules import MIN_GROUP_SIZE
 from headway.sources.scratch import materialize, output_folder
-from headway.storage.results import store
+from headway.storage.releases import publish
 
 
 def complementary_masking(
@@ -22,8 +22,8 @@ def complementary_masking(
 ) -> DataFrame:
     """Mask small counts, and enough others that none follows from its row or column.
 
-    The returned rows are for the office and keep all counts. The stored ``public_counts`` have the
-    masked ones blank, and do not say which cells were masked for being small.
+    The returned rows are for the office and keep all counts. The released ``public_counts`` have
+    the masked ones blank, and do not say which cells were masked for being small.
     """
     inputs = Inputs(spark, input_dir)
     n_students = F.expr("count(*) AS n_students")
@@ -39,5 +39,5 @@ def complementary_masking(
         )
     )
     public = cells.withColumn("n_students", F.expr("if(masked, NULL, n_students)")).drop("is_small")
-    store(public, f"{output_folder(spark, output_dir)}/public_counts")
+    publish(public, f"{output_folder(spark, output_dir)}/public_counts")
     return cells

@@ -14,9 +14,10 @@ from headway.operators.rates import (
     roll_up,
     with_rate,
 )
-from headway.operators.scores import flag_exclusions
+from headway.operators.scores import excluded_scores
 from headway.rules import MIN_GROUP_SIZE
 from headway.sources.scratch import materialize, output_folder
+from headway.storage.releases import publish
 from headway.storage.results import store
 
 _SCOPES = {"region": "region_name", "district": "district_id", "school": "school_id"}
@@ -33,7 +34,7 @@ def progress_report(
 ) -> DataFrame:
     """Publish the rates by region, district, school and subgroup, masked and ranked.
 
-    The report is stored as ``report``, and the score rows that could not count as
+    The report is released as ``report``, and the score rows that could not count are stored as
     ``excluded_scores`` with their reason. Nothing is stored unless the counts agree with each
     other, and the previous report stays in force until the new one is complete.
     """
@@ -43,8 +44,8 @@ def progress_report(
     totals = materialize(roll_up(inputs.with_school(counts), _SCOPES, _SUBGROUPS))
     check_roll_up(totals)
 
-    flagged = flag_exclusions(inputs.table("scores"), inputs.table("students"))
-    store(flagged.where("exclusion IS NOT NULL"), f"{output_dir}/excluded_scores")
+    excluded = excluded_scores(inputs.table("scores"), inputs.table("students"))
+    store(excluded, f"{output_dir}/excluded_scores")
 
     report = rank_units(mask_small_groups(with_rate(totals), min_group_size))
-    return store(report, f"{output_dir}/report", "school_year", file_format)
+    return publish(report, f"{output_dir}/report", "school_year", file_format)

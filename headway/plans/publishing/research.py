@@ -9,7 +9,7 @@ from headway.inputs import Inputs
 from headway.operators.joins import join_groups, lookup_table
 from headway.rules import MIN_GROUP_SIZE
 from headway.sources.scratch import materialize, output_folder
-from headway.storage.results import store
+from headway.storage.releases import publish
 
 _TRAITS = ("grade", "region_name", "income_group", "disability")
 
@@ -26,7 +26,7 @@ def research_extract(
 
     The pseudonyms depend on ``secret`` or else on the environment variable
     HEADWAY_PSEUDONYM_SECRET. Without either, only a trial run with no output folder is allowed,
-    under a random secret that is lost when the process ends. It is stored as ``research_extract``.
+    under a random secret that is lost when the process ends. The release is ``research_extract``.
     """
     inputs = Inputs(spark, input_dir)
     if secret is None:
@@ -46,4 +46,4 @@ def research_extract(
     )
     # Left as it is, the order of the rows would give away student ids and blanked traits.
     shuffled = extract.repartition("pseudonym").sortWithinPartitions("school_year", "pseudonym")
-    return store(shuffled, f"{output_folder(spark, output_dir)}/research_extract", "school_year")
+    return publish(shuffled, f"{output_folder(spark, output_dir)}/research_extract", "school_year")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.inputs import Inputs
 from headway.sources.scratch import output_folder
-from headway.storage.results import store
+from headway.storage.releases import publish
 
 
 def export_student_rosters(
@@ -14,7 +14,7 @@ def export_student_rosters(
 ) -> DataFrame:
     """Export the tested students as CSV files, and return the rows as read back from them.
 
-    The files are stored as ``rosters``, one folder per year, and take the place of the last
+    The files are released as ``rosters``, one folder per year, and take the place of the last
     export. Names come back exactly as they are in the register.
     """
     inputs = Inputs(spark, input_dir)
@@ -29,4 +29,4 @@ def export_student_rosters(
         "given_name",
         "home_language",
     )
-    return store(rosters, f"{output_folder(spark, output_dir)}/rosters", "school_year", "csv")
+    return publish(rosters, f"{output_folder(spark, output_dir)}/rosters", "school_year", "csv")

@@ -8,6 +8,7 @@ from headway.errors import StorageError
 from headway.sources.files import Folder
 from headway.sources.schemas import as_ddl
 from headway.storage.keyed import KeyedTable
+from headway.storage.releases import read_release
 from headway.storage.stored import CommitLog, StoredTable
 
 
@@ -23,11 +24,13 @@ def store(
 def open_stored(spark: SparkSession, path: str) -> StoredTable:
     """Open a table with the columns and format that its last write recorded."""
     layout = CommitLog(Folder(spark, path)).latest().layout
-    if not layout:
+    if "columns" not in layout:
         raise StorageError(f"no table has been stored at {path}")
     return (KeyedTable if "key" in layout else StoredTable)(spark, path, **layout)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job has stored."""
+    """The current rows of any table that a job has stored or released."""
+    if "release" in CommitLog(Folder(spark, path)).latest().layout:
+        return read_release(spark, path)
     return open_stored(spark, path).read()
