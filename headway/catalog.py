@@ -1,6 +1,7 @@
 """Every job, by name."""
 
 from headway.plans.enrollment.exits import exit_candidates
+from headway.plans.enrollment.funding import apportion_support_funds
 from headway.plans.enrollment.long_term import long_term_learners
 from headway.plans.enrollment.participation import nonresponse_weights, participation_rates
 from headway.plans.enrollment.spells import enrollment_conflicts, enrollment_spells
@@ -20,6 +21,8 @@ from headway.plans.growth.typical_growth import approx_growth_quantiles, median_
 from headway.plans.growth.unusual_gains import unusual_school_gains
 from headway.plans.identity.duplicates import duplicate_student_candidates
 from headway.plans.identity.resolution import resolve_student_ids
+from headway.plans.identity.retention import purge_expired_records
+from headway.plans.models.forecast import forecast_tested_students
 from headway.plans.models.growth_quantiles import growth_quantile_model
 from headway.plans.models.missing_skills import impute_missing_skills
 from headway.plans.models.program_effects import program_effect_estimates
@@ -59,6 +62,7 @@ from headway.streaming.testing_counts import stream_testing_counts
 
 # The result of these is the rows they return. Some store a model or a summary on the way.
 ANALYSES = (
+    apportion_support_funds,
     approx_growth_quantiles,
     approx_students_tested,
     audit_sample,
@@ -68,6 +72,7 @@ ANALYSES = (
     enrollment_conflicts,
     enrollment_spells,
     exit_candidates,
+    forecast_tested_students,
     growth_percentiles,
     growth_quantile_model,
     impute_missing_skills,
@@ -91,6 +96,7 @@ ANALYSES = (
     progress_by_region,
     progress_by_subgroups,
     progress_by_successor_school,
+    purge_expired_records,
     rate_change_breakdown,
     reconcile_uploads,
     retest_impact,

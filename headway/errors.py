@@ -14,7 +14,7 @@ class OverlappingBandsError(InputError):
 
 
 class ReportCheckError(HeadwayError):
-    """The counts of a report contradict each other and must not be published."""
+    """A result contradicts itself or its input, and must not be published."""
 
 
 class StorageError(HeadwayError):
