@@ -9,30 +9,30 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
-from headway.catalog import ANALYSES, JOBS
+from headway.catalog import JOBS, TABLE_JOBS
 from headway.errors import HeadwayError
 from headway.session import build_session
 from headway.storage.results import store
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 1 if it refuses its input."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+    """Run one of ``jobs``. The exit code is 1 if it refuses its input."""
+    options = vars(build_parser(jobs).parse_args(argv))
     name, input_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("headway").setLevel(logging.INFO)
-    spark, job = build_session(), JOBS[name]
+    spark, job = build_session(), jobs[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     try:
         rows = job(spark, input_dir, **options)
         if output_dir is None:
             rows.show(truncate=40)
-        elif job in ANALYSES:
+        elif job not in TABLE_JOBS:
             store(rows, f"{output_dir}/{name}")
     except HeadwayError as error:
         print(f"{name}: {error}", file=sys.stderr)
@@ -40,12 +40,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="headway", description="Yearly progress reporting for a language test."
-    )
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="headway", description="Run one job on an input folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--input", required=True, help="the folder of the input tables")
