@@ -103,3 +103,20 @@ def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, as it is or with other values."""
     docs, items = (read_corpus(spark, input_dir, name) for name in ("documents", "benchmark"))
     return flag_contamination(docs, items)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        exact_copies,
+        quality_scores,
+        language_model_scores,
+        source_mix,
+        surrogate_texts,
+        near_copies,
+        repeated_passages,
+        chat_transcripts,
+        benchmark_leaks,
+    )
+}

@@ -7,8 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from headway.cli import main
 from headway.llm.html_extraction import extract_text, main_text, smooth, threshold
-from headway.llm.jobs import page_texts
+from headway.llm.jobs import JOBS
+from headway.storage.results import read_stored
 from tests.compare import assert_same_rows
 from tests.llm.documents import documents, prose, sample_rows
 
@@ -78,7 +80,7 @@ def test_odd_rows(spark):
     assert documents(spark, []).select(main_text("text")).collect() == []
 
 
-def test_the_sample_pages(spark, sample_dir):
+def test_the_sample_pages_from_the_command_line(spark, sample_dir, output_dir):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         blocks = (html.unescape(re.sub("<.*?>", "", part)).split() for part in inner.split("<p>"))
@@ -86,4 +88,5 @@ def test_the_sample_pages(spark, sample_dir):
 
     pages = sample_rows(sample_dir, "pages", "page_id", "url", "html")
     expected = [(key, url, article(page), len(article(page))) for key, url, page in pages]
-    assert_same_rows(page_texts(spark, sample_dir), expected)
+    assert main(["page_texts", "--input", sample_dir, "--output", output_dir], JOBS) == 0
+    assert_same_rows(read_stored(spark, f"{output_dir}/page_texts"), expected)
