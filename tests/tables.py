@@ -45,14 +45,17 @@ def write_input(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
-    """Let one more file of a table arrive."""
+def add_file(
+    folder: Path | str, name: str, rows: Iterable[dict], without: Iterable[str] = ()
+) -> None:
+    """Let one more file of a table arrive, ``without`` some of its columns."""
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     path = table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet"
     # Spark passes over names that begin with an underscore, so it never sees half a file.
     unfinished = path.with_name(f"_{path.name}")
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])), unfinished)
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
+    pq.write_table(table.drop_columns(list(without)), unfinished)
     unfinished.rename(path)
 
 

@@ -1,14 +1,12 @@
 """What holds for all jobs: they agree with their SQL and cope with empty or faulty input."""
 
-from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from headway.catalog import JOBS
 from headway.errors import OverlappingBandsError
 from headway.sql import jobs_with_sql
 from tests.compare import assert_matches_sql
+from tests.parallel import for_selected_jobs
 from tests.tables import band, write_input
 
 JOBS_THAT_USE_BANDS = """
@@ -21,16 +19,6 @@ JOBS_THAT_USE_BANDS = """
 """.split()
 
 
-def for_selected_jobs(request: pytest.FixtureRequest, run: Callable) -> dict[str, Future]:
-    """Call ``run`` with each job name that a selected test will look up in this fixture.
-
-    On small tables one job leaves most cores idle, so several run at a time.
-    """
-    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in {t.callspec.params["name"] for t in tests}}
-
-
 @pytest.fixture(scope="module")
 def comparisons(request, spark, input_dir):
     def compare(name):

@@ -6,13 +6,15 @@ from decimal import Decimal
 import pytest
 
 from headway.operators.uploads import parse_upload_lines
-from headway.plans.feeds.corrections import CorrectedScores
+from headway.plans.feeds.corrections import CorrectedScores, merge_score_corrections
 from headway.plans.feeds.programs import ProgramHistory
 from headway.plans.feeds.restatement import SchoolRates, restate_progress_rates
 from headway.plans.feeds.uploads import LoadedUploads, load_score_uploads
 from headway.plans.scores.progress_table import progress_table, student_progress
 from headway.sources.small import small_table
 from headway.sources.tables import read_table
+from headway.storage import keyed
+from headway.storage.partitions import IDS_PER_RANGE
 from headway.storage.results import read_stored
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.stops import stopped_at_commit
@@ -175,10 +177,45 @@ def test_the_progress_table_rebuilds_only_what_has_changed(spark, tmp_path, outp
     assert table.folders([2019, 2022]) == unaffected
 
     add_file(folder, "students", listed(2))
-    rows = student_progress(spark, folder, output_dir, rebuild_years=[2019])
-    assert_matches_sql(rows, "student_progress", folder)
+    assert_matches_sql(student_progress(spark, folder, output_dir), "student_progress", folder)
     assert table.folders([2022]) == unaffected[1:]
 
+    # One student leaves the register, and the last year leaves the scores.
+    fewer = [*scores, score(1, 2, 2019, 50), score(3000, 1, 2020, 0)]
+    folder = write_input(tmp_path / "fewer", scores=fewer, students=listed(1))
+    assert_matches_sql(student_progress(spark, folder, output_dir), "student_progress", folder)
+    assert table.folders([2022, 2023]) == unaffected[1:]
+
+    before = table.folders()
+    student_progress(spark, folder, output_dir, rebuild_years=[2021])
+    assert set(table.folders()) - set(before) == set(table.folders([2021]))
+
     add_file(folder, "bands", [band(6, 500, 600, 0)])
     student_progress(spark, folder, output_dir)
     assert table.folders([2022]) != unaffected[1:]
+
+
+def test_an_idle_merge_reads_no_scores_and_stores_nothing(spark, tmp_path, output_dir, monkeypatch):
+    folder = write_input(tmp_path, scores=[score(1, 1, 2020, 1)])
+    merge_score_corrections(spark, folder, output_dir)
+    before = CorrectedScores(spark, output_dir).records.commit
+
+    monkeypatch.setattr(CorrectedScores, "add_scores", lambda *_: pytest.fail("scores were read"))
+    assert merge_score_corrections(spark, folder, output_dir).count() == 1
+    assert CorrectedScores(spark, output_dir).records.commit == before
+
+
+def test_small_merges_fold_only_their_own_range_of_ids(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+    folder = write_input(tmp_path, scores=[score(n * IDS_PER_RANGE, 1, 2020, 1) for n in range(3)])
+    merge_score_corrections(spark, folder, output_dir)
+    records = CorrectedScores(spark, output_dir).records
+    untouched = records.folders([1, 2])
+
+    for number in (1, 2):
+        add_file(folder, "score_corrections", [upsert(number, score(0, 1, 2020, number))])
+    merged = merge_score_corrections(spark, folder, output_dir, files_per_batch=1)
+
+    assert_matches_sql(merged, "merge_score_corrections", folder)
+    assert len(records.folders([0])) == 1
+    assert records.folders([1, 2]) == untouched and len(untouched) == 2

@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from headway.plans.models.growth_quantiles import growth_quantile_model
+from headway.plans.models.forecast import forecast_tested_students
+from headway.plans.models.growth_quantiles import growth_quantile_model, learn_quartiles
 from headway.plans.models.missing_skills import impute_missing_skills
 from headway.plans.models.program_effects import program_effect_estimates
 from headway.plans.models.risk import missed_target_risk
@@ -26,6 +27,11 @@ def skills(*values):
     return dict(zip(SKILLS, values, strict=True))
 
 
+def placement(student, program):
+    dates = {"effective_date": date(2024, 9, 1), "recorded_at": datetime(2024, 9, 1)}
+    return {"change_id": student, "student_id": student, "program_name": program, **dates}
+
+
 @pytest.fixture(scope="module")
 def other_2026_dir(awkward, tmp_path_factory):
     """The awkward tables with other values for the valid scores from 2026 on."""
@@ -140,6 +146,47 @@ def test_growth_quartiles_ignore_the_predicted_year(spark, awkward_dir, other_20
     assert all(one[key] == other[key] and np.isfinite(one[key]).all() for key in shared)
 
 
+def test_growth_quartiles_move_smoothly_with_the_number_of_pairs(spark):
+    def upper_quartile(n_wide):
+        """Pairs that start from 0 grow by 20 either way, and a thousand others not at all."""
+        pairs = spark.range(1000 + n_wide).selectExpr(
+            "if(id < 1000, 100, 0) AS prior_score",
+            "if(id < 1000, 0, 40 * (id % 2) - 20) AS growth",
+            "1 AS grade",
+        )
+        return learn_quartiles(pairs).where("start = 0").first().q75
+
+    quartiles = [upper_quartile(n) for n in (100, 198, 200)]
+    assert quartiles == pytest.approx([10, 20 * 198 / 298, 20 * 200 / 300])
+
+
+def test_forecasts_beat_last_years_counts(spark, sample_dir, output_dir):
+    rows = forecast_tested_students(spark, sample_dir, output_dir).toPandas()
+    backtest = rows[rows.school_year == 2026]
+    counted = """
+        SELECT district_id, grade, count(*) FROM yearly JOIN schools USING (school_id)
+        WHERE school_year = 2025 AND district_id IS NOT NULL AND grade BETWEEN 0 AND 12
+        GROUP BY ALL"""
+    before = backtest[backtest.n_before > 0][["district_id", "grade", "n_before"]]
+    error = (backtest.forecast - backtest.n_actual).abs().sum()
+
+    assert_same_rows(before.itertuples(index=False), sql_rows(sample_dir, counted))
+    assert error <= 0.75 * (backtest.n_before - backtest.n_actual).abs().sum()
+    totals = rows.groupby("school_year").forecast.sum().tolist()
+    assert totals == pytest.approx([backtest.n_actual.sum()] * 2, rel=0.15)
+    stored = read_stored(spark, f"{output_dir}/forecast_backtest").first()
+    assert stored.absolute_error == pytest.approx(error)
+
+
+def test_the_backtest_ignores_the_year_it_predicts(spark, awkward, awkward_dir, tmp_path):
+    earlier = [row for row in awkward["scores"] if (row["school_year"] or 0) < 2026]
+    one, other = (
+        forecast_tested_students(spark, folder).where("school_year = 2026").drop("n_actual")
+        for folder in (awkward_dir, write_input(tmp_path, **awkward | {"scores": earlier}))
+    )
+    assert_same_rows(one, other, tolerance=0)
+
+
 def test_models_with_nothing_to_learn_from(spark, tmp_path):
     scores = [score(1, 1, 2025, 100), score(2, 1, 2026, 120)]
     folder = write_input(tmp_path, scores=scores, students=listed(1))
@@ -197,6 +244,7 @@ def test_skill_profiles_are_a_settled_clustering(spark, input_dir, output_dir):
         read_stored(spark, f"{output_dir}/skill_profiles"),
         [(n, (rows.profile == n).sum(), *means[n - 1]) for n in (1, 2, 3, 4)],
     )
+    assert read_stored(spark, f"{output_dir}/profiles_convergence").first().converged
 
 
 def test_skill_profiles_explain_most_of_the_spread(spark, sample_dir, output_dir):
@@ -232,15 +280,7 @@ def test_program_effects_see_through_selective_placement(spark, tmp_path):
         growth = round(110 - prior / 4 + 5 * placed + random.gauss(0, 5))
         scores.append(score(2 * student, student, 2024, prior))
         scores.append(score(2 * student + 1, student, 2025, prior + growth))
-        changes.append(
-            {
-                "change_id": student,
-                "student_id": student,
-                "effective_date": date(2024, 9, 1),
-                "program_name": "newcomer" if placed else "pull_out",
-                "recorded_at": datetime(2024, 9, 1),
-            }
-        )
+        changes.append(placement(student, "newcomer" if placed else "pull_out"))
     students = listed(*range(4000))
     folder = write_input(tmp_path, scores=scores, students=students, program_changes=changes)
 
@@ -266,3 +306,15 @@ def test_program_effects_cover_every_named_program(spark, input_dir):
     totals = [(row.program_name, row.n_pairs, row.mean_growth) for row in effects]
     assert_same_rows(totals, sql_rows(input_dir, expected))
     assert all(row.effect_low < row.effect < row.effect_high for row in effects)
+
+
+def test_thousands_of_small_programs_are_all_compared(spark, tmp_path):
+    random, ids = Random(0), range(2 * 2001)
+    scores = [score(2 * n + y, n, 2024 + y, random.randrange(500)) for n in ids for y in (0, 1)]
+    changes = [placement(student, f"program {student // 2}") for student in ids]
+    folder = write_input(tmp_path, scores=scores, students=listed(*ids), program_changes=changes)
+
+    effects = program_effect_estimates(spark, folder).collect()
+
+    assert len(effects) == 2001
+    assert all(row.n_compared == 2 and row.effect_low < row.effect_high for row in effects)

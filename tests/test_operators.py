@@ -16,7 +16,7 @@ from headway.operators.chains import chain_ends
 from headway.operators.components import connected_components
 from headway.operators.joins import find_hot_keys, salted_join
 from headway.operators.neighbours import nearest_neighbours
-from headway.operators.sequences import with_previous
+from headway.operators.sequences import with_previous, with_running_total
 from headway.operators.spellings import near_spellings
 from headway.session import spark_settings
 from headway.sources.small import small_table
@@ -196,3 +196,10 @@ def test_a_hot_key_is_found_and_joined_whole(spark):
     totals = ("count(*)", "sum(id)")
     salted = salted_join(many, few, "key", [7], "id")
     assert_same_rows(salted.selectExpr(*totals), many.join(few, "key").selectExpr(*totals))
+
+
+def test_running_totals_carry_on_from_range_to_range(spark):
+    rows = spark.range(500).selectExpr("nullif(id DIV 300, 0) AS team", "id")
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = with_running_total(rows, ["team"], ["id"], "id", "total")
+    assert_same_rows(totals, rows.selectExpr("*", "sum(id) OVER (PARTITION BY team ORDER BY id)"))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame
 from headway.catalog import JOBS
 from headway.inputs import Inputs
 from headway.operators import effects, joins
+from headway.operators.components import connected_components
+from headway.operators.scores import excluded_scores
+from headway.plans.identity import resolution
 from headway.session import spark_settings
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.settings import NO_BROADCASTS
@@ -47,6 +51,12 @@ def test_only_the_needed_rows_and_columns_are_read(spark, awkward_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(o_orderdate,1999", plan)
 
 
+def test_the_quarantine_shuffles_only_student_ids(spark, awkward_dir, plan_of):
+    inputs = Inputs(spark, awkward_dir)
+    plan = plan_of(excluded_scores(inputs.table("scores"), inputs.table("students")))
+    assert "remark" in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -92,3 +102,10 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, plan_of, monk
     small, large = (rows.join(joins.lookup_table(spark.range(n)), "id") for n in (10, 11))
     assert "Broadcast" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
+
+
+@pytest.mark.parametrize("name", ["resolve_student_ids", "progress_by_person"])
+def test_several_rounds_of_contraction_give_the_same_persons(spark, awkward_dir, monkeypatch, name):
+    in_rounds = partial(connected_components, links_per_task=30)
+    monkeypatch.setattr(resolution, "connected_components", in_rounds)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)

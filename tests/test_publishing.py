@@ -8,9 +8,8 @@ from random import Random
 
 import pytest
 
-from headway.errors import ReportCheckError
-from headway.functions.pseudonyms import pseudonym
-from headway.functions.pseudonyms import SECRET_VARIABLE
+from headway.errors import InputError, ReportCheckError
+from headway.functions.pseudonyms import SECRET_VARIABLE, pseudonym
 from headway.operators.rates import check_roll_up
 from headway.operators.suppression import mask_table
 from headway.plans.publishing.count_tables import complementary_masking
@@ -19,6 +18,7 @@ from headway.plans.publishing.research import research_extract
 from headway.plans.publishing.rosters import export_student_rosters
 from headway.sources.small import small_table
 from headway.sql import job_sql
+from headway.storage.releases import release_folder
 from headway.storage.results import read_stored
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.stops import stopped_at_commit
@@ -63,7 +63,7 @@ def test_report_as_csv_with_its_quarantine(spark, awkward_dir, output_dir):
 
 def test_a_stopped_report_leaves_the_last_one_in_force(spark, tmp_path, output_dir):
     def totals():
-        report = read_stored(spark, f"{output_dir}/report")
+        report = spark.read.parquet(release_folder(spark, f"{output_dir}/report"))
         return report.where("scope = 'all' AND subgroup = 'all'").select("school_year", "rate_bp")
 
     scores = [score(1, 1, 2020, 100), score(2, 1, 2021, 175)]
@@ -139,8 +139,9 @@ def test_rosters_replace_the_last_and_read_back_exactly(spark, tmp_path, awkward
 
     assert_matches_sql(rosters, "export_student_rosters", folder)
     read_by_python = {}
-    for uri in rosters.inputFiles():
-        with Path(uri.removeprefix("file://")).open(encoding="utf-8", newline="") as file:
+    for path in Path(release_folder(spark, f"{output_dir}/rosters")).rglob("*.csv"):
+        assert path.parent.name == "school_year=2020"
+        with path.open(encoding="utf-8", newline="") as file:
             for row in csv.DictReader(file):
                 read_by_python[int(row["student_id"])] = row["family_name"]
     assert read_by_python == {n: name or "" for n, name in enumerate(names)}
@@ -166,6 +167,21 @@ def test_research_extract_takes_its_secret_from_the_environment(spark, tmp_path,
     assert research_extract(spark, folder).first().pseudonym == keyed_hash(SECRET * 10, 7)
 
 
+def test_a_release_holds_nothing_of_an_earlier_one(spark, tmp_path, output_dir):
+    folder = write_input(tmp_path, scores=[score(1, 7, 2020, 1, grade=3)], students=listed(7))
+    for min_group_size in (1, 10):
+        research_extract(spark, folder, output_dir, SECRET, min_group_size=min_group_size)
+    handed_over = release_folder(spark, f"{output_dir}/research_extract")
+    everything = spark.read.option("recursiveFileLookup", True).parquet(handed_over)
+    assert_same_rows(everything.select("grade", "blanked"), [(None, True)])
+
+
+def test_an_extract_is_not_kept_under_a_random_secret(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with pytest.raises(InputError, match=SECRET_VARIABLE):
+        research_extract(spark, write_input(tmp_path), output_dir)
+
+
 def test_the_key_of_a_pseudonym_is_not_printed_in_the_plan(spark, capsys):
     rows = spark.range(1).select(pseudonym(spark, "id", SECRET).alias("pseudonym"))
     rows.collect()

@@ -10,6 +10,7 @@ import pytest
 
 from headway.catalog import JOBS
 from headway.errors import InputError, StorageError
+from headway.sources import columns
 from headway.sources.files import Folder
 from headway.sources.scratch import output_folder, shared_folder
 from headway.sources.small import collect_small, small_table
@@ -21,6 +22,7 @@ from headway.storage.stored import StoredTable
 from headway.streaming.retest_alerts import stream_retest_alerts
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stopped_at_commit
+from tests.tables import add_file, score
 
 COLUMNS = "year INT, name STRING, n INT"
 
@@ -36,6 +38,19 @@ def test_missing_columns_are_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "scores")
 
 
+@pytest.mark.parametrize("files_per_task", [1, 100])
+@pytest.mark.parametrize("faulty", [0, 2])
+def test_a_column_missing_in_any_file_is_refused(
+    spark, tmp_path, monkeypatch, faulty, files_per_task
+):
+    monkeypatch.setattr(columns, "FILES_PER_TASK", files_per_task)
+    for number in range(3):
+        without = ["school_id"] * (number == faulty)
+        add_file(tmp_path, "scores", [score(number, 1, 2020, 1)], without)
+    with pytest.raises(InputError, match=f"part-00{faulty}.parquet lacks the columns: school_id$"):
+        read_table(spark, str(tmp_path), "scores")
+
+
 def test_an_input_table_may_have_one_folder_per_year(spark, awkward_dir, tmp_path):
     scores = read_table(spark, awkward_dir, "scores")
     scores.write.partitionBy("school_year").parquet(str(tmp_path / "scores.parquet"))
@@ -112,7 +127,7 @@ def test_a_stopped_write_is_invisible_and_nothing_is_removed(spark, output_dir):
     table.replace(rows(spark))
     assert read_stored(spark, output_dir).isEmpty()
     assert_same_rows(earlier, [(1, "a", 1)])
-    assert unrelated.exists() and len(table.superseded()) == 2
+    assert unrelated.exists() and not table.folders() and len(table.superseded()) == 3
 
 
 def test_a_commit_file_is_never_overwritten(spark, output_dir):
@@ -136,3 +151,24 @@ def test_keyed_rows_survive_layering_and_folding(spark, output_dir, monkeypatch)
     table.revise(table.read([1, 2]), rows(spark, (1, "a", 3), (1, None, 2)))
     assert_same_rows(read_stored(spark, output_dir), [(1, "a", 3), (1, None, 2), (3, "c", 2)])
     assert len(table.folders([1])) == 1 and table.commit.mark == "7"
+
+
+def test_an_empty_change_adds_no_layer(spark, output_dir):
+    table = KeyedTable(spark, output_dir, COLUMNS, ["name"])
+    table.merge(rows(spark, (1, "a", 1)))
+    table.merge(rows(spark), mark="idle")
+    assert len(table.folders()) == 1 and table.commit.mark == "idle"
+
+
+def test_a_lookup_reads_its_own_partitions_and_range_of_keys(spark, output_dir, capsys):
+    table = StoredTable(spark, output_dir, COLUMNS, "tens", partition_as="n DIV 10", sort_by="n")
+    table.append(rows(spark, *((1, "a", n) for n in (*range(30), None))))
+
+    found = table.matching(rows(spark, (0, "b", 12)), ["n"])
+    found.explain("formatted")
+
+    assert_same_rows(found, [(1, "a", 12)])
+    assert len(found.inputFiles()) == 1 and "LessThanOrEqual(n,12)" in capsys.readouterr().out
+    assert_same_rows(table.matching(rows(spark, (0, "b", None)), ["n"]), [(1, "a", None)])
+    with pytest.raises(StorageError, match="partitioned in another way"):
+        StoredTable(spark, output_dir, COLUMNS, "tens", partition_as="n DIV 100")

@@ -10,6 +10,9 @@ import pytest
 
 from headway.catalog import JOBS
 from headway.errors import InputError
+from headway.storage.partitions import IDS_PER_RANGE
+from headway.storage.results import read_stored
+from headway.storage.stored import StoredTable
 from headway.streaming.correction_matches import stream_correction_matches
 from headway.streaming.intake import stream_score_intake
 from headway.streaming.progress_rates import stream_progress_rates
@@ -26,7 +29,7 @@ STREAMS = {
     "stream_testing_counts": (["scores"], 4),
     "stream_retest_alerts": (["scores"], 4),
     "stream_correction_matches": (["scores", "score_corrections"], 4),
-    "merge_score_corrections": (["scores", "score_corrections"], 7),
+    "merge_score_corrections": (["scores", "score_corrections"], 9),
     "program_history": (["program_changes"], 6),
 }
 
@@ -46,6 +49,31 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, awkward, tmp_path,
     assert_matches_sql(JOBS[name](spark, folder, output_dir, files_per_batch=1), name, folder)
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMS if name.startswith("stream_")])
+def test_a_small_batch_reads_little_of_the_years_state(
+    spark, tmp_path, output_dir, monkeypatch, name
+):
+    def sitting(record_id, month):
+        times = dict.fromkeys(["tested_at", "received_at"], datetime(2021, month, 15))
+        return score(record_id, month * IDS_PER_RANGE, 2021, 100, **times)
+
+    scores = [sitting(month, month) for month in range(1, 13)]
+    students = listed(*(row["student_id"] for row in scores))
+    folder = write_input(tmp_path, scores=scores, students=students)
+    JOBS[name](spark, folder, output_dir)
+    add_file(folder, "scores", [sitting(13, 6)])
+    n_folders, scan = [], StoredTable._scan
+
+    def counted(table, folders):
+        if spark.streams.active:
+            n_folders.append(len(folders))
+        return scan(table, folders)
+
+    monkeypatch.setattr(StoredTable, "_scan", counted)
+    assert_matches_sql(JOBS[name](spark, folder, output_dir), name, folder)
+    assert max(n_folders) == 1
+
+
 def test_a_retest_empties_a_school_and_a_late_prior_revises_a_rate(spark, tmp_path, output_dir):
     folder = write_input(tmp_path, students=listed(1), scores=[score(1, 1, 2021, 100)])
     assert_same_rows(stream_progress_rates(spark, folder, output_dir), [(2021, 1, 1, 0, 0, None)])
@@ -116,3 +144,19 @@ def test_a_polling_stream_takes_files_until_it_is_stopped(spark, tmp_path, outpu
             query.stop()
     outcomes = run.result().select("record_id", "outcome")
     assert_same_rows(outcomes, [(1, "accepted"), (2, "unknown_entity")])
+
+
+def test_a_running_stream_refuses_a_later_file_that_lacks_a_column(spark, tmp_path, output_dir):
+    folder = write_input(tmp_path, students=listed(1), scores=[score(1, 1, 2021, 100)])
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(stream_score_intake, spark, folder, output_dir, poll_seconds=1)
+        while not (spark.streams.active or run.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "scores", [score(2, 1, 2021, 100)], without=["school_id"])
+            assert "lacks the columns: school_id" in str(run.exception(timeout=120))
+        finally:
+            query.stop()
+    assert read_stored(spark, f"{output_dir}/accepted_scores").count() == 1
