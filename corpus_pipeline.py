@@ -1,7 +1,7 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
-Every stage but the last returns some of the rows it was given, unchanged. What each does with
-nulls, empty texts and repeated rows is stated with the operator that it calls.
+Every stage but the last returns some of the rows it was given, unchanged, with any extra columns.
+All stages read texts of any length whole, and give no rows for no rows.
 """
 
 from __future__ import annotations
@@ -18,27 +18,42 @@ from headway.sources.scratch import stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the labelled ones, rejects."""
+    """Drop the documents that a classifier, learned from the labelled ones, rejects.
+
+    Each row is judged by its text alone, a null as an empty text. Without labels, all rows stay.
+    """
     return quality_model(spark, docs, sf_dir).keep_good(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text: the one with the smallest id, and a null id last.
+
+    Null and empty texts are equal, and of repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80% of their five-word shingles."""
+    """Keep one document of each group linked by 80% of their five-word shingles.
+
+    The smallest id stays, as do rows with no id or no words. Rows that share an id go together.
+    """
     return drop_near_copies(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give one row for each time a document is taken. ``mix_offset`` is the training order."""
+    """Give one row for each time a document is taken. ``mix_offset`` is the training order.
+
+    Null is a source, repeated rows are separate documents, and texts without words are not taken.
+    """
     return Mix(docs, SOURCE_WEIGHTS).documents()
 
 
