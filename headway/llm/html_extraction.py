@@ -6,12 +6,13 @@ the page with a Gaussian, and two-means clustering sets the threshold between co
 
 The lines above the threshold select the region of the page that holds most of their text. It is
 kept whole, so that an article does not lose its headings and short paragraphs. Adverts and reader
-comments can be as dense as an article, so what the page itself marks as such has a ratio of zero.
+comments can be as dense as an article, so what the page marks or lays out as such has a ratio of 0.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from headway.llm.html_lines import CONTAINERS, HEADINGS, PROSE, Element, Line, L
 _FEED_CHARS = 1 << 16
 # Text counts this many times where the page says that its article is.
 _ARTICLE_WEIGHT = 10
+# The line that names the author of a comment is no longer than this.
+_BYLINE_CHARS = 60
 
 
 def main_text(html: str = "html", sigma: float = 1.0) -> Column:
@@ -39,7 +42,7 @@ def main_text(html: str = "html", sigma: float = 1.0) -> Column:
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array((extract_text(page.as_py(), sigma) for page in pages), pa.string())
 
-    return extract(whole_text(html))
+    return extract(F.make_valid_utf8(whole_text(html)))
 
 
 def extract_text(html: str, sigma: float = 1.0) -> str:
@@ -48,7 +51,7 @@ def extract_text(html: str, sigma: float = 1.0) -> str:
     for start in range(0, len(html), _FEED_CHARS):
         parser.feed(html[start : start + _FEED_CHARS])
     parser.close()
-    furniture = _furniture(parser.elements)
+    furniture = _furniture(parser.lines, parser.elements)
     ratios = [0 if line.block in furniture else _tag_ratio(line) for line in parser.lines]
     if not any(ratios):
         return ""
@@ -81,31 +84,60 @@ def _tag_ratio(line: Line) -> float:
     return max(len(line.text) - line.n_link_chars, 0) / max(line.n_tags, 1)
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The marked elements and all inside them, but for those that frame the article itself."""
-    marked, in_article = set(), set()
+def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
+    """Marked elements, comments and all inside them, but for those that frame the article."""
+    chars_before = [0, *accumulate(len(line.text) for line in lines)]
+
+    def frames_article(element: Element) -> bool:
+        n_chars = chars_before[element.lines.stop] - chars_before[element.lines.start]
+        is_most_of_page = element.tag in CONTAINERS and 2 * n_chars > chars_before[-1]
+        has_title = "h1" in element.holds and (element in in_article or is_most_of_page)
+        return has_title or "main" in element.holds or element.tag in HEADINGS
+
+    marked, in_article = _comments(lines, elements), set()
     for element in elements:
+        # In HTML, an article inside another is a comment on it.
+        is_reply = element.tag == "article" and element.parent in in_article
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
-        wraps_page = "main" in element.holds or (
-            element.tag in ("form", "article") and {"h1", "p"} <= element.holds
-        )
-        is_title = element.tag in HEADINGS or element in in_article and "h1" in element.holds
-        if element.parent in marked or element.is_furniture and not (wraps_page or is_title):
+        if element.parent in marked or (
+            (element.is_furniture or is_reply) and not frames_article(element)
+        ):
             marked.add(element)
     return marked
 
 
-def _regions(lines: list[Line], elements: list[Element]) -> dict[Element, Element]:
+def _comments(lines: list[Line], elements: list[Element]) -> set[Element]:
+    """Like siblings, after some prose, that each open with a short line of links or markup."""
+    is_prose = (line.block.tag == "p" and len(line.text) > _BYLINE_CHARS for line in lines)
+    prose_before = [False, *accumulate(is_prose, max)]
+
+    def could_be_comment(element: Element) -> bool:
+        first = lines[element.lines.start]
+        if element.holds or first.block.tag in HEADINGS or len(first.text) > _BYLINE_CHARS:
+            return False
+        is_byline = first.n_link_chars > 0 or first.block.tag not in PROSE
+        return is_byline and prose_before[element.lines.start]
+
+    siblings = defaultdict(list)
+    for element in elements:
+        if element.tag in ("div", "li", "article") and len(element.lines) > 1:
+            siblings[element.parent, element.tag, element.classes].append(element)
+    return {
+        element
+        for alike in siblings.values()
+        if len(alike) > 1 and all(map(could_be_comment, alike))
+        for element in alike
+    }
+
+
+def _regions(elements: list[Element]) -> dict[Element, Element]:
     """Each element's region: its outermost article, or else its nearest container of some lines."""
-    n_lines = Counter(line.block for line in lines)
-    for element in reversed(elements):
-        n_lines[element.parent] += n_lines[element]
     regions = {elements[0]: elements[0]}
     for element in elements[1:]:
         outer = regions[element.parent]
         opens = element.tag in ("article", "main") or (
-            element.tag in CONTAINERS and n_lines[element] > 1
+            element.tag in CONTAINERS and len(element.lines) > 1
         )
         regions[element] = element if opens and outer.tag != "article" else outer
     return regions
@@ -113,7 +145,7 @@ def _regions(lines: list[Line], elements: list[Element]) -> dict[Element, Elemen
 
 def _content(lines: list[Line], dense: list[bool], elements: list[Element]) -> list[Line]:
     """The lines of the region that the dense ones select, and of the sections that continue it."""
-    regions, votes = _regions(lines, elements), Counter()
+    regions, votes = _regions(elements), Counter()
     for line, is_dense in zip(lines, dense, strict=True):
         region = regions[line.block]
         if _is_announced(region):
@@ -148,4 +180,5 @@ def _is_announced(region: Element) -> bool:
 def _continues(region: Element, best: Element) -> bool:
     """Whether a region is a like-named sibling, as when adverts split an article into parts."""
     alike = (region.parent, region.tag, region.classes) == (best.parent, best.tag, best.classes)
-    return alike and best.tag == "div" and bool(best.classes)
+    under_title = "h1" not in best.holds and best.outer is not None and _is_announced(best.outer)
+    return alike and best.tag == "div" and (bool(best.classes) or under_title)

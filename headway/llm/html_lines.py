@@ -57,8 +57,10 @@ class Element:
     is_furniture: bool = False
     unread: bool = False
     in_link: bool = False
-    # Which of h1, p and main it holds at any depth.
+    # Which of h1 and main it holds at any depth.
     holds: frozenset[str] = frozenset()
+    # The numbers of the lines inside it.
+    lines: range = range(0)
 
     @property
     def block(self) -> Element:
@@ -124,7 +126,7 @@ class LineParser(HTMLParser):
         if _OPENS_MARKUP.match(self.rawdata):
             self.rawdata = ""
         super().close()
-        self._end_line()
+        self._close("body")
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._current
@@ -132,11 +134,12 @@ class LineParser(HTMLParser):
         element.is_furniture = tag in _FURNITURE or tag == "form" or _is_labelled(attributes)
         element.unread = parent.unread or tag in _UNREAD or _is_hidden(attributes)
         element.in_link = parent.in_link and tag != "p" or tag == "a" and "href" in attributes
-        if tag in ("h1", "p", "main"):
+        if tag in ("h1", "main"):
             holder = element
             while holder and tag not in holder.holds:
                 holder.holds |= {tag}
                 holder = holder.parent
+        element.lines = range(len(self.lines), len(self.lines))
         self.elements.append(element)
         self._open_tags[tag] += 1
         self._current = element
@@ -147,6 +150,7 @@ class LineParser(HTMLParser):
             closed = self._current
             if closed.tag in _BLOCKS:
                 self._end_line()
+            closed.lines = range(closed.lines.start, len(self.lines))
             self._open_tags[closed.tag] -= 1
             self._current = closed.parent
             if closed.tag == tag:

@@ -19,6 +19,7 @@ ARTICLE = f"<h1>Title</h1><p>{A}</p><p>Short.</p><h2>Part</h2><p>{B}</p>"
 ARTICLE_TEXT = f"Title\n\n{A}\n\nShort.\n\nPart\n\n{B}"
 LINKS = "<ul>" + '<li><a href="/">Some page</a></li>' * 6 + "</ul>"
 TEASERS = "<div><b>New</b> <i>offer</i> <span>today</span></div>" * 4
+COMMENT = f"<div><div><b>Reader</b> wrote:</div><p>{OTHER}</p></div>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><p>Motto</p></header><nav>{LINKS}</nav>
@@ -30,6 +31,11 @@ LAYOUTS = {
         <div role="complementary">{OTHER}</div></div><div hidden>{OTHER}</div>""",
     "unlabelled": f"""<div>{LINKS}</div><div>{TEASERS}</div><div>{ARTICLE}{LINKS}</div>
         <div><div><a href="/u">Reader</a><p>{OTHER}</p></div></div><div>{TEASERS}</div>""",
+    "comments inside": f"<main>{ARTICLE}<div>{COMMENT * 3}</div></main>",
+    "reply inside": f"<article>{ARTICLE}<article><p>{OTHER}</p></article></article>",
+    "mislabelled frame": f'<div class="sidebar-left"><div>{ARTICLE}</div></div>{TEASERS}',
+    "plain parts": f"""{LINKS}<div><h1>Title</h1><div><p>{A}</p><p>Short.</p></div>
+        <div><h2>Part</h2><p>{B}</p></div></div>""",
     "flat": f"{LINKS}{TEASERS}{LINKS}{ARTICLE}{LINKS}{TEASERS}",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{TEASERS}</table>",
     "page in a form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div></form>",
