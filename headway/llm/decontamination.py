@@ -64,7 +64,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, evidence: Evidence = Evidence(
     lengths = dict(index.groupBy("length").count().collect())
     bloom_filter = _bloom_filter(index, sum(lengths.values()))
     probe = partial(_likely_windows, lengths=sorted(lengths), bloom_filter=bloom_filter)
-    windows = keyed_texts(docs).mapInArrow(probe, _WINDOWS).drop("first_token", "last_token")
+    windows = _readable(docs).mapInArrow(probe, _WINDOWS).drop("first_token", "last_token")
 
     fills = "zip_with(item_slots, slots, (a, b) -> struct(a.kind, a.value AS old, b.value AS new))"
     # An alignment has at most one window for each place in the item, which bounds these sets.
@@ -118,6 +118,10 @@ def drop_contaminated(
     return without(docs, text_key(), find_leaks(docs, items, evidence))
 
 
+def _readable(docs: DataFrame) -> DataFrame:
+    return keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _union_of(lists: str) -> str:
     return f"array_distinct(flatten(collect_set({lists})))"
 
@@ -130,7 +134,7 @@ def _conflicts(kind: int, side: str) -> str:
 
 def _index(items: DataFrame, evidence: Evidence) -> DataFrame:
     """The items' windows. A template that is mostly slots would fit too many texts."""
-    texts = keyed_texts(items.selectExpr("item_id AS doc_id", "text"))
+    texts = _readable(items.selectExpr("item_id AS doc_id", "text"))
     cut = partial(_item_windows, evidence=evidence)
     renamed = {name: f"item_{name}" for name in ("variant", "place", "slots")}
     return stage(

@@ -51,9 +51,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     suspects = stage(
-        texts.where(is_suspect(whole_text())).withColumns(
-            {"mentions": mentions_in(whole_text()), "row_no": F.monotonically_increasing_id()}
-        )
+        texts.where(is_suspect(whole_text()))
+        .withColumn("text", F.make_valid_utf8("text"))
+        .withColumns({"mentions": mentions_in("text"), "row_no": F.monotonically_increasing_id()})
     )
     mentions = suspects.selectExpr("row_no", "inline(mentions)")
     surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), secret)

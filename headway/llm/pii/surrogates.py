@@ -81,7 +81,7 @@ def _split_off_form(kind: str, value: str) -> tuple[str, str, str]:
         "secret": (f"(?:(?:{KEY_PREFIX})(?=.{{8}}))?", ""),
         "card": (".", ""),
         "iban": ("..", ""),
-        "email": ("", r"\.\w+"),
+        "email": ("", r"\.[^.]+"),
         "family_name": ("", f"(?:(?<=...)(?:{'|'.join(GENDERED_ENDINGS)}))?"),
     }.get(kind, ("", ""))
     return re.fullmatch(f"({head})(.*?)({tail})", value).groups()
