@@ -85,7 +85,7 @@ def reconcile_uploads(spark: SparkSession, input_dir: str) -> DataFrame:
     END"""
     return (
         compared.where("held IS NOT NULL")
-        .unionByName(left_over.join(held(elsewhere), "record_id", "left"))
+        .unionByName(left_over.join(held(elsewhere), "record_id", "left").where(disagree))
         .withColumn("finding", F.expr(finding))
         .selectExpr(
             "record_id",
