@@ -1,6 +1,6 @@
 """SQL for the partitions of stored tables, chosen so that a small change falls into few."""
 
-IDS_PER_RANGE = 1 << 20
+IDS_PER_RANGE = 1 << 16
 N_ID_PARTITIONS = 128
 
 
