@@ -21,8 +21,8 @@ _CERTAIN = 30.0
 _DIGITS = 7
 
 
-def fit_logistic(rows: DataFrame, label: str, terms: Mapping[str, str]) -> list[dict[str, float]]:
-    """The coefficients of each class's log-odds, for a ``label`` that numbers the classes from 0.
+def fit_logistic(rows: DataFrame, label: str, terms: Mapping[str, str]) -> dict[str, float]:
+    """The coefficients of the log-odds that ``label`` is true.
 
     ``terms`` are named SQL expressions without nulls, and ``rows`` must not be empty. Rows with
     equal terms are counted first. If the terms take few values, the data is therefore read once,
@@ -32,12 +32,8 @@ def fit_logistic(rows: DataFrame, label: str, terms: Mapping[str, str]) -> list[
     counts = rows.groupBy(F.expr(f"double({label}) AS label"), *values).count()
     training = materialize(counts).withColumn("features", array_to_vector(F.array(*terms)))
     model = LogisticRegression(regParam=_PENALTY, weightCol="count").fit(training)
-    intercepts = model.interceptVector.toArray().clip(-_CERTAIN, _CERTAIN)
-    classes = np.column_stack([intercepts, model.coefficientMatrix.toArray()]).round(_DIGITS)
-    if len(classes) == 1:
-        # With two classes, MLlib states only the log-odds of the second against the first.
-        classes = np.vstack([np.zeros_like(classes), classes])
-    return [dict(zip([CONSTANT, *terms], row, strict=True)) for row in classes.tolist()]
+    coefficients = [np.clip(model.intercept, -_CERTAIN, _CERTAIN), *model.coefficients.toArray()]
+    return dict(zip([CONSTANT, *terms], np.round(coefficients, _DIGITS).tolist(), strict=True))
 
 
 def prediction_quality(rows: DataFrame, chance: str, outcome: str) -> DataFrame:

@@ -48,7 +48,7 @@ def missed_target_risk(
     targets = materialize(_targets_and_outcomes(inputs.linked(), inputs.bands()))
 
     training = targets.where(f"school_year < {year - 1} AND missed IS NOT NULL")
-    learned = {CONSTANT: 0.0} if training.isEmpty() else fit_logistic(training, "missed", _TERMS)[1]
+    learned = {CONSTANT: 0.0} if training.isEmpty() else fit_logistic(training, "missed", _TERMS)
     store_coefficients(spark, f"{output_dir}/risk_model", learned)
 
     log_odds = linear_formula(load_coefficients(spark, f"{output_dir}/risk_model"), _TERMS)
