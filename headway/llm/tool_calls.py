@@ -131,7 +131,7 @@ def _in_dependency_order() -> Column:
                 CAST(array() AS {CALLS}) AS ready,
                 CAST(array_compact(coalesce(tool_calls, array())) AS {CALLS}) AS waiting
             ),
-            (calls, round) -> struct(
+            (calls, step) -> struct(
                 calls.ready || filter(calls.waiting, call -> NOT {blocked}) AS ready,
                 filter(calls.waiting, call -> {blocked}) AS waiting
             )
