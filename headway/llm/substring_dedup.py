@@ -5,8 +5,8 @@ windows are equal. Merging every shard with every other would be quadratic, so w
 by their *anchor*, the smallest hash of their short substrings, which equal windows share:
 
 1. A window whose anchor occurs only once in the corpus cannot repeat. The others form passages.
-2. Each shard of passages gets a suffix array, which settles the repeats within that shard. However
-   often a passage is copied, a shard passes it on once.
+2. Passages are cut into shards, with documents that are alike side by side. Each shard's suffix
+   array settles the repeats within it, so it passes on one document's copy of a window at most.
 3. The other windows go, as overlapping fragments, to the bucket of their anchor. There they are
    sorted in shards again, in document order, and each shard is merged into those before it.
 
@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm import arrays
@@ -78,27 +78,35 @@ def _repeated_windows(texts: DataFrame, length: int, shard_bytes: int) -> DataFr
     hot_anchors = _hot_anchors(suspects, n_windows // n_buckets)
 
     def within_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in arrays.pieces(_passages(batches, length, shard_bytes), shard_bytes):
+        for shard in arrays.pieces(batches, shard_bytes):
             yield from _settle_shard(shard, length, hot_anchors, n_buckets)
 
-    fragments = texts.join(_per_text(suspects), list(TEXT_KEY)).mapInArrow(
-        within_shards, f"{_STRETCH}, text BINARY, bucket BIGINT"
+    # The more suspect anchors two documents share, the likelier they have the same smallest one.
+    fragments = (
+        texts.join(_per_text(suspects, F.min("key").alias("kin")), list(TEXT_KEY))
+        .mapInArrow(
+            partial(_passages, length=length, max_windows=shard_bytes),
+            f"{_STRETCH}, text BINARY, kin BIGINT",
+        )
+        .hint("rebalance", "kin")
+        .sortWithinPartitions("kin")
+        .mapInArrow(within_shards, f"{_STRETCH}, text BINARY, bucket BIGINT")
     )
     across_shards = partial(_merge_shards, length=length, shard_bytes=shard_bytes)
     return map_buckets(fragments, across_shards, _STRETCH, "doc_id")
 
 
-def _per_text(stretches: DataFrame) -> DataFrame:
+def _per_text(stretches: DataFrame, *others: Column) -> DataFrame:
     """Each text's ``stretches``, with start and number of windows packed into one number."""
     packed = F.expr("collect_set(shiftleft(CAST(start AS BIGINT), 32) | n) AS stretches")
-    return stage(stretches.groupBy(*TEXT_KEY).agg(packed))
+    return stage(stretches.groupBy(*TEXT_KEY).agg(packed, *others))
 
 
 def _hot_anchors(suspects: DataFrame, min_windows: int) -> np.ndarray:
     """The anchors that would fill a bucket by themselves, such as one inside a common line."""
     loads = suspects.groupBy("key").agg(F.sum("n").alias("load")).where(f"load > {min_windows}")
     heaviest = loads.orderBy(F.desc("load")).limit(_MAX_HOT_ANCHORS).collect()
-    return np.array([row.key for row in heaviest], np.int64).view(np.uint64)
+    return np.sort(np.array([row.key for row in heaviest], np.int64).view(np.uint64))
 
 
 def _anchor_length(length: int) -> int:
@@ -167,12 +175,13 @@ def _passages(
     """The text of the suspect windows. A long passage is cut into overlapping parts."""
     for texts in arrays.pieces(batches):
         data, bounds = arrays.flat_bytes(texts["text"])
-        _, starts, counts = _joined(texts, bounds, 0)
+        rows, starts, counts = _joined(texts, bounds, 0)
         passages, parts = arrays.expand(-(-counts // max_windows))
         starts = starts[passages] + parts * max_windows
         counts = np.minimum(counts[passages] - parts * max_windows, max_windows)
         text = arrays.substrings(data, starts, counts + length - 1)
-        yield _stretches(texts, bounds, starts, counts, text=text)
+        kin = texts["kin"].take(rows[passages])
+        yield _stretches(texts, bounds, starts, counts, text=text, kin=kin)
 
 
 def _is_repeat(shard: pa.RecordBatch, length: int, earlier: MergedWindows | None) -> np.ndarray:
@@ -204,7 +213,8 @@ def _settle_shard(
 
     anchors = _anchors(data, length)
     starts, counts = _true_runs(starts_window(bounds, length) & ~repeats, anchors)
-    hot = np.isin(arrays.scramble(anchors[starts]), hot_anchors)
+    keys = arrays.scramble(anchors[starts])
+    hot = np.searchsorted(hot_anchors, keys) < np.searchsorted(hot_anchors, keys, "right")
     text = arrays.substrings(data, starts[~hot], counts[~hot] + length - 1)
     buckets = bucket_of(anchors[starts[~hot]])
     yield _stretches(shard, bounds, starts[~hot], counts[~hot], text=text, bucket=buckets)
