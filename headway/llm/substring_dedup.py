@@ -40,6 +40,8 @@ _MAX_HOT_ANCHORS = 1_000_000
 
 # ``n`` consecutive windows of a document, the first at byte ``start``.
 _STRETCH = "doc_id BIGINT, variant INT, start INT, n INT"
+# Where these are given, the stretch stands for a copy of itself at each of these distances.
+_SHIFTS = "shifts ARRAY<INT>"
 _RESULT = """
     doc_id BIGINT, n_bytes BIGINT, kept BINARY, removed ARRAY<STRUCT<start: INT, length: INT>>
 """
@@ -73,9 +75,9 @@ def _repeated_windows(texts: DataFrame, length: int, shard_bytes: int) -> DataFr
     anchor = partial(_anchored_stretches, length=length)
     suspects = stage(repeated_keys(texts, anchor, f"{_STRETCH}, key BIGINT", n_anchors))
 
-    n_windows = suspects.agg(F.sum("n")).first()[0] or 0
+    n_suspects, n_windows = suspects.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
     n_buckets = bucket_count(texts.sparkSession, n_windows, WINDOWS_PER_BUCKET)
-    hot_anchors = _hot_anchors(suspects, n_windows // n_buckets)
+    hot_anchors = _hot_anchors(suspects, n_suspects // n_buckets)
 
     def within_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in arrays.pieces(batches, shard_bytes):
@@ -90,10 +92,14 @@ def _repeated_windows(texts: DataFrame, length: int, shard_bytes: int) -> DataFr
         )
         .hint("rebalance", "kin")
         .sortWithinPartitions("kin")
-        .mapInArrow(within_shards, f"{_STRETCH}, text BINARY, bucket BIGINT")
+        .mapInArrow(within_shards, f"{_STRETCH}, text BINARY, bucket BIGINT, {_SHIFTS}")
     )
     across_shards = partial(_merge_shards, length=length, shard_bytes=shard_bytes)
-    return map_buckets(fragments, across_shards, _STRETCH, "doc_id")
+    return (
+        map_buckets(fragments, across_shards, f"{_STRETCH}, {_SHIFTS}", "doc_id")
+        .withColumn("shift", F.explode_outer("shifts"))
+        .withColumn("start", F.expr("start + coalesce(shift, 0)"))
+    )
 
 
 def _per_text(stretches: DataFrame, *others: Column) -> DataFrame:
@@ -102,10 +108,10 @@ def _per_text(stretches: DataFrame, *others: Column) -> DataFrame:
     return stage(stretches.groupBy(*TEXT_KEY).agg(packed, *others))
 
 
-def _hot_anchors(suspects: DataFrame, min_windows: int) -> np.ndarray:
+def _hot_anchors(suspects: DataFrame, min_count: int) -> np.ndarray:
     """The anchors that would fill a bucket by themselves, such as one inside a common line."""
-    loads = suspects.groupBy("key").agg(F.sum("n").alias("load")).where(f"load > {min_windows}")
-    heaviest = loads.orderBy(F.desc("load")).limit(_MAX_HOT_ANCHORS).collect()
+    loads = suspects.groupBy("key").count().where(f"count > {min_count}")
+    heaviest = loads.orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS).collect()
     return np.sort(np.array([row.key for row in heaviest], np.int64).view(np.uint64))
 
 
@@ -207,24 +213,35 @@ def _settle_shard(
     def bucket_of(hashes: np.ndarray) -> pa.Array:
         return pa.array(arrays.scramble(hashes.view(np.uint64)) % n_buckets, pa.int64())
 
-    starts, counts = _true_runs(repeats)
-    settled = _stretches(shard, bounds, starts, counts, text=pa.nulls(len(starts), pa.binary()))
-    yield settled.append_column("bucket", bucket_of(settled["doc_id"].to_numpy()))
+    def fragments(starts: np.ndarray, counts: np.ndarray, text: pa.Array, hashes: np.ndarray):
+        more = {"bucket": bucket_of(hashes), "shifts": pa.nulls(len(starts), pa.list_(pa.int32()))}
+        return _stretches(shard, bounds, starts, counts, text=text, **more)
 
     anchors = _anchors(data, length)
+    starts, counts = _true_runs(repeats)
+    anywhere = anchors[starts] + starts.view(np.uint64)
+    yield fragments(starts, counts, pa.nulls(len(starts), pa.binary()), anywhere)
+
     starts, counts = _true_runs(starts_window(bounds, length) & ~repeats, anchors)
     keys = arrays.scramble(anchors[starts])
     hot = np.searchsorted(hot_anchors, keys) < np.searchsorted(hot_anchors, keys, "right")
     text = arrays.substrings(data, starts[~hot], counts[~hot] + length - 1)
-    buckets = bucket_of(anchors[starts[~hot]])
-    yield _stretches(shard, bounds, starts[~hot], counts[~hot], text=text, bucket=buckets)
+    yield fragments(starts[~hot], counts[~hot], text, keys[~hot])
 
-    # The windows of a hot anchor travel one by one, each to the bucket of its own hash.
-    fragments, places = arrays.expand(counts[hot])
-    starts, counts = starts[hot][fragments] + places, np.ones_like(places)
+    # Each different window of a hot anchor travels by itself, to the bucket of its own hash.
+    owners, places = arrays.expand(counts[hot])
+    starts, counts = starts[hot][owners] + places, np.ones_like(places)
     text = arrays.substrings(data, starts, counts * length)
-    buckets = bucket_of(arrays.hash_strings(text))
-    yield _stretches(shard, bounds, starts, counts, text=text, bucket=buckets)
+    yield from _without_copies(fragments(starts, counts, text, arrays.hash_strings(text)))
+
+
+def _without_copies(windows: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """One row for all the places at which a text has the same window."""
+    same = [name for name in windows.schema.names if name not in ("start", "shifts")]
+    grouped = pa.table(windows).group_by(same, use_threads=False).aggregate([("start", "list")])
+    grouped = grouped.rename_columns({"start_list": "shifts"})
+    grouped = grouped.append_column("start", [np.zeros(len(grouped), np.int32)])
+    return grouped.select(windows.schema.names).to_batches()
 
 
 def _merge_shards(
@@ -234,9 +251,11 @@ def _merge_shards(
     earlier = MergedWindows(length)
     for piece in arrays.pieces(batches, shard_bytes):
         yield piece.filter(piece["text"].is_null()).drop_columns(["text", "bucket"])
-        if len(shard := piece.drop_null()):
+        if len(shard := piece.filter(piece["text"].is_valid())):
             _, bounds = arrays.flat_bytes(shard["text"])
-            yield _stretches(shard, bounds, *_true_runs(_is_repeat(shard, length, earlier)))
+            starts, counts = _true_runs(_is_repeat(shard, length, earlier))
+            shifts = shard["shifts"].take(np.searchsorted(bounds, starts, "right") - 1)
+            yield _stretches(shard, bounds, starts, counts, shifts=shifts)
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

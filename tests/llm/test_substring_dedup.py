@@ -85,6 +85,8 @@ def test_windows_of_a_hot_anchor_still_meet(spark):
     random = Random(0)
     line, endings = prose(random, 9)[:46], [prose(random, 2) for _ in range(150)]
     rows = [(doc_id, line + random.choice(endings)) for doc_id in range(300)]
+    # Made-up junk that has each of its few windows many times over.
+    rows += [(-doc_id, "the " * random.randrange(12, 40) + ".") for doc_id in range(1, 400)]
     result = remove_repeated_passages(documents(spark, rows), shard_bytes=200)
     assert_same_rows(result, brute_force(rows, 50))
 
