@@ -8,7 +8,7 @@ by their *anchor*, the smallest hash of their short substrings, which equal wind
 2. Passages are cut into shards, with documents that are alike side by side. Each shard's suffix
    array settles the repeats within it, so it passes on one document's copy of a window at most.
 3. The other windows go, as overlapping fragments, to the bucket of their anchor. There they are
-   sorted in shards again, in document order, and each shard is merged into those before it.
+   sorted in shards again, and each shard is merged by binary search into those before it.
 
 Hashes only choose where windows meet. Nothing is removed unless its bytes were compared.
 """
@@ -35,7 +35,8 @@ from headway.sources.scratch import stage
 SHARD_BYTES = 1 << 18
 WINDOWS_PER_BUCKET = 300_000
 
-# An anchor that is not among this many of the commonest has under a millionth of the windows.
+_SHARDS_PER_BLOCK = 8
+# An anchor that is not among this many of the commonest has under a millionth of the fragments.
 _MAX_HOT_ANCHORS = 1_000_000
 
 # ``n`` consecutive windows of a document, the first at byte ``start``.
@@ -81,7 +82,7 @@ def _repeated_windows(texts: DataFrame, length: int, shard_bytes: int) -> DataFr
 
     def within_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in arrays.pieces(batches, shard_bytes):
-            yield from _settle_shard(shard, length, hot_anchors, n_buckets)
+            yield from _settle_shard(shard, length, hot_anchors)
 
     # The more suspect anchors two documents share, the likelier they have the same smallest one.
     fragments = (
@@ -92,11 +93,12 @@ def _repeated_windows(texts: DataFrame, length: int, shard_bytes: int) -> DataFr
         )
         .hint("rebalance", "kin")
         .sortWithinPartitions("kin")
-        .mapInArrow(within_shards, f"{_STRETCH}, text BINARY, bucket BIGINT, {_SHIFTS}")
+        .mapInArrow(within_shards, f"{_STRETCH}, text BINARY, key BIGINT, {_SHIFTS}")
+        .withColumn("bucket", F.col("key") % n_buckets)
     )
     across_shards = partial(_merge_shards, length=length, shard_bytes=shard_bytes)
     return (
-        map_buckets(fragments, across_shards, f"{_STRETCH}, {_SHIFTS}", "doc_id")
+        map_buckets(fragments, across_shards, f"{_STRETCH}, {_SHIFTS}", "key", "doc_id")
         .withColumn("shift", F.explode_outer("shifts"))
         .withColumn("start", F.expr("start + coalesce(shift, 0)"))
     )
@@ -204,18 +206,19 @@ def _is_repeat(shard: pa.RecordBatch, length: int, earlier: MergedWindows | None
 
 
 def _settle_shard(
-    shard: pa.RecordBatch, length: int, hot_anchors: np.ndarray, n_buckets: int
+    shard: pa.RecordBatch, length: int, hot_anchors: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The shard's repeats, without text, and its other windows as fragments for their buckets."""
+    """The shard's repeats, without text, and its other windows as fragments with a ``key``."""
     data, bounds = arrays.flat_bytes(shard["text"])
     repeats = _is_repeat(shard, length, None)
 
-    def bucket_of(hashes: np.ndarray) -> pa.Array:
-        return pa.array(arrays.scramble(hashes.view(np.uint64)) % n_buckets, pa.int64())
-
-    def fragments(starts: np.ndarray, counts: np.ndarray, text: pa.Array, hashes: np.ndarray):
-        more = {"bucket": bucket_of(hashes), "shifts": pa.nulls(len(starts), pa.list_(pa.int32()))}
-        return _stretches(shard, bounds, starts, counts, text=text, **more)
+    def fragments(
+        starts: np.ndarray, counts: np.ndarray, text: pa.Array, hashes: np.ndarray
+    ) -> pa.RecordBatch:
+        # Keys only bring fragments together, for which forty bits are enough.
+        keys = (arrays.scramble(hashes) >> 24).view(np.int64)
+        shifts = pa.nulls(len(starts), pa.list_(pa.int32()))
+        return _stretches(shard, bounds, starts, counts, text=text, key=keys, shifts=shifts)
 
     anchors = _anchors(data, length)
     starts, counts = _true_runs(repeats)
@@ -247,17 +250,29 @@ def _without_copies(windows: pa.RecordBatch) -> list[pa.RecordBatch]:
 def _merge_shards(
     batches: Iterable[pa.RecordBatch], length: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The repeats in one bucket, whose fragments come in the order of their documents."""
+    """The repeats in one bucket, whose fragments come in the order of key and document."""
     earlier = MergedWindows(length)
-    for piece in arrays.pieces(batches, shard_bytes):
-        yield piece.filter(piece["text"].is_null()).drop_columns(["text", "bucket"])
-        if len(shard := piece.filter(piece["text"].is_valid())):
+    for block in arrays.pieces(batches, _SHARDS_PER_BLOCK * shard_bytes):
+        yield block.filter(block["text"].is_null()).drop_columns(["text", "key", "bucket"])
+        # In document order, equal windows mostly fall into different shards. Binary search then
+        # finds them for less than further doublings of the suffix array would cost.
+        fragments = _contested(block.filter(block["text"].is_valid())).sort_by("doc_id")
+        for shard in arrays.pieces([fragments], shard_bytes):
             _, bounds = arrays.flat_bytes(shard["text"])
             starts, counts = _true_runs(_is_repeat(shard, length, earlier))
             shifts = shard["shifts"].take(np.searchsorted(bounds, starts, "right") - 1)
             yield _stretches(shard, bounds, starts, counts, shifts=shifts)
 
 
+def _contested(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """Leave out the keys that only one document still has. The first and last may be incomplete."""
+    firsts, sizes = arrays.runs(fragments["key"].to_numpy())
+    doc_ids = fragments["doc_id"].to_numpy()
+    contested = doc_ids[firsts] < doc_ids[firsts + sizes - 1]
+    contested[:1] = contested[-1:] = True
+    return fragments.filter(np.repeat(contested, sizes))
+
+
 def _cut_out(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for texts in arrays.pieces(batches):
         data, bounds = arrays.flat_bytes(texts["text"])
