@@ -28,10 +28,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise each partition's store reserves 4 MB of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # ``collision`` holds the text of a document that differs from the first with its digest.
-_SEEN = "digest STRING, doc_id BIGINT, file STRING, row_no BIGINT, first_id BIGINT, collision STRING"
+_SEEN = """
+    digest STRING, doc_id BIGINT, file STRING, row_no BIGINT, first_id BIGINT, collision STRING
+"""
 
 
 def normalised(text: Column) -> Column:
