@@ -85,6 +85,8 @@ class CopyIndex:
             # This is the time of the batch, which is the same when a batch is run again.
             F.struct(F.current_timestamp().alias("arrived"), self._doc_id, *locator).alias("copy"),
         )
+        # Both uses below share this narrow shuffle, so the texts are read and hashed only once.
+        arrivals = arrivals.repartition("copy")
         firsts = arrivals.groupBy("digest").agg(F.min("copy").alias("first"))
         both = arrivals.unionByName(firsts, allowMissingColumns=True)
         with spark_settings(self._spark, _STATE_ON_DISK):
