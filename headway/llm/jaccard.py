@@ -104,7 +104,11 @@ class JaccardJoin:
         )
 
     def _prefixes(self, sets: DataFrame, overlap: str, matches: str) -> DataFrame:
-        """One row per prefix shingle. ``room`` grows with the part of the set from it on."""
+        """One row per prefix shingle, with its ``room``.
+
+        That is ``percent`` times the size of the largest set that could still be linked to this
+        one if the shingle were the first that they share.
+        """
         prefix = f"slice(shingles, 1, int(greatest(size(shingles) - {overlap} + {matches}, 0)))"
         columns = [name for name in sets.columns if name != "shingles"]
         room = f"{100 + self._percent} * (n_shared - place) - {self._percent} * size AS room"
@@ -114,9 +118,9 @@ class JaccardJoin:
             .selectExpr(*columns, "shingle", room)
         )
 
-    def _leaves_room(self) -> str:
+    def _leaves_room(self, matches: str = "matches") -> str:
         """Whether this shingle can be among the first ``matches`` that two linked sets share."""
-        slack = f"{100 + self._percent} * (matches - 1)"
+        slack = f"{100 + self._percent} * ({matches} - 1)"
         return f"""
             {self._percent} * other_size <= room + {slack}
             AND {self._percent} * size <= other_room + {slack}
@@ -142,20 +146,52 @@ class JaccardJoin:
                 *(f"{name} AS other_{name}" for name in ("component", "size", "room")),
             )
         )
-        # A probe meets a whole component as one row, and its members only if one could match.
-        cell = ["shingle", "other_component"]
-        best_cases = index.groupBy(*cell).agg(
+        # Components meet as one row per shingle, and their members only where one could match.
+        cell, other_cell = ["shingle", "component"], ["shingle", "other_component"]
+        own_cases = probes.groupBy(*cell).agg(
+            F.expr("min(size) AS size"),
+            F.expr("max(size) AS largest"),
+            F.expr("max(room) AS room"),
+            F.expr("max(matches) AS matches"),
+        )
+        other_cases = index.groupBy(*other_cell).agg(
             F.expr("min(other_size) AS other_size"), F.expr("max(other_room) AS other_room")
         )
+        meetings = self._meetings(stage(own_cases), stage(other_cases))
+        in_order = "PARTITION BY doc_id, other_component ORDER BY room DESC"
         promising = (
-            join_exploded(probes, stage(best_cases), ["shingle"])
-            .where(f"component != other_component AND other_size <= size AND {self._leaves_room()}")
+            join_exploded(probes, meetings.select("component", *other_cases.columns), cell)
+            .where(f"other_size <= size AND {self._leaves_room()}")
             .drop("other_size", "other_room")
+            .withColumn("nth", F.expr(f"least(matches, row_number() OVER ({in_order}))"))
         )
-        hits = join_exploded(promising, index, cell)
+        # The probe's nth shingle in a component is at best its nth match with any member.
+        hits = join_exploded(promising, index, other_cell).where(self._leaves_room("nth"))
         smaller = "other_size < size OR other_size = size AND other_id < doc_id"
         return self._verified(hits.where(smaller))
 
+    def _meetings(self, own_cases: DataFrame, other_cases: DataFrame) -> DataFrame:
+        """The shingles in which the best cases of two components could match.
+
+        The first shingle that a linked pair shares lies within the shortest prefixes. The near
+        misses around a large group reach only into the lengthened ones, and are left out at once.
+        """
+
+        def meet(own: DataFrame, other: DataFrame) -> DataFrame:
+            return (
+                own.join(other, "shingle")
+                .where("component != other_component AND other_size <= largest")
+                .withColumn("size", F.greatest("size", "other_size"))
+                .where(self._leaves_room())
+            )
+
+        pair = ["component", "other_component"]
+        firsts = meet(own_cases.withColumn("matches", F.lit(1)), other_cases)
+        possible = stage(firsts.select(*pair).distinct())
+        own = own_cases.join(possible.select(pair[0]).distinct(), pair[0])
+        other = other_cases.join(possible.select(pair[1]).distinct(), pair[1])
+        return meet(own, other).join(possible, pair)
+
     def _verified(self, hits: DataFrame) -> DataFrame:
         """The links among the pairs that meet in as many prefix shingles as the probe requires."""
         sizes_fit = f"100 * least(size, other_size) >= {self._percent} * greatest(size, other_size)"
