@@ -86,6 +86,11 @@ class Folder:
         self._file_system.deleteOnExit(self._child(name))
         return name
 
+    def remove_temporary(self, name: str) -> None:
+        """Remove a subfolder early, provided that ``make_temporary`` made it in this run."""
+        if self._file_system.cancelDeleteOnExit(self._child(name)):
+            self._file_system.delete(self._child(name), True)
+
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self._path, name)
 

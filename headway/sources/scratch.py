@@ -5,6 +5,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ from headway.sources.files import Folder
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a temporary one."""
@@ -43,14 +48,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared one, which is removed when the application ends."""
+    """A new folder in the shared one. It goes when its ``scratch_scope`` or the run ends."""
     shared = shared_folder(spark)
-    return f"{shared}/{Folder(spark, shared).make_temporary()}"
-
-
-def write_scratch(rows: DataFrame) -> str:
+    name = Folder(spark, shared).make_temporary()
+    _made_in_scope.get([]).append(name)
+    return f"{shared}/{name}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread made within it."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        shared = Folder(spark, shared_folder(spark))
+        for name in made:
+            shared.remove_temporary(name)
+
+
+def write_scratch(rows: DataFrame, folder: str | None = None) -> str:
     """Write ``rows`` as Parquet to a scratch folder, free their shuffle files, and say where."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = f"{folder or scratch_folder(rows.sparkSession)}/rows"
     with spark_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return path
@@ -59,3 +80,11 @@ def write_scratch(rows: DataFrame) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for large results: compressed, and read back column by column."""
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
+
+
+def stage_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``step`` returns, and remove the tables that it staged on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        rows = step()
+        return spark.read.schema(rows.schema).parquet(write_scratch(rows, folder))
