@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from headway.llm.corpus import whole_text, without
 from headway.operators.joins import join_groups, lookup_table
 from headway.session import spark_settings
-from headway.sources.scratch import scratch_folder, stage, write_scratch
+from headway.sources.scratch import scratch_folder, scratch_scope, stage, write_scratch
 from headway.sources.tables import stream_files
 from headway.storage.stored import StoredTable
 from headway.streaming.batches import FILES_PER_BATCH, run_batches
@@ -89,8 +89,13 @@ class CopyIndex:
         arrivals = arrivals.repartition("copy")
         firsts = arrivals.groupBy("digest").agg(F.min("copy").alias("first"))
         both = arrivals.unionByName(firsts, allowMissingColumns=True)
+
+        def record(batch: DataFrame, batch_id: str) -> None:
+            with scratch_scope(self._spark):
+                self._record(batch, batch_id)
+
         with spark_settings(self._spark, _STATE_ON_DISK):
-            run_batches(both, self._record, f"{self._state_dir}/stream", poll_seconds, "update")
+            run_batches(both, record, f"{self._state_dir}/stream", poll_seconds, "update")
 
     def decisions(self) -> DataFrame:
         """One row per document taken in. Of each group, the row with the smallest id is ``kept``.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from headway.llm import sql
 from headway.llm.exact_dedup import CopyIndex, drop_copies
 from headway.llm.jobs import exact_copies
+from headway.sources.scratch import shared_folder
 from tests.compare import assert_same_rows
 from tests.llm.documents import add_documents, documents, prose, sql_on_documents
 from tests.stops import stopped_at_commit
@@ -45,6 +46,15 @@ def test_equal_digests_of_different_texts_merge_nothing(spark, tmp_path):
     )
 
 
+def test_batches_leave_no_staged_tables_behind(spark, tmp_path, output_dir):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("scratch-*"))
+    index = CopyIndex(spark, add_documents(tmp_path / "in", [(1, "a"), (2, "a")]), output_dir)
+    index.update()
+    assert set(shared.glob("scratch-*")) == before
+    assert_same_rows(index.decisions().select("doc_id", "kept"), [(1, True), (2, False)])
+
+
 def test_odd_rows(spark):
     long_text = prose(Random(0), 200_000)
     kept = [(1, None), (3, " "), (5, "x"), (6, "X"), (None, "y"), (7, long_text), (9, "a\xa0b")]
