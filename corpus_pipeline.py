@@ -6,6 +6,8 @@ All stages read texts of any length whole, and give no rows for no rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.llm.corpus import read_corpus
@@ -14,7 +16,7 @@ from headway.llm.exact_dedup import drop_copies
 from headway.llm.jaccard import drop_near_copies
 from headway.llm.jobs import SOURCE_WEIGHTS, quality_model
 from headway.llm.mixing import Mix
-from headway.sources.scratch import stage
+from headway.sources.scratch import stage_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +69,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads what the one before wrote."""
+    """Apply the stages to the folder's documents. Each reads what the one before wrote.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
     return docs
