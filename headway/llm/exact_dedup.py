@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.corpus import whole_text, without
-from headway.operators.joins import join_groups, lookup_table
+from headway.operators.joins import HOT_KEY_ROWS, N_SALTS, join_groups, lookup_table
 from headway.session import spark_settings
 from headway.sources.scratch import scratch_folder, scratch_scope, stage, write_scratch
 from headway.sources.tables import stream_files
@@ -135,7 +135,29 @@ class CopyIndex:
         self._seen.append(seen, mark=batch_id)
 
     def _compare(self, hits: DataFrame) -> DataFrame:
-        """Add ``collision``. Only the files that hold one of the two texts of a hit are read."""
+        """Add ``collision``.
+
+        Hits are salted by their stretch of the input, and a first text goes once to each salt that
+        asks for it. A huge group of copies is thus compared by many tasks.
+        """
+        # Copies compress so well that the size of their files would invite a broadcast.
+        texts = self._texts_of(hits).hint("merge")
+
+        def with_text(rows: DataFrame, side: str) -> DataFrame:
+            there = F.expr(f"{side}.file = file AND {side}.row_no = row_no")
+            return rows.join(texts, there).selectExpr(*rows.columns, f"text AS {side}_text")
+
+        salt = F.expr(f"pmod(hash(copy.file, copy.row_no DIV {HOT_KEY_ROWS}), {N_SALTS})")
+        salted = hits.withColumn("salt", salt)
+        firsts = with_text(salted.select("first", "salt").distinct(), "first")
+        return (
+            with_text(salted, "copy")
+            .join(firsts, ["first", "salt"])
+            .selectExpr("digest", "copy", "first", "nullif(copy_text, first_text) AS collision")
+        )
+
+    def _texts_of(self, hits: DataFrame) -> DataFrame:
+        """Both texts of each hit, by locator. Only the files that hold one of them are read."""
         wanted = hits.selectExpr("inline(array(copy, first))")
         files = [row.file for row in wanted.select("file").distinct().collect()]
         located = (
@@ -149,12 +171,7 @@ class CopyIndex:
         place = F.xxhash64("file", "row_no").alias("place")
         places = lookup_table(wanted.select(place).distinct())
         texts = located.select("*", place).join(places, "place", "semi")
-        texts = stage(texts.select("file", "row_no", normalised(F.col("text")).alias("text")))
-        for side in ("copy", "first"):
-            there = F.expr(f"{side}.file = file AND {side}.row_no = row_no")
-            hits = hits.join(texts, there).selectExpr(*hits.columns, f"text AS {side}_text")
-        collision = "nullif(copy_text, first_text) AS collision"
-        return hits.selectExpr("digest", "copy", "first", collision)
+        return stage(texts.select("file", "row_no", normalised(F.col("text")).alias("text")))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

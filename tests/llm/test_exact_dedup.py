@@ -5,7 +5,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from headway.llm import sql
+from headway.llm import exact_dedup, sql
 from headway.llm.exact_dedup import CopyIndex, drop_copies
 from headway.llm.jobs import exact_copies
 from headway.sources.scratch import shared_folder
@@ -46,6 +46,17 @@ def test_equal_digests_of_different_texts_merge_nothing(spark, tmp_path):
     )
 
 
+def test_a_group_spread_over_many_salts_stays_one_group(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "HOT_KEY_ROWS", 7)
+    rows = [(None, "aa"), *((n, "aa" if n % 10 else "bb") for n in range(200))]
+    index = CopyIndex(spark, add_documents(tmp_path, rows), digest=F.length)
+    index.update()
+    assert_same_rows(
+        index.decisions().select(*DECISION[:3]),
+        [(n, 1, 181) if text == "aa" else (n, 0, 20) for n, text in rows],
+    )
+
+
 def test_batches_leave_no_staged_tables_behind(spark, tmp_path, output_dir):
     shared = Path(shared_folder(spark))
     before = set(shared.glob("scratch-*"))
