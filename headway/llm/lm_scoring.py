@@ -1,8 +1,8 @@
 """Scoring documents by a context-tree model of bytes, beside a unigram model of words.
 
 Both models are tables that grow with the corpus, and a score is a sum of lookups in them. The most
-frequent entries, a fixed number, are sent to every task. The rest are found by a join, which then
-has few rows and no frequent keys. No entry is dropped, and no text is shuffled.
+frequent entries, a fixed number of bounded length, are sent to every task. The rest are found by a
+join, which then has few rows. No entry is dropped, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from headway.operators.joins import join_exploded
 from headway.sources.scratch import stage
 
 N_FREQUENT = 1 << 18
+# A text without spaces is one word. Leaving longer ones to the join bounds the words sent at 32 MB.
+MAX_FREQUENT_BYTES = 128
 
 # Ends a text, as a token and as a byte, and is the context before its start. No word contains it.
 _END = "\n"
@@ -68,7 +70,8 @@ def score_texts(
     grams = counts.where("gram IS NOT NULL").select("gram", "n")
     grams = stage(grams.join(byte_probabilities(grams, depth), "gram").toDF("key", "n", "value"))
 
-    frequent = [_most_frequent(table, n_frequent) for table in (words, grams)]
+    short_words = words.where(F.octet_length("key") <= MAX_FREQUENT_BYTES)
+    frequent = [_most_frequent(table, n_frequent) for table in (short_words, grams)]
     look_up = partial(_look_up, depth=depth, words=frequent[0], grams=frequent[1])
     rows = texts.mapInArrow(look_up, _LOOKED_UP)
     rows = stage(rows.withColumn("row_no", F.monotonically_increasing_id()))

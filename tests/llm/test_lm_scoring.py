@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway.llm.jobs import language_model_scores
-from headway.llm.lm_scoring import score_texts
+from headway.llm.lm_scoring import MAX_FREQUENT_BYTES, score_texts
 from tests.compare import assert_same_rows
 from tests.llm.documents import documents, sample_rows, words_of
 
@@ -82,6 +82,22 @@ def test_a_very_long_text_costs_what_its_source_does(spark):
     assert [row.bits_per_byte for row in scored] == pytest.approx([0.5, 0.5], abs=0.002)
 
 
+def test_long_words_count_in_full_but_are_not_broadcast(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recorded(table):
+        sent.extend(table["key"].to_pylist())
+        return broadcast(table)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recorded)
+    long_word = "é" * MAX_FREQUENT_BYTES
+    rows = [(1, f"{long_word} a {long_word}", True), (2, f"{long_word} {long_word}s", False)]
+    scored = score_texts(documents(spark, rows, "learn BOOLEAN"), F.col("learn"), depth=0)
+
+    assert_same_rows([(row[0], *row[2:6]) for row in scored.collect()], unigram_scores(rows))
+    assert "a" in sent and long_word not in sent
+
+
 def test_nothing_to_learn_from_or_to_score(spark):
     untrained = score_texts(documents(spark, [(1, "a b")]), F.lit(False), depth=1).first()
     assert untrained == (1, False, 3, 0, 0, 0, pytest.approx(-32 * math.log10(2)), pytest.approx(8))
