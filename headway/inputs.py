@@ -5,6 +5,7 @@ They carry every column of the score and of the student; Spark reads only those
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,11 @@ from headway.sources.tables import TableFiles, read_table
 # Bands are kept by hand. A table with more rows than this is not a table of bands.
 MAX_BANDS = 10_000
 
+# A job's sorts, joins and groupings by student share one task, at up to some 700 bytes a score.
+SCORES_PER_TASK = 250_000
+# Beyond this, shuffle blocks get too small. ``spark.sql.shuffle.partitions`` can ask for more.
+MAX_TASKS = 20_000
+
 
 class Inputs:
     """The tables in one input folder."""
@@ -25,6 +31,7 @@ class Inputs:
         self._spark = spark
         self._input_dir = input_dir
         self._tables: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
         self._streamed: list[TableFiles] = []
 
     def table(self, name: str) -> DataFrame:
@@ -58,7 +65,7 @@ class Inputs:
 
     def linked(self, carry: Sequence[str] = ()) -> DataFrame:
         """The yearly scores with their priors, null where the year before has no score."""
-        return self.with_student(link_prior(self._latest(), carry))
+        return self.with_student(link_prior(self.by_student(self._latest()), carry))
 
     def pairs(self, carry: Sequence[str] = ()) -> DataFrame:
         """The yearly scores that have a prior."""
@@ -68,6 +75,18 @@ class Inputs:
         """The yearly scores with their priors, targets and outcomes."""
         return evaluate_progress(self.linked(carry), self.bands())
 
+    def by_student(self, yearly: DataFrame) -> DataFrame:
+        """Deal one row per student and year to as many tasks as the number of scores calls for.
+
+        Spark sizes tasks by their compressed input, whatever they go on to sort and group. It is
+        left to do so only while one task per core is enough.
+        """
+        n_tasks = math.ceil(self._count("scores") / SCORES_PER_TASK)
+        configured = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        if n_tasks <= min(configured, self._spark.sparkContext.defaultParallelism):
+            return yearly
+        return yearly.repartition(min(n_tasks, max(MAX_TASKS, configured)), "student_id")
+
     def with_student(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of listed students and add the columns of the register.
 
@@ -80,5 +99,10 @@ class Inputs:
         """Add the columns of each row's school; they are null if it is not listed."""
         return rows.join(self.table("schools"), "school_id", "left")
 
+    def _count(self, name: str) -> int:
+        if name not in self._counts:
+            self._counts[name] = self.table(name).count()
+        return self._counts[name]
+
     def _latest(self) -> DataFrame:
         return latest_per_year(valid_scores(self.table("scores")))
