@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.bands import Band, Bands, evaluate_progress
+from headway.operators.joins import MAX_BROADCAST_ROWS
 from headway.operators.scores import latest_per_year, link_prior, valid_scores
 from headway.sources.small import collect_small
 from headway.sources.tables import TableFiles, read_table
@@ -61,7 +62,7 @@ class Inputs:
 
     def yearly(self) -> DataFrame:
         """The official score of each listed student and year."""
-        return self.with_student(self._latest())
+        return self.with_student(self.by_student(self._latest()))
 
     def linked(self, carry: Sequence[str] = ()) -> DataFrame:
         """The yearly scores with their priors, null where the year before has no score."""
@@ -92,8 +93,14 @@ class Inputs:
 
         This is an inner join on purpose. Spark would move a semi join below the step that
         settles retests, and then shuffle all the raw rows of one student to one task.
+
+        A large register is never broadcast. Spark would judge its ids by their share of the
+        compressed files, and as a hash table they take some fifty times that.
         """
-        return rows.join(self.table("students"), "student_id")
+        students = self.table("students")
+        if self._count("students") > MAX_BROADCAST_ROWS:
+            students = students.hint("merge")
+        return rows.join(students, "student_id")
 
     def with_school(self, rows: DataFrame) -> DataFrame:
         """Add the columns of each row's school; they are null if it is not listed."""

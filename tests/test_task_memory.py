@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from headway import inputs
 from headway.catalog import JOBS
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -33,3 +33,23 @@ def test_tasks_by_student_follow_the_number_of_scores(
         rows = JOBS[name](spark, awkward_dir)
         assert f"hashpartitioning(student_id, {n_tasks}), REPARTITION_BY_NUM" in plan_of(rows)
     assert_matches_sql(rows, name, awkward_dir)
+
+
+def test_the_register_is_broadcast_only_while_it_has_few_rows(
+    spark, awkward, awkward_dir, plan_of, monkeypatch
+):
+    monkeypatch.setattr(inputs, "MAX_BROADCAST_ROWS", len(awkward["students"]))
+    assert "Broadcast" in plan_of(inputs.Inputs(spark, awkward_dir).yearly())
+    monkeypatch.setattr(inputs, "MAX_BROADCAST_ROWS", len(awkward["students"]) - 1)
+    assert "Broadcast" not in plan_of(inputs.Inputs(spark, awkward_dir).yearly())
+
+
+def test_many_tasks_and_a_shuffled_register_give_the_same_profiles(spark, awkward_dir, monkeypatch):
+    plain = JOBS["skill_profile_clusters"](spark, awkward_dir, max_rounds=2)
+    monkeypatch.setattr(inputs, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(inputs, "SCORES_PER_TASK", 1)
+    monkeypatch.setattr(inputs, "MAX_TASKS", 11)
+    dealt = JOBS["skill_profile_clusters"](spark, awkward_dir, max_rounds=2)
+
+    assert dealt.rdd.getNumPartitions() == 11
+    assert_same_rows(dealt, plain)
