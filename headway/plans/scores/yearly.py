@@ -25,7 +25,7 @@ def yearly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
             F.expr("max(score) AS best_score"),
         )
     )
-    return inputs.with_student(settled).select(
+    return inputs.with_student(inputs.by_student(settled)).select(
         "student_id",
         "school_year",
         "latest.record_id",

@@ -23,6 +23,8 @@ def plan_of(capsys):
     "name",
     [
         "progress_by_attended_school",
+        "time_to_proficiency",
+        "yearly_scores",
     ],
 )
 def test_tasks_by_student_follow_the_number_of_scores(
