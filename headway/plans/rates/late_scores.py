@@ -18,7 +18,7 @@ def late_score_impact(spark: SparkSession, input_dir: str, *, deadline_month: in
     """
     inputs = Inputs(spark, input_dir)
     bands = inputs.bands()
-    views = inputs.with_student(_both_views(valid_scores(inputs.table("scores")), deadline_month))
+    views = inputs.with_student(_both_views(inputs, deadline_month))
     by_school = (
         evaluate_progress(views, bands)
         .where("met IS NOT NULL")
@@ -42,10 +42,11 @@ def late_score_impact(spark: SparkSession, input_dir: str, *, deadline_month: in
     )
 
 
-def _both_views(valid: DataFrame, deadline_month: int) -> DataFrame:
+def _both_views(inputs: Inputs, deadline_month: int) -> DataFrame:
     """Two rows per student and year, told apart by ``is_final``, from one pass over the scores."""
     first_report = f"year(received_at) + if(month(received_at) < {deadline_month}, 0, 1)"
     latest = "max(struct(tested_at, record_id, score, school_id))"
+    valid = valid_scores(inputs.table("scores"))
     sittings = valid.groupBy("student_id", "school_year").agg(
         F.expr(f"{latest} AS final"),
         F.expr(f"{latest} FILTER (WHERE {first_report} <= school_year) AS on_time"),
@@ -54,7 +55,8 @@ def _both_views(valid: DataFrame, deadline_month: int) -> DataFrame:
     by_year = "OVER (PARTITION BY student_id ORDER BY school_year)"
     follows = f"lag(school_year) {by_year} + 1 = school_year"
     return (
-        sittings.selectExpr(
+        inputs.by_student(sittings)
+        .selectExpr(
             "*",
             f"if({follows}, lag(final.score) {by_year}, NULL) AS final_prior",
             f"if({follows}, lag(a_year_on.score) {by_year}, NULL) AS on_time_prior",

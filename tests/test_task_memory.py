@@ -25,6 +25,7 @@ def plan_of(capsys):
         "progress_by_attended_school",
         "time_to_proficiency",
         "yearly_scores",
+        "late_score_impact",
     ],
 )
 def test_tasks_by_student_follow_the_number_of_scores(
