@@ -24,8 +24,9 @@ def retest_impact(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(F.expr(f"min({sitting}) AS first"), F.expr(f"max({sitting}) AS latest"))
         .select("student_id", "school_year", "first", "latest.*")
     )
+    linked = link_prior(inputs.by_student(yearly))
     paired = (
-        evaluate_progress(inputs.with_student(link_prior(yearly)), inputs.bands())
+        evaluate_progress(inputs.with_student(linked), inputs.bands())
         .where("met IS NOT NULL")
         .withColumn("met_at_first", F.expr("first.score - prior_score >= required_growth"))
     )

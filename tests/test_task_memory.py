@@ -26,6 +26,7 @@ def plan_of(capsys):
         "time_to_proficiency",
         "yearly_scores",
         "late_score_impact",
+        "retest_impact",
     ],
 )
 def test_tasks_by_student_follow_the_number_of_scores(
