@@ -15,6 +15,7 @@ from headway.llm.decontamination import drop_contaminated
 from headway.llm.exact_dedup import drop_copies
 from headway.llm.jaccard import drop_near_copies
 from headway.llm.jobs import SOURCE_WEIGHTS, quality_model
+from headway.llm.memory import small_batches
 from headway.llm.mixing import Mix
 from headway.sources.scratch import stage_result
 
@@ -24,7 +25,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Each row is judged by its text alone, a null as an empty text. Without labels, all rows stay.
     """
-    return quality_model(spark, docs, sf_dir).keep_good(docs)
+    with small_batches(spark):
+        return quality_model(spark, docs, sf_dir).keep_good(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts are equal, and of repeated rows one stays.
     """
-    return drop_copies(docs)
+    with small_batches(spark):
+        return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     The smallest id stays, as do rows with no id or no words. Rows that share an id go together.
     """
-    return drop_near_copies(docs)
+    with small_batches(spark):
+        return drop_near_copies(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +52,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Each row is judged by its own text, whatever its id. Null and empty texts stay.
     """
-    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +61,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source, repeated rows are separate documents, and texts without words are not taken.
     """
-    return Mix(docs, SOURCE_WEIGHTS).documents()
+    with small_batches(spark):
+        return Mix(docs, SOURCE_WEIGHTS).documents()
 
 
 STAGES = [
@@ -74,6 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     A stage's working tables are removed as soon as its result is written.
     """
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, apply in STAGES:
+            docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
     return docs

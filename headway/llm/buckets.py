@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headway.llm.arrays import runs
-
-BatchStep = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+from headway.llm.memory import BatchStep, map_batches
 
 
 def bucket_count(spark: SparkSession, n_items: int, items_per_bucket: int) -> int:
@@ -39,7 +38,7 @@ def map_buckets(
     # Hashing the bucket numbers would give some partitions several times the load of others.
     n_partitions = _shuffle_partitions(rows.sparkSession)
     dealt = rows.repartitionById(n_partitions, (F.col("bucket") % n_partitions).cast("int"))
-    return dealt.sortWithinPartitions("bucket", *order).mapInArrow(in_task, schema)
+    return map_batches(dealt.sortWithinPartitions("bucket", *order), in_task, schema)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from headway.llm import arrays
 from headway.llm.corpus import TEXT_KEY, keyed_texts, text_key, without
+from headway.llm.memory import map_batches
 from headway.llm.templates import NAME, NUMBER, UNIT, WORD, Sequences, literal_and_template
 from headway.operators.joins import join_groups
 from headway.sources.scratch import stage
@@ -64,7 +65,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, evidence: Evidence = Evidence(
     lengths = dict(index.groupBy("length").count().collect())
     bloom_filter = _bloom_filter(index, sum(lengths.values()))
     probe = partial(_likely_windows, lengths=sorted(lengths), bloom_filter=bloom_filter)
-    windows = _readable(docs).mapInArrow(probe, _WINDOWS).drop("first_token", "last_token")
+    windows = map_batches(_readable(docs), probe, _WINDOWS).drop("first_token", "last_token")
 
     fills = "zip_with(item_slots, slots, (a, b) -> struct(a.kind, a.value AS old, b.value AS new))"
     # An alignment has at most one window for each place in the item, which bounds these sets.
@@ -138,7 +139,7 @@ def _index(items: DataFrame, evidence: Evidence) -> DataFrame:
     cut = partial(_item_windows, evidence=evidence)
     renamed = {name: f"item_{name}" for name in ("variant", "place", "slots")}
     return stage(
-        texts.mapInArrow(cut, f"{_WINDOWS}, n_tokens BIGINT")
+        map_batches(texts, cut, f"{_WINDOWS}, n_tokens BIGINT")
         .where("8 * size(slots) <= 5 * length")
         .withColumnsRenamed(renamed | {"doc_id": "item_id"})
         .distinct()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from headway.llm import arrays
 from headway.llm.corpus import TEXT_KEY, keyed_texts, text_key, without
+from headway.llm.memory import map_batches
 from headway.llm.repeated_keys import repeated_keys
 from headway.operators.components import connected_components
 from headway.operators.joins import join_exploded, lookup_table
@@ -54,7 +55,7 @@ class JaccardJoin:
         self._percent = percent
         texts = keyed_texts(docs)
         described = "doc_id BIGINT, variant INT, size BIGINT, digest BINARY"
-        self._rows = stage(texts.mapInArrow(partial(_describe, n_words=n_words), described))
+        self._rows = stage(map_batches(texts, partial(_describe, n_words=n_words), described))
         linkable = self._rows.where("doc_id IS NOT NULL AND size > 0")
         named = stage(first_row(linkable, ["doc_id"], "variant"))
         firsts = stage(named.groupBy("digest").agg(F.min("doc_id").alias("set_id")))

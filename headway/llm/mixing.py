@@ -50,7 +50,7 @@ class Mix:
         if min(values, default=-1) < 0 or share < 0 or max_passes < 1:
             raise ValueError("give weights and a share of at least 0, and at least one pass")
         self._docs = docs
-        size = F.regexp_count(whole_text(), F.lit(r"\S+")).cast("bigint")
+        size = _word_count(whole_text())
         entries = docs.select(*_key().values(), "source", size, F.monotonically_increasing_id())
         self._entries = stage(entries.toDF("doc_id", "variant", "source", "size", "entry"))
         sizes = self._entries.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -102,6 +102,12 @@ class Mix:
         )
 
 
+def _word_count(text: Column) -> Column:
+    """Each word becomes one character. ``regexp_count`` would build a list of all the words."""
+    marks = F.regexp_replace(text, r"\S+\s*", "w")
+    return F.length(F.regexp_replace(marks, r"^\s+", "")).cast("bigint")
+
+
 def _key() -> dict[str, Column]:
     """``variant`` tells apart different documents under one id, or under none."""
     return {"doc_id": F.col("doc_id"), "variant": F.xxhash64(whole_text(), "source")}

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
 from headway.llm.arrays import list_array, runs, scramble
-from headway.llm.buckets import BatchStep, bucket_count, map_buckets
+from headway.llm.buckets import bucket_count, map_buckets
+from headway.llm.memory import BatchStep, map_batches
 
 KEYS_PER_BUCKET = 1_500_000
 KEYS_PER_STEP = 500_000
@@ -41,7 +42,7 @@ def repeated_keys(rows: DataFrame, extract: BatchStep, columns: str, n_keys: int
             yield _pack(repeated, scramble(_unsigned(repeated["doc_id"])) % n_buckets, True)
             yield _pack(open_keys, _unsigned(open_keys["key"]) % n_buckets, False)
 
-    return map_buckets(rows.mapInArrow(send, packed), _receive, columns)
+    return map_buckets(map_batches(rows, send, packed), _receive, columns)
 
 
 def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from headway.llm import arrays
+from headway.llm.memory import release_memory
 
 # Kinds of ASCII bytes whose share is measured. Bytes beyond ASCII count as lower-case letters.
 _BYTE_KINDS = {
@@ -41,6 +42,7 @@ STATISTICS = (
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of ``STATISTICS`` per text. A null is measured as an empty text."""
     rows = [_of_piece(texts[piece]) for piece in arrays.slices(texts)]
+    release_memory()
     return np.concatenate([np.empty((0, len(STATISTICS))), *rows])
 
 

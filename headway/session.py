@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Batches for Python lie outside the heap, and by default each may reach 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +19,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **SMALL_BATCHES,
 }
 
 

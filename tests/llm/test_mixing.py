@@ -72,3 +72,12 @@ def test_the_sample_corpus(spark, sample_dir):
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
     assert ((sources.taken - sources.target).abs() < sources["size"]).all()
     assert (mix.taken <= 3 * mix["size"]).all()
+
+
+def test_only_ascii_white_space_parts_words(spark):
+    texts = [None, "", " \t\n", "w", "\n a\x0bb\x0cc\r\n", "a\xa0b\u2028 \x85 \U0001f600", "w " * 9999]
+    rows = [(doc_id, text, "a") for doc_id, text in enumerate(texts)]
+
+    sizes = Mix(corpus(spark, rows), (1,)).taken().select("doc_id", "size")
+
+    assert_same_rows(sizes, list(enumerate([0, 0, 0, 1, 3, 3, 9999])))
