Shuffle enrollments once in apportion_support_funds

Symptom: apportion_support_funds shuffled 180 MB to process 0.02 GB of input.
Evidence: Enrollments were cut into school years first, and those 2.3 million rows were shuffled three times: by stretch (50 MB), by student and year (62 MB) and by student for the register (61 MB).
Fix: Deal the uncut enrollments out by student once, to a number of tasks that follows their count, and do all three steps there. Students with very many enrollments are still reduced within each task before they are shuffled.
Effect: at 1 GB of input CPU 524 -> 502 s, shuffle 1.88 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.22 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 357 -> 113 MB; at 6 GB of input CPU 1886 -> 1643 s, shuffle 11.95 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.29 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 944 -> 374 MB; with hot keys, at 1 GB of input CPU 577 -> 480 s, shuffle 1.87 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 357 -> 113 MB.

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.inputs import Inputs
+from headway.inputs import MAX_TASKS, Inputs
 from headway.operators.apportionment import apportion
+from headway.operators.joins import find_hot_keys
 from headway.operators.ranking import first_row
 from headway.operators.spells import school_year_of
 from headway.rules import FIRST_MONTH, FIRST_REPORTED_YEAR, LAST_REPORTED_YEAR
 
 YEARLY_BUDGET = Decimal("100000000.00")
 
+# One task cuts this many enrollments into their years, then sorts and groups those.
+ENROLLMENTS_PER_TASK = 100_000
+
 _STUDENT_YEAR = ("student_id", "school_year")
 
 
@@ -33,7 +39,9 @@ def apportion_support_funds(
     """
     inputs = Inputs(spark, input_dir)
     placed = inputs.with_school(inputs.table("enrollments")).where("district_id IS NOT NULL")
-    claims = inputs.with_student(_claims(placed, first_year, last_year))
+    parts = _by_student(placed, inputs.table("enrollments"))
+    listed = (inputs.with_student(_stretches(part, first_year, last_year)) for part in parts)
+    claims = reduce(DataFrame.union, map(_claims, listed))
     districts = (
         _days_by_district(claims)
         .groupBy("school_year", "district_id")
@@ -43,10 +51,28 @@ def apportion_support_funds(
     return shares.selectExpr(*districts.columns, "CAST(share * 0.01 AS DECIMAL(18,2)) AS amount")
 
 
-def _claims(enrollments: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Per student and year, the stretches that enrollments claim, the strongest claim first.
+def _by_student(placed: DataFrame, enrollments: DataFrame) -> list[DataFrame]:
+    """Deal out ``placed`` by student, so that no later step per student needs a shuffle.
+
+    Students with very many ``enrollments`` would swamp their task. They form a second part that
+    stays where it is, to be reduced within each task before it is shuffled.
+    """
+    spark = placed.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest = min(configured, spark.sparkContext.defaultParallelism)
+    needed = math.ceil(enrollments.count() / ENROLLMENTS_PER_TASK)
+    n_tasks = min(max(fewest, needed), max(MAX_TASKS, configured))
+    hot_students = find_hot_keys(enrollments, "student_id")
+    is_hot = F.col("student_id").isin(hot_students)
+    dealt = placed.where(~is_hot).repartition(n_tasks, "student_id")
+    return [dealt, placed.where(is_hot)] if hot_students else [dealt]
+
+
+def _stretches(enrollments: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The stretches of each school year that enrollments claim.
 
-    Of several claims to the same stretch only one is kept, so the calendar bounds each list.
+    Of a student's claims to the same stretch only the strongest is kept, so the calendar bounds
+    their number.
     """
     first = f"greatest({school_year_of('start_date')}, {first_year})"
     # least passes over nulls, so an open enrollment runs to the end.
@@ -61,11 +87,14 @@ def _claims(enrollments: DataFrame, first_year: int, last_year: int) -> DataFram
         )
     )
     strongest = "start_date DESC, enrollment_id DESC"
+    return first_row(stretches, [*_STUDENT_YEAR, "opens", "closes"], strongest)
+
+
+def _claims(stretches: DataFrame) -> DataFrame:
+    """Per student and year, the list of claimed stretches, the strongest claim first."""
     claim = F.struct("start_date", "enrollment_id", "district_id", "opens", "closes")
-    return (
-        first_row(stretches, [*_STUDENT_YEAR, "opens", "closes"], strongest)
-        .groupBy(*_STUDENT_YEAR)
-        .agg(F.sort_array(F.collect_list(claim), asc=False).alias("claims"))
+    return stretches.groupBy(*_STUDENT_YEAR).agg(
+        F.sort_array(F.collect_list(claim), asc=False).alias("claims")
     )
 
 
