@@ -20,19 +20,27 @@ _STRETCH_BITS = 18
 
 
 def nearest_neighbours(
-    points: DataFrame, group: str, key: str, axes: Sequence[str], bits: int, count: int
+    points: DataFrame,
+    group: str,
+    key: str,
+    axes: Sequence[str],
+    bits: int,
+    count: int,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per point and each of its ``count`` nearest others in the same ``group``.
 
     The coordinates in ``axes`` lie from 0 to below ``2**bits``. Added are ``neighbour``, a struct
     of the other point's columns, the squared ``distance`` and ``rank``; ties go to the lower key.
+    The search shuffles that struct many times; ``carry`` limits it to the key and those columns.
     """
     spot = [group, *axes]
     # More points than this on one spot cannot be anyone's neighbours: those with lower keys win.
     wanted = count + 1
+    carried = points.columns if carry is None else [key, *carry]
     candidates = materialize(
         first_rows(points, spot, key, wanted, "place").selectExpr(
-            *spot, "place", f"struct({', '.join(points.columns)}) AS neighbour"
+            *spot, "place", f"struct({', '.join(carried)}) AS neighbour"
         )
     )
     searches = _with_search_radius(candidates, group, axes, bits, wanted)
@@ -40,8 +48,8 @@ def nearest_neighbours(
     occupied = _cells_occupied(candidates, group, axes, bits)
     in_reach = (
         join_exploded(_cells_to_search(searches, axes, bits), occupied, cell)
-        .selectExpr(*spot, "neighbour", "radius", f"{_distance(axes, 'neighbour')} AS distance")
-        .where("distance <= radius * radius")
+        .withColumn("distance", F.expr(_distance(axes, "other_")))
+        .where("distance <= squared_radius")
     )
     # Materialized, this side is shuffled afresh, which lets Spark split a crowded spot below.
     nearest = materialize(
@@ -60,7 +68,7 @@ def nearest_neighbours(
 def _with_search_radius(
     candidates: DataFrame, group: str, axes: Sequence[str], bits: int, wanted: int
 ) -> DataFrame:
-    """One row per spot, with a ``radius`` that is sure to take in its ``wanted`` nearest points."""
+    """One row per spot, with a ``squared_radius`` that takes in its ``wanted`` nearest points."""
     z_order = " + ".join(
         f"shiftleft(bigint(getbit({axis}, {bit})), {bit * len(axes) + number})"
         for bit in range(bits)
@@ -71,20 +79,22 @@ def _with_search_radius(
             PARTITION BY {group}, shiftright(z_order, {_STRETCH_BITS}) ORDER BY z_order, place
             ROWS BETWEEN {2 * wanted} PRECEDING AND {2 * wanted} FOLLOWING
         )"""
-    distances = f"sort_array(transform(beside, other -> {_distance(axes, 'other')}))"
+    distances = f"sort_array(transform(beside, other -> {_distance(axes, 'other.')}))"
     everywhere = len(axes) * 4**bits
-    radius = f"ceil(sqrt(coalesce(try_element_at({distances}, {wanted}), {everywhere})))"
+    squared_radius = f"coalesce(try_element_at({distances}, {wanted}), {everywhere})"
     return (
         candidates.withColumn("z_order", F.expr(z_order))
         .withColumn("beside", F.expr(beside))
         .where("place = 1")
-        .selectExpr(group, *axes, f"{radius} AS radius")
+        .selectExpr(group, *axes, f"{squared_radius} AS squared_radius")
     )
 
 
 def _cells_to_search(searches: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
-    """Use the grid whose cells are as wide as the radius, so three cells per axis cover it."""
-    level = f"int(least({bits}, ceil(log2(greatest(radius, 1)))))"
+    """Use the grid whose cells are twice as wide as the radius, so two cells per axis cover it."""
+    level = f"int(least({bits}, 1 + ceil(log2(greatest(radius, 1)))))"
+    # Coordinates are whole numbers, so none in reach differs by more than the rounded-down root.
+    searches = searches.withColumn("radius", F.expr("floor(sqrt(squared_radius))"))
     searches = searches.withColumn("level", F.expr(level))
     for axis in axes:
         span = f"sequence(shiftright({axis} - radius, level), shiftright({axis} + radius, level))"
@@ -94,9 +104,10 @@ def _cells_to_search(searches: DataFrame, axes: Sequence[str], bits: int) -> Dat
 
 def _cells_occupied(candidates: DataFrame, group: str, axes: Sequence[str], bits: int) -> DataFrame:
     cells = (f"shiftright({axis}, level) AS {axis}_cell" for axis in axes)
-    on_every_grid = candidates.withColumn("level", F.expr(f"explode(sequence(0, {bits}))"))
-    return on_every_grid.selectExpr(group, "level", *cells, "neighbour")
+    position = (f"{axis} AS other_{axis}" for axis in axes)
+    on_every_grid = candidates.withColumn("level", F.expr(f"explode(sequence(1, {bits}))"))
+    return on_every_grid.selectExpr(group, "level", *cells, *position, "neighbour")
 
 
-def _distance(axes: Sequence[str], other: str) -> str:
-    return " + ".join(f"({axis} - {other}.{axis}) * ({axis} - {other}.{axis})" for axis in axes)
+def _distance(axes: Sequence[str], prefix: str) -> str:
+    return " + ".join(f"({axis} - {prefix}{axis}) * ({axis} - {prefix}{axis})" for axis in axes)

@@ -40,7 +40,9 @@ def peer_schools(
         .drop("n_pairs")
     )
     bits = max(100, SCORE_LIMIT).bit_length()
-    peers = nearest_neighbours(schools, "school_year", "school_id", list(_INTAKE), bits, n_peers)
+    peers = nearest_neighbours(
+        schools, "school_year", "school_id", list(_INTAKE), bits, n_peers, carry=["mean_growth"]
+    )
     return peers.selectExpr(
         *SCHOOL_YEAR,
         "rank AS peer_rank",

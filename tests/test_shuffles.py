@@ -8,11 +8,17 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrame
 
+from headway.inputs import Inputs
+from headway.operators import neighbours
+from headway.operators import scores as score_steps
 from headway.plans.enrollment import funding
+from headway.plans.growth import peers
 from headway.session import spark_settings
+from headway.sources.small import small_table
+from headway.streaming import intake
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.settings import NO_BROADCASTS
-from tests.tables import listed, write_input
+from tests.tables import add_file, listed, score, write_input
 
 
 @pytest.fixture(autouse=True)
@@ -104,3 +110,49 @@ def test_odd_enrollments_count_alike_and_a_hot_student_is_reduced_before_the_shu
         [(2020, 10, 1, 2, 2), (2020, 20, 1, 1, 1), (2021, 10, 1, 2, 3), (2026, 20, 1, 1, 3)],
     )
     assert ("row_number(), 1, Partial" in plans[0]) == (n_copies > 2)
+
+
+def test_the_search_for_peers_carries_only_their_id_and_growth(spark, awkward_dir, plans_given_to):
+    plans = plans_given_to(neighbours, "materialize")
+    rows = peers.peer_schools(spark, awkward_dir)
+
+    assert "struct(school_id, school_id, mean_growth, mean_growth) AS neighbour" in plans[0]
+    assert_matches_sql(rows, "peer_schools", awkward_dir)
+
+
+def test_a_search_looks_into_two_cells_per_axis_at_most(spark):
+    spots = [(x, squared) for x in range(64) for squared in (0, 1, 3, 4, 15, 16, 17, 200)]
+    searches = small_table(spark, spots, "x BIGINT, squared_radius BIGINT")
+    cells = neighbours._cells_to_search(searches, ["x"], bits=9)
+    per_search = cells.groupBy("x", "squared_radius").count()
+    assert {row["count"] for row in per_search.collect()} == {1, 2}
+
+
+def test_a_neighbour_comes_with_all_its_columns_even_if_null(spark):
+    a, b, c = points = [(1, 1, 0, None), (1, 2, 511, "far"), (1, 3, 0, "")]
+    alone = [(2, 1, 5, "alone"), (None, 1, 5, "no kind"), (None, 2, 5, "no kind")]
+    rows = small_table(spark, points + alone, "kind INT, id BIGINT, x BIGINT, label STRING")
+
+    assert_same_rows(
+        neighbours.nearest_neighbours(rows, "kind", "id", ["x"], bits=9, count=1),
+        [(*a, c, 0, 1), (*b, a, 511**2, 1), (*c, a, 0, 1)],
+    )
+
+
+def test_odd_and_repeated_scores_give_the_same_peers(spark, tmp_path):
+    # Student, school, prior and score. The last four count for no school.
+    pairs = [(1, 1, "0", "499.99"), (2, 2, "499.99", "0"), (3, 2, "499.01", "0.01")]
+    pairs += [(4, None, "1", "2"), (9, 1, "1", "2"), (None, 1, "1", "2"), (5, 1, None, "2")]
+    scores = [
+        score(2 * n + later, student, 2020 + later, points, school_id=school)
+        for n, (student, school, *both) in enumerate(pairs)
+        for later, points in enumerate(both)
+    ]
+    students = [{"student_id": 2, "income_group": "low"}, *listed(1, 3, 4, 5)]
+    folder = write_input(tmp_path, scores=scores * 2, students=students)
+
+    distance = 50**2 + 500**2
+    assert_same_rows(
+        peers.peer_schools(spark, folder, min_group_size=1),
+        [(2021, 1, 1, 2, distance, 499.99, -499.495), (2021, 2, 1, 1, distance, -499.495, 499.99)],
+    )
